@@ -4,7 +4,7 @@ A day or a micro-batch is reduced to one summary, and summaries are pooled after
 deviations from their own mean, not raw squares, so a small spread around a large mean survives.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import as_column
@@ -23,21 +23,25 @@ def summarise(value: Column | str) -> Column:
     )
 
 
-def pool(summaries: Column | str) -> Column:
-    """The summary of all the values behind a non-empty array of summaries."""
-    summaries = as_column(summaries)
+def pool(summary: Column | str, window: WindowSpec | None = None) -> Column:
+    """Aggregate: one summary of all values behind the few summaries of a group or a window."""
+    part = as_column(summary)
 
-    def merge(a: Column, b: Column) -> Column:
-        shift = a.total / a.n - b.total / b.n
-        return F.struct(
-            (a.n + b.n).alias("n"),
-            (a.total + b.total).alias("total"),
-            (a.squares + b.squares + shift * shift * a.n * b.n / (a.n + b.n)).alias("squares"),
-            F.least(a.low, b.low).alias("low"),
-            F.greatest(a.high, b.high).alias("high"),
-        )
+    def over(aggregate: Column) -> Column:
+        return aggregate if window is None else aggregate.over(window)
 
-    return F.aggregate(F.slice(summaries, 2, F.size(summaries)), summaries[0], merge)
+    n, total = over(F.sum(part.n)), over(F.sum(part.total))
+    means = over(F.collect_list(F.struct(part.n.alias("n"), (part.total / part.n).alias("mean"))))
+    between_parts = F.aggregate(
+        means, F.lit(0.0), lambda squares, one: squares + one.n * (one.mean - total / n) ** 2
+    )
+    return F.struct(
+        n.alias("n"),
+        total.alias("total"),
+        (over(F.sum(part.squares)) + between_parts).alias("squares"),
+        over(F.min(part.low)).alias("low"),
+        over(F.max(part.high)).alias("high"),
+    )
 
 
 def volatility_columns(summary: Column | str) -> list[Column]:

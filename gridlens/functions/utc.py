@@ -17,6 +17,7 @@ LAST_WET_MONTH = 11
 
 YEAR_TEXT = r"\A\d{4}\z"
 PERIOD_TEXT = r"\A\d{4}(-\d\d(-\d\d)?)?\z"
+WALL_CLOCK_TEXT = r"\A\s*[\d-]+([ T][\d:.]*)?\s*\z"
 INSTANT_TEXT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
@@ -98,6 +99,13 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(INSTANT_TEXT), full_text.try_cast("timestamp"))
 
 
+def to_instant(moment: Column) -> Column:
+    """A date, a wall-clock time or any time as text, read as UTC unless it has an offset."""
+    text = moment.cast("string")
+    in_utc = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
+    return F.when(text.rlike(WALL_CLOCK_TEXT), in_utc).otherwise(text).try_cast("timestamp")
+
+
 def literal(moment: str | date | datetime) -> Column:
     """A constant instant. A bare date means midnight, and a time without an offset means UTC."""
     if isinstance(moment, str):

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import all_finite, ratio_to_positive
@@ -76,20 +76,32 @@ class AnomalyDetector:
                 "flagged_share": F.lit(self.flagged_share).cast("double"),
             }
         )
-        small = {name: F.col(name).cast("int") for name in ("tree_id", "n_samples", "depth", "n_leaves")}
-        return (
-            publish(forest, path)
-            .withColumns(small)
-            .select("tree_id", "n_train", "n_samples", "depth", "n_leaves", "threshold", "flagged_share")
+        return publish(forest, path).select(
+            F.col("tree_id").cast("int"),
+            "n_train",
+            *(F.col(name).cast("int") for name in ("n_samples", "depth", "n_leaves")),
+            "threshold",
+            "flagged_share",
         )
 
     def score(self, telemetry: DataFrame) -> DataFrame:
-        """Add ``anomaly_score``, negative for anomalies, and ``is_anomaly`` to batch or stream rows.
+        """Add ``anomaly_score``, negative for anomalies, and ``is_anomaly``; streams work too.
 
         Incomplete readings get a null score and are not flagged.
         """
         readings = spread(telemetry).withColumn("generation_gap", supply_gap())
-        return self._judge(readings.withColumn("raw_score", self._raw_score(telemetry.sparkSession)))
+        raw_score = self._raw_score(telemetry.sparkSession)
+        return self._judge(readings.withColumn("raw_score", raw_score))
+
+    def detect(self, telemetry: DataFrame) -> DataFrame:
+        """Only the anomalous readings. Their number and share are logged."""
+        counts = Observation()
+        scored = self.score(telemetry).observe(
+            counts, F.count_if("is_anomaly").alias("n_flagged"), F.count("anomaly_score").alias("n")
+        )
+        anomalies = materialize(scored.where("is_anomaly"))
+        _log_share(**counts.get)
+        return anomalies
 
     def _judge(self, rows: DataFrame) -> DataFrame:
         score = F.col("raw_score") - F.lit(self.threshold).cast("double")
@@ -132,9 +144,13 @@ def fit(
     detector = replace(detector, threshold=histogram.agg(percentile).first()[0])
     judged = detector._judge(scored)
     n_flagged = judged.where("is_anomaly").count()
-    share = n_flagged / max(n_train, 1)
-    log.info("%d of %d complete readings are anomalous (%.1f%%)", n_flagged, n_train, 100 * share)
-    return replace(detector, flagged_share=share), judged
+    _log_share(n_flagged, n_train)
+    return replace(detector, flagged_share=n_flagged / max(n_train, 1)), judged
+
+
+def _log_share(n_flagged: int, n: int) -> None:
+    percent = 100 * n_flagged / max(n, 1)
+    log.info("%d of %d complete readings are anomalous (%.1f%%)", n_flagged, n, percent)
 
 
 def _grow_forest(rows: DataFrame, n_rows: int, settings: Forest) -> pa.Table:
@@ -156,11 +172,12 @@ def _grow_forest(rows: DataFrame, n_rows: int, settings: Forest) -> pa.Table:
         tree = {"tree_id": tree_id} | grow_tree(points, np.random.default_rng([seed, tree_id]))
         return pa.table({name: [entry] for name, entry in tree.items()})
 
+    first_tree = F.pmod(draw("tree"), F.lit(settings.trees))
     in_draw_order = Window.partitionBy("tree_id").orderBy(draw("order", "tree_id"), "row_id")
     return (
         rows.where(F.lit(n_rows >= 2) & (draw("thin") / 2.0**64 + 0.5 <= deals_per_row))
         .select("row_id", *FEATURES, F.explode(F.sequence(F.lit(1), F.lit(deals))).alias("deal"))
-        .withColumn("tree_id", (F.pmod(draw("tree"), F.lit(settings.trees)) + F.col("deal")) % settings.trees)
+        .withColumn("tree_id", (first_tree + F.col("deal")) % settings.trees)
         .withColumn("place", F.row_number().over(in_draw_order))
         .where(F.col("place") <= settings.sample_size)
         .groupBy("tree_id")

@@ -25,7 +25,7 @@ MAX_DEVIATION = 0.5
 def forecast_generation(
     telemetry: DataFrame, first_origin: date = date(2024, 1, 1), horizons: Sequence[int] = (1, 7)
 ) -> DataFrame:
-    """Forecast every horizon from each day since ``first_origin``, learning from the days before."""
+    """Forecast every horizon from each day since ``first_origin``, learning from earlier days."""
     cases = materialize(_cases(telemetry, horizons))
     scale = F.greatest(F.abs("level"), F.lit(1.0))
 
@@ -37,7 +37,8 @@ def forecast_generation(
         return utc.is_wet_month(F.month(day)).cast("double")
 
     target_day = F.date_add("origin_day", F.col("horizon_days"))
-    signals = (F.lit(1.0), deviation("origin_mw"), wetness(target_day) - wetness(F.col("origin_day")))
+    season_change = wetness(target_day) - wetness(F.col("origin_day"))
+    signals = (F.lit(1.0), deviation("origin_mw"), season_change)
     terms = [
         F.when(F.col("horizon_days") == horizon, signal).otherwise(0.0)
         for horizon in horizons
@@ -58,7 +59,7 @@ def forecast_generation(
 
 
 def _cases(telemetry: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """Per grid, day and horizon: that day's mean, the trailing median, and the mean that followed."""
+    """Per grid, day and horizon: the day's mean, its trailing median and the mean that followed."""
     days = Window.partitionBy("grid_id").orderBy(F.unix_date("origin_day"))
     level = F.percentile("origin_mw", 0.5).over(days.rangeBetween(1 - LEVEL_DAYS, 0))
     outcomes = (
@@ -81,6 +82,6 @@ def _regress(cases: DataFrame, terms: Sequence[Column], target: Column) -> list[
     """Least-squares weights in one pass. Without any case, all zeros: no change is expected."""
     if cases.isEmpty():
         return [0.0] * len(terms)
-    examples = cases.select(array_to_vector(F.array(*terms)).alias("features"), target.alias("label"))
+    examples = cases.select(array_to_vector(F.array(*terms)), target).toDF("features", "label")
     regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6)
     return regression.fit(examples).coefficients.toArray().tolist()

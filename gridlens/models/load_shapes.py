@@ -38,16 +38,18 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, max_rounds: int = 50) -
     shapes = materialize(shapes)
     peak_hour = F.array_position("shape", F.array_max("shape")) - 1
     mean_shape = F.array(*(F.avg(F.col("shape")[hour]) for hour in range(HOURS)))
+    movers = F.count_if(F.col("cluster") != F.col("former"))
 
     def regroup(cluster: Column, former: Column) -> tuple[dict[int, list[float]], int]:
         """The centres of an assignment, and how many shapes it moves."""
         groups = (
             shapes.withColumns({"cluster": cluster, "former": former})
             .groupBy("cluster")
-            .agg(mean_shape, F.count_if(F.col("cluster") != F.col("former")))
+            .agg(mean_shape.alias("centre"), movers.alias("moved"))
             .collect()
         )
-        return {number: centre for number, centre, _ in sorted(groups)}, sum(row[2] for row in groups)
+        centres = {group.cluster: group.centre for group in sorted(groups)}
+        return centres, sum(group.moved for group in groups)
 
     cluster = F.floor(peak_hour * clusters / HOURS).cast("int")
     centres, _ = regroup(cluster, cluster)
@@ -62,7 +64,7 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, max_rounds: int = 50) -
         centre = F.when(F.col("cluster") == number, F.lit(shape)).otherwise(centre)
     squares = F.zip_with("shape", centre, lambda a, b: (a - b) * (a - b))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
-    return shapes.withColumn("cluster", cluster).select(*SERIES_DAY, "cluster", distance.alias("distance"))
+    return shapes.withColumn("cluster", cluster).withColumn("distance", distance).drop("shape")
 
 
 def _nearest(centres: dict[int, list[float]]) -> Column:

@@ -30,6 +30,7 @@ def evaluate(
     positives, negatives = F.col("positives"), F.col("negatives")
     tallies = sort_into_slices(scored.groupBy(*keys, score).agg(*label_counts()), *keys, score)
     wins = positives * (F.col("negatives_below") + negatives / 2)
+    pairs = F.sum(positives).cast("double") * F.sum(negatives)
     alerts = F.sum(F.when(F.col(score) > cut, positives + negatives))
     hits = F.sum(F.when(F.col(score) > cut, positives))
     return (
@@ -40,6 +41,6 @@ def evaluate(
             F.coalesce(F.sum(negatives), F.lit(0)).alias("n_negative"),
             ratio_or_zero(hits, alerts).alias("precision"),
             ratio_or_zero(hits, F.sum(positives)).alias("recall"),
-            F.try_divide(F.sum(wins), F.sum(positives).cast("double") * F.sum(negatives)).alias("auc_roc"),
+            F.try_divide(F.sum(wins), pairs).alias("auc_roc"),
         )
     )

@@ -164,10 +164,11 @@ class Training:
     def report(self) -> DataFrame:
         """One row: precision, recall and ROC area on the held-out rows, and the split's sizes."""
         quality = evaluate(self.model.predict(part(self.rows, TEST)))
+        outage_rate = self.n_outages / (self.n_train + self.n_test)
         return quality.select(
             *(round_even(name, 3).alias(name) for name in ("precision", "recall", "auc_roc")),
             *self._sizes(),
-            round_even(F.lit(self.n_outages / (self.n_train + self.n_test)), 3).alias("outage_rate"),
+            round_even(F.lit(outage_rate), 3).alias("outage_rate"),
         )
 
     def loss_curve(self) -> DataFrame:

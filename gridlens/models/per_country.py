@@ -100,9 +100,8 @@ def train(telemetry: DataFrame, grids: DataFrame, path: str) -> DataFrame:
         .select(*COUNTRY, (positives / (positives + negatives)).alias("outage_rate"))
     )
     chosen = join_lookup(located, eligible, COUNTRY, "left_semi")
-    rows = with_split(
-        materialize(chosen.select(*COUNTRY, "row_id", "read_at", *FEATURES, LABEL)), [*COUNTRY, LABEL]
-    )
+    chosen = materialize(chosen.select(*COUNTRY, "row_id", "read_at", *FEATURES, LABEL))
+    rows = with_split(chosen, [*COUNTRY, LABEL])
     models = publish(fit(part(rows, TRAIN)), path)
     return (
         evaluate(predict(models, part(rows, TEST)), COUNTRY)

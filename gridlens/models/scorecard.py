@@ -11,6 +11,7 @@ from gridlens.models.metrics import evaluate, label_counts
 from gridlens.models.support import summary_frame
 
 POINT_STEP = 5
+SCORES = ["points", "generation_gap", "voltage_variance", "temperature", "days_since_maintenance"]
 
 
 def alert_quality(telemetry: DataFrame) -> DataFrame:
@@ -53,15 +54,14 @@ def alert_quality(telemetry: DataFrame) -> DataFrame:
 
 def ranking_power(telemetry: DataFrame) -> DataFrame:
     """The exact ROC area of the scorecard's points and of four single measurements."""
-    scores = ["points", "generation_gap", "voltage_variance", "temperature", "days_since_maintenance"]
     scored = (
         telemetry.where(risk.is_labelled())
         .withColumns({"points": risk.scorecard_points(), "generation_gap": risk.supply_gap()})
-        .unpivot(risk.LABEL, scores, "score", "value")
+        .unpivot(risk.LABEL, SCORES, "score", "value")
         .where(is_finite("value"))
     )
     return (
-        summary_frame(telemetry.sparkSession, "score string", score=scores)
+        summary_frame(telemetry.sparkSession, "score string", score=SCORES)
         .join(evaluate(scored, ["score"], "value"), "score", "left")
         .fillna(0, ["n_positive", "n_negative"])
         .select("score", "n_positive", "n_negative", round_even("auc_roc", 3).alias("auc_roc"))

@@ -76,7 +76,8 @@ def tune(
     The best pair has the highest mean ROC area; ties go to the simpler model.
     """
     fold = F.pmod(F.xxhash64(F.lit(settings.seed), "row_id"), F.lit(folds))
-    rows = materialize(usable_rows(telemetry).select("row_id", *FEATURES, LABEL, fold.alias("fold")))
+    usable = usable_rows(telemetry).select("row_id", *FEATURES, LABEL)
+    rows = materialize(usable.withColumn("fold", fold))
     choice = ["max_depth", "positive_weight"]
 
     def predictions(trial: tuple[int, int, int]) -> DataFrame:

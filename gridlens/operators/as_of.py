@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import utc
-from gridlens.operators.joins import join_lookup
+from gridlens.operators.joins import join_lookup, stack
 from gridlens.operators.ordering import SEQ, SLICE, sort_into_slices, with_previous
 
 # Up to this many quotes a day are looked up per day; denser series are merged by sorting.
@@ -44,7 +44,8 @@ def _look_up_by_day(rows: DataFrame, time: str, quotes: DataFrame, last_day: dat
             "closing",
         )
     )
-    in_force = F.when(F.col("_day") == F.col("since"), F.col("quotes")).otherwise(F.array("closing"))
+    is_quoted = F.col("_day") == F.col("since")
+    in_force = F.when(is_quoted, F.col("quotes")).otherwise(F.array("closing"))
     calendar = quoted_days.withColumn("_day", F.explode(F.sequence("since", "until"))).select(
         "_day", in_force.alias("_quotes")
     )
@@ -60,7 +61,7 @@ def _look_up_by_day(rows: DataFrame, time: str, quotes: DataFrame, last_day: dat
 def _merge_sorted(rows: DataFrame, time: str, row_id: str, quotes: DataFrame) -> DataFrame:
     """Sort rows and quotes together; a quote's null row id puts it first at its instant."""
     events = quotes.select(F.col("quote.timestamp").alias(time), F.col("quote").alias("_quote"))
-    timeline = sort_into_slices(rows.unionByName(events, allowMissingColumns=True), time, row_id)
+    timeline = sort_into_slices(stack(rows, events), time, row_id)
     return (
         with_previous(timeline, [], "quote", F.col("_quote"))
         .where(F.col("_quote").isNull())

@@ -1,15 +1,13 @@
 """Sigma clipping: remove values far from their group's mean, again and again, until none is."""
 
-from functools import reduce
-
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import is_finite
 from gridlens.functions.tasks import ship_with_tasks
-from gridlens.operators.joins import join_lookup
+from gridlens.operators.joins import join_lookup, stack
 from gridlens.storage.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -36,33 +34,30 @@ def clip_outliers(values: DataFrame, key: str, deviations: float) -> DataFrame:
     return in_tasks.unionByName(_clip_in_passes(large_values, large, key, deviations))
 
 
+def _clip(values: np.ndarray, deviations: float) -> tuple[int, int, int, float, float]:
+    kept, rounds = np.sort(values), 0
+    while True:
+        mean = kept.mean()
+        std = kept.std(ddof=1) if kept[0] < kept[-1] else 0.0
+        is_far = np.abs(kept - mean) > deviations * std
+        if std == 0 or not is_far.any():
+            return len(kept), len(values) - len(kept), rounds, mean, std
+        kept, rounds = kept[~is_far], rounds + 1
+
+
 def _clip_in_tasks(values: DataFrame, key: str, deviations: float) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        kept, rounds = np.sort(group["value"].to_numpy()), 0
-        while True:
-            mean = kept.mean()
-            std = kept.std(ddof=1) if kept[0] < kept[-1] else 0.0
-            is_far = np.abs(kept - mean) > deviations * std
-            if std == 0 or not is_far.any():
-                break
-            kept, rounds = kept[~is_far], rounds + 1
-        return pa.table(
-            {
-                key: group[key][:1],
-                "n_kept": [len(kept)],
-                "n_removed": [len(group) - len(kept)],
-                "n_rounds": pa.array([rounds], pa.int32()),
-                "mean": [mean],
-                "std": [std],
-            }
-        )
+    """All rounds after a single shuffle, for groups whose size has been checked."""
+
+    @F.pandas_udf(RESULT_SCHEMA)
+    def clip(groups: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_clip(group, deviations) for group in groups])
 
-    key_type = values.schema[key].dataType.simpleString()
-    return values.groupBy(key).applyInArrow(clip, f"{key} {key_type}, {RESULT_SCHEMA}")
+    groups = values.groupBy(key).agg(F.collect_list("value").alias("values"))
+    return groups.select(key, F.inline(F.array(clip("values"))))
 
 
 def _clip_in_passes(values: DataFrame, sizes: DataFrame, key: str, deviations: float) -> DataFrame:
-    """One aggregate per round. What remains of a group is an interval, so only its ends are kept."""
+    """One aggregate per round. What remains of a group is an interval, known by its two ends."""
     mean, reach = F.col("mean"), deviations * F.col("std")
     has_far_value = (F.col("min") < mean - reach) | (F.col("max") > mean + reach)
     is_settled = ~(is_finite(reach) & (reach > 0) & has_far_value)
@@ -90,6 +85,6 @@ def _clip_in_passes(values: DataFrame, sizes: DataFrame, key: str, deviations: f
             F.least("max", mean + reach).alias("high"),
         )
     n_removed = F.col("n_values") - F.col("n_kept")
-    return reduce(DataFrame.union, settled).select(
+    return stack(*settled).select(
         key, "n_kept", n_removed.alias("n_removed"), "n_rounds", "mean", "std"
     )

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from gridlens.functions.tasks import ship_with_tasks
-from gridlens.operators.joins import join_lookup
+from gridlens.operators.joins import join_lookup, stack
 from gridlens.operators.ordering import SEQ, SLICE
 from gridlens.storage.scratch import materialize
 
@@ -43,12 +44,12 @@ def first_crossings(points: DataFrame, marked: DataFrame, keys: Sequence[str]) -
         return nearby.withColumnRenamed("found", "reached_at").drop(SEQ, SLICE)
 
     routed = materialize(
-        _search(peaks.unionByName(pending, allowMissingColumns=True), keys, SLICE, SLICE)
+        _search(stack(peaks, pending), keys, SLICE, SLICE)
         .where(F.col("found").isNotNull())
         .select(*keys, F.col("found").alias(SLICE), F.lit(-1).alias(SEQ), "_asker", "target")
     )
     later = join_lookup(points, routed.select(*slice_keys).distinct(), slice_keys, "left_semi")
-    distant = _search(later.unionByName(routed, allowMissingColumns=True), slice_keys, SEQ, "timestamp")
+    distant = _search(stack(later, routed), slice_keys, SEQ, "timestamp")
     answers = distant.select(F.col("_asker").alias(SEQ), F.col("found").alias("found_later"))
     return (
         nearby.join(answers, SEQ, "left")
@@ -58,7 +59,11 @@ def first_crossings(points: DataFrame, marked: DataFrame, keys: Sequence[str]) -
 
 
 def _search(rows: DataFrame, group: Sequence[str], order: str, answer: str) -> DataFrame:
-    """Each row with a target, and in ``found`` the ``answer`` of the first later row to reach it."""
+    """Each row with a target; ``found`` is the ``answer`` of the first later row to reach it."""
+    fields = [StructField(field.name, field.dataType) for field in rows.schema]
+    schema = StructType([*fields, StructField("found", rows.schema[answer].dataType)])
+    # Instants arrive in the session's time zone but have to go back in UTC.
+    arrow_schema = to_arrow_schema(schema)
 
     def search(table: pa.Table) -> pa.Table:
         askers = table.filter(table["target"].is_valid())
@@ -66,10 +71,8 @@ def _search(rows: DataFrame, group: Sequence[str], order: str, answer: str) -> D
         starts = np.searchsorted(series[order].to_numpy(), askers[order].to_numpy(), side="right")
         places = first_at_least(series["value"].to_numpy(), starts, askers["target"].to_numpy())
         found = series[answer].take(pa.array(places, mask=places == len(series)))
-        return askers.append_column("found", found)
+        return askers.append_column("found", found).cast(arrow_schema)
 
-    fields = [StructField(field.name, field.dataType) for field in rows.schema]
-    schema = StructType([*fields, StructField("found", rows.schema[answer].dataType)])
     return rows.groupBy(*group).applyInArrow(search, schema)
 
 

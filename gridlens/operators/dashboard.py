@@ -1,13 +1,12 @@
 """The tables behind the dashboard's charts, boards and warning."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.latest import latest
 from gridlens.functions.tiers import ACCESS_TIERS, TRANSITION_TIERS, tier
 from gridlens.operators.indicators import access_gap, access_vs_consumption, latest_figure
+from gridlens.operators.joins import stack
 from gridlens.operators.ordering import highest_first, lowest_first, top, with_position
 from gridlens.operators.power import NIGERIA
 from gridlens.operators.selection import of_metrics
@@ -29,7 +28,8 @@ def energy_mix_top(observations: DataFrame, count: int = 15) -> DataFrame:
 
 def worst_access(observations: DataFrame, count: int = 3) -> DataFrame:
     """The countries with the lowest access, however high it is, and their names as one text."""
-    laggards = top(latest_figure(observations, ACCESS), lowest_first("value", "country_code"), count)
+    access = latest_figure(observations, ACCESS)
+    laggards = top(access, lowest_first("value", "country_code"), count)
     return _numbered(laggards, F.array_join("top.country_name", ", ").alias("warning_names"))
 
 
@@ -42,14 +42,14 @@ def league_table(observations: DataFrame) -> DataFrame:
         .agg(latest("country_name"), latest("value"))
         .withColumn("standing", F.when(is_access, value).otherwise(-value))
     )
-    board_tier = F.when(is_access, tier(value, ACCESS_TIERS)).otherwise(tier(value, TRANSITION_TIERS))
+    access_tier, transition_tier = tier(value, ACCESS_TIERS), tier(value, TRANSITION_TIERS)
     return with_position(entries, ["metric"], lowest_first("standing", "country_code")).select(
         F.when(is_access, "access").otherwise("transition").alias("board"),
         "position",
         "country_code",
         "country_name",
         value,
-        board_tier.alias("tier"),
+        F.when(is_access, access_tier).otherwise(transition_tier).alias("tier"),
     )
 
 
@@ -70,13 +70,12 @@ def chart_points(observations: DataFrame, timeline_of: str = NIGERIA) -> DataFra
         .where(F.col("country_code") == timeline_of)
         .select(F.lit("generation").alias("chart"), "country_code", "value", "timestamp", "id")
     )
-    charts = [
+    points = stack(
         bars(access_gap(observations), "access", "value", "no_access_pct", 1),
         bars(energy_mix_top(observations), "mix", "value", "fossil_pct", -1),
         bars(access_vs_consumption(observations), "per_capita", "kwh_per_capita", "access_pct", -1),
         timeline,
-    ]
-    points = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), charts)
+    )
     order = [*lowest_first("standing", "country_code"), "timestamp", "id"]
     return with_position(points, ["chart"], order).select(
         "chart", "position", "country_code", "timestamp", "value", "other_value"

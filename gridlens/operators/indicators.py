@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import utc
 from gridlens.functions.latest import latest, recency
-from gridlens.functions.numbers import round_even
+from gridlens.functions.numbers import nan_to_null, round_even
 from gridlens.functions.tiers import ACCESS_TIERS, TRANSITION_TIERS, tier
 from gridlens.operators.ordering import (
     highest_first,
@@ -32,10 +32,20 @@ MIX_SHARES = {
 
 
 def latest_per_country(observations: DataFrame) -> DataFrame:
-    """The latest known entry of every column, for each country and metric."""
+    """The latest known entry of every column, for each country and metric.
+
+    Among rows that lack the same columns only the newest can matter. Keeping just those takes one
+    comparison per row instead of one per column.
+    """
+    series = ["country_code", "metric"]
     entries = ("country_name", "region", "value", "unit", "source", "quality_flag")
+    lacking = sum(F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(entries))
     return (
-        observations.groupBy("country_code", "metric")
+        observations.withColumn("value", nan_to_null("value"))
+        .groupBy(*series, lacking)
+        .agg(F.max_by(F.struct("timestamp", "id", *entries), recency()).alias("newest"))
+        .select(*series, "newest.*")
+        .groupBy(*series)
         .agg(F.max("timestamp").alias("timestamp"), *map(latest, entries))
         .select(*OBSERVATION_COLUMNS)
     )
@@ -100,7 +110,8 @@ def country_report(observations: DataFrame) -> DataFrame:
         )
     )
     stability = demand_volatility(observations, list_all=True)
-    return standing.join(stability.withColumnRenamed("country", "country_code"), "country_code", "full")
+    stability = stability.withColumnRenamed("country", "country_code")
+    return standing.join(stability, "country_code", "full")
 
 
 def access_tier_history(observations: DataFrame) -> DataFrame:
@@ -113,7 +124,8 @@ def access_tier_history(observations: DataFrame) -> DataFrame:
     country = ["country_code"]
     # In a struct, "no tier" is a value like any other.
     state = F.struct("risk_tier")
-    timeline = with_previous(sort_into_slices(points, *country, "timestamp"), country, "before", state)
+    timeline = sort_into_slices(points, *country, "timestamp")
+    timeline = with_previous(timeline, country, "before", state)
     timeline = timeline.withColumn(
         "change", F.when(~state.eqNullSafe(F.col("before")), F.col("timestamp"))
     )
@@ -191,5 +203,6 @@ def electricity_mix(observations: DataFrame) -> DataFrame:
         )
         .where(total > 0)
         .withColumns({share: F.try_divide(100 * F.col(share), total) for share in MIX_SHARES})
-        .withColumns({"other_pct": round_even(other, 6), "fossil_change": round_even(fossil_change, 6)})
+        .withColumn("other_pct", round_even(other, 6))
+        .withColumn("fossil_change", round_even(fossil_change, 6))
     )

@@ -14,4 +14,5 @@ def instalments(rows: DataFrame, arrival: str, count: int) -> dict[str, DataFram
         return {}
     width = (last - first) // count + 1
     ranges = [(low, min(low + width - 1, last)) for low in range(first, last + 1, width)]
-    return {f"{low}_to_{high}": rows.where(F.col(arrival).between(low, high)) for low, high in ranges}
+    place = F.col(arrival)
+    return {f"{low}_to_{high}": rows.where(place.between(low, high)) for low, high in ranges}

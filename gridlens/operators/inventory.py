@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import finite
+from gridlens.operators.joins import stack
+from gridlens.schema import OBSERVATION_TYPES
 
-TEXT_COLUMNS = ("country_code", "country_name", "region", "metric", "unit", "source", "quality_flag")
+TEXT_COLUMNS = tuple(name for name, kind in OBSERVATION_TYPES.items() if kind == "string")
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 SKETCH_BITS = 14
 
@@ -63,7 +65,7 @@ def growth_by_feed(observations: DataFrame, appended: DataFrame) -> DataFrame:
     stored = observations.select("metric", "source", "timestamp")
     added = appended.select("metric", "source", F.lit(True).alias("added"), "value")
     return (
-        stored.unionByName(added, allowMissingColumns=True)
+        stack(stored, added)
         .groupBy("metric", "source")
         .agg(
             F.count("timestamp").alias("total_rows"),
@@ -111,4 +113,4 @@ def approx_profile(observations: DataFrame) -> DataFrame:
         *(F.hll_union_agg(name).alias(name) for name in identities),
     )
     estimates = {name: F.hll_sketch_estimate(name) for name in identities}
-    return sketches.unionByName(overall, allowMissingColumns=True).withColumns(estimates)
+    return stack(sketches, overall).withColumns(estimates)

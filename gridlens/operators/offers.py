@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import utc
 from gridlens.functions.numbers import nan_to_null
-from gridlens.operators.joins import join_lookup
+from gridlens.operators.joins import join_lookup, stack
 from gridlens.schema import ARRIVAL, KEY, OBSERVATION_COLUMNS, OBSERVATION_TYPES, REQUIRED
 
 ABSENT_COLUMN_DEFAULTS = {"quality_flag": "ok"}
@@ -20,10 +20,12 @@ def fit_schema(rows: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
 
     Absent columns are added, entries of the wrong type become null, and so does a NaN value.
     """
+    present = dict(rows.dtypes)
 
     def fitted(name: str, kind: str) -> Column:
-        entry = F.col(name) if name in rows.columns else F.lit(ABSENT_COLUMN_DEFAULTS.get(name))
-        entry = entry.try_cast(kind)
+        entry = F.col(name) if name in present else F.lit(ABSENT_COLUMN_DEFAULTS.get(name))
+        if present.get(name) != kind:
+            entry = utc.to_instant(entry) if kind == "timestamp" else entry.try_cast(kind)
         return (nan_to_null(entry) if kind == "double" else entry).alias(name)
 
     return rows.select(*keep, *(fitted(name, kind) for name, kind in OBSERVATION_TYPES.items()))
@@ -104,7 +106,7 @@ def first_new(offers: DataFrame, stored: DataFrame) -> DataFrame:
     shuffle settles both the repeats within the load and those against the store.
     """
     taken = stored_near(stored, offers).select(*KEY)
-    winners = first_wins(offers.unionByName(taken, allowMissingColumns=True))
+    winners = first_wins(stack(offers, taken))
     return winners.where(F.col("arrival_position").isNotNull()).select(*offers.columns)
 
 
@@ -117,6 +119,7 @@ def dedup_batches(incoming: DataFrame) -> DataFrame:
 
 def new_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Every valid delivered row whose key is not stored, repeats included."""
-    rows = conform(incoming, keep=["row_id", "batch_id"]).select("row_id", "batch_id", *KEY, "value")
+    delivery = ["row_id", "batch_id"]
+    rows = conform(incoming, keep=delivery).select(*delivery, *KEY, "value")
     taken = stored_near(stored, rows).select(*KEY).distinct()
     return join_lookup(rows, taken, KEY, "left_anti")

@@ -51,7 +51,9 @@ def price_production_correlation(prices: DataFrame, output: DataFrame) -> DataFr
     summary = moments.summarise("value")
     price_at = measured(prices, BRENT).groupBy("timestamp").agg(summary.alias("x"))
     output_at = (
-        measured(output, OIL_PRODUCTION).groupBy("country_code", "timestamp").agg(summary.alias("y"))
+        measured(output, OIL_PRODUCTION)
+        .groupBy("country_code", "timestamp")
+        .agg(summary.alias("y"))
     )
     paired = _pearson(join_lookup(output_at, price_at, ["timestamp"], "inner"), "country_code")
     r = F.col("r")
@@ -99,10 +101,11 @@ def _pearson(summaries: DataFrame, key: str) -> DataFrame:
         }
     )
     both_vary = (F.min(x.low) < F.max(x.high)) & (F.min(y.low) < F.max(y.high))
+    joint = F.sum(n * (F.col("covariance") + dx * dy))
     spread = F.sqrt(F.sum(n * (x.variance + dx * dx)) * F.sum(n * (y.variance + dy * dy)))
     return centred.groupBy(key).agg(
         F.sum(n).alias("n_points"),
-        F.when(both_vary, F.try_divide(F.sum(n * (F.col("covariance") + dx * dy)), spread)).alias("r"),
+        F.when(both_vary, F.try_divide(joint, spread)).alias("r"),
         (F.sum(n * x.mean) / F.sum(n)).alias("x_mean"),
         (F.sum(n * y.mean) / F.sum(n)).alias("y_mean"),
     )
@@ -111,7 +114,9 @@ def _pearson(summaries: DataFrame, key: str) -> DataFrame:
 def backfill_oil_price(telemetry: DataFrame, observations: DataFrame) -> DataFrame:
     """Give each reading the last Brent price known at its time, and use it where it has none."""
     prices = (
-        world_brent(observations).groupBy("timestamp").agg(F.max_by("value", recency()).alias("value"))
+        world_brent(observations)
+        .groupBy("timestamp")
+        .agg(F.max_by("value", recency()).alias("value"))
     )
     readings = telemetry.select("row_id", "read_at", "oil_price")
     return join_as_of(readings, "read_at", "row_id", prices).select(

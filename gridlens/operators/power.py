@@ -121,10 +121,11 @@ def seasonal_capacity_use(observations: DataFrame, profiles: DataFrame) -> DataF
 def country_year_panel(observations: DataFrame) -> DataFrame:
     """One wide row per country and year with each metric's mean, and that year's Brent price."""
     year = utc.year("timestamp").alias("year")
+    means = [_mean_of(metric).alias(metric) for metric in PANEL_METRICS]
     panel = (
         measured(observations, *PANEL_METRICS)
         .groupBy("country_code", year)
-        .agg(*(_mean_of(name).alias(name) for name in PANEL_METRICS), F.count("*").alias("n_values"))
+        .agg(*means, F.count("*").alias("n_values"))
     )
     prices = world_brent(observations).groupBy(year).agg(F.avg("value").alias("brent_price"))
     return join_lookup(panel, prices, ["year"])

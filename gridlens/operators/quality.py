@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import utc
 from gridlens.functions.numbers import finite, is_finite
-from gridlens.operators.joins import join_lookup
+from gridlens.operators.joins import join_lookup, stack
 from gridlens.operators.ordering import sort_into_slices, with_prior_max
 from gridlens.schema import ACCESS, KEY, PER_CAPITA, RENEWABLES
+from gridlens.storage.scratch import materialize
 
 VALID_CODE = r"\A[A-Z0-9-]+\z"
 PERCENTAGES = (ACCESS, RENEWABLES, "access_to_electricity", "electricity_share_renewables")
@@ -19,6 +20,7 @@ TWIN_METRICS = {
 }
 FEED = ("source", "metric")
 SERIES = (*FEED, "country_code")
+LOAD = (*SERIES, "created_at")
 
 
 def audit_store(observations: DataFrame) -> DataFrame:
@@ -45,7 +47,8 @@ def audit_store(observations: DataFrame) -> DataFrame:
         "repeated_key": F.col("id") > F.col("first_id"),
     }
     issues = F.array(*(F.when(is_broken, name) for name, is_broken in broken_rules.items()))
-    with_units = join_lookup(observations.select("id", *KEY, "value", "unit"), usual_units, ["metric"])
+    rows = observations.select("id", *KEY, "value", "unit")
+    with_units = join_lookup(rows, usual_units, ["metric"])
     return (
         join_lookup(with_units, repeated_keys, KEY)
         .select("id", F.explode(issues).alias("issue"), "country_code", "metric", "source")
@@ -58,7 +61,8 @@ def reconcile_sources(observations: DataFrame) -> DataFrame:
     metric, source = F.col("metric"), F.col("source")
     is_worldbank = (source == "worldbank") & metric.isin(*TWIN_METRICS)
     is_owid = (source == "owid") & metric.isin(*TWIN_METRICS.values())
-    indicator = F.coalesce(*(F.when(metric == twin, own) for own, twin in TWIN_METRICS.items()), metric)
+    renamed = (F.when(metric == twin, own) for own, twin in TWIN_METRICS.items())
+    indicator = F.coalesce(*renamed, metric)
     status = (
         F.when(F.col("owid_value").isNull(), "only_worldbank")
         .when(F.col("worldbank_value").isNull(), "only_owid")
@@ -71,22 +75,43 @@ def reconcile_sources(observations: DataFrame) -> DataFrame:
             F.min_by("value", F.when(is_worldbank, F.col("id"))).alias("worldbank_value"),
             F.min_by("value", F.when(is_owid, F.col("id"))).alias("owid_value"),
         )
-        .withColumns({"difference": F.col("owid_value") - F.col("worldbank_value"), "status": status})
+        .withColumn("difference", F.col("owid_value") - F.col("worldbank_value"))
+        .withColumn("status", status)
     )
 
 
 def feed_freshness(observations: DataFrame) -> DataFrame:
-    """Per source and metric: how current it is, how late it loads, how often out of order."""
-    coverage = observations.groupBy(*FEED).agg(
-        F.count("*").alias("n_rows"),
+    """Per source and metric: how current it is, how late it loads, how often out of order.
+
+    A row is out of order if it is older than its series' frontier: the newest time in any earlier
+    load. Only loads are sorted, not rows, and most lie wholly on one side of their frontier.
+    """
+    summaries = observations.groupBy(*LOAD).agg(
+        F.count("*").alias("n"),
+        F.min("timestamp").alias("oldest"),
+        F.max("timestamp").alias("newest"),
+    )
+    loads = sort_into_slices(summaries, *LOAD)
+    frontier, newest = F.col("frontier"), F.col("newest")
+    late_loads = materialize(
+        with_prior_max(loads, SERIES, "frontier", newest).where(F.col("oldest") < frontier)
+    )
+    partly_late = late_loads.where(newest >= frontier).select(*LOAD, "frontier")
+    late_rows = (
+        join_lookup(observations.select(*LOAD, "timestamp"), partly_late, LOAD, "inner")
+        .where(F.col("timestamp") < frontier)
+        .select(*FEED, F.lit(1).alias("n"))
+        .union(late_loads.where(newest < frontier).select(*FEED, "n"))
+    )
+    coverage = loads.groupBy(*FEED).agg(
+        F.sum("n").alias("n_rows"),
         F.count_distinct("country_code").alias("n_countries"),
-        F.max("timestamp").alias("newest_timestamp"),
+        F.max(newest).alias("newest_timestamp"),
         F.max("created_at").alias("last_loaded_at"),
     )
+    disorder = late_rows.groupBy(*FEED).agg(F.sum("n").alias("n_out_of_order"))
     # Each part has one row per feed and fills its own columns; a null source needs no care here.
-    parts = coverage.unionByName(_load_lags(observations), allowMissingColumns=True).unionByName(
-        _out_of_order_counts(observations), allowMissingColumns=True
-    )
+    parts = stack(coverage, _load_lags(observations), disorder)
     figures = [F.max(name).alias(name) for name in parts.columns if name not in FEED]
     return parts.groupBy(*FEED).agg(*figures).fillna({"n_out_of_order": 0})
 
@@ -103,25 +128,3 @@ def _load_lags(observations: DataFrame) -> DataFrame:
         .groupBy(*FEED)
         .agg(F.min("upper_lag").alias("median_lag_hours"), F.max("lag").alias("max_lag_hours"))
     )
-
-
-def _out_of_order_counts(observations: DataFrame) -> DataFrame:
-    """Count rows that are older than something their series had loaded before.
-
-    Only the loads of each series are sorted. Rows are looked at again for the few loads that
-    reach back behind their series' frontier.
-    """
-    load_key = [*SERIES, "created_at"]
-    loads = observations.groupBy(*load_key).agg(
-        F.min("timestamp").alias("oldest"), F.max("timestamp").alias("newest")
-    )
-    late_loads = (
-        with_prior_max(sort_into_slices(loads, *load_key), SERIES, "frontier", F.col("newest"))
-        .where(F.col("oldest") < F.col("frontier"))
-        .select(*load_key, "frontier")
-    )
-    return (
-        join_lookup(observations.select(*load_key, "timestamp"), late_loads, load_key, "inner")
-        .groupBy(*FEED)
-        .agg(F.count_if(F.col("timestamp") < F.col("frontier")).alias("n_out_of_order"))
-    )

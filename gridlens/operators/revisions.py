@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import is_finite, nan_to_null
-from gridlens.operators.joins import join_lookup
+from gridlens.operators.joins import join_lookup, stack
 from gridlens.operators.offers import conform, stored_near
 from gridlens.schema import KEY, OBSERVATION_COLUMNS
 
@@ -28,12 +28,13 @@ def merge_revisions(target: DataFrame, incoming: DataFrame) -> DataFrame:
     differs = F.col("offer").isNotNull() & ~F.col("held.value").eqNullSafe(F.col("offer.value"))
     action = F.when(F.col("held").isNull(), "insert").when(differs, "update")
     merged = (
-        held.unionByName(offered, allowMissingColumns=True)
+        stack(held, offered)
         .groupBy(*KEY)
         .agg(F.min("held").alias("held"), F.max("offer").alias("offer"))
         .withColumns({"action": action, "offer": F.when(differs, F.col("offer"))})
     )
-    entries = {name: F.coalesce(f"offer.{name}", f"held.{name}") for name in ("value", *DESCRIPTORS)}
+    revisable = ("value", *DESCRIPTORS)
+    entries = {name: F.coalesce(f"offer.{name}", f"held.{name}") for name in revisable}
     return merged.withColumns(entries).select(
         *OBSERVATION_COLUMNS,
         "action",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import risk, utc
 from gridlens.functions.numbers import per_mille
-from gridlens.operators.joins import join_lookup
+from gridlens.operators.joins import join_lookup, stack
 
 
 def rule_risk(telemetry: DataFrame) -> DataFrame:
@@ -87,4 +87,4 @@ def _total(name: str) -> Column:
 def _roll_up(rows: DataFrame, outer: str, inner: str, figures: list[Column]) -> DataFrame:
     """Like ``rollup``, except that an empty input still has its grand total."""
     subtotals = rows.groupingSets([[outer, inner], [outer]], outer, inner).agg(*figures)
-    return subtotals.unionByName(rows.agg(*figures), allowMissingColumns=True)
+    return stack(subtotals, rows.agg(*figures))

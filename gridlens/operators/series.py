@@ -29,12 +29,13 @@ def half_hourly_gaps(observations: DataFrame) -> DataFrame:
         .agg(F.min("timestamp").alias("first_after"), F.max("timestamp").alias("last"))
         .withColumn("last_before", F.lag("last").over(Window.partitionBy(*SERIES).orderBy("slot")))
         .where(half_hours > 1)
-        .select(*SERIES, "last_before", "first_after", (F.ceil(half_hours) - 1).alias("missing_slots"))
+        .select(*SERIES, "last_before", "first_after")
+        .withColumn("missing_slots", F.ceil(half_hours) - 1)
     )
 
 
 def fill_missing_years(observations: DataFrame) -> DataFrame:
-    """Estimate each unknown year inside a yearly series on the line between its known neighbours."""
+    """Estimate each unknown year inside a yearly series from the known years on either side."""
     following = F.lead(F.struct("year", "value")).over(Window.partitionBy(*SERIES).orderBy("year"))
     year, value, after = F.col("year"), F.col("value"), F.col("after")
     estimate = value + (after.value - value) * (F.col("missing") - year) / (after.year - year)
@@ -73,7 +74,8 @@ def generation_drops(
     )
     marked = (
         with_previous(points, series, "before", F.struct("timestamp", "value"))
-        .withColumns({"previous_mw": before.value, "target": F.when(is_drop, recover_to * before.value)})
+        .withColumn("previous_mw", before.value)
+        .withColumn("target", F.when(is_drop, recover_to * before.value))
         .drop("before")
     )
     previous = F.col("previous_mw")

@@ -32,7 +32,8 @@ def demand_volatility(observations: DataFrame, list_all: bool = False) -> DataFr
         .groupBy(F.col("country_code").alias("country"))
         .agg(*moments.volatility_columns(summary))
         .where(has_enough | F.lit(list_all))
-        .select("country", *(F.when(has_enough, entry).alias(name) for name, entry in figures.items()))
+        .withColumns({name: F.when(has_enough, entry) for name, entry in figures.items()})
+        .select("country", *figures)
     )
 
 
@@ -44,14 +45,11 @@ def rolling_volatility(observations: DataFrame, days: int = 30) -> DataFrame:
     trailing = (
         Window.partitionBy("country_code").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     )
-    # The generator evaluates the fold once; the filter below would otherwise repeat it.
-    pooled = F.explode(F.array(moments.pool("daily_summaries")))
     return (
         measured(observations, GENERATION, DEMAND)
         .groupBy("country_code", utc.day("timestamp").alias("day"))
         .agg(moments.summarise("value").alias("daily"))
-        .withColumn("daily_summaries", F.collect_list("daily").over(trailing))
-        .withColumn("pooled", pooled)
+        .withColumn("pooled", moments.pool("daily", trailing))
         .where(F.col("pooled.n") >= MIN_VALUES)
         .select("country_code", "day", *moments.volatility_columns("pooled"))
     )

@@ -2,11 +2,11 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.operators.joins import stack
 from gridlens.sources import audit, downloads, eia, feed, owid, rte, worldbank
 from gridlens.sources.tables import read_table
 from gridlens.storage.scratch import materialize, output_folder
@@ -22,7 +22,7 @@ def owid_csv_scan(spark: SparkSession, data_dir: str, *, csv_dir: str | None = N
     """
     if csv_dir is None:
         csv_dir = output_folder(spark, None, "landed-csv")
-        downloads.land(read_table(spark, data_dir, "owid_files"), csv_dir)
+        downloads.land(read_table(spark, data_dir, "owid_files"), csv_dir, "csv")
     skipped = Observation()
     lines = owid.parse_lines(downloads.read_landed(spark, csv_dir), required=["country", "year"])
     counted = lines.observe(
@@ -125,6 +125,6 @@ def payload_audit(spark: SparkSession, data_dir: str, *, audit_dir: str | None =
         for source in (worldbank, rte, eia)
     ]
     verdict = F.when(F.col("status").isin(*audit.FAILED), "quarantine").otherwise("accepted")
-    judged = reduce(DataFrame.union, audits).withColumn("verdict", verdict)
+    judged = stack(*audits).withColumn("verdict", verdict)
     written = publish(judged, output_folder(spark, audit_dir, "payload-audit"), split_by="verdict")
     return written.drop("verdict", "failed_body")

@@ -112,7 +112,8 @@ WHERE held.value IS DISTINCT FROM offer.value"""
 
 LOST_REVISIONS = f"""
 WITH claims AS (
-    SELECT *, first({VALUE_NOT_NAN}) OVER (PARTITION BY {KEY} ORDER BY id NULLS LAST, row_id) AS kept
+    SELECT *,
+           first({VALUE_NOT_NAN}) OVER (PARTITION BY {KEY} ORDER BY id NULLS LAST, row_id) AS kept
     FROM (SELECT id, {KEY}, value FROM observations
           UNION ALL BY NAME SELECT DISTINCT row_id, {KEY}, value FROM ({VALID_INCOMING})))
 SELECT country_code, metric, count(*) AS n_revisions, count(DISTINCT (timestamp, source)) AS n_keys,

@@ -120,14 +120,18 @@ def anomaly_fit(spark: SparkSession, data_dir: str, *, model_dir: str | None = N
     return detector.save(spark, output_folder(spark, model_dir, "anomaly-detector"))
 
 
-def anomaly_detect(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def anomaly_detect(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """The readings in which a grid behaves abnormally, by a saved or a newly fitted detector."""
-    telemetry, reading = read_telemetry(spark, data_dir), ["row_id", "grid_id", "read_at"]
+    telemetry = read_telemetry(spark, data_dir)
+    reading = ["row_id", "grid_id", "read_at", *anomaly.FEATURES]
     if model_dir is None:
-        _, scored = anomaly.fit(telemetry, keep=[*reading, *anomaly.FEATURES])
+        _, scored = anomaly.fit(telemetry, keep=reading)
+        anomalies = scored.where("is_anomaly")
     else:
-        scored = anomaly.AnomalyDetector.load(spark, model_dir).score(telemetry)
-    return scored.where("is_anomaly").select(*reading, *anomaly.FEATURES, "anomaly_score", "is_anomaly")
+        anomalies = anomaly.AnomalyDetector.load(spark, model_dir).detect(telemetry)
+    return anomalies.select(*reading, "anomaly_score", "is_anomaly")
 
 
 def anomaly_outage_lift(spark: SparkSession, data_dir: str) -> DataFrame:

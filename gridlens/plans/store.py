@@ -28,7 +28,7 @@ def observation_query(
 ) -> DataFrame:
     """Stored rows by country, metric and inclusive time bounds, in time order.
 
-    The given filters make one request named ``custom``. Without any, the standing ones are answered.
+    The given filters make one request, ``custom``. Without any, the standing ones are answered.
     """
     custom = Request(country_codes, metrics, start, end)
     requests = STANDING_REQUESTS if custom == Request() else {"custom": custom}

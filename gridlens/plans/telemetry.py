@@ -27,7 +27,8 @@ def telemetry_validate(
     """
     grids = read_table(spark, data_dir, "grids")
     verdict = F.when(F.col("status") == "ok", "clean").otherwise("quarantine")
-    judged = telemetry.validate(read_telemetry(spark, data_dir), grids).withColumn("verdict", verdict)
+    checked = telemetry.validate(read_telemetry(spark, data_dir), grids)
+    judged = checked.withColumn("verdict", verdict)
     written = publish(judged, output_folder(spark, tables_dir, "telemetry"), split_by="verdict")
     return written.select("row_id", "grid_id", "read_at", "status")
 

@@ -14,7 +14,9 @@ FAILED = ("missing", "malformed")
 BLANK = r"(?U)\A\s*+\z"
 
 
-def audit_payloads(parsed: DataFrame, feed: str, item_time: Callable[[Column], Column]) -> DataFrame:
+def audit_payloads(
+    parsed: DataFrame, feed: str, item_time: Callable[[Column], Column]
+) -> DataFrame:
     """Per parsed payload: its status, and how many of its items lack a valid time or value.
 
     ``failed_body`` keeps the text of failed downloads. Items are counted in place, unshuffled.

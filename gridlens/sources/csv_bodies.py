@@ -56,6 +56,7 @@ def split_lines(files: DataFrame, columns: Sequence[str], required: Sequence[str
             }
         )
         .select("*", F.posexplode_outer(data_lines).alias("position", "fields"))
+        .where(F.col("position").isNotNull() | ~F.col("readable"))
         .withColumn("intact", F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False)))
     )
 

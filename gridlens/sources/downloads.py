@@ -1,35 +1,59 @@
 """Raw downloads as files in a folder, and as rows with a ``payload_id`` and a ``body``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from pathlib import Path
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators.joins import spread
+from gridlens.storage.files import Location
 
+# The scheme of folders that every executor has mounted.
+MOUNTED = "file:"
+PAYLOAD_IN_PATH = r"/payload_id=(-?\d+)[./][^/]*$"
 
-def land(downloads: DataFrame, folder: str, request: Sequence[str] = ()) -> None:
-    """Write every non-null body as a text file under ``folder/payload_id=N/``.
 
-    ``request`` names text columns, such as ``indicator``, that become folder levels above it.
+def land(downloads: DataFrame, folder: str, extension: str) -> None:
+    """Write every non-null body as a file of its own, named for its id, into a new folder.
+
+    On a mounted file system Hadoop's client starts helper processes for each file, which takes far
+    longer than writing it, so there the tasks write their files themselves.
     """
-    levels = [*request, "payload_id"]
-    bodies = downloads.select(*levels, "body").where(F.col("body").isNotNull())
-    spread(bodies).write.partitionBy(*levels).text(folder)
+    target = Location(downloads.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(f"{folder} exists already.")
+    bodies = spread(downloads.select("payload_id", "body").where(F.col("body").isNotNull()))
+    if not target.uri().startswith(MOUNTED):
+        bodies.write.partitionBy("payload_id").text(folder)
+        return
+    mount = Path(target.uri().removeprefix(MOUNTED))
+    mount.mkdir(parents=True)
+
+    def write_files(rows: Iterator[Row]) -> None:
+        # Readers skip hidden files, so a lost task leaves nothing half written in sight.
+        hidden = mount / f".{uuid4().hex}"
+        for payload_id, body in rows:
+            hidden.write_bytes(body.encode())
+            hidden.rename(mount / f"payload_id={payload_id}.{extension}")
+
+    bodies.foreachPartition(write_files)
 
 
 def read_landed(spark: SparkSession, folder: str, request: Sequence[str] = ()) -> DataFrame:
     """One row per file of a landing folder, which must exist.
 
-    ``fetched_at`` is the file's modification time. Where files have no ``payload_id=N`` folders,
-    that time also stands in for the id, so that earlier downloads still come first.
+    ``request`` names folder levels, such as ``indicator=...``, that become text columns.
+    ``fetched_at`` is the file's modification time. Where a path holds no ``payload_id=N``, that
+    time also stands in for the id, so that earlier downloads still come first.
     """
     schema = ", ".join(["body string", *(f"{name} string" for name in request)])
-    files = spark.read.schema(schema).text(folder, wholetext=True)
     fetched_at = F.col("_metadata.file_modification_time")
-    payload_id = F.col("payload_id") if "payload_id" in files.columns else F.unix_micros(fetched_at)
+    named_id = F.regexp_extract("_metadata.file_path", PAYLOAD_IN_PATH, 1).try_cast("bigint")
+    files = spark.read.schema(schema).text(folder, wholetext=True)
     return files.select(
-        payload_id.cast("bigint").alias("payload_id"),
+        F.coalesce(named_id, F.unix_micros(fetched_at)).alias("payload_id"),
         fetched_at.alias("fetched_at"),
         *request,
         "body",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import utc
 from gridlens.functions.numbers import round_even
+from gridlens.operators.joins import spread
 from gridlens.schema import GENERATION
 from gridlens.sources.feed import as_feed
 
@@ -22,10 +23,10 @@ DEFAULT_PARAMETERS = {
 
 
 def feed(profiles: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
-    """For each area that needs one and each month: its seasonal base plus its gain, or its floor."""
+    """For each area that needs one and each month: its seasonal base plus gain, or its floor."""
     first, last = (F.make_date(F.lit(y), F.lit(m), F.lit(1)) for y, m in zip(years, (1, 12)))
     months = (
-        profiles.where("needs_estimate")
+        spread(profiles.where("needs_estimate"))
         .fillna(DEFAULT_PARAMETERS)
         .withColumn("month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
         .withColumns({"payload_id": F.lit(0), "position": F.lit(0), "readable": F.lit(True)})

@@ -3,12 +3,12 @@
 import logging
 from collections.abc import Iterator, Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.operators.instalments import instalments
+from gridlens.operators.joins import stack
 from gridlens.operators.offers import as_offers
 from gridlens.sources import feed
 from gridlens.storage.scratch import materialize, scratch_scope
@@ -32,10 +32,10 @@ def load_feeds(
     if not feeds:
         raise ValueError("There is no feed to load.")
     with scratch_scope():
-        items = materialize(_blank_unoffered(reduce(DataFrame.unionByName, feeds)))
-        offers = feed.offers(items)
-        load = store.prepare(offers, loaded_at=loaded_at)
-        _report(items, load.account(offers)).write.parquet(load.folder("report"))
+        items = materialize(_blank_unoffered(stack(*feeds)))
+        load = store.prepare(feed.offers(items), loaded_at=loaded_at)
+        report = load.account(items, LEFT_OUT).withColumnRenamed("lot", "feed")
+        report.write.parquet(load.folder("report"))
     load.publish()
     for line in feed_report(load).collect():
         log.info("Loaded %s", line.asDict())
@@ -70,14 +70,3 @@ def _blank_unoffered(items: DataFrame) -> DataFrame:
     content = [name for name in items.columns if name not in ("lot", "status")]
     is_offered = F.col("status") == feed.OFFERED
     return items.withColumns({name: F.when(is_offered, F.col(name)) for name in content})
-
-
-def _report(items: DataFrame, account: DataFrame) -> DataFrame:
-    left_out = items.groupBy("lot").agg(
-        *(F.count_if(F.col("status") == status).alias(status) for status in LEFT_OUT)
-    )
-    return (
-        left_out.join(account, "lot", "left")
-        .fillna(0)
-        .select(F.col("lot").alias("feed"), *REPORT_COUNTS)
-    )

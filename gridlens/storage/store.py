@@ -1,5 +1,6 @@
 """The observation store: an append-only table in which the first row for a key stays."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import utc
+from gridlens.operators.joins import stack
 from gridlens.operators.offers import first_new, fit_schema, has_key, provenance, rejected
 from gridlens.schema import (
     KEY,
@@ -49,27 +51,28 @@ class Load:
         written = [folder] if Location(spark, folder).exists() else []
         return spark.read.schema(REJECTED_SCHEMA).parquet(*written)
 
-    def account(self, offers: DataFrame) -> DataFrame:
-        """Per lot, how the offers divide into rejected, duplicate and inserted rows."""
-
-        def marked(rows: DataFrame, outcome: str) -> DataFrame:
-            return rows.select("lot", F.lit(outcome).alias("outcome"))
-
-        def counted(outcome: str) -> Column:
-            return F.count_if(F.col("outcome") == outcome)
-
-        return (
-            marked(offers, "offered")
-            .union(marked(self.rejected(), "rejected"))
-            .union(marked(self.inserted(), "inserted"))
-            .groupBy("lot")
-            .agg(
-                counted("offered").alias("offered"),
-                counted("rejected").alias("rejected"),
-                (counted("offered") - counted("rejected") - counted("inserted")).alias("duplicates"),
-                counted("inserted").alias("inserted"),
+    def account(self, items: DataFrame, left_out: Sequence[str] = ()) -> DataFrame:
+        """Per lot, how the offers divide into rejected, duplicate and inserted rows.
+
+        ``items`` are the offers. They may also include items with a ``status`` in ``left_out``,
+        which were never offered and are counted under that status.
+        """
+        status = F.col("status") if left_out else F.lit("offered")
+        outcomes = stack(
+            items.select("lot", status.alias("outcome")),
+            self.rejected().select("lot", F.lit("rejected").alias("outcome")),
+            self.inserted().select("lot", F.lit("inserted").alias("outcome")),
+        )
+        counts = outcomes.groupBy("lot").agg(
+            *(
+                F.count_if(F.col("outcome") == outcome).alias(outcome)
+                for outcome in (*left_out, "offered", "rejected", "inserted")
             )
         )
+        duplicates = F.col("offered") - F.col("rejected") - F.col("inserted")
+        return counts.select(
+            "lot", *left_out, "offered", "rejected", duplicates.alias("duplicates"), "inserted"
+        )
 
 
 class ObservationStore:
@@ -99,15 +102,16 @@ class ObservationStore:
 
     def loads(self) -> list[Load]:
         """All finished loads, oldest first."""
-        return [Load(self._table, commit) for commit in self._table.commits() if not commit.replaces]
+        commits = self._table.commits()
+        return [Load(self._table, commit) for commit in commits if not commit.replaces]
 
-    def find(self, label: str) -> Load | None:
+    def find(self, label: str | None) -> Load | None:
         """The finished load with this label, if there is one."""
         commit = self._table.find(label)
         return commit and Load(self._table, commit)
 
     def prepare(
-        self, offers: DataFrame, label: str = "load", loaded_at: datetime | None = None
+        self, offers: DataFrame, label: str | None = None, loaded_at: datetime | None = None
     ) -> Load:
         """Write the new and the rejected offers without publishing them.
 
@@ -131,9 +135,9 @@ class ObservationStore:
         self, offers: DataFrame, label: str | None = None, loaded_at: datetime | None = None
     ) -> Load:
         """Add the first offer for each new key. A label seen before returns its earlier load."""
-        load = self.find(label) if label else None
+        load = self.find(label)
         if load is None:
-            load = self.prepare(offers, label or "load", loaded_at)
+            load = self.prepare(offers, label, loaded_at)
             load.publish()
         return load
 
@@ -151,7 +155,7 @@ class ObservationStore:
         """Rewrite the base and all loads as one set of files, clustered for pruning."""
         order = (*FILE_ORDER, "id")
         clustered = self._rows().repartitionByRange(*order).sortWithinPartitions(*order)
-        self._table.replace(clustered, "compaction")
+        self._table.replace(clustered)
 
     def _folders(self) -> list[str]:
         commits = self._table.live_commits()

@@ -59,12 +59,13 @@ class Table:
         start = max((place for place, commit in enumerate(commits) if commit.replaces), default=0)
         return commits[start:]
 
-    def find(self, label: str) -> Commit | None:
+    def find(self, label: str | None) -> Commit | None:
         """The finished commit with this label, if there is one."""
         return next((commit for commit in self.commits() if commit.label == label), None)
 
-    def begin(self, label: str = "run", replaces: bool = False) -> Commit:
+    def begin(self, label: str | None = None, replaces: bool = False) -> Commit:
         """Name the next commit. Its files stay invisible until it is published."""
+        label = label or "unlabelled"
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label takes letters, digits, '_' and '-' only, not {label!r}.")
         return Commit(len(self.commits()) + 1, replaces, uuid4().hex[:12], label)
@@ -88,14 +89,14 @@ class Table:
             raise FileNotFoundError(f"Nothing has been published in {self.path}.")
         return self.spark.read.parquet(*folders)
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows once: a label that is published already makes this do nothing."""
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows. A label that is published already makes this do nothing."""
         if self.find(label) is None:
             self._write(rows, self.begin(label))
 
-    def replace(self, rows: DataFrame, label: str = "run", split_by: str | None = None) -> None:
+    def replace(self, rows: DataFrame, split_by: str | None = None) -> None:
         """Publish rows in place of all earlier ones, optionally as one dataset per value."""
-        self._write(rows, self.begin(label, replaces=True), split_by)
+        self._write(rows, self.begin(replaces=True), split_by)
 
     def _write(self, rows: DataFrame, commit: Commit, split_by: str | None = None) -> None:
         rows.write.parquet(self.folder(commit), partitionBy=split_by)
@@ -125,11 +126,11 @@ class UpsertTable(Table):
         """One row per key."""
         return self._merge(self.read())
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Fold rows into the table, once per label."""
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Fold rows into the table; with a label, only once."""
         self.append(rows, label)
         if len(self.live_commits()) >= self._max_commits:
-            self.replace(self.current(), "compaction")
+            self.replace(self.current())
 
 
 def publish(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:

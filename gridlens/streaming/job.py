@@ -11,6 +11,7 @@ from gridlens.operators.instalments import instalments
 from gridlens.sources.tables import TABLE_SCHEMAS
 from gridlens.storage.files import Location
 from gridlens.storage.scratch import scratch_scope
+from gridlens.storage.table import UpsertTable
 
 
 class StreamJob(ABC):
@@ -69,10 +70,8 @@ class StreamJob(ABC):
         return self.result()
 
 
-def each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
-) -> DataStreamWriter:
-    """Hand each micro-batch to ``handle`` with a label that is the same when it is retried.
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> DataStreamWriter:
+    """Hand each batch of a stateless stream to ``handle``, with a label that a retry repeats.
 
     Tables skip labels that they have published, which turns Spark's at-least-once delivery into
     exactly-once results. The query id keeps a new checkpoint's batch numbers apart from old ones.
@@ -83,4 +82,14 @@ def each_batch(
         with scratch_scope():
             handle(batch, f"{query_id}-{batch_id}")
 
-    return stream.writeStream.outputMode(mode).foreachBatch(run)
+    return stream.writeStream.foreachBatch(run)
+
+
+def upsert_changes(aggregate: DataFrame, table: UpsertTable) -> DataStreamWriter:
+    """Upsert the rows that each batch changes in a streaming aggregate.
+
+    A retried batch is written again, because Spark commits its state only if it is computed. The
+    table's merge must therefore be indifferent to repeats.
+    """
+    updates = aggregate.writeStream.outputMode("update")
+    return updates.foreachBatch(lambda changes, _: table.upsert(changes))

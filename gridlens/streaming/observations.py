@@ -19,7 +19,7 @@ from gridlens.sources import feed, rte
 from gridlens.storage.scratch import materialize
 from gridlens.storage.store import ObservationStore
 from gridlens.storage.table import UpsertTable
-from gridlens.streaming.job import StreamJob, each_batch
+from gridlens.streaming.job import StreamJob, each_batch, upsert_changes
 
 
 class StoreFeeder(StreamJob):
@@ -37,7 +37,8 @@ class StoreFeeder(StreamJob):
 
     def result(self) -> DataFrame:
         """The appended rows, each with the ``row_id`` that brought it."""
-        return self.store.appended().select(F.col("arrival_id").alias("row_id"), *OBSERVATION_COLUMNS)
+        row_id = F.col("arrival_id").alias("row_id")
+        return self.store.appended().select(row_id, *OBSERVATION_COLUMNS)
 
 
 class HourlyDemand(StreamJob):
@@ -52,7 +53,8 @@ class HourlyDemand(StreamJob):
         self._hours = UpsertTable(
             spark,
             f"{folder}/hours",
-            "country_code string, hour_start timestamp, n_readings bigint, total double, peak_mw double",
+            "country_code string, hour_start timestamp, n_readings bigint, total double, "
+            "peak_mw double",
             self._add_up,
         )
 
@@ -63,7 +65,8 @@ class HourlyDemand(StreamJob):
     def result(self) -> DataFrame:
         """The number of readings and the mean and peak demand of every area and hour."""
         mean = (F.col("total") / F.col("n_readings")).alias("mean_mw")
-        return self._hours.current().select("country_code", "hour_start", "n_readings", mean, "peak_mw")
+        hours = self._hours.current()
+        return hours.select("country_code", "hour_start", "n_readings", mean, "peak_mw")
 
     def _take(self, payloads: DataFrame, label: str) -> None:
         offers = materialize(feed.offers(rte.measured_feed(payloads)))
@@ -121,8 +124,7 @@ class RunningVolatility(StreamJob):
 
     @staticmethod
     def _pool(one_per_commit: DataFrame) -> DataFrame:
-        pooled = moments.pool(F.collect_list("summary"))
-        return one_per_commit.groupBy("country_code").agg(pooled.alias("summary"))
+        return one_per_commit.groupBy("country_code").agg(moments.pool("summary").alias("summary"))
 
 
 class LatestValues(StreamJob):
@@ -192,7 +194,8 @@ class SupplyGap(StreamJob):
         """
 
         def first(metric: str) -> Column:
-            return F.min(F.when(F.col("metric") == metric, F.struct("row_id", "value", "received_at")))
+            figure = F.struct("row_id", "value", "received_at")
+            return F.min(F.when(F.col("metric") == metric, figure))
 
         supply, demand = F.col("supply"), F.col("demand")
         wait_hours = F.abs(utc.hours_between(supply.received_at, demand.received_at))
@@ -210,7 +213,7 @@ class SupplyGap(StreamJob):
                 F.greatest(supply.received_at, demand.received_at).alias("matched_at"),
             )
         )
-        return each_batch(matches, self._gaps.upsert, mode="update")
+        return upsert_changes(matches, self._gaps)
 
     def result(self) -> DataFrame:
         """Every match so far."""

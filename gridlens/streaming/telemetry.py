@@ -1,6 +1,6 @@
 """Streams of grid telemetry: alerts, episodes and scores. No reading is too late for them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,11 +8,12 @@ from gridlens.functions import risk, utc
 from gridlens.functions.numbers import all_finite, finite
 from gridlens.models import anomaly
 from gridlens.models.outage import OutageModel
+from gridlens.operators.joins import stack
 from gridlens.operators.ordering import sort_into_slices, with_prior_max
 from gridlens.operators.telemetry import with_features
 from gridlens.storage.scratch import materialize
 from gridlens.storage.table import Table, UpsertTable
-from gridlens.streaming.job import StreamJob, each_batch
+from gridlens.streaming.job import StreamJob, each_batch, upsert_changes
 
 READING = ("row_id", "grid_id", "read_at")
 READING_SCHEMA = "row_id bigint, grid_id bigint, read_at timestamp"
@@ -37,7 +38,8 @@ class RiskAlerts(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Alerts are published before the standing readings move on, so a retry finds the same."""
-        return each_batch(stream.select(*READING, risk.scorecard_points().alias("points")), self._take)
+        scored = stream.select(*READING, risk.scorecard_points().alias("points"))
+        return each_batch(scored, self._take)
 
     def result(self) -> DataFrame:
         """Every alert so far, with the level that it ended."""
@@ -47,7 +49,7 @@ class RiskAlerts(StreamJob):
         newest = self._newest(readings)
         standing = self._standing.current().join(newest, "grid_id", "left_semi")
         timeline = sort_into_slices(
-            readings.withColumn("is_new", F.lit(True)).unionByName(standing, allowMissingColumns=True),
+            stack(readings.withColumn("is_new", F.lit(True)), standing),
             "grid_id",
             "is_new",
             "row_id",
@@ -67,7 +69,7 @@ class RiskAlerts(StreamJob):
         self._standing.upsert(newest, label)
 
     @staticmethod
-    def _claim():
+    def _claim() -> Column:
         """Greatest for the reading that stands: the first to arrive with the latest time."""
         return F.struct("read_at", F.bitwise_not("row_id").alias("seniority"), "points")
 
@@ -113,7 +115,7 @@ class DeficitEpisodes(StreamJob):
                 F.count_if(risk.is_outage()).alias("n_outages"),
             )
         )
-        return each_batch(days, self._days.upsert, mode="update")
+        return upsert_changes(days, self._days)
 
     def result(self) -> DataFrame:
         """Every episode so far, open ones included."""
@@ -187,8 +189,9 @@ class AnomalyAlerts(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Each batch is scored once and feeds both tables."""
+        is_complete = all_finite(*anomaly.FEATURES).alias("is_complete")
         scored = self._detector.score(stream).select(
-            *READING, all_finite(*anomaly.FEATURES).alias("is_complete"), "anomaly_score", "is_anomaly"
+            *READING, is_complete, "anomaly_score", "is_anomaly"
         )
         return each_batch(scored, self._take)
 
@@ -216,4 +219,5 @@ class AnomalyAlerts(StreamJob):
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:
         counts = (F.sum(name).alias(name) for name in ("n_readings", "n_scored", "n_anomalies"))
-        return parts.groupBy("grid_id", "day").agg(*counts, F.min("lowest_score").alias("lowest_score"))
+        lowest = F.min("lowest_score").alias("lowest_score")
+        return parts.groupBy("grid_id", "day").agg(*counts, lowest)

@@ -1,14 +1,21 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import nullcontext
 from pathlib import Path
 
+import hypothesis
 import pytest
 
-from gridlens.models import per_country, split
-from gridlens.operators import as_of, clipping, joins, ordering
 from gridlens.session import build_session
-from tests.support import session_settings
+from tests.awkward import awkward_tables
+from tests.support import shrunken_limits, write_tables
+
+# Short queries on tiny tables finish before the optimising compiler pays off.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
+hypothesis.settings.load_profile("repeatable")
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -40,20 +48,27 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """Small tables full of ties, repeats and broken values."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Every table without a row."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Shrink every size limit, so that small tables take the paths meant for very large ones."""
-    monkeypatch.setattr(ordering, "SLICE_BITS", 2)
-    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.5)
-    monkeypatch.setattr(joins, "SMALL_SCAN_BYTES", 0)
-    monkeypatch.setattr(as_of, "MAX_QUOTES_PER_DAY", 0)
-    monkeypatch.setattr(clipping, "MAX_VALUES_PER_TASK", 50)
-    monkeypatch.setattr(split, "BUCKET_BITS", 3)
-    monkeypatch.setattr(per_country, "ROWS_PER_BLOCK", 500)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with session_settings(spark, settings):
+def as_if_huge(spark):
+    """Make small tables take the paths meant for very large ones."""
+    with shrunken_limits(spark):
+        yield
+
+
+@pytest.fixture(params=["small", "as_if_huge"])
+def either_size(request, spark):
+    """Run a test on the paths for small tables and on those for very large ones."""
+    with shrunken_limits(spark) if request.param == "as_if_huge" else nullcontext():
         yield

@@ -1,6 +1,6 @@
 """Builders for small tables, and the comparison of a job with its SQL statement."""
 
-import importlib
+import importlib.util
 import math
 from collections.abc import Callable
 from contextlib import contextmanager
@@ -8,10 +8,14 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from gridlens.models import per_country, split
+from gridlens.operators import as_of, clipping, joins, ordering
 from gridlens.sources.tables import TABLE_SCHEMAS
 
 ARROW_TYPES = {
@@ -65,10 +69,10 @@ DEFAULTS = {
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    """An input table from partial rows. A numeric first column counts up from 1 by default."""
+    """An input table from partial rows. The first column counts up from 1 by default."""
     columns = [column.split() for column in TABLE_SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
-    filled = [{schema.names[0]: number} | DEFAULTS | row for number, row in enumerate(rows, 1)]
+    filled = [DEFAULTS | {schema.names[0]: number} | row for number, row in enumerate(rows, 1)]
     return pa.Table.from_pylist(filled, schema)
 
 
@@ -100,17 +104,38 @@ def _nulls_first(row: tuple) -> list:
     return [(entry is not None, entry != entry, entry if entry == entry else 0) for entry in row]
 
 
+def roc_area(labels, scores) -> float:
+    """The share of outage/quiet pairs in which the outage scores higher, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    quiet, outages = np.sort(scores[labels == 0]), scores[labels == 1]
+    beaten = np.searchsorted(quiet, outages, "left") + np.searchsorted(quiet, outages, "right")
+    return beaten.sum() / (2 * len(quiet) * len(outages))
+
+
 @contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    """Change session settings for the length of a block."""
+def shrunken_limits(spark):
+    """Shrink every size limit and forbid automatic broadcasts for the length of a block."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
     earlier = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "SLICE_BITS", 2)
+        patch.setattr(joins, "HOT_KEY_SAMPLE", 0.5)
+        patch.setattr(joins, "SMALL_SCAN_BYTES", 0)
+        patch.setattr(as_of, "MAX_QUOTES_PER_DAY", 0)
+        patch.setattr(clipping, "MAX_VALUES_PER_TASK", 50)
+        patch.setattr(split, "BUCKET_BITS", 3)
+        patch.setattr(per_country, "ROWS_PER_BLOCK", 500)
+        for name, value in settings.items():
             spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in earlier.items():
+                spark.conf.set(name, value)
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
