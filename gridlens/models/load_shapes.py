@@ -20,7 +20,7 @@ SERIES_DAY = ("country_code", "source", "day")
 
 def daily_shapes(observations: DataFrame) -> DataFrame:
     """Per series and day with positive demand in all hours: the hourly means over their average."""
-    hourly = (F.avg(F.when(F.col("hour") == hour, F.col("value"))) for hour in range(HOURS))
+    hourly = (F.expr(f"avg(value) FILTER (WHERE hour = {hour})") for hour in range(HOURS))
     return (
         measured(observations, DEMAND)
         .where(F.col("value") > 0)
@@ -37,7 +37,7 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, max_rounds: int = 50) -
     """Each shape's final cluster and its distance to that cluster's mean shape."""
     shapes = materialize(shapes)
     peak_hour = F.array_position("shape", F.array_max("shape")) - 1
-    mean_shape = F.array(*(F.avg(F.col("shape")[hour]) for hour in range(HOURS)))
+    mean_shape = F.array(*(F.expr(f"avg(shape[{hour}])") for hour in range(HOURS)))
     movers = F.count_if(F.col("cluster") != F.col("former"))
 
     def regroup(cluster: Column, former: Column) -> tuple[dict[int, list[float]], int]:

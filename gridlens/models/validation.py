@@ -93,6 +93,7 @@ def tune(
     # The deepest trees take longest, so they start first.
     trials = list(product(sorted(depths, reverse=True), positive_weights, range(folds)))
     scored = reduce(DataFrame.union, fit_concurrently(rows.sparkSession, predictions, trials))
+    # This window sees one row per pair of settings.
     best_first = Window.orderBy(F.desc_nulls_last("mean_auc"), *choice)
     return (
         evaluate(scored, [*choice, "fold"])

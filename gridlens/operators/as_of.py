@@ -32,6 +32,7 @@ def join_as_of(rows: DataFrame, time: str, row_id: str, quotes: DataFrame) -> Da
 
 def _look_up_by_day(rows: DataFrame, time: str, quotes: DataFrame, last_day: date) -> DataFrame:
     """Join a calendar that lists the quotes in force on each day; the rows need no sort."""
+    # One row per day, so the calendar bounds this unpartitioned window.
     by_day = Window.orderBy("_day")
     day_after_last = F.date_add(F.lit(last_day), 1)
     quoted_days = (

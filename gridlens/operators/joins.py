@@ -12,7 +12,7 @@ from gridlens.storage.scratch import materialize
 HOT_KEY_SHARE = 0.005
 HOT_KEY_SAMPLE = 0.02
 # Inputs below this size per core are read by too few tasks to keep every core busy.
-SMALL_SCAN_BYTES = 16 << 20
+SMALL_SCAN_BYTES = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:

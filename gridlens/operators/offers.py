@@ -33,10 +33,7 @@ def fit_schema(rows: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
 
 def has_key() -> Column:
     """Whether a row has every field that the store requires."""
-    condition = F.lit(True)
-    for name in REQUIRED:
-        condition &= F.col(name).isNotNull()
-    return condition
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED))
 
 
 def conform(rows: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
@@ -93,10 +90,19 @@ def stored_near(stored: DataFrame, offers: DataFrame) -> DataFrame:
     A load touches few days of few series, so this spares nearly all of a large store from the
     exact comparison that follows.
     """
+    return _by_series_day(stored, offers, "left_semi")
+
+
+def stored_apart(stored: DataFrame, offers: DataFrame) -> DataFrame:
+    """The stored rows that ``stored_near`` leaves out. None shares a key with an offer."""
+    return _by_series_day(stored, offers, "left_anti")
+
+
+def _by_series_day(stored: DataFrame, offers: DataFrame, how: str) -> DataFrame:
     series_day = F.xxhash64("country_code", "metric", "source", utc.day("timestamp"))
     bucket = F.pmod(series_day, F.lit(SERIES_DAY_BUCKETS))
     touched = offers.select(bucket.alias("_touched")).distinct()
-    return stored.join(F.broadcast(touched), bucket == F.col("_touched"), "left_semi")
+    return stored.join(F.broadcast(touched), bucket == F.col("_touched"), how)
 
 
 def first_new(offers: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions import moments, utc
@@ -75,39 +75,36 @@ def _pearson(summaries: DataFrame, key: str) -> DataFrame:
     the few strata that result are combined by the law of total covariance.
     """
 
-    def mean(side: Column) -> Column:
-        return side.total / side.n
-
-    def describe(side: Column) -> Column:
-        return F.struct(
-            F.avg(mean(side)).alias("mean"),
-            (F.var_pop(mean(side)) + F.avg(side.squares / side.n)).alias("variance"),
-            F.min(side.low).alias("low"),
-            F.max(side.high).alias("high"),
+    def describe(side: str) -> Column:
+        mean = f"{side}.total / {side}.n"
+        return F.expr(
+            f"(avg({mean}) AS mean, var_pop({mean}) + avg({side}.squares / {side}.n) AS variance, "
+            f"min({side}.low) AS low, max({side}.high) AS high) AS {side}"
         )
 
-    x, y, n, dx, dy = map(F.col, ("x", "y", "n", "dx", "dy"))
-    strata = summaries.groupBy(key, (x.n * y.n).alias("weight")).agg(
-        F.sum(x.n * y.n).alias("n"),
-        F.covar_pop(mean(x), mean(y)).alias("covariance"),
-        describe(x).alias("x"),
-        describe(y).alias("y"),
-    )
-    group = Window.partitionBy(key)
-    centred = strata.withColumns(
-        {
-            name: side.mean - F.sum(n * side.mean).over(group) / F.sum(n).over(group)
-            for name, side in (("dx", x), ("dy", y))
-        }
-    )
-    both_vary = (F.min(x.low) < F.max(x.high)) & (F.min(y.low) < F.max(y.high))
-    joint = F.sum(n * (F.col("covariance") + dx * dy))
-    spread = F.sqrt(F.sum(n * (x.variance + dx * dx)) * F.sum(n * (y.variance + dy * dy)))
-    return centred.groupBy(key).agg(
-        F.sum(n).alias("n_points"),
-        F.when(both_vary, F.try_divide(joint, spread)).alias("r"),
-        (F.sum(n * x.mean) / F.sum(n)).alias("x_mean"),
-        (F.sum(n * y.mean) / F.sum(n)).alias("y_mean"),
+    def off_centre(side: str) -> Column:
+        whole = f"OVER (PARTITION BY {key})"
+        return F.expr(f"{side}.mean - sum(n * {side}.mean) {whole} / sum(n) {whole}")
+
+    both_vary = F.expr("min(x.low) < max(x.high) AND min(y.low) < max(y.high)")
+    joint = F.expr("sum(n * (covariance + dx * dy))")
+    spread = F.expr("sqrt(sum(n * (x.variance + dx * dx)) * sum(n * (y.variance + dy * dy)))")
+    return (
+        summaries.groupBy(key, F.expr("x.n * y.n AS weight"))
+        .agg(
+            F.expr("sum(x.n * y.n) AS n"),
+            F.expr("covar_pop(x.total / x.n, y.total / y.n) AS covariance"),
+            describe("x"),
+            describe("y"),
+        )
+        .withColumns({"dx": off_centre("x"), "dy": off_centre("y")})
+        .groupBy(key)
+        .agg(
+            F.sum("n").alias("n_points"),
+            F.when(both_vary, F.try_divide(joint, spread)).alias("r"),
+            F.expr("sum(n * x.mean) / sum(n) AS x_mean"),
+            F.expr("sum(n * y.mean) / sum(n) AS y_mean"),
+        )
     )
 
 

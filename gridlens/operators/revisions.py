@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import is_finite, nan_to_null
 from gridlens.operators.joins import join_lookup, stack
-from gridlens.operators.offers import conform, stored_near
+from gridlens.operators.offers import conform, stored_apart, stored_near
 from gridlens.schema import KEY, OBSERVATION_COLUMNS
 
 DESCRIPTORS = ("country_name", "region", "unit", "quality_flag")
@@ -15,16 +15,21 @@ def merge_revisions(target: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per key of either side, in which the newest finite offer replaces the value.
 
     ``action`` is ``insert``, ``update`` or, for an untouched row, null; ``old_value`` and
-    ``row_id`` say what changed and why. Where ``target`` repeats a key, its lowest ``id`` counts.
-    Both sides meet in one aggregate, so there is one shuffle and no join to skew.
+    ``row_id`` say what changed and why. ``target`` is stored observations, of which the lowest
+    ``id`` counts for a repeated key, or an earlier result of this function. That has no repeats,
+    so only its rows near an offer are shuffled.
     """
-    rank = F.col("id") if "id" in target.columns else F.lit(0)
-    held = target.select(*KEY, F.struct(rank.alias("id"), "value", *DESCRIPTORS).alias("held"))
-    offered = (
-        conform(incoming, keep=["row_id"])
-        .where(is_finite("value"))
-        .select(*KEY, F.struct("row_id", "value", *DESCRIPTORS).alias("offer"))
-    )
+    offers = conform(incoming, keep=["row_id"]).where(is_finite("value"))
+    if "id" in target.columns:
+        return _merge(target, offers)
+    untouched = stored_apart(target, offers).select(*OBSERVATION_COLUMNS)
+    return stack(_merge(stored_near(target, offers).withColumn("id", F.lit(0)), offers), untouched)
+
+
+def _merge(target: DataFrame, offers: DataFrame) -> DataFrame:
+    """Both sides meet in one aggregate, so there is one shuffle and no join to skew."""
+    held = target.select(*KEY, F.struct("id", "value", *DESCRIPTORS).alias("held"))
+    offered = offers.select(*KEY, F.struct("row_id", "value", *DESCRIPTORS).alias("offer"))
     differs = F.col("offer").isNotNull() & ~F.col("held.value").eqNullSafe(F.col("offer.value"))
     action = F.when(F.col("held").isNull(), "insert").when(differs, "update")
     merged = (

@@ -23,16 +23,25 @@ from gridlens.storage.table import publish
 log = logging.getLogger(__name__)
 
 
-def outage_train(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def outage_train(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    rounds: int = outage.STANDARD.rounds,
+) -> DataFrame:
     """Train and save the outage model, and report its quality on held-out readings."""
-    training = outage.train(read_telemetry(spark, data_dir))
+    training = outage.train(read_telemetry(spark, data_dir), outage.Boosting(rounds=rounds))
     training.model.save(output_folder(spark, model_dir, "outage-model"))
     return training.report()
 
 
-def outage_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_loss_curve(
+    spark: SparkSession, data_dir: str, *, rounds: int = outage.STANDARD.rounds
+) -> DataFrame:
     """Training and hold-out log loss after each boosting round, to see where overfitting starts."""
-    return outage.train(read_telemetry(spark, data_dir)).loss_curve()
+    training = outage.train(read_telemetry(spark, data_dir), outage.Boosting(rounds=rounds))
+    return training.loss_curve()
 
 
 def outage_score(

@@ -32,6 +32,8 @@ def build_session(
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),
+            # Local files are cheap to open, so even a small one is worth dividing among the cores.
+            "spark.sql.files.openCostInBytes": "512k",
         }
     settings |= overrides or {}
     return SparkSession.builder.appName("gridlens").config(map=settings).getOrCreate()

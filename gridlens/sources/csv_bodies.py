@@ -42,7 +42,7 @@ def split_lines(files: DataFrame, columns: Sequence[str], required: Sequence[str
     text = F.ltrim("body", F.lit(BYTE_ORDER_MARK))
     records = F.transform(F.array_remove(F.split(text, LINE_END), ""), _fields)
     header = F.get("records", 0)
-    places = F.struct(*(F.array_position(header, name).cast("int").alias(name) for name in columns))
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position(header, name) - 1)
     lacking = F.array_except(F.lit(list(required)).cast("array<string>"), header)
     data_lines = F.when(F.col("readable"), F.slice("records", 2, F.array_size("records")))
     lines = (
@@ -52,16 +52,15 @@ def split_lines(files: DataFrame, columns: Sequence[str], required: Sequence[str
             {
                 "readable": F.array_size(lacking).eqNullSafe(0),
                 "width": F.array_size(header),
-                "places": places,
+                "places": places.cast("array<int>"),
             }
         )
         .select("*", F.posexplode_outer(data_lines).alias("position", "fields"))
         .where(F.col("position").isNotNull() | ~F.col("readable"))
         .withColumn("intact", F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False)))
     )
-
-    def cell(name: str) -> Column:
-        entry = F.get("fields", F.col("places")[name] - 1)
-        return F.when(F.col("intact") & (entry != ""), entry).alias(name)
-
-    return lines.select("payload_id", "readable", "position", "intact", *map(cell, columns))
+    cells = [
+        f"if(intact, nullif(get(fields, places[{number}]), ''), NULL) AS `{name}`"
+        for number, name in enumerate(columns)
+    ]
+    return lines.selectExpr("payload_id", "readable", "position", "intact", *cells)

@@ -77,11 +77,8 @@ def full_feed(files: DataFrame) -> DataFrame:
 def _unpivot(lines: DataFrame, sound: Column, wanted: Column) -> DataFrame:
     """One item per filled cell of a sound, wanted line, and a single item for any other line."""
     usable = sound & F.col("year").isNotNull()
-    cells = [
-        F.struct(F.lit(name), F.lit(unit), F.col(name).alias("value"))
-        for name, unit in METRIC_UNITS.items()
-    ]
-    cell_rows = F.inline_outer(F.when(usable & wanted, F.array(*cells)))
+    cells = [f"('{name}', '{unit}', {name} AS value)" for name, unit in METRIC_UNITS.items()]
+    cell_rows = F.inline_outer(F.when(usable & wanted, F.array(*map(F.expr, cells))))
     items = lines.select("*", cell_rows.alias("metric", "unit", "value")).where(
         F.col("metric").isNull() | F.col("value").isNotNull()
     )

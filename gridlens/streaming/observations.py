@@ -1,8 +1,8 @@
 """Streams of observations and downloads.
 
 None of them has a watermark: yearly figures arrive years after their timestamp, and their repeats
-must still be recognised. Keys that have to be remembered for ever are kept in an observation
-store, where a batch reads only the series and days that it touches.
+must still be recognised. Keys that have to be remembered for ever are kept in the job's
+``store``, from which a batch shuffles only the series and days that it touches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +49,7 @@ class HourlyDemand(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._readings = ObservationStore(spark, f"{folder}/readings")
+        self.store = ObservationStore(spark, f"{folder}/store")
         self._hours = UpsertTable(
             spark,
             f"{folder}/hours",
@@ -70,7 +70,7 @@ class HourlyDemand(StreamJob):
 
     def _take(self, payloads: DataFrame, label: str) -> None:
         offers = materialize(feed.offers(rte.measured_feed(payloads)))
-        fresh = self._readings.append(offers, label).inserted()
+        fresh = self.store.append(offers, label).inserted()
         singles = fresh.select(
             "country_code",
             utc.hour_start("timestamp").alias("hour_start"),
@@ -96,7 +96,7 @@ class RunningVolatility(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seen = ObservationStore(spark, f"{folder}/seen")
+        self.store = ObservationStore(spark, f"{folder}/store")
         self._summaries = UpsertTable(
             spark,
             f"{folder}/summaries",
@@ -118,7 +118,7 @@ class RunningVolatility(StreamJob):
         )
 
     def _take(self, offers: DataFrame, label: str) -> None:
-        fresh = self._seen.append(offers, label).inserted().where(is_finite("value"))
+        fresh = self.store.append(offers, label).inserted().where(is_finite("value"))
         summaries = fresh.groupBy("country_code").agg(moments.summarise("value").alias("summary"))
         self._summaries.upsert(summaries, label)
 

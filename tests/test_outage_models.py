@@ -144,6 +144,13 @@ def test_jobs_fail_clearly_without_a_trained_model(spark, awkward_dir, tmp_path,
         job(spark, awkward_dir, model_dir=str(tmp_path))
 
 
+def test_a_retrained_model_succeeds_the_saved_one(spark, awkward_dir, tmp_path):
+    for rounds in (1, 2):
+        models.outage_train(spark, awkward_dir, model_dir=str(tmp_path), rounds=rounds)
+    rows = outage.usable_rows(read_table(spark, awkward_dir, "grid_telemetry"))
+    assert len(outage.OutageModel.load(spark, str(tmp_path)).log_loss_by_round(rows)) == 2
+
+
 def test_training_needs_a_usable_reading(spark):
     unusable = frame(spark, "grid_telemetry", [{"outage_24h": None}, {"load_mw": math.inf}])
     with pytest.raises(ModelNotTrained, match="no usable reading"):

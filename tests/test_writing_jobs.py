@@ -59,6 +59,19 @@ def test_merging_the_same_revisions_again_changes_nothing(spark, awkward_dir, tm
     assert again.count() == merged.count() and again.exceptAll(merged).isEmpty()
 
 
+def test_a_later_merge_revises_the_written_table_and_keeps_the_rest(spark, tmp_path):
+    stored = [{"value": 1.0}, {"country_code": "NGA", "value": 2.0}]
+    table = Table(spark, f"{tmp_path}/current")
+    for offers, expected in [
+        ([{"value": 3.0}, {"value": None}], [("update", 1.0, 3.0)]),
+        ([{"value": 5.0}, {"value": 4.0}], [("update", 3.0, 4.0)]),
+    ]:
+        data_dir = write_tables(tmp_path, observations=stored, incoming_rows=offers)
+        changes = loads.revision_upsert(spark, data_dir, table_dir=table.path)
+        assert values(changes, "action", "old_value", "value") == expected
+    assert values(table.read(), "country_code", "value") == [("KEN", 4.0), ("NGA", 2.0)]
+
+
 def test_an_export_replaces_the_last_and_skips_charts_without_data(spark, awkward_dir, tmp_path):
     export = Table(spark, str(tmp_path / "export"))
 
