@@ -61,7 +61,8 @@ def forecast_generation(
 def _cases(telemetry: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """Per grid, day and horizon: the day's mean, its trailing median and the mean that followed."""
     days = Window.partitionBy("grid_id").orderBy(F.unix_date("origin_day"))
-    level = F.percentile("origin_mw", 0.5).over(days.rangeBetween(1 - LEVEL_DAYS, 0))
+    recent = F.sort_array(F.collect_list("origin_mw").over(days.rangeBetween(1 - LEVEL_DAYS, 0)))
+    level = F.get("recent", (F.size("recent") / 2).cast("int")).alias("level")
     outcomes = (
         F.struct(
             F.lit(horizon).alias("horizon_days"),
@@ -73,8 +74,8 @@ def _cases(telemetry: DataFrame, horizons: Sequence[int]) -> DataFrame:
         telemetry.where(is_finite("generation_mw"))
         .groupBy("grid_id", utc.day("read_at").alias("origin_day"))
         .agg(F.avg("generation_mw").alias("origin_mw"))
-        .withColumns({"level": level, "outcomes": F.array(*outcomes)})
-        .select("grid_id", "origin_day", "origin_mw", "level", F.inline("outcomes"))
+        .withColumns({"recent": recent, "outcomes": F.array(*outcomes)})
+        .select("grid_id", "origin_day", "origin_mw", level, F.inline("outcomes"))
     )
 
 

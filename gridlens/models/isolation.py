@@ -59,5 +59,9 @@ def path_lengths(
     cells, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
     nodes = np.ones(len(points), np.int64)
     for _ in range(len(lengths).bit_length() - 1):
-        nodes = 2 * nodes + (cells.take(row_starts + features.take(nodes)) > cuts.take(nodes))
+        # Every index is in range; "wrap" only spares NumPy its slower check of that.
+        places = features.take(nodes, mode="wrap") + row_starts
+        goes_right = cells.take(places, mode="wrap") > cuts.take(nodes, mode="wrap")
+        nodes *= 2
+        nodes += goes_right
     return lengths.take(nodes - len(lengths))

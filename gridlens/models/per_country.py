@@ -26,7 +26,7 @@ ship_with_tasks(__name__)
 
 COUNTRY = ["country_code"]
 MIN_ROWS_PER_LABEL = 50
-ROWS_PER_BLOCK = 500_000
+ROWS_PER_BLOCK = 200_000
 # The usual size of each feature. Beyond it a term grows only logarithmically, which keeps sensor
 # faults from dominating the fit.
 FEATURE_SCALES = {

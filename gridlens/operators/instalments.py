@@ -9,6 +9,8 @@ def instalments(rows: DataFrame, arrival: str, count: int) -> dict[str, DataFram
 
     The same table always gives the same labels, so a restarted job can tell which are done.
     """
+    if count < 1:
+        raise ValueError("A table cannot be cut into fewer than one part.")
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return {}

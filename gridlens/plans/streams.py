@@ -1,7 +1,7 @@
 """Jobs that backfill a streaming job from a stored table and return its result.
 
 Each replays the table in ``batches`` micro-batches. Running it again with the same ``work_dir``
-resumes it; to follow live data afterwards, start the job's class on that folder.
+takes only what is left or new. To follow live data, start the job's class on that folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession

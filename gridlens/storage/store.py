@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +90,9 @@ class ObservationStore:
         if base is not None and not pointer.exists():
             if self._table.commits():
                 raise ValueError(f"The store at {path} has loads and cannot start as {base}.")
-            pointer.create(Location(spark, base).uri())
+            draft = Location(spark, f"{path}/_base-{uuid4().hex}")
+            draft.create(Location(spark, base).uri())
+            draft.move_to(pointer.uri())
         self._base = [pointer.read_text()] if pointer.exists() else []
 
     def read(self) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridlens.operators.instalments import instalments
@@ -29,6 +30,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.inbox = f"{folder}/inbox"
+        self._schema = TABLE_SCHEMAS[self.table]
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -41,8 +43,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame | None = None, **trigger) -> StreamingQuery:
         """Run on the inbox, or on any other stream of such rows, with the given trigger."""
         if stream is None:
-            reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.table])
-            stream = reader.parquet(f"{self.inbox}/*")
+            stream = self.spark.readStream.schema(self._schema).parquet(f"{self.inbox}/*")
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -51,19 +52,24 @@ class StreamJob(ABC):
         self.start(availableNow=True).awaitTermination()
 
     def deliver(self, rows: DataFrame, name: str) -> None:
-        """Put rows into the inbox all at once, unless a delivery of that name is there."""
-        target = f"{self.inbox}/delivery-{name}"
-        if not Location(self.spark, target).exists():
-            staged = f"{self.folder}/staging/{uuid4().hex}"
-            rows.write.parquet(staged)
-            Location(self.spark, staged).move_to(target)
+        """Put rows into the inbox all at once, under a name that no earlier delivery has."""
+        staged = f"{self.folder}/staging/{uuid4().hex}"
+        rows.write.parquet(staged)
+        Location(self.spark, staged).move_to(f"{self.inbox}/delivery-{name}")
 
     def replay(self, history: DataFrame, batches: int) -> DataFrame:
-        """Backfill from a stored table in order of arrival, and return the result.
+        """Catch up with a stored table in order of arrival, and return the result.
 
-        The stream stops after every batch and resumes from its checkpoint for the next, so an
-        interrupted replay can simply be run again.
+        Only rows that arrived after those in the inbox are delivered, so a replay can be repeated
+        after an interruption or when the table has grown. The stream stops after every batch and
+        resumes from its checkpoint for the next.
         """
+        if Location(self.spark, self.inbox).children():
+            self.drain()
+            delivered = self.spark.read.schema(self._schema).parquet(f"{self.inbox}/*")
+            last = delivered.agg(F.max(self.arrival)).first()[0]
+            if last is not None:
+                history = history.where(F.col(self.arrival) > last)
         for name, rows in instalments(history, self.arrival, batches).items():
             self.deliver(rows, name)
             self.drain()

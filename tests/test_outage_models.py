@@ -1,6 +1,7 @@
 """The split, the boosted outage model and the country models, judged on held-out rows."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import numpy as np
@@ -31,9 +32,22 @@ def planted_readings(count: int) -> list[dict]:
 
 
 @pytest.fixture(scope="module")
-def training(spark, sample_dir):
+def sample_runs(spark, sample_dir):
+    """The long fits on the sample data, run side by side to save waiting."""
+
+    def run(job):
+        return job(spark, sample_dir).toPandas()
+
+    jobs = (models.outage_backtest, models.outage_tuning, models.country_outage_models)
+    with ThreadPoolExecutor(2) as pool:
+        trained = pool.submit(outage.train, read_table(spark, sample_dir, "grid_telemetry"))
+        return {outage.train: trained} | {job: pool.submit(run, job) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def training(sample_runs):
     """The standard model, trained once on the sample data."""
-    return outage.train(read_table(spark, sample_dir, "grid_telemetry"))
+    return sample_runs[outage.train].result()
 
 
 @pytest.fixture(scope="module")
@@ -179,14 +193,13 @@ def test_the_backtest_trains_only_on_readings_a_day_before_the_quarter(spark):
     assert min(values(quarters, "auc_roc")) > (0.95,)
 
 
-def test_the_backtest_finds_the_signal_in_the_sample(spark, sample_dir):
-    quarters = models.outage_backtest(spark, sample_dir).toPandas()
+def test_the_backtest_finds_the_signal_in_the_sample(sample_runs):
+    quarters = sample_runs[models.outage_backtest].result()
     assert len(quarters) == 4 and 0.70 <= quarters.auc_roc.mean() <= 0.90
 
 
-def test_tuning_marks_one_best_pair_and_weight_raises_recall(spark, sample_dir, training):
-    trials = models.outage_tuning(spark, sample_dir).toPandas()
-    trials = trials.set_index(["max_depth", "positive_weight"])
+def test_tuning_marks_one_best_pair_and_weight_raises_recall(sample_runs, training):
+    trials = sample_runs[models.outage_tuning].result().set_index(["max_depth", "positive_weight"])
     assert trials.mean_auc.between(0.70, 0.90).all()
     assert (trials.n_rows == training.n_train + training.n_test).all()
     assert trials.index[trials.is_best].tolist() == [trials.mean_auc.idxmax()]
@@ -208,6 +221,6 @@ def test_each_country_learns_its_own_rule(spark, either_size, tmp_path):
     assert scored.where("(probability > 0.5) = (outage_24h = 1)").count() > 0.98 * 3000
 
 
-def test_country_models_find_the_signal_in_the_sample(spark, sample_dir):
-    report = models.country_outage_models(spark, sample_dir).toPandas()
+def test_country_models_find_the_signal_in_the_sample(sample_runs):
+    report = sample_runs[models.country_outage_models].result()
     assert 0.68 <= np.average(report.auc_roc, weights=report.n_test) <= 0.90

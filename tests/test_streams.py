@@ -24,7 +24,8 @@ def crash_and_resume(job, spark, data_dir, work_dir, after_publishing=True):
     publish, attempts = Table.publish, count()
 
     def failing_publish(table, commit):
-        fails = commit.label.endswith("-1") and next(attempts) == 0
+        batch = spark.sparkContext.getLocalProperty("streaming.sql.batchId")
+        fails = batch == "1" and next(attempts) == 0
         if after_publishing or not fails:
             publish(table, commit)
         if fails:
@@ -34,7 +35,7 @@ def crash_and_resume(job, spark, data_dir, work_dir, after_publishing=True):
         patch.setattr(Table, "publish", failing_publish)
         with pytest.raises(StreamingQueryException, match="simulated crash"):
             job(spark, data_dir, work_dir=str(work_dir), batches=2)
-    return job(spark, data_dir, work_dir=str(work_dir), batches=2)
+    return job(spark, data_dir, work_dir=str(work_dir), batches=5)
 
 
 @pytest.mark.parametrize(
@@ -95,6 +96,13 @@ def test_a_late_reading_unites_two_episodes(spark, tmp_path):
     assert values(job.result()) == [(1, at("2020-01-01"), at("2020-01-04"), 3, 4000.0, 0)]
 
 
+def test_a_replay_of_a_grown_table_takes_only_the_new_rows(spark, tmp_path):
+    job = DeficitEpisodes(spark, str(tmp_path))
+    for size in (2, 5):
+        history = frame(spark, "grid_telemetry", [{"load_mw": 8000.0}] * size)
+        assert values(job.replay(history, batches=1), "n_readings") == [(size,)]
+
+
 def test_a_running_feeder_takes_deliveries_and_sets_rejects_aside(spark, tmp_path):
     store = ObservationStore(spark, f"{tmp_path}/store")
     job = StoreFeeder(spark, str(tmp_path), store)
@@ -105,4 +113,4 @@ def test_a_running_feeder_takes_deliveries_and_sets_rejects_aside(spark, tmp_pat
     finally:
         query.stop()
     assert values(store.read(), "value") == [(1.0,)]
-    assert values(store.loads()[0].rejected(), "reason") == [("missing metric",)]
+    assert values(store.find(f"{query.id}-0").rejected(), "reason") == [("missing metric",)]
