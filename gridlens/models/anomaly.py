@@ -18,7 +18,7 @@ from gridlens.functions.numbers import all_finite, ratio_to_positive
 from gridlens.functions.risk import is_labelled, is_outage, supply_gap
 from gridlens.models.isolation import expected_path_length, grow_tree, path_lengths
 from gridlens.models.split import SEED
-from gridlens.models.support import saved_model_folder
+from gridlens.models.support import ModelNotTrained, saved_model_folder
 from gridlens.operators.joins import spread
 from gridlens.storage.scratch import materialize
 from gridlens.storage.table import publish
@@ -90,11 +90,13 @@ class AnomalyDetector:
         Incomplete readings get a null score and are not flagged.
         """
         readings = spread(telemetry).withColumn("generation_gap", supply_gap())
-        raw_score = self._raw_score(telemetry.sparkSession)
-        return self._judge(readings.withColumn("raw_score", raw_score))
+        raw_score = self.raw_score(telemetry.sparkSession)
+        return self.apply_threshold(readings.withColumn("raw_score", raw_score))
 
     def detect(self, telemetry: DataFrame) -> DataFrame:
         """Only the anomalous readings. Their number and share are logged."""
+        if len(self.trees) == 0:
+            raise ModelNotTrained("The detector was fitted on fewer than two complete readings.")
         counts = Observation()
         scored = self.score(telemetry).observe(
             counts, F.count_if("is_anomaly").alias("n_flagged"), F.count("anomaly_score").alias("n")
@@ -103,12 +105,13 @@ class AnomalyDetector:
         _log_share(**counts.get)
         return anomalies
 
-    def _judge(self, rows: DataFrame) -> DataFrame:
+    def apply_threshold(self, rows: DataFrame) -> DataFrame:
+        """Turn the column ``raw_score`` into ``anomaly_score`` and ``is_anomaly``."""
         score = F.col("raw_score") - F.lit(self.threshold).cast("double")
-        verdict = {"anomaly_score": score, "is_anomaly": F.coalesce(score < 0, F.lit(False))}
-        return rows.withColumns(verdict).drop("raw_score")
+        results = {"anomaly_score": score, "is_anomaly": F.coalesce(score < 0, F.lit(False))}
+        return rows.withColumns(results).drop("raw_score")
 
-    def _raw_score(self, spark: SparkSession) -> Column:
+    def raw_score(self, spark: SparkSession) -> Column:
         """From -1 for a row that is isolated at once to 0 for one that never is."""
         if len(self.trees) == 0:
             return F.lit(None).cast("double")
@@ -117,12 +120,12 @@ class AnomalyDetector:
         usual_length = expected_path_length(self.trees["n_samples"][0].as_py())
 
         @F.arrow_udf("double")
-        def raw_score(*features: pa.Array) -> pa.Array:
+        def walk_trees(*features: pa.Array) -> pa.Array:
             points = np.column_stack([column.to_numpy(zero_copy_only=False) for column in features])
             total = sum(path_lengths(points, *tree) for tree in forest.value)
             return pa.array(-np.exp2(-total / len(forest.value) / usual_length))
 
-        return F.when(all_finite(*FEATURES), raw_score(*FEATURES))
+        return F.when(all_finite(*FEATURES), walk_trees(*FEATURES))
 
 
 def fit(
@@ -136,16 +139,16 @@ def fit(
     rows = complete_rows(telemetry)
     n_train = rows.count()
     detector = AnomalyDetector(_grow_forest(rows, n_train, settings), n_train)
-    raw_score = detector._raw_score(rows.sparkSession)
+    raw_score = detector.raw_score(rows.sparkSession)
     scored = materialize(spread(rows).select(*keep, raw_score.alias("raw_score")))
     # At six decimals there are at most a million distinct scores, so their percentile can be exact.
     histogram = scored.groupBy(F.floor(F.col("raw_score") * 1e6).alias("millionths")).count()
     percentile = F.percentile("millionths", settings.contamination, F.col("count")) / 1e6
     detector = replace(detector, threshold=histogram.agg(percentile).first()[0])
-    judged = detector._judge(scored)
-    n_flagged = judged.where("is_anomaly").count()
+    flagged = detector.apply_threshold(scored)
+    n_flagged = flagged.where("is_anomaly").count()
     _log_share(n_flagged, n_train)
-    return replace(detector, flagged_share=n_flagged / max(n_train, 1)), judged
+    return replace(detector, flagged_share=n_flagged / max(n_train, 1)), flagged
 
 
 def _log_share(n_flagged: int, n: int) -> None:

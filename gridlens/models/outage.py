@@ -21,7 +21,7 @@ from gridlens.storage.table import Table
 log = logging.getLogger(__name__)
 
 # Boosting runs one Spark job per tree level, so tasks should be neither tiny nor huge.
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 2_500
 MAX_ROWS_PER_TASK = 2_000_000
 
 

@@ -1,4 +1,4 @@
-"""Judging outage models on rows they have not seen: over time, and across settings."""
+"""Evaluating outage models on rows they have not seen: over time, and across settings."""
 
 from collections.abc import Sequence
 from dataclasses import replace

@@ -114,7 +114,7 @@ def code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_audit(spark: SparkSession, data_dir: str, *, audit_dir: str | None = None) -> DataFrame:
     """Check every JSON response, count its unusable items and quarantine failed downloads.
 
-    Missing and malformed ones are written with their body to the ``verdict=quarantine`` dataset.
+    Missing and malformed ones are written with their body to the ``outcome=quarantine`` dataset.
     """
     audits = [
         audit.audit_payloads(
@@ -124,7 +124,7 @@ def payload_audit(spark: SparkSession, data_dir: str, *, audit_dir: str | None =
         )
         for source in (worldbank, rte, eia)
     ]
-    verdict = F.when(F.col("status").isin(*audit.FAILED), "quarantine").otherwise("accepted")
-    judged = stack(*audits).withColumn("verdict", verdict)
-    written = publish(judged, output_folder(spark, audit_dir, "payload-audit"), split_by="verdict")
-    return written.drop("verdict", "failed_body")
+    outcome = F.when(F.col("status").isin(*audit.FAILED), "quarantine").otherwise("accepted")
+    routed = stack(*audits).withColumn("outcome", outcome)
+    written = publish(routed, output_folder(spark, audit_dir, "payload-audit"), split_by="outcome")
+    return written.drop("outcome", "failed_body")

@@ -1,4 +1,4 @@
-"""Jobs that train, judge and apply the outage, anomaly and forecast models.
+"""Jobs that train, evaluate and apply the outage, anomaly and forecast models.
 
 A job that applies the outage model loads it from ``model_dir`` and fails if none is saved there.
 Without ``model_dir`` it first trains and saves one on the data folder's telemetry.
@@ -103,7 +103,7 @@ def scenario_scores(
 
 
 def outage_backtest(spark: SparkSession, data_dir: str, *, year: int = 2024) -> DataFrame:
-    """Outage prediction tested as it is used: trained on the past, judged on the next quarter."""
+    """Outage prediction tested as it is used: trained on the past, scored on the next quarter."""
     return validation.backtest(read_telemetry(spark, data_dir), year)
 
 

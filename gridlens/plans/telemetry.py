@@ -23,13 +23,13 @@ def telemetry_validate(
 ) -> DataFrame:
     """Sort readings into a clean training table and a quarantine, with a status for each.
 
-    The two are published together, as the datasets ``verdict=clean`` and ``verdict=quarantine``.
+    The two are published together, as the datasets ``outcome=clean`` and ``outcome=quarantine``.
     """
     grids = read_table(spark, data_dir, "grids")
-    verdict = F.when(F.col("status") == "ok", "clean").otherwise("quarantine")
+    outcome = F.when(F.col("status") == "ok", "clean").otherwise("quarantine")
     checked = telemetry.validate(read_telemetry(spark, data_dir), grids)
-    judged = checked.withColumn("verdict", verdict)
-    written = publish(judged, output_folder(spark, tables_dir, "telemetry"), split_by="verdict")
+    routed = checked.withColumn("outcome", outcome)
+    written = publish(routed, output_folder(spark, tables_dir, "telemetry"), split_by="outcome")
     return written.select("row_id", "grid_id", "read_at", "status")
 
 

@@ -23,7 +23,11 @@ class Location:
         """The names in this folder, sorted; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        # Fetched as one text, "{path,path}", since a stream's table gathers thousands of entries.
+        apache = self._spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.uri()}/")[1:])
 
     def create(self, text: str = "") -> None:
         """Write a new small file. Fails if it exists."""

@@ -56,7 +56,7 @@ def test_a_far_point_scores_lowest_and_an_incomplete_one_not_at_all(spark):
     assert values(fleet, "n_rows", "n_flagged") == [(102, 10)]
 
 
-def test_the_same_seed_gives_the_same_forest_however_rows_are_laid_out(spark, tmp_path):
+def test_the_same_seed_gives_the_same_forest_however_rows_are_laid_out(spark, empty_dir, tmp_path):
     readings = frame(spark, "grid_telemetry", cluster(3000))
     small = anomaly.Forest(trees=5, sample_size=32)
     first, _ = anomaly.fit(readings, settings=small)
@@ -65,6 +65,7 @@ def test_the_same_seed_gives_the_same_forest_however_rows_are_laid_out(spark, tm
     assert anomaly.fit(readings.repartition(3), settings=small)[0] == first
     loaded = anomaly.AnomalyDetector.load(spark, str(tmp_path))
     assert values(loaded.score(readings)) == values(first.score(readings))
+    assert values(models.anomaly_detect(spark, empty_dir, model_dir=str(tmp_path))) == []
 
 
 def test_fewer_than_two_complete_rows_give_no_trees_and_no_alerts(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""The split, the boosted outage model and the country models, judged on held-out rows."""
+"""The split, the boosted outage model and the country models, measured on held-out rows."""
 
 import math
 from concurrent.futures import ThreadPoolExecutor
@@ -158,11 +158,12 @@ def test_jobs_fail_clearly_without_a_trained_model(spark, awkward_dir, tmp_path,
         job(spark, awkward_dir, model_dir=str(tmp_path))
 
 
-def test_a_retrained_model_succeeds_the_saved_one(spark, awkward_dir, tmp_path):
+def test_a_retrained_model_succeeds_the_saved_one(spark, awkward_dir, empty_dir, tmp_path):
     for rounds in (1, 2):
         models.outage_train(spark, awkward_dir, model_dir=str(tmp_path), rounds=rounds)
     rows = outage.usable_rows(read_table(spark, awkward_dir, "grid_telemetry"))
     assert len(outage.OutageModel.load(spark, str(tmp_path)).log_loss_by_round(rows)) == 2
+    assert values(models.outage_score(spark, empty_dir, model_dir=str(tmp_path))) == []
 
 
 def test_training_needs_a_usable_reading(spark):

@@ -152,7 +152,7 @@ def test_failed_downloads_are_quarantined_with_their_body(spark, tmp_path):
     data_dir = write_tables(tmp_path, rte_payloads=[{"body": text} for text in texts])
     audit_dir = str(tmp_path / "audit")
     feeds.payload_audit(spark, data_dir, audit_dir=audit_dir)
-    quarantine = Table(spark, audit_dir).read().where("verdict = 'quarantine'")
+    quarantine = Table(spark, audit_dir).read().where("outcome = 'quarantine'")
     assert values(quarantine, "payload_id", "status", "failed_body") == [
         (1, "missing", None),
         (2, "missing", " "),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens.operators.offers import as_offers, conform, rejection_counts
+from gridlens.storage.files import Location
 from gridlens.storage.scratch import materialize, scratch_scope, shared_folder
 from gridlens.storage.store import ObservationStore
 from gridlens.storage.table import Table, UpsertTable, publish
@@ -22,6 +23,17 @@ def store(spark, tmp_path):
     return ObservationStore(spark, str(tmp_path / "store"), f"{data_dir}/observations.parquet")
 
 
+def test_a_folder_lists_awkward_names(spark, tmp_path):
+    folder = tmp_path / "a, {b} é%"
+    assert Location(spark, str(folder)).children() == []
+    folder.mkdir()
+    assert Location(spark, str(folder)).children() == []
+    names = ["_x", "y,z}", "é 1"]
+    for name in names:
+        (folder / name).touch()
+    assert Location(spark, f"file://{folder}/").children() == names
+
+
 def test_a_failed_write_leaves_the_published_table_as_it_was(spark, tmp_path):
     publish(spark.range(3), str(tmp_path))
     failing = spark.range(8).where(F.assert_true(F.col("id") < 7, "stopped halfway").isNull())

@@ -97,7 +97,7 @@ def test_validation_writes_a_clean_table_and_a_quarantine(spark, tmp_path):
     ]
     data_dir = write_tables(tmp_path, grid_telemetry=readings, grids=[{}] * 4)
     telemetry.telemetry_validate(spark, data_dir, tables_dir=f"{tmp_path}/out")
-    assert values(Table(spark, f"{tmp_path}/out").read(), "row_id", "status", "verdict") == [
+    assert values(Table(spark, f"{tmp_path}/out").read(), "row_id", "status", "outcome") == [
         (1, "superseded", "quarantine"),
         (2, "ok", "clean"),
         (3, "unknown_grid", "quarantine"),
