@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,21 +15,21 @@ from gridlens.storage.table import publish
 JOB_MODULES = (loads, feeds, store, countries, power, oil, telemetry, models, streams)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, whose keyword arguments become its options."""
     parser = argparse.ArgumentParser(prog="gridlens", description="Energy analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -45,17 +46,19 @@ def build_parser() -> argparse.ArgumentParser:
 def _option_kind(parameter: inspect.Parameter) -> dict:
     if parameter.annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
-    if parameter.annotation is int:
-        return {"type": int}
+    if parameter.annotation in (int, float):
+        return {"type": parameter.annotation}
     if parameter.annotation == Sequence[str] | None:
         return {"nargs": "+"}
     return {}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run one job, then publish its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output = jobs()[options.pop("job")], options.pop("output")
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, output = jobs(modules)[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gridlens").setLevel(logging.INFO)
     result = job(build_session(options.pop("local_cores")), **options)

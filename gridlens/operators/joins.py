@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from gridlens.storage.scratch import materialize
 
-# A key is hot if it has this share of a sample of the rows, so at most 200 keys are.
-HOT_KEY_SHARE = 0.005
+# A task's even share of the rows makes this many slots. A key that overfills one is hot.
+SLOTS_PER_TASK = 4
+# Hot keys are sought in this share of the rows; fewer sightings than this there may be chance.
 HOT_KEY_SAMPLE = 0.02
+MIN_SIGHTINGS = 3
 # Inputs below this size per core are read by too few tasks to keep every core busy.
 SMALL_SCAN_BYTES = 4 << 20
 
@@ -61,16 +63,35 @@ def _can_broadcast(rows: DataFrame) -> bool:
 def _salt_hot_keys(
     facts: DataFrame, keys: Sequence[str], lookup: DataFrame, lookup_keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    sample = facts.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    hot_hashes = sample.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiers = _hot_keys(facts, keys)
 
     def salts(columns: Sequence[str]) -> Column:
-        return F.when(F.xxhash64(*columns).isin(hot_hashes), 4 * partitions).otherwise(1)
+        key = F.xxhash64(*columns)
+        return F.coalesce(*(F.when(key.isin(hashes), n) for n, hashes in tiers), F.lit(1))
 
     # The input partition tells exact copies apart, and unlike rand() it is the same on a retry.
-    scatter = F.xxhash64(*facts.columns, F.spark_partition_id())
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    scatter = F.xxhash64(*hashable, F.spark_partition_id())
     return (
         facts.withColumn("_salt", F.pmod(scatter, salts(keys)).cast("int")),
         lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salts(lookup_keys) - 1))),
     )
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[tuple[int, list[int]]]:
+    """The hashes of keys that overfill a slot, grouped by the power of two of salts they need.
+
+    No more keys can overfill a slot than there are slots, which bounds the result.
+    """
+    slots = SLOTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = facts.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = sample.groupBy("key").count()
+    filled = F.col("count") * slots / counts.agg(F.sum("count")).scalar()
+    return (
+        counts.where(F.col("count") >= MIN_SIGHTINGS)
+        .select("key", F.pow(2, F.ceil(F.log2(filled))).cast("int").alias("salts"))
+        .where(F.col("salts") > 1)
+        .groupBy("salts")
+        .agg(F.collect_list("key"))
+        .collect()
+    )

@@ -29,6 +29,10 @@ class Location:
         listing = apache.commons.lang3.ArrayUtils.toString(paths)
         return sorted(f",{listing[1:-1]}".split(f",{self.uri()}/")[1:])
 
+    def make_folder(self) -> None:
+        """Create this folder and those above it, where they are missing."""
+        self._fs.mkdirs(self._path)
+
     def create(self, text: str = "") -> None:
         """Write a new small file. Fails if it exists."""
         stream = self._fs.create(self._path, False)

@@ -10,21 +10,28 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlens.session import session_settings
 from gridlens.storage.files import Location
 
 log = logging.getLogger(__name__)
 
-_scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scopes: ContextVar[tuple[list[Location], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset. It then gets a temporary one that ends with it.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="gridlens-")
+        Location(spark, folder).remove_at_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -42,31 +49,44 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back from shared storage.
+def scratch_folder(spark: SparkSession, purpose: str, outlive_scope: bool = False) -> str:
+    """A new path that is removed when the enclosing ``scratch_scope`` ends.
 
-    The copy outlives any executor, and its readers get column pruning and a measured size. It is
-    removed at the end of the enclosing ``scratch_scope``, or else when the application ends.
+    With ``outlive_scope`` the next scope out removes it instead. Where there is no such scope, it
+    goes when the application ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    made_in_scope = _scope.get()
-    if made_in_scope is None:
-        Location(spark, folder).remove_at_exit()
+    folder = new_folder(spark, purpose)
+    scopes = _scopes.get()[:-1] if outlive_scope else _scopes.get()
+    parent = Location(spark, folder)
+    parent.make_folder()
+    if scopes:
+        scopes[-1].append(parent)
     else:
-        made_in_scope.append(Location(spark, folder))
+        parent.remove_at_exit()
+    return f"{folder}/files"
+
+
+def materialize(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:
+    """Compute rows once and read them back from a ``scratch_folder``.
+
+    The copy outlives any executor, and its readers get column pruning and a measured size. The
+    shuffle files that led up to it are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "scratch", outlive_scope)
+    with session_settings(spark, RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove what ``materialize`` wrote inside the block, so that a stream leaves no trail."""
+    """Remove the scratch folders that were made inside the block."""
     made: list[Location] = []
-    token = _scope.set(made)
+    token = _scopes.set((*_scopes.get(), made))
     try:
         yield
     finally:
-        _scope.reset(token)
+        _scopes.reset(token)
         for folder in made:
             folder.remove()
