@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import line_dedup, mixing, quality
+from gridlens.llm import (
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    quality,
+    substring_dedup,
+)
 from gridlens.llm.columns import or_empty
 from gridlens.llm.tables import read_text_table
 
@@ -25,6 +32,41 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def similar_documents(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 3, threshold: float = 0.9
+) -> DataFrame:
+    """Each document's class of similar documents, and how many of them it links to."""
+    documents = read_text_table(spark, data_dir, "documents")
+    return jaccard_join.similarity_classes(documents, shingle_words, threshold, count_links=True)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str, *, min_bytes: int = 50) -> DataFrame:
+    """How many bytes each document repeats from earlier ones, and a digest of the rest."""
+    documents = read_text_table(spark, data_dir, "documents")
+    return substring_dedup.remove_repeated_substrings(documents, min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items."""
+    overlaps = decontamination.find_overlaps(
+        read_text_table(spark, data_dir, "documents"), read_text_table(spark, data_dir, "benchmark")
+    )
+    return overlaps.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def source_mix(
     spark: SparkSession,
     data_dir: str,
