@@ -1,18 +1,81 @@
 """Jobs that apply one text operator to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import (
     decontamination,
+    html_extraction,
     jaccard_join,
+    language_id,
     line_dedup,
     mixing,
     quality,
     substring_dedup,
+    toxicity,
+    warc,
 )
 from gridlens.llm.columns import or_empty
 from gridlens.llm.tables import read_text_table
+from gridlens.storage.scratch import scratch_folder
+
+
+def archived_pages(
+    spark: SparkSession, data_dir: str, *, archive_dir: str | None = None
+) -> DataFrame:
+    """Write all pages to WARC archives, and list what reading them back finds."""
+    folder = archive_dir or scratch_folder(spark, "archives")
+    warc.write_archives(read_text_table(spark, data_dir, "pages"), folder)
+    pages = warc.pages_of(
+        warc.read_records(spark, folder),
+        payload_bytes=F.length("payload").cast("bigint"),
+        payload_digest=F.sha2("payload", 256),
+    )
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def main_text(spark: SparkSession, data_dir: str, *, labelled_dir: str | None = None) -> DataFrame:
+    """The main text of every page.
+
+    The model learns from the ``html, main_text`` rows of the Parquet table in ``labelled_dir``, or
+    else from the pages whose markup names their article.
+    """
+    pages = read_text_table(spark, data_dir, "pages")
+    examples = spark.read.parquet(labelled_dir) if labelled_dir else pages.select("html")
+    extracted = html_extraction.extract_main_text(pages, html_extraction.train_extractor(examples))
+    return extracted.select("page_id", "url", "text", "n_chars", "confidence")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, learned without the held-out third of the documents."""
+    documents, held_out = read_text_table(spark, data_dir, "documents"), _in_fold(1, n_folds=3)
+    dictionaries = language_id.learn_dictionaries(documents.where(~held_out))
+    return language_id.identify_languages(documents, dictionaries).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("best_lang").alias("lang_pred"),
+        "score",
+        "margin",
+        (F.col("detected_lang") == language_id.UNDETERMINED).alias("rejected"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the held-out fifth of the labels."""
+    documents, held_out = read_text_table(spark, data_dir, "documents"), _in_fold(0, n_folds=5)
+    labels = read_text_table(spark, data_dir, "labels").where(~held_out)
+    return (
+        toxicity.train_toxicity(documents, labels)
+        .score(documents)
+        .select(
+            "doc_id",
+            held_out.alias("held_out"),
+            F.col("toxicity").alias("score"),
+            (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+            "abuse_weight",
+            "quoted_weight",
+        )
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +141,7 @@ def source_mix(
     """The documents, repeated so that every source has its target share, in shuffled order."""
     documents = read_text_table(spark, data_dir, "documents")
     return mixing.mix_sources(documents, temperature=temperature, epochs=epochs, seed=seed)
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
