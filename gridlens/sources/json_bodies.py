@@ -4,26 +4,36 @@ A body is parsed to a variant and then cast, because that cast nulls a misshapen
 ``from_json`` would lose the whole list.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.operators.joins import spread
 
-
-def _document(body: Column) -> Column:
-    """The parsed body; null if it is not one well-formed JSON value with unique keys."""
-    # The parser stops after the first value. As a list element, the body has to end there too.
-    ends_cleanly = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
-    return F.when(ends_cleanly, F.try_parse_json(body))
+# A variant holds 128 MiB and can be several times as large as its text. Smaller bodies always fit.
+LARGE_BODY_BYTES = 16 << 20
+TOO_LARGE = "The JSON body of payload %s is too large to parse; fetch it in smaller pages."
 
 
 def with_items(payloads: DataFrame, path: str, item_schema: str) -> DataFrame:
-    """Add ``readable`` and ``items``: the list at ``path``, null if the body has none."""
-    parsed = spread(payloads).withColumn("document", _document(F.col("body")))
+    """Add ``readable`` and ``items``: the list at ``path``, null if the body has none.
+
+    A body is readable if it is one well-formed JSON value. Of repeated keys the last counts. Spark
+    offers that only as a setting of the session, which it reads when a query runs, so this turns
+    it on and leaves it on. A well-formed body that is too large for a variant fails the job.
+    """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores whatever follows the first value. So the body goes into a list before its
+    # own hash, which comes out as the second element only if the body was exactly one value.
+    seal = F.xxhash64("body")
+    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
+    has_seal = F.try_variant_get("document", "$[1]", "bigint").eqNullSafe(seal)
+    is_large = F.col("document").isNull() & (F.octet_length("body") >= LARGE_BODY_BYTES)
+    failure = F.raise_error(F.format_string(TOO_LARGE, "payload_id"))
+    readable = F.when(is_large & (F.json_array_length(sealed) == 2), failure).otherwise(has_seal)
+    items = F.try_variant_get("document", path.replace("$", "$[0]"), f"array<{item_schema}>")
+    parsed = spread(payloads).withColumn("document", F.try_parse_json(sealed))
     return parsed.select(
-        *payloads.columns,
-        F.col("document").isNotNull().alias("readable"),
-        F.try_variant_get("document", path, f"array<{item_schema}>").alias("items"),
+        *payloads.columns, readable.alias("readable"), F.when(readable, items).alias("items")
     )
 
 
