@@ -143,10 +143,12 @@ def price_and_outages(
         .groupBy("country_code", "month")
         .agg((F.sum("n_outages") / F.sum("n_readings")).alias("rate"))
     )
+    # The mean of equal quotes can be off in its last bits, and would then seem to vary.
+    is_flat = F.min("value") == F.max("value")
     lagged_prices = (
         world_brent(observations)
         .groupBy(utc.month_start("timestamp").alias("priced_in"))
-        .agg(F.avg("value").alias("price"))
+        .agg(F.when(is_flat, F.min("value")).otherwise(F.avg("value")).alias("price"))
         .withColumn("lag_months", F.explode(F.lit(list(lags))))
         .select(F.add_months("priced_in", "lag_months").alias("month"), "lag_months", "price")
     )

@@ -53,7 +53,8 @@ WITH rates AS (
     FROM grid_telemetry JOIN grids USING (grid_id)
     WHERE outage_24h IN (0, 1) AND country_code IS NOT NULL GROUP BY ALL),
 prices AS (
-    SELECT date_trunc('month', {utc("timestamp")}) AS priced_in, avg(value) AS price,
+    SELECT date_trunc('month', {utc("timestamp")}) AS priced_in,
+           if(min(value) = max(value), min(value), avg(value)) AS price,
            unnest([0, 3, 6, 12]) AS lag_months
     FROM observations WHERE {WORLD_BRENT} GROUP BY 1)
 SELECT country_code, lag_months, count(*) AS n_months, avg(rate) AS mean_outage_rate,
