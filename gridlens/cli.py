@@ -48,6 +48,8 @@ def _option_kind(parameter: inspect.Parameter) -> dict:
         return {"action": argparse.BooleanOptionalAction}
     if parameter.annotation in (int, float):
         return {"type": parameter.annotation}
+    if parameter.annotation == tuple[int, int]:
+        return {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}
     if parameter.annotation == Sequence[str] | None:
         return {"nargs": "+"}
     return {}

@@ -18,3 +18,8 @@ def instalments(rows: DataFrame, arrival: str, count: int) -> dict[str, DataFram
     ranges = [(low, min(low + width - 1, last)) for low in range(first, last + 1, width)]
     place = F.col(arrival)
     return {f"{low}_to_{high}": rows.where(place.between(low, high)) for low, high in ranges}
+
+
+def last_arrival(label: str) -> int:
+    """The end of the range that a part's label names."""
+    return int(label.rpartition("_to_")[2])

@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators.joins import stack
 from gridlens.sources import audit, downloads, eia, feed, owid, rte, worldbank
 from gridlens.sources.tables import read_table
-from gridlens.storage.scratch import materialize, output_folder
+from gridlens.storage.scratch import output_folder, scratch_folder
 from gridlens.storage.table import publish
 
 log = logging.getLogger(__name__)
@@ -21,18 +21,15 @@ def owid_csv_scan(spark: SparkSession, data_dir: str, *, csv_dir: str | None = N
     Without ``csv_dir``, the data folder's downloads are first landed as files in a new folder.
     """
     if csv_dir is None:
-        csv_dir = output_folder(spark, None, "landed-csv")
-        downloads.land(read_table(spark, data_dir, "owid_files"), csv_dir, "csv")
-    skipped = Observation()
-    lines = owid.parse_lines(downloads.read_landed(spark, csv_dir), required=["country", "year"])
-    counted = lines.observe(
-        skipped,
+        csv_dir = scratch_folder(spark, "landed-csv")
+        downloads.land(read_table(spark, data_dir, "owid_files").drop("fetched_at"), csv_dir, "csv")
+    lines = owid.parse_lines(downloads.read_landed(spark, csv_dir), required=owid.NAMED_LINES)
+    skipped = lines.agg(
         F.count_if(F.col("position").isNotNull() & ~F.col("intact")).alias("lines"),
         F.count_if(~F.col("readable")).alias("files"),
     )
-    table = materialize(owid.wide_table(counted))
-    log.info("Skipped as broken: %s", skipped.get)
-    return table
+    log.info("Skipped as broken: %s", skipped.first().asDict())
+    return owid.wide_table(lines)
 
 
 def owid_select(
@@ -40,7 +37,7 @@ def owid_select(
 ) -> DataFrame:
     """The wide country-year lines of the named countries, by default of the fourteen tracked."""
     lines = owid.parse_lines(read_table(spark, data_dir, "owid_files"))
-    return owid.wide_table(lines).where(owid.is_tracked(countries))
+    return owid.wide_table(lines).where(owid.is_tracked(countries or None))
 
 
 def owid_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +55,7 @@ def worldbank_normalize(
 ) -> DataFrame:
     """The access, renewables and per-capita responses as observations, repeats included."""
     payloads = read_table(spark, data_dir, "worldbank_payloads")
-    return feed.observations(worldbank.feed(payloads, country_codes))
+    return feed.observations(worldbank.feed(payloads, country_codes or None))
 
 
 def rte_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

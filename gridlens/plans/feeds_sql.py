@@ -85,10 +85,13 @@ _INDICATORS = """(VALUES
     ('EG.ELC.ACCS.ZS', 'access_pct', 'pct'),
     ('EG.ELC.RNEW.ZS', 'renewables_pct', 'pct')) AS indicators(indicator, metric, unit)"""
 
-WORLDBANK_OBSERVATIONS = f"""
+WORLDBANK_OF_ANY_YEAR = f"""
 SELECT *, {month_start("year")} AS timestamp, 'africa' AS region, 'worldbank' AS source,
        'ok' AS quality_flag
-FROM ({WORLDBANK_FLATTEN}) JOIN {_INDICATORS} USING (indicator) WHERE country_code <> ''"""
+FROM ({_WORLDBANK_ITEMS}) JOIN {_INDICATORS} USING (indicator)
+WHERE country_code <> '' AND value IS NOT NULL"""
+
+WORLDBANK_OBSERVATIONS = f"FROM ({WORLDBANK_OF_ANY_YEAR}) WHERE year BETWEEN 2000 AND 2023"
 
 WORLDBANK_NORMALIZE = f"SELECT payload_id, {OBSERVATION} FROM ({WORLDBANK_OBSERVATIONS})"
 
@@ -109,10 +112,12 @@ RTE_FLATTEN = f"""
 SELECT payload_id, block_no, position, timestamp, value, type
 FROM ({RTE_READINGS}) WHERE timestamp IS NOT NULL"""
 
-RTE_OBSERVATIONS = f"""
+RTE_OF_ANY_AGE = f"""
 SELECT *, 'europe' AS region, 'demand_mw' AS metric, 'MW' AS unit, 'rte' AS source,
        'ok' AS quality_flag
-FROM ({RTE_READINGS}) WHERE timestamp BETWEEN fetched_at - INTERVAL 720 HOUR AND fetched_at"""
+FROM ({RTE_READINGS}) WHERE timestamp <= fetched_at"""
+
+RTE_OBSERVATIONS = f"FROM ({RTE_OF_ANY_AGE}) WHERE timestamp >= fetched_at - INTERVAL 720 HOUR"
 
 RTE_NORMALIZE = f"SELECT payload_id, {OBSERVATION} FROM ({RTE_OBSERVATIONS})"
 

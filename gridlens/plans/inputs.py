@@ -8,11 +8,20 @@ from gridlens.storage.scratch import output_folder
 from gridlens.storage.store import ObservationStore
 
 
-def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store in the data folder's ``store`` subfolder if it has one, else its table."""
-    store_dir = f"{data_dir}/store"
-    if Location(spark, store_dir).exists():
-        return ObservationStore(spark, store_dir).read()
+def store_folder(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> str | None:
+    """The store that readers and loads alike use: the one named, else the data folder's ``store``.
+
+    Without either there is none yet.
+    """
+    default = f"{data_dir}/store"
+    return store_dir or (default if Location(spark, default).exists() else None)
+
+
+def read_observations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The rows of the store, or the data folder's observations as long as no load has made one."""
+    folder = store_folder(spark, data_dir, store_dir)
+    if folder and (store := ObservationStore(spark, folder)).exists():
+        return store.read()
     return read_table(spark, data_dir, "observations")
 
 
@@ -23,6 +32,8 @@ def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> ObservationStore:
     """The store to load into. A new one starts as the data folder's observations, if it has any."""
-    has_base = has_table(spark, data_dir, "observations")
-    base = table_path(data_dir, "observations") if has_base else None
-    return ObservationStore(spark, output_folder(spark, store_dir, "store"), base)
+    folder = output_folder(spark, store_folder(spark, data_dir, store_dir), "store")
+    store = ObservationStore(spark, folder)
+    if store.exists() or not has_table(spark, data_dir, "observations"):
+        return store
+    return ObservationStore(spark, folder, base=table_path(data_dir, "observations"))

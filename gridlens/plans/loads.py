@@ -1,31 +1,48 @@
-"""Jobs that load feeds and delivered rows into the observation store, or preview a load."""
+"""Jobs that load feeds and delivered rows into the observation store, or preview a load.
+
+A feed is read from its table in the data folder or, given ``downloads_dir``, from the raw files in
+that folder's ``owid``, ``worldbank``, ``rte`` or ``eia`` subfolder.
+"""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators import indicators, inventory, offers, revisions
+from gridlens.operators.joins import stack
 from gridlens.plans.inputs import open_store, read_observations
 from gridlens.schema import KEY, OBSERVATION_COLUMNS
-from gridlens.sources import eia, estimates, owid, rte, worldbank
+from gridlens.sources import catalog, eia, estimates, owid, rte, worldbank
+from gridlens.sources.catalog import Scope
 from gridlens.sources.tables import has_table, read_table
-from gridlens.storage.loading import load_feeds, load_in_commits, pending_loads
-from gridlens.storage.scratch import output_folder
-from gridlens.storage.store import ObservationStore
+from gridlens.storage.loading import feed_report, load_feeds, load_in_commits, pending_loads
+from gridlens.storage.scratch import output_folder, scratch_folder, scratch_scope
+from gridlens.storage.store import Load, ObservationStore
 from gridlens.storage.table import Table, publish
 
 log = logging.getLogger(__name__)
 
+FULL_LOAD = Scope(country_codes=worldbank.TRACKED_CODES)
+# A backfill turns the register of countries into filters, so it must stay this small.
+MAX_COUNTRIES = 10_000
+
 
 def ingest_all(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, half_hourly: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    downloads_dir: str | None = None,
+    half_hourly: bool = True,
 ) -> DataFrame:
     """Load every feed into the store and summarise the store per country.
 
     The half-hourly feed is left out if it is switched off or has no table.
     """
-    store = _load_all_feeds(spark, data_dir, store_dir, half_hourly)
+    inputs = _all_inputs(spark, data_dir, downloads_dir, half_hourly)
+    store = _load(open_store(spark, data_dir, store_dir), inputs, FULL_LOAD).store
     return inventory.growth_by_country(store.read(), store.appended())
 
 
@@ -34,47 +51,153 @@ def ingest_and_report(
     data_dir: str,
     *,
     store_dir: str | None = None,
+    downloads_dir: str | None = None,
     report_dir: str | None = None,
     half_hourly: bool = True,
 ) -> DataFrame:
     """Load every feed, then publish each country's access gap, transition tier and volatility."""
-    store = _load_all_feeds(spark, data_dir, store_dir, half_hourly)
+    inputs = _all_inputs(spark, data_dir, downloads_dir, half_hourly)
+    store = _load(open_store(spark, data_dir, store_dir), inputs, FULL_LOAD).store
     report = indicators.country_report(store.read())
     return publish(report, output_folder(spark, report_dir, "country-report"))
 
 
-def owid_ingest(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Load the tracked countries from the country-year CSV files; returns the inserted rows."""
-    items = owid.feed(read_table(spark, data_dir, "owid_files"))
-    return _load_feed(open_store(spark, data_dir, store_dir), items)
+def feed_load_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    downloads_dir: str | None = None,
+) -> DataFrame:
+    """Load every feed, and account per feed for each body and each item of that load.
+
+    An item is dropped as unusable, skipped as not asked for, or offered to the store, where it is
+    a duplicate or is inserted. A feed with nothing to load has a row of zeros.
+    """
+    inputs = _all_inputs(spark, data_dir, downloads_dir)
+    report = feed_report(_load(open_store(spark, data_dir, store_dir), inputs, FULL_LOAD))
+    downloaded = (
+        rows.select(F.lit(source).alias("feed"), F.lit(1).alias("bodies"))
+        for source, rows in inputs.items()
+        if source in catalog.FILE_TYPES
+    )
+    every_feed = spark.range(1).select(F.explode(F.lit(list(catalog.INPUT_TABLES))).alias("feed"))
+    counts = {
+        "bodies": F.col("bodies"),
+        "unreadable_bodies": F.col("unreadable"),
+        "items": F.col("dropped") + F.col("skipped") + F.col("offered"),
+        **{name: F.col(name) for name in ("dropped", "skipped", "offered", "duplicates", "inserted")},
+    }
+    totals = (F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items())
+    return stack(every_feed, report, *downloaded).groupBy("feed").agg(*totals)
+
+
+def download_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    downloads_dir: str | None = None,
+    store_dir: str | None = None,
+    countries: Sequence[str] | None = None,
+    country_codes: Sequence[str] | None = None,
+    years: tuple[int, int] = (1990, 2024),
+    start: str = "2024-01-01",
+    end: str | None = None,
+    estimate_years: tuple[int, int] = (2018, 2024),
+    region: str | None = None,
+) -> DataFrame:
+    """Backfill the store from a folder of raw downloads; returns the inserted rows.
+
+    Unless they are given, country names, codes and regions are those of the ``countries`` table.
+    Without ``downloads_dir``, the data folder's download tables are first landed as files.
+    """
+    register = read_table(spark, data_dir, "countries")
+    listed = register.take(MAX_COUNTRIES + 1)
+    if len(listed) > MAX_COUNTRIES:
+        raise ValueError(f"The countries table has more than {MAX_COUNTRIES} rows.")
+    scope = Scope(
+        countries=countries or [row.country_name for row in listed],
+        country_codes=country_codes or [row.country_code for row in listed],
+        years=years,
+        start=start,
+        end=end,
+        estimate_years=estimate_years,
+        region=region or register,
+    )
+    with scratch_scope():
+        if downloads_dir is None:
+            downloads_dir = scratch_folder(spark, "downloads")
+            catalog.land_downloads(spark, data_dir, downloads_dir)
+        inputs = _all_inputs(spark, data_dir, downloads_dir)
+        load = _load(open_store(spark, data_dir, store_dir), inputs, scope)
+    return load.inserted().select(*OBSERVATION_COLUMNS)
+
+
+def owid_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    downloads_dir: str | None = None,
+    countries: Sequence[str] | None = None,
+    region: str | None = None,
+) -> DataFrame:
+    """Load the named or the tracked countries from the CSV files; returns the inserted rows."""
+    scope = Scope(countries=countries or None, region=region)
+    return _load_feed(spark, owid.SOURCE, scope, data_dir, downloads_dir, store_dir)
 
 
 def worldbank_ingest(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    downloads_dir: str | None = None,
+    country_codes: Sequence[str] | None = None,
+    years: tuple[int, int] = worldbank.YEARS,
+    region: str | None = None,
 ) -> DataFrame:
     """Load yearly access, renewables and per-capita figures; returns the inserted rows."""
-    items = worldbank.feed(read_table(spark, data_dir, "worldbank_payloads"))
-    return _load_feed(open_store(spark, data_dir, store_dir), items)
+    scope = Scope(country_codes=country_codes or None, years=years, region=region)
+    return _load_feed(spark, worldbank.SOURCE, scope, data_dir, downloads_dir, store_dir)
 
 
-def rte_ingest(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Load the last 30 days of each half-hourly demand download; returns the inserted rows."""
-    items = rte.feed(read_table(spark, data_dir, "rte_payloads"))
-    return _load_feed(open_store(spark, data_dir, store_dir), items)
+def rte_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    downloads_dir: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    region: str | None = None,
+) -> DataFrame:
+    """Load half-hourly demand, by default each download's last 30 days; returns the new rows."""
+    scope = Scope(start=start, end=end, region=region)
+    return _load_feed(spark, rte.SOURCE, scope, data_dir, downloads_dir, store_dir)
 
 
-def eia_ingest(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+def eia_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    downloads_dir: str | None = None,
+) -> DataFrame:
     """Load crude prices, gas prices and oil output; returns the inserted rows."""
-    items = eia.feed(read_table(spark, data_dir, "eia_payloads"))
-    return _load_feed(open_store(spark, data_dir, store_dir), items)
+    return _load_feed(spark, eia.SOURCE, Scope(), data_dir, downloads_dir, store_dir)
 
 
 def seasonal_estimate(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    years: tuple[int, int] = estimates.YEARS,
 ) -> DataFrame:
     """Load monthly generation estimates for unmeasured areas; returns the inserted rows."""
-    items = estimates.feed(read_table(spark, data_dir, "area_profiles"))
-    return _load_feed(open_store(spark, data_dir, store_dir), items)
+    scope = Scope(estimate_years=years)
+    return _load_feed(spark, estimates.SOURCE, scope, data_dir, None, store_dir)
 
 
 def conform_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +212,10 @@ def dedup_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.dedup_batches(read_table(spark, data_dir, "incoming_rows"))
 
 
-def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_rows(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Preview a load: the delivered rows whose key the store does not hold yet."""
     incoming = read_table(spark, data_dir, "incoming_rows")
-    return offers.new_rows(incoming, read_observations(spark, data_dir))
+    return offers.new_rows(incoming, read_observations(spark, data_dir, store_dir))
 
 
 def append_dedup(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -115,14 +238,13 @@ def append_resume(
     The stopped commit's files are written but never published. The restart knows only the disk.
     """
     incoming = read_table(spark, data_dir, "incoming_rows")
-    store_dir = output_folder(spark, store_dir, "store")
-    first_run = pending_loads(open_store(spark, data_dir, store_dir), incoming, commits)
-    for number, load in enumerate(first_run, start=1):
+    stopped = open_store(spark, data_dir, store_dir)
+    for number, load in enumerate(pending_loads(stopped, incoming, commits), start=1):
         if number == stop_in:
             break
         load.publish()
 
-    store = ObservationStore(spark, store_dir)
+    store = ObservationStore(spark, stopped.table.path)
     load_in_commits(store, incoming, commits)
     return inventory.growth_by_feed(store.read(), store.appended())
 
@@ -148,21 +270,30 @@ def lost_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.lost_revisions(incoming, read_observations(spark, data_dir))
 
 
-def _load_feed(store: ObservationStore, items: DataFrame) -> DataFrame:
-    return load_feeds(store, [items]).inserted().select(*OBSERVATION_COLUMNS)
-
-
-def _load_all_feeds(
-    spark: SparkSession, data_dir: str, store_dir: str | None, half_hourly: bool
-) -> ObservationStore:
-    feeds = [
-        owid.feed(read_table(spark, data_dir, "owid_files")),
-        worldbank.feed(read_table(spark, data_dir, "worldbank_payloads"), worldbank.TRACKED_CODES),
-        estimates.feed(read_table(spark, data_dir, "area_profiles")),
-        eia.feed(read_table(spark, data_dir, "eia_payloads")),
-    ]
-    if half_hourly and has_table(spark, data_dir, "rte_payloads"):
-        feeds.append(rte.feed(read_table(spark, data_dir, "rte_payloads")))
-    store = open_store(spark, data_dir, store_dir)
-    load_feeds(store, feeds)
-    return store
+def _all_inputs(
+    spark: SparkSession, data_dir: str, downloads_dir: str | None, half_hourly: bool = True
+) -> dict[str, DataFrame]:
+    """The input of each feed. Beside a download folder, even the area profiles are optional."""
+    sources = list(catalog.INPUT_TABLES)
+    if not (half_hourly and (downloads_dir or has_table(spark, data_dir, "rte_payloads"))):
+        sources.remove(rte.SOURCE)
+    if downloads_dir and not has_table(spark, data_dir, "area_profiles"):
+        sources.remove(estimates.SOURCE)
+    return {source: catalog.read_input(spark, source, data_dir, downloads_dir) for source in sources}
+
+
+def _load(store: ObservationStore, inputs: dict[str, DataFrame], scope: Scope) -> Load:
+    return load_feeds(store, [scope.feed(source, rows) for source, rows in inputs.items()])
+
+
+def _load_feed(
+    spark: SparkSession,
+    source: str,
+    scope: Scope,
+    data_dir: str,
+    downloads_dir: str | None,
+    store_dir: str | None,
+) -> DataFrame:
+    inputs = {source: catalog.read_input(spark, source, data_dir, downloads_dir)}
+    load = _load(open_store(spark, data_dir, store_dir), inputs, scope)
+    return load.inserted().select(*OBSERVATION_COLUMNS)

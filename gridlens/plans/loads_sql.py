@@ -41,12 +41,35 @@ _ESTIMATE = """greatest(
     if(m BETWEEN 6 AND 11, coalesce(wet_base_mw, 4200), coalesce(dry_base_mw, 3600))
     + coalesce(yearly_gain_mw, 80) * (y - 2018))"""
 
-SEASONAL_ESTIMATE = _unstored(f"""
-SELECT {month_start("y", "m")} AS timestamp, country_code, country_name, region,
-       'generation_mw' AS metric, {round_even(_ESTIMATE, 1)} AS value, 'MW' AS unit,
-       'nerc_estimated' AS source, 'estimated' AS quality_flag
-FROM (SELECT *, unnest(range(1, 13)) AS m
-      FROM (SELECT *, unnest(range(2018, 2024)) AS y FROM area_profiles WHERE needs_estimate))""")
+
+def _estimates(last_year: int) -> str:
+    return _unstored(f"""
+    SELECT {month_start("y", "m")} AS timestamp, country_code, country_name, region,
+           'generation_mw' AS metric, {round_even(_ESTIMATE, 1)} AS value, 'MW' AS unit,
+           'nerc_estimated' AS source, 'estimated' AS quality_flag
+    FROM (SELECT *, unnest(range(1, 13)) AS m
+          FROM (SELECT *, unnest(generate_series(2018, {last_year})) AS y
+                FROM area_profiles WHERE needs_estimate))""")
+
+
+SEASONAL_ESTIMATE = _estimates(2023)
+
+_REGISTERED_LINES = f"""
+FROM ({feeds_sql.OWID_OBSERVATIONS})
+WHERE country_code IS NOT NULL AND country_name IN (SELECT country_name FROM countries)"""
+_REGISTERED_INDICATORS = f"""
+FROM ({feeds_sql.WORLDBANK_OF_ANY_YEAR})
+WHERE year BETWEEN 1990 AND 2024 AND country_code IN (SELECT country_code FROM countries)"""
+_RECENT_DEMAND = f"FROM ({feeds_sql.RTE_OF_ANY_AGE}) WHERE timestamp >= {month_start('2024')}"
+
+DOWNLOAD_BACKFILL = f"""
+SELECT loaded.* REPLACE (coalesce(countries.region, loaded.region) AS region)
+FROM (FROM ({_inserted(_REGISTERED_LINES)})
+      UNION ALL FROM ({_inserted(_REGISTERED_INDICATORS)})
+      UNION ALL FROM ({_inserted(_RECENT_DEMAND, "payload_id, block_no, position")})
+      UNION ALL FROM ({EIA_INGEST})
+      UNION ALL FROM ({_estimates(2024)})) AS loaded
+LEFT JOIN countries ON loaded.country_code = countries.country_code"""
 
 _LOADED_STORE = f"""
 SELECT id, {OBSERVATION} FROM observations

@@ -38,6 +38,7 @@ def split_lines(files: DataFrame, columns: Sequence[str], required: Sequence[str
     Empty cells and absent columns are null. So are all cells of a line that is not ``intact``:
     one with an open quote or another field count than its header. A file whose header lacks one
     of ``required`` is not ``readable`` and gives a single row with a null ``position``.
+    ``places`` says where the header has each of ``columns``, with -1 for an absent one.
     """
     text = F.ltrim("body", F.lit(BYTE_ORDER_MARK))
     records = F.transform(F.array_remove(F.split(text, LINE_END), ""), _fields)
@@ -63,4 +64,4 @@ def split_lines(files: DataFrame, columns: Sequence[str], required: Sequence[str
         f"if(intact, nullif(get(fields, places[{number}]), ''), NULL) AS `{name}`"
         for number, name in enumerate(columns)
     ]
-    return lines.selectExpr("payload_id", "readable", "position", "intact", *cells)
+    return lines.selectExpr("payload_id", "readable", "places", "position", "intact", *cells)

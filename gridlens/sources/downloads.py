@@ -1,60 +1,76 @@
 """Raw downloads as files in a folder, and as rows with a ``payload_id`` and a ``body``."""
 
 from collections.abc import Iterator, Sequence
-from pathlib import Path
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.operators.joins import spread
+from gridlens.operators.joins import join_lookup, spread
 from gridlens.storage.files import Location
+from gridlens.storage.task_files import open_location, whole_file
 
-# The scheme of folders that every executor has mounted.
-MOUNTED = "file:"
 PAYLOAD_IN_PATH = r"/payload_id=(-?\d+)[./][^/]*$"
+FILES_PER_FOLDER = 2_000
+# A Parquet table beside the files, with what is known of each download apart from its body.
+MANIFEST = "_downloads"
 
 
 def land(downloads: DataFrame, folder: str, extension: str) -> None:
-    """Write every non-null body as a file of its own, named for its id, into a new folder.
+    """Write every non-null body, unchanged, as a file named for its id, into a new folder.
 
-    On a mounted file system Hadoop's client starts helper processes for each file, which takes far
-    longer than writing it, so there the tasks write their files themselves.
+    Tasks write the files into hashed subfolders, which Spark can later list in parallel. Any other
+    columns, such as the fetch time and the request, are kept in a manifest.
     """
     target = Location(downloads.sparkSession, folder)
     if target.exists():
         raise FileExistsError(f"{folder} exists already.")
-    bodies = spread(downloads.select("payload_id", "body").where(F.col("body").isNotNull()))
-    if not target.uri().startswith(MOUNTED):
-        bodies.write.partitionBy("payload_id").text(folder)
-        return
-    mount = Path(target.uri().removeprefix(MOUNTED))
-    mount.mkdir(parents=True)
+    target.make_folder()
+    address, n_folders = target.uri(), downloads.count() // FILES_PER_FOLDER + 1
 
-    def write_files(rows: Iterator[Row]) -> None:
-        # Readers skip hidden files, so a lost task leaves nothing half written in sight.
-        hidden = mount / f".{uuid4().hex}"
-        for payload_id, body in rows:
-            hidden.write_bytes(body.encode())
-            hidden.rename(mount / f"payload_id={payload_id}.{extension}")
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = open_location(address)
+        for batch in batches:
+            for shard in batch["shard"].unique():
+                files.create_dir(f"{root}/shard={shard}")
+            for shard, payload_id, body in zip(*batch.columns):
+                name = f"payload_id={payload_id}.{extension}"
+                with whole_file(files, f"{root}/shard={shard}", name) as file:
+                    file.write(body.as_buffer())
+            yield batch.select(["payload_id"])
 
-    bodies.foreachPartition(write_files)
+    shard = F.pmod(F.xxhash64("payload_id"), n_folders).alias("shard")
+    bodies = spread(downloads.select(shard, "payload_id", "body").where(F.col("body").isNotNull()))
+    bodies.mapInArrow(write_files, "payload_id bigint").write.format("noop").mode("append").save()
+    if len(downloads.columns) > 2:
+        downloads.drop("body").write.parquet(f"{folder}/{MANIFEST}/rows")
 
 
 def read_landed(spark: SparkSession, folder: str, request: Sequence[str] = ()) -> DataFrame:
     """One row per file of a landing folder, which must exist.
 
-    ``request`` names folder levels, such as ``indicator=...``, that become text columns.
-    ``fetched_at`` is the file's modification time. Where a path holds no ``payload_id=N``, that
-    time also stands in for the id, so that earlier downloads still come first.
+    ``fetched_at`` and the text columns named in ``request`` come from the manifest. For a file that
+    it does not list, they come from the modification time and from folder levels such as
+    ``indicator=...``. Where a path holds no ``payload_id=N``, that time also stands in for the id,
+    so that earlier downloads still come first.
     """
-    schema = ", ".join(["body string", *(f"{name} string" for name in request)])
-    fetched_at = F.col("_metadata.file_modification_time")
+    modified = F.col("_metadata.file_modification_time")
     named_id = F.regexp_extract("_metadata.file_path", PAYLOAD_IN_PATH, 1).try_cast("bigint")
-    files = spark.read.schema(schema).text(folder, wholetext=True)
-    return files.select(
-        F.coalesce(named_id, F.unix_micros(fetched_at)).alias("payload_id"),
-        fetched_at.alias("fetched_at"),
-        *request,
+    files = spark.read.schema("body string").text(folder, wholetext=True)
+    levels = {name: files[name] for name in files.columns}
+    files = files.select(
+        F.coalesce(named_id, F.unix_micros(modified)).alias("payload_id"),
+        modified.alias("fetched_at"),
+        *(F.lit(levels.get(name)).cast("string").alias(name) for name in request),
         "body",
     )
+    if not Location(spark, f"{folder}/{MANIFEST}").exists():
+        return files
+    manifest = spark.read.parquet(f"{folder}/{MANIFEST}/rows")
+    known = [name for name in ("fetched_at", *request) if name in manifest.columns]
+    listed = manifest.select("payload_id", F.struct(*known).alias("listed"))
+    return (
+        join_lookup(files, listed, ["payload_id"])
+        .withColumns({name: F.coalesce(F.col("listed")[name], name) for name in known})
+        .drop("listed")
+    )

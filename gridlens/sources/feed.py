@@ -25,7 +25,8 @@ def as_feed(
 ) -> DataFrame:
     """Shape items, which have ``payload_id``, ``position`` and ``readable``, as a feed.
 
-    ``fields`` gives each observation column as an expression or a constant.
+    ``fields`` gives each observation column as an expression or a constant. Items that are left
+    out may share a row, if ``n_items`` says how many it stands for.
     """
     fields = {"source": source, "quality_flag": "ok"} | fields
     status = (
@@ -35,6 +36,7 @@ def as_feed(
     )
     return items.select(
         status.alias("status"),
+        "n_items" if "n_items" in items.columns else F.lit(1).alias("n_items"),
         *provenance(F.lit(source), F.col("payload_id"), F.col("position")),
         *(F.lit(fields[name]).alias(name) for name in OBSERVATION_COLUMNS),
     )
@@ -42,7 +44,7 @@ def as_feed(
 
 def offers(feed: DataFrame) -> DataFrame:
     """The items of a feed that go to the store."""
-    return feed.where(F.col("status") == OFFERED).drop("status")
+    return feed.where(F.col("status") == OFFERED).drop("status", "n_items")
 
 
 def observations(feed: DataFrame) -> DataFrame:

@@ -44,6 +44,8 @@ METRIC_UNITS = {
 }
 NUMBER_COLUMNS = ("population", "gdp", *METRIC_UNITS)
 WIDE_COLUMNS = ("country", "year", "iso_code", *NUMBER_COLUMNS)
+# The header columns without which a file's lines cannot be told by country and year.
+NAMED_LINES = ("country", "year")
 
 
 def parse_lines(files: DataFrame, required: Sequence[str] = ("year",)) -> DataFrame:
@@ -59,13 +61,13 @@ def wide_table(lines: DataFrame) -> DataFrame:
 
 
 def is_tracked(countries: Sequence[str] | None = None) -> Column:
-    """Whether a line is of one of these countries; no countries means the tracked ones."""
-    return F.col("country").isin(*(countries or TRACKED_COUNTRIES))
+    """Whether a line is of one of these countries, by default of the tracked ones."""
+    return F.col("country").isin(*(TRACKED_COUNTRIES if countries is None else countries))
 
 
 def feed(files: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
     """The feed for the store: the filled metric cells of the chosen countries' coded lines."""
-    lines = parse_lines(files)
+    lines = parse_lines(files, required=NAMED_LINES)
     return _unpivot(lines, sound=F.col("iso_code").isNotNull(), wanted=is_tracked(countries))
 
 
@@ -75,17 +77,29 @@ def full_feed(files: DataFrame) -> DataFrame:
 
 
 def _unpivot(lines: DataFrame, sound: Column, wanted: Column) -> DataFrame:
-    """One item per filled cell of a sound, wanted line, and a single item for any other line."""
+    """A line's metric cells are its items. Those to offer get a row each; the other filled cells
+    share one row, and so do the empty ones."""
     usable = sound & F.col("year").isNotNull()
-    cells = [f"('{name}', '{unit}', {name} AS value)" for name, unit in METRIC_UNITS.items()]
-    cell_rows = F.inline_outer(F.when(usable & wanted, F.array(*map(F.expr, cells))))
-    items = lines.select("*", cell_rows.alias("metric", "unit", "value")).where(
-        F.col("metric").isNull() | F.col("value").isNotNull()
+    n_filled = " + ".join(f"int({name} IS NOT NULL)" for name in METRIC_UNITS)
+    n_cells = " + ".join(f"int(places[{WIDE_COLUMNS.index(name)}] >= 0)" for name in METRIC_UNITS)
+    counted = lines.withColumns(
+        {"n_filled": F.expr(n_filled), "n_cells": F.expr(f"if(readable, {n_cells}, 1)")}
     )
+
+    def item(filled: bool, n_items: str, metric: str | None = None) -> Column:
+        name, unit = (f"'{metric}'", f"'{METRIC_UNITS[metric]}'") if metric else ("NULL", "NULL")
+        return F.expr(
+            f"({name} AS metric, {unit} AS unit, {metric or 'NULL'} AS value, "
+            f"{filled} AS filled, {n_items} AS n_items)"
+        )
+
+    cells = [item(True, f"int({name} IS NOT NULL)", name) for name in METRIC_UNITS]
+    filled, empty = item(True, "n_filled"), item(False, "n_cells - n_filled")
+    entries = F.when(usable & wanted, F.array(*cells, empty)).otherwise(F.array(filled, empty))
     return as_feed(
-        items,
+        counted.select("*", F.inline(entries)).where(F.col("n_items") > 0),
         SOURCE,
-        usable,
+        usable & F.col("filled"),
         wanted,
         timestamp=utc.new_year("year"),
         country_code=F.substring("iso_code", 1, 3),

@@ -35,10 +35,17 @@ def flatten(payloads: DataFrame) -> DataFrame:
     return readings.select("payload_id", "block_no", "position", "timestamp", "value", "type")
 
 
-def feed(payloads: DataFrame, days: int = 30) -> DataFrame:
-    """The feed for the store: readings of any type from the ``days`` before their download."""
-    age_hours = utc.hours_between("timestamp", "fetched_at")
-    return _as_feed(payloads, wanted=age_hours.between(0, 24 * days))
+def feed(
+    payloads: DataFrame, days: int = 30, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """The feed for the store: readings of any type from the ``days`` before their download.
+
+    ``start`` and ``end`` put a fixed instant in place of either end of that range.
+    """
+    instant, age_hours = F.col("timestamp"), utc.hours_between("timestamp", "fetched_at")
+    late_enough = age_hours <= 24 * days if start is None else instant >= utc.literal(start)
+    early_enough = age_hours >= 0 if end is None else instant <= utc.literal(end)
+    return _as_feed(payloads, wanted=late_enough & early_enough)
 
 
 def measured_feed(payloads: DataFrame) -> DataFrame:

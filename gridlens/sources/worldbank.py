@@ -49,7 +49,7 @@ def feed(
     """The feed for the store: the known indicators of the given countries, by default of all."""
     metric, unit = translate(F.col("indicator"), INDICATORS)
     wanted = F.col("indicator").isin(*INDICATORS) & F.col("year").between(*years)
-    if country_codes:
+    if country_codes is not None:
         wanted &= F.col("country_code").isin(*country_codes)
     return as_feed(
         _typed_items(payloads),

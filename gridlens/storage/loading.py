@@ -44,7 +44,7 @@ def load_feeds(
 
 def feed_report(load: Load) -> DataFrame:
     """One row per non-empty feed of a ``load_feeds`` run: what became of its bodies and items."""
-    return load.table.spark.read.schema(REPORT_SCHEMA).parquet(load.folder("report"))
+    return load.store.spark.read.schema(REPORT_SCHEMA).parquet(load.folder("report"))
 
 
 def pending_loads(store: ObservationStore, incoming: DataFrame, commits: int) -> Iterator[Load]:
@@ -67,6 +67,6 @@ def load_in_commits(store: ObservationStore, incoming: DataFrame, commits: int)
 
 def _blank_unoffered(items: DataFrame) -> DataFrame:
     """Items that are left out are only counted, so their content need not be written down."""
-    content = [name for name in items.columns if name not in ("lot", "status")]
+    content = [name for name in items.columns if name not in ("lot", "status", "n_items")]
     is_offered = F.col("status") == feed.OFFERED
     return items.withColumns({name: F.when(is_offered, F.col(name)) for name in content})

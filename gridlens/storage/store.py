@@ -1,7 +1,14 @@
-"""The observation store: an append-only table in which the first row for a key stays."""
+"""The observation store: an append-only table in which the first row for a key stays.
 
+A load costs what it touches. Large commits are partitioned into buckets of metric and time, and a
+load opens only the buckets in which its own rows fall, however late some of them are. Small commits
+stay in few files. Once enough commits of like size have gathered they are merged, so their number,
+and how often a row is rewritten, grow only with the logarithm of the store's size.
+"""
+
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from uuid import uuid4
 
@@ -19,54 +26,73 @@ from gridlens.schema import (
     STORED_SCHEMA,
 )
 from gridlens.storage.files import Location
-from gridlens.storage.table import Commit, Table
+from gridlens.storage.table import EVERYTHING, Commit, Table
 
 ROW_SCHEMA = f"{STORED_SCHEMA}, {PROVENANCE_SCHEMA}"
 REJECTED_SCHEMA = f"{PROVENANCE_SCHEMA}, {OBSERVATION_SCHEMA}, reason string"
 # Files are sorted this way so that Parquet statistics prune the usual filters.
-FILE_ORDER = ("metric", "country_code", "timestamp")
+FILE_ORDER = ("metric", "country_code", "timestamp", "source")
+# A smaller commit is cheaper to scan whole than to open as a file per bucket.
+MIN_ROWS_TO_PARTITION = 2_000_000
+METRIC_SLOTS = 100
+COMMITS_PER_MERGE = 8
+
+
+@dataclass(frozen=True)
+class Summary:
+    """What is kept beside a commit's rows, so that later loads need not scan them for it."""
+
+    n_rows: int
+    last_id: int
+    is_partitioned: bool
 
 
 @dataclass(frozen=True)
 class Load:
     """The files of one append."""
 
-    table: Table
+    store: "ObservationStore"
     commit: Commit
 
     def publish(self) -> None:
-        """Make the load part of the store."""
-        self.table.publish(self.commit)
+        """Make the load part of the store, and merge commits if that is due."""
+        self.store.table.publish(self.commit)
+        self.store.merge_recent()
 
     def folder(self, dataset: str) -> str:
         """Where this load keeps a dataset beside its rows."""
-        return self.table.folder(self.commit, dataset)
+        return self.store.table.folder(self.commit, dataset)
 
     def inserted(self) -> DataFrame:
         """The rows that this load adds, with their provenance."""
-        return self.table.read(self.commit)
+        return _scan(self.store.spark, [self.store.table.folder(self.commit)])
 
     def rejected(self) -> DataFrame:
         """The offers that were set aside, each with its reason."""
-        spark, folder = self.table.spark, self.folder("rejected")
+        spark, folder = self.store.spark, self.folder("rejected")
         written = [folder] if Location(spark, folder).exists() else []
         return spark.read.schema(REJECTED_SCHEMA).parquet(*written)
 
     def account(self, items: DataFrame, left_out: Sequence[str] = ()) -> DataFrame:
         """Per lot, how the offers divide into rejected, duplicate and inserted rows.
 
-        ``items`` are the offers. They may also include items with a ``status`` in ``left_out``,
-        which were never offered and are counted under that status.
+        ``items`` are the offers, or a feed whose items with a ``status`` in ``left_out`` were never
+        offered and are counted under that status.
         """
-        status = F.col("status") if left_out else F.lit("offered")
+        status, weight = (F.col("status"), F.col("n_items")) if left_out else ("offered", 1)
         outcomes = stack(
-            items.select("lot", status.alias("outcome")),
-            self.rejected().select("lot", F.lit("rejected").alias("outcome")),
-            self.inserted().select("lot", F.lit("inserted").alias("outcome")),
+            *(
+                rows.select("lot", F.lit(outcome).alias("outcome"), F.lit(n).alias("n"))
+                for rows, outcome, n in [
+                    (items, status, weight),
+                    (self.rejected(), "rejected", 1),
+                    (self.inserted(), "inserted", 1),
+                ]
+            )
         )
         counts = outcomes.groupBy("lot").agg(
             *(
-                F.count_if(F.col("outcome") == outcome).alias(outcome)
+                F.sum(F.when(F.col("outcome") == outcome, F.col("n")).otherwise(0)).alias(outcome)
                 for outcome in (*left_out, "offered", "rejected", "inserted")
             )
         )
@@ -85,33 +111,40 @@ class ObservationStore:
 
     def __init__(self, spark: SparkSession, path: str, base: str | None = None):
         self.spark = spark
-        self._table = Table(spark, path, ROW_SCHEMA)
+        self.table = Table(spark, path, ROW_SCHEMA)
         pointer = Location(spark, f"{path}/_base")
         if base is not None and not pointer.exists():
-            if self._table.commits():
+            if self.table.commits():
                 raise ValueError(f"The store at {path} has loads and cannot start as {base}.")
             draft = Location(spark, f"{path}/_base-{uuid4().hex}")
             draft.create(Location(spark, base).uri())
             draft.move_to(pointer.uri())
         self._base = [pointer.read_text()] if pointer.exists() else []
 
+    def exists(self) -> bool:
+        """Whether the store has a base or a published load."""
+        return bool(self._base or self.table.commits())
+
     def read(self) -> DataFrame:
         """All observations as of now. Later loads do not change the returned DataFrame."""
-        return self._rows().select(*STORED_COLUMNS)
+        return self._rows(self.table.commits(), with_base=True).select(*STORED_COLUMNS)
+
+    def read_near(self, offers: DataFrame) -> DataFrame:
+        """The observations that a load of these offers has to read: those of the same buckets."""
+        return self._read_within(_extent(offers))
 
     def appended(self) -> DataFrame:
         """The rows that loads have added to the base, with their provenance."""
-        return self._table.read().where(F.col("arrival_position").isNotNull())
+        return self._rows(self.table.commits()).where(F.col("arrival_position").isNotNull())
 
     def loads(self) -> list[Load]:
         """All finished loads, oldest first."""
-        commits = self._table.commits()
-        return [Load(self._table, commit) for commit in commits if not commit.replaces]
+        return [Load(self, commit) for commit in self.table.history() if commit.replaces is None]
 
     def find(self, label: str | None) -> Load | None:
         """The finished load with this label, if there is one."""
-        commit = self._table.find(label)
-        return commit and Load(self._table, commit)
+        commit = self.table.find(label)
+        return commit and Load(self, commit)
 
     def prepare(
         self, offers: DataFrame, label: str | None = None, loaded_at: datetime | None = None
@@ -120,18 +153,15 @@ class ObservationStore:
 
         The offers are read more than once; materialise them first if they are costly to compute.
         """
-        load = Load(self._table, self._table.begin(label))
+        load = Load(self, self.table.begin(label))
         extent = _extent(offers)
         if extent.n_rejected:
             rejected(offers).write.parquet(load.folder("rejected"))
         load_time = F.current_timestamp() if loaded_at is None else utc.literal(loaded_at)
-        new_id = F.monotonically_increasing_id() + (self._last_id() + 1)
-        (
-            first_new(offers.where(has_key()), self.read().where(_within(extent)))
-            .sortWithinPartitions(*FILE_ORDER, "source")
-            .withColumns({"id": new_id, "created_at": load_time})
-            .write.parquet(self._table.folder(load.commit))
-        )
+        last_id = self._last_id()
+        stamps = {"id": F.monotonically_increasing_id() + (last_id + 1), "created_at": load_time}
+        fresh = first_new(offers.where(has_key()), self._read_within(extent))
+        self._write(load.commit, fresh, extent.n_offers, last_id, stamps)
         return load
 
     def append(
@@ -154,41 +184,110 @@ class ObservationStore:
         offers = fit_schema(rows, provenance(F.lit("insert"), order))
         return self.append(offers).account(offers).drop("lot")
 
-    def compact(self) -> None:
-        """Rewrite the base and all loads as one set of files, clustered for pruning."""
-        order = (*FILE_ORDER, "id")
-        clustered = self._rows().repartitionByRange(*order).sortWithinPartitions(*order)
-        self._table.replace(clustered)
+    def merge_recent(self) -> None:
+        """Merge the longest run of newest commits in which none outweighs the others together.
 
-    def _folders(self) -> list[str]:
-        commits = self._table.live_commits()
-        base = [] if commits and commits[0].replaces else self._base
-        return [*base, *(self._table.folder(commit) for commit in commits)]
+        The first merge also takes in a large base, which until then every load has to scan.
+        """
+        commits = self.table.commits()
+        if len(commits) < COMMITS_PER_MERGE:
+            return
+        if _scan(self.spark, self._live_base(commits)).count() >= MIN_ROWS_TO_PARTITION:
+            return self.compact()
+        sizes = [self._summary(commit).n_rows + 1 for commit in commits]
+        for first in range(len(commits) - COMMITS_PER_MERGE + 1):
+            if 2 * max(sizes[first:]) <= sum(sizes[first:]):
+                oldest = commits[first]
+                replaces = oldest.number if oldest.replaces is None else oldest.replaces
+                return self._rewrite(self._rows(commits[first:]), replaces)
 
-    def _rows(self) -> DataFrame:
-        return self.spark.read.schema(ROW_SCHEMA).parquet(*self._folders())
+    def compact(self) -> None:
+        """Rewrite the base and all loads as one commit."""
+        self._rewrite(self._rows(self.table.commits(), with_base=True), EVERYTHING)
+
+    def _rewrite(self, rows: DataFrame, replaces: int) -> None:
+        commit, n_rows = self.table.begin(replaces=replaces), rows.count()
+        if n_rows < MIN_ROWS_TO_PARTITION:
+            rows = rows.coalesce(1)
+        self._write(commit, rows, n_rows, self._last_id(), stamps={})
+        self.table.publish(commit)
+
+    def _write(
+        self, commit: Commit, rows: DataFrame, most_rows: int, last_id: int, stamps: dict
+    ) -> None:
+        folder = self.table.folder(commit)
+        layout = ["bucket"] if most_rows >= MIN_ROWS_TO_PARTITION else []
+        if layout:
+            rows = rows.withColumn("bucket", _bucket()).hint("rebalance", "bucket")
+        ordered = rows.sortWithinPartitions(*layout, *FILE_ORDER).withColumns(stamps)
+        ordered.write.parquet(folder, partitionBy=layout)
+        n_rows, greatest = _scan(self.spark, [folder]).agg(F.count("*"), F.max("id")).first()
+        summary = Summary(n_rows, max(last_id, greatest or last_id), bool(layout))
+        self._summary_file(commit).create(json.dumps(asdict(summary)))
+
+    def _read_within(self, extent: Row) -> DataFrame:
+        commits, touched = self.table.commits(), {f"bucket={bucket}" for bucket in extent.buckets}
+        folders = self._live_base(commits)
+        for commit in commits:
+            folder = self.table.folder(commit)
+            if self._summary(commit).is_partitioned:
+                held = Location(self.spark, folder).children()
+                folders += [f"{folder}/{name}" for name in held if name in touched]
+            else:
+                folders.append(folder)
+        return _scan(self.spark, folders).where(_within(extent)).select(*STORED_COLUMNS)
+
+    def _live_base(self, commits: list[Commit]) -> list[str]:
+        return [] if commits and commits[0].replaces == EVERYTHING else list(self._base)
+
+    def _rows(self, commits: list[Commit], with_base: bool = False) -> DataFrame:
+        base = self._live_base(commits) if with_base else []
+        return _scan(self.spark, [*base, *map(self.table.folder, commits)])
 
     def _last_id(self) -> int:
-        """Ids rise from load to load, so the newest folder with rows holds the greatest."""
-        for folder in reversed(self._folders()):
-            greatest = self.spark.read.schema("id bigint").parquet(folder).agg(F.max("id")).first()
-            if greatest[0] is not None:
-                return greatest[0]
-        return 0
+        if commits := self.table.commits():
+            return self._summary(commits[-1]).last_id
+        return _scan(self.spark, self._base).agg(F.max("id")).first()[0] or 0
+
+    def _summary(self, commit: Commit) -> Summary:
+        return Summary(**json.loads(self._summary_file(commit).read_text()))
+
+    def _summary_file(self, commit: Commit) -> Location:
+        return Location(self.spark, self.table.folder(commit, "summary.json"))
+
+
+def _scan(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    return spark.read.schema(ROW_SCHEMA).parquet(*folders, recursiveFileLookup=True)
+
+
+def _bucket() -> Column:
+    """A row's UTC day as ``yyyyMMdd``, followed by two digits that stand for its metric.
+
+    Monthly and yearly figures, which begin with a month, are few and share their year's ``yyyy0000``.
+    """
+    day = utc.day("timestamp")
+    opens_month = F.col("timestamp") == utc.midnight(F.trunc(day, "month"))
+    in_year = F.when(opens_month, 0).otherwise(100 * F.month(day) + F.day(day))
+    period = 10_000 * F.year(day).cast("bigint") + in_year
+    return METRIC_SLOTS * period + F.pmod(F.hash("metric"), METRIC_SLOTS)
 
 
 def _extent(offers: DataFrame) -> Row:
-    """The range of each key column among the offers, and the counts of incomplete keys."""
+    """The offers' counts, key ranges and buckets, whose number the calendar bounds."""
     columns = {name: F.col(name) for name in KEY} | {"timestamp": F.unix_micros("timestamp")}
     return offers.agg(
         *(F.array(F.min(entry), F.max(entry)).alias(name) for name, entry in columns.items()),
+        F.collect_set(_bucket()).alias("buckets"),
+        F.count("*").alias("n_offers"),
         F.count_if(F.col("source").isNull()).alias("n_unsourced"),
         F.count_if(~has_key()).alias("n_rejected"),
     ).first()
 
 
 def _within(extent: Row) -> Column:
-    """A filter that reaches the Parquet scan and skips stored rows no offer can match."""
+    """A filter that skips stored rows no offer can match. Its ranges reach the Parquet scan."""
+    if not extent.buckets:
+        return F.lit(False)
     first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in extent.timestamp)
     unsourced = F.col("source").isNull() & F.lit(extent.n_unsourced > 0)
     return (
@@ -196,4 +295,5 @@ def _within(extent: Row) -> Column:
         & F.col("country_code").between(*extent.country_code)
         & F.col("metric").between(*extent.metric)
         & (F.col("source").between(*extent.source) | unsourced)
+        & _bucket().isin(extent.buckets)
     )

@@ -2,7 +2,8 @@
 
 Every write goes to a folder of its own and counts only once an empty marker file names that
 folder. A job that stops halfway leaves the table as it was, and nothing is ever overwritten.
-A table takes one writer at a time.
+Markers of superseded writes are filed away by label, so the list that readers go through stays
+short. A table takes one writer at a time.
 """
 
 import re
@@ -16,28 +17,31 @@ from pyspark.sql.types import StructType
 from gridlens.storage.files import Location
 
 ROWS = "rows"
+# Commits are numbered from 1, so one that replaces all from this number on leaves nothing.
+EVERYTHING = 0
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One write. It adds to the commits before it, or replaces them."""
+    """One write. It takes the place of the commits from number ``replaces`` on, or of none."""
 
     number: int
-    replaces: bool
+    replaces: int | None
     token: str
     label: str
 
     @property
     def name(self) -> str:
         """The name of both its folder and its marker."""
-        kind = "replace" if self.replaces else "add"
+        kind = "add" if self.replaces is None else f"replace{self.replaces or ''}"
         return f"{self.number:08d}-{kind}-{self.token}-{self.label}"
 
     @classmethod
     def from_name(cls, name: str) -> "Commit":
         """The commit that a marker stands for."""
         number, kind, token, label = name.split("-", 3)
-        return cls(int(number), kind == "replace", token, label)
+        replaces = None if kind == "add" else int(kind.removeprefix("replace") or EVERYTHING)
+        return cls(int(number), replaces, token, label)
 
 
 class Table:
@@ -49,26 +53,27 @@ class Table:
         self.schema = schema
 
     def commits(self) -> list[Commit]:
-        """All finished commits, oldest first."""
-        markers = Location(self.spark, f"{self.path}/_commits").children()
-        return [Commit.from_name(name) for name in markers]
+        """The commits that make up the table now, oldest first."""
+        return _live(self._markers("_commits"))
 
-    def live_commits(self) -> list[Commit]:
-        """The commits that make up the table now."""
-        commits = self.commits()
-        start = max((place for place, commit in enumerate(commits) if commit.replaces), default=0)
-        return commits[start:]
+    def history(self) -> list[Commit]:
+        """Every commit that was ever published, oldest first. This grows without bound."""
+        labels = Location(self.spark, f"{self.path}/_history").children()
+        folders = ["_commits", *(f"_history/{label}" for label in labels)]
+        commits = [commit for folder in folders for commit in self._markers(folder)]
+        return sorted(commits, key=lambda commit: commit.number)
 
     def find(self, label: str | None) -> Commit | None:
-        """The finished commit with this label, if there is one."""
-        return next((commit for commit in self.commits() if commit.label == label), None)
+        """The published commit with this label, superseded or not, if there is one."""
+        if label is None:
+            return None
+        candidates = self._markers("_commits") + self._markers(f"_history/{_checked(label)}")
+        return next((commit for commit in candidates if commit.label == label), None)
 
-    def begin(self, label: str | None = None, replaces: bool = False) -> Commit:
+    def begin(self, label: str | None = None, replaces: int | None = None) -> Commit:
         """Name the next commit. Its files stay invisible until it is published."""
-        label = label or "unlabelled"
-        if not re.fullmatch(r"[\w-]+", label):
-            raise ValueError(f"A label takes letters, digits, '_' and '-' only, not {label!r}.")
-        return Commit(len(self.commits()) + 1, replaces, uuid4().hex[:12], label)
+        number = _next_number(self.commits())
+        return Commit(number, replaces, uuid4().hex[:12], _checked(label or "unlabelled"))
 
     def folder(self, commit: Commit, dataset: str = ROWS) -> str:
         """Where a commit keeps its rows, or another dataset that is published with them."""
@@ -76,13 +81,17 @@ class Table:
 
     def publish(self, commit: Commit) -> None:
         """Make a written commit visible, unless the table changed since it began."""
-        if len(self.commits()) + 1 != commit.number:
+        markers = self._markers("_commits")
+        if _next_number(markers) != commit.number:
             raise RuntimeError(f"Another writer changed {self.path}; run this job again.")
         Location(self.spark, f"{self.path}/_commits/{commit.name}").create()
+        for old in set(markers) - set(_live([*markers, commit])):
+            marker = Location(self.spark, f"{self.path}/_commits/{old.name}")
+            marker.move_to(f"{self.path}/_history/{old.label}/{old.name}")
 
     def read(self, *commits: Commit) -> DataFrame:
         """The rows of the given commits, by default those of the table as it is now."""
-        folders = [self.folder(commit) for commit in commits or self.live_commits()]
+        folders = [self.folder(commit) for commit in commits or self.commits()]
         if self.schema is not None:
             return self.spark.read.schema(self.schema).parquet(*folders)
         if not folders:
@@ -96,12 +105,35 @@ class Table:
 
     def replace(self, rows: DataFrame, split_by: str | None = None) -> None:
         """Publish rows in place of all earlier ones, optionally as one dataset per value."""
-        self._write(rows, self.begin(replaces=True), split_by)
+        self._write(rows, self.begin(replaces=EVERYTHING), split_by)
 
     def _write(self, rows: DataFrame, commit: Commit, split_by: str | None = None) -> None:
         rows.write.parquet(self.folder(commit), partitionBy=split_by)
         self.publish(commit)
 
+    def _markers(self, folder: str) -> list[Commit]:
+        names = Location(self.spark, f"{self.path}/{folder}").children()
+        return [Commit.from_name(name) for name in names]
+
+
+def _live(commits: list[Commit]) -> list[Commit]:
+    live: list[Commit] = []
+    for commit in commits:
+        if commit.replaces is not None:
+            live = [earlier for earlier in live if earlier.number < commit.replaces]
+        live.append(commit)
+    return live
+
+
+def _next_number(commits: list[Commit]) -> int:
+    return commits[-1].number + 1 if commits else 1
+
+
+def _checked(label: str) -> str:
+    if not re.fullmatch(r"[\w-]+", label):
+        raise ValueError(f"A label takes letters, digits, '_' and '-' only, not {label!r}.")
+    return label
+
 
 class UpsertTable(Table):
     """A keyed table whose updates are appended and folded by ``merge`` when it is read.
@@ -129,7 +161,7 @@ class UpsertTable(Table):
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Fold rows into the table; with a label, only once."""
         self.append(rows, label)
-        if len(self.live_commits()) >= self._max_commits:
+        if len(self.commits()) >= self._max_commits:
             self.replace(self.current())
 
 

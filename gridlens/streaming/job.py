@@ -8,12 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gridlens.operators.instalments import instalments
+from gridlens.operators.instalments import instalments, last_arrival
+from gridlens.session import session_settings
 from gridlens.sources.tables import TABLE_SCHEMAS
 from gridlens.storage.files import Location
 from gridlens.storage.scratch import scratch_scope
 from gridlens.storage.table import UpsertTable
 
+# No row is ever too late for these streams, so their state has to live on disk, not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that keeps its inbox, checkpoint and tables under one ``folder``.
@@ -45,34 +54,39 @@ class StreamJob(ABC):
         if stream is None:
             stream = self.spark.readStream.schema(self._schema).parquet(f"{self.inbox}/*")
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with session_settings(self.spark, STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self) -> None:
         """Process what has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
 
-    def deliver(self, rows: DataFrame, name: str) -> None:
+    def deliver(self, rows: DataFrame, name: str) -> Location:
         """Put rows into the inbox all at once, under a name that no earlier delivery has."""
-        staged = f"{self.folder}/staging/{uuid4().hex}"
+        staged, delivery = f"{self.folder}/staging/{uuid4().hex}", f"{self.inbox}/delivery-{name}"
         rows.write.parquet(staged)
-        Location(self.spark, staged).move_to(f"{self.inbox}/delivery-{name}")
+        Location(self.spark, staged).move_to(delivery)
+        return Location(self.spark, delivery)
 
     def replay(self, history: DataFrame, batches: int) -> DataFrame:
         """Catch up with a stored table in order of arrival, and return the result.
 
-        Only rows that arrived after those in the inbox are delivered, so a replay can be repeated
+        Only rows that arrived after those seen so far are delivered, so a replay can be repeated
         after an interruption or when the table has grown. The stream stops after every batch and
-        resumes from its checkpoint for the next.
+        resumes from its checkpoint for the next. A batch's copy goes once it has been processed.
         """
+        seen = [int(last) for last in Location(self.spark, f"{self.folder}/replayed").children()]
         if Location(self.spark, self.inbox).children():
             self.drain()
-            delivered = self.spark.read.schema(self._schema).parquet(f"{self.inbox}/*")
-            last = delivered.agg(F.max(self.arrival)).first()[0]
-            if last is not None:
-                history = history.where(F.col(self.arrival) > last)
+            waiting = self.spark.read.schema(self._schema).parquet(f"{self.inbox}/*")
+            seen += [last for last in waiting.agg(F.max(self.arrival)).first() if last is not None]
+        if seen:
+            history = history.where(F.col(self.arrival) > max(seen))
         for name, rows in instalments(history, self.arrival, batches).items():
-            self.deliver(rows, name)
+            delivery = self.deliver(rows, name)
             self.drain()
+            Location(self.spark, f"{self.folder}/replayed/{last_arrival(name)}").create()
+            delivery.remove()
         return self.result()
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from gridlens.models import per_country, split
 from gridlens.operators import as_of, clipping, joins, ordering
 from gridlens.sources.tables import TABLE_SCHEMAS
+from gridlens.storage import store
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -128,6 +129,8 @@ def shrunken_limits(spark):
         patch.setattr(as_of, "MAX_QUOTES_PER_DAY", 0)
         patch.setattr(clipping, "MAX_VALUES_PER_TASK", 50)
         patch.setattr(split, "BUCKET_BITS", 3)
+        patch.setattr(store, "MIN_ROWS_TO_PARTITION", 20)
+        patch.setattr(store, "COMMITS_PER_MERGE", 3)
         patch.setattr(per_country, "ROWS_PER_BLOCK", 500)
         for name, value in settings.items():
             spark.conf.set(name, value)

@@ -8,10 +8,12 @@ import random
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from gridlens.plans import feeds
 from gridlens.sources import downloads, eia, estimates, feed, owid, rte, worldbank
 from gridlens.sources.csv_bodies import split_lines
+from gridlens.sources.json_bodies import with_items
 from gridlens.storage.table import Table
 from tests.support import at, frame, values, write_tables
 
@@ -67,22 +69,26 @@ def test_every_csv_line_and_unreadable_file_is_accounted_for(spark):
     }
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_landed_files_read_back_with_their_request(spark, tmp_path, monkeypatch, is_mounted):
-    if not is_mounted:
-        monkeypatch.setattr(downloads, "MOUNTED", "elsewhere:")
-    payloads = bodies(spark, "worldbank_payloads", "[1,\r\n2]", None, "é")
-    folder = f"{tmp_path}/raw files/indicator=EG.X"
+def test_landed_files_read_back_unchanged_with_their_request(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(downloads, "FILES_PER_FOLDER", 2)
+    texts = ["[1,\r\n2]\n", None, "é", *map(str, range(9))]
+    payloads = bodies(spark, "rte_payloads", *texts, country_code=None, country_name="a/é=" * 99)
+    folder = f"{tmp_path}/raw files"
     downloads.land(payloads, folder, "json")
-    landed = downloads.read_landed(spark, f"{tmp_path}/raw files", ["indicator"])
-    assert [
-        (payload_id, indicator, body.removesuffix("\n"))
-        for payload_id, indicator, body in values(landed, "payload_id", "indicator", "body")
-    ] == [(1, "EG.X", "[1,\r\n2]"), (3, "EG.X", "é")]
+    landed = downloads.read_landed(spark, folder, ["country_code", "country_name"])
+    assert values(landed) == values(payloads.dropna(subset="body"))
+    assert len(list(tmp_path.glob("raw files/shard=*"))) > 1
     with pytest.raises(FileExistsError):
         downloads.land(payloads, folder, "json")
 
 
+def test_folder_levels_give_the_request_of_unlisted_files(spark, tmp_path):
+    payloads = bodies(spark, "worldbank_payloads", "[]").select("payload_id", "body")
+    downloads.land(payloads, f"{tmp_path}/indicator=EG.X", "json")
+    landed = downloads.read_landed(spark, str(tmp_path), ["indicator"])
+    assert values(landed, "payload_id", "indicator", "body") == [(1, "EG.X", "[]")]
+
+
 def test_plain_files_arrive_in_the_order_of_their_modification_time(spark, tmp_path, caplog):
     for name, year, modified in [("a.csv", 2021, 2000), ("b.csv", 2020, 1000)]:
         (tmp_path / name).write_text(f"year,country\n{year},Kenya\nshort\n")
@@ -159,3 +165,32 @@ def test_failed_downloads_are_quarantined_with_their_body(spark, tmp_path):
         (3, "malformed", texts[2]),
         (4, "malformed", texts[3]),
     ]
+
+
+def test_the_last_of_repeated_keys_counts_on_any_session(spark, tmp_path):
+    kenya = '"countryiso3code": "KEN", "date": "2021"'
+    reading = '{"start_date": "2024-01-01T00:00:00Z", "value": 1, "value": 2}'
+    texts = {
+        "worldbank": f'[{{"page": 1, "page": 1}}, [{{{kenya}, "value": 1, "value": 2}}]]',
+        "rte": f'{{"consumption": [{{"type": "D-1", "type": "D", "values": [{reading}]}}]}}',
+        "eia": '{"response": {"total": 1, "total": 1, "data": [{"value": 1, "value": 2}]}}',
+    }
+    tables = {f"{name}_payloads": [{"body": text}] for name, text in texts.items()}
+    data_dir = write_tables(tmp_path, **tables)
+    for job in (feeds.worldbank_flatten, feeds.rte_flatten, feeds.eia_flatten):
+        assert values(job(spark.newSession(), data_dir), "value") == [(2.0,)]
+    assert values(feeds.payload_audit(spark.newSession(), data_dir), "status") == [("ok",)] * 3
+
+
+def test_a_body_must_be_exactly_one_json_value(spark):
+    sound, broken = ["null", " [1]\n", '"]"'], ["", "[1", "[1]]", "[1],2", "[1] x", "{}]  ", "['a']"]
+    parsed = with_items(bodies(spark, "eia_payloads", *sound, *broken), "$", "int")
+    assert dict(values(parsed, "body", "readable")) == {text: text in sound for text in sound + broken}
+    assert values(parsed.dropna(subset="items"), "items") == [([1],)]
+
+
+def test_a_body_too_large_to_parse_fails_the_job(spark):
+    body = F.concat(F.lit("["), F.repeat(F.lit("1e0,"), 11_000_000 + F.col("id")), F.lit("0]"))
+    payloads = spark.range(1).select(F.lit(77).alias("payload_id"), body.alias("body"))
+    with pytest.raises(Exception, match="payload 77 is too large"):
+        with_items(payloads, "$[0]", "int").select("readable").collect()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens.operators.offers import as_offers, conform, rejection_counts
+from gridlens.storage import store as store_module
 from gridlens.storage.files import Location
 from gridlens.storage.scratch import materialize, scratch_scope, shared_folder
 from gridlens.storage.store import ObservationStore
@@ -51,7 +52,7 @@ def test_upserts_count_once_also_after_compaction(spark, tmp_path):
     for label in "abbcad":
         table.upsert(spark.range(2).withColumn("n", F.col("id") + 1), label)
     assert values(table.current()) == [(0, 4), (1, 8)]
-    assert len(table.live_commits()) == 2
+    assert len(table.commits()) == len(Location(spark, f"{tmp_path}/_commits").children()) == 2
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
@@ -69,6 +70,16 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not file.exists()
 
 
+def test_a_result_outlives_the_scope_of_its_working_tables(spark):
+    with scratch_scope():
+        with scratch_scope():
+            working = materialize(spark.range(1))
+            result = materialize(working, outlive_scope=True)
+        files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (working, result)]
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -136,3 +147,37 @@ def test_a_reopened_and_a_compacted_store_hold_the_same_rows(spark, store, tmp_p
     assert values(reopened.read()) == before
     assert reopened.appended().count() == 1
     assert values(reopened.insert(frame(spark, "incoming_rows", [{}])), "inserted") == [(0,)]
+
+
+def demand_at(spark, *moments: str):
+    rows = [{"timestamp": at(moment), "metric": "demand_mw"} for moment in moments]
+    return frame(spark, "incoming_rows", rows)
+
+
+@pytest.mark.parametrize("is_partitioned", [True, False])
+def test_a_batch_with_a_very_late_row_reads_only_its_own_buckets(
+    spark, store, monkeypatch, is_partitioned
+):
+    if is_partitioned:
+        monkeypatch.setattr(store_module, "MIN_ROWS_TO_PARTITION", 5)
+    store.insert(demand_at(spark, *(f"{year}-03-05 06:30" for year in range(2010, 2025))))
+    store.compact()
+    batch = demand_at(spark, "2010-03-05 06:30", "2024-03-05 07:00")
+    near = store.read_near(as_offers(batch))
+    assert values(near, "timestamp") == [(at("2010-03-05 06:30"),), (at("2024-03-05 06:30"),)]
+    files = (len(near.inputFiles()), len(store.read().inputFiles()))
+    assert files == ((2, 16) if is_partitioned else (1, 1))
+    assert values(store.insert(batch), "duplicates", "inserted") == [(1, 1)]
+
+
+def test_many_small_loads_leave_few_files_and_do_not_rewrite_a_large_one(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "COMMITS_PER_MERGE", 3)
+    large = store.append(as_offers(demand_at(spark, *(f"{y}-01-01" for y in range(1900, 1960)))))
+    for day in range(10, 22):
+        store.append(as_offers(demand_at(spark, f"2024-07-{day}")), label=f"day-{day}")
+        assert len(store.table.commits()) <= 5 and len(store.read().inputFiles()) <= 6
+    assert store.table.commits()[0] == large.commit
+    assert store.read().select("id").distinct().count() == store.read().count() == 73
+    assert len(store.loads()) == 13
+    retried = store.append(as_offers(demand_at(spark, "2030-01-01")), label="day-10")
+    assert values(retried.inserted(), "timestamp") == [(at("2024-07-10"),)]

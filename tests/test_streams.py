@@ -14,7 +14,7 @@ from gridlens.plans import streams
 from gridlens.sources.tables import read_table
 from gridlens.storage.store import ObservationStore
 from gridlens.storage.table import Table
-from gridlens.streaming.observations import StoreFeeder
+from gridlens.streaming.observations import StoreFeeder, SupplyGap
 from gridlens.streaming.telemetry import AnomalyAlerts, DeficitEpisodes
 from tests.support import assert_matches_statement, at, frame, roc_area, values
 
@@ -101,6 +101,17 @@ def test_a_replay_of_a_grown_table_takes_only_the_new_rows(spark, tmp_path):
     for size in (2, 5):
         history = frame(spark, "grid_telemetry", [{"load_mw": 8000.0}] * size)
         assert values(job.replay(history, batches=1), "n_readings") == [(size,)]
+        assert list((tmp_path / "inbox").iterdir()) == []
+
+
+@pytest.mark.parametrize("kind", [DeficitEpisodes, SupplyGap])
+def test_state_lives_on_disk_whatever_the_session_says(spark, tmp_path, kind):
+    job = kind(spark, str(tmp_path))
+    job.deliver(frame(spark, job.table, [{"load_mw": 8000.0, "metric": "demand_mw"}]), "first")
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_running_feeder_takes_deliveries_and_sets_rejects_aside(spark, tmp_path):

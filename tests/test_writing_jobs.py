@@ -1,5 +1,6 @@
 """What the batch jobs leave on disk, and what happens when they are stopped or run again."""
 
+import json
 from pathlib import Path
 
 from gridlens.plans import countries, loads, store, telemetry
@@ -7,7 +8,14 @@ from gridlens.schema import KEY
 from gridlens.storage.loading import feed_report
 from gridlens.storage.store import ObservationStore
 from gridlens.storage.table import Table
-from tests.support import arrow_table, assert_matches_statement, records, values, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_statement,
+    at,
+    records,
+    values,
+    write_tables,
+)
 
 
 def test_a_full_load_after_a_partial_one_and_its_rerun_end_alike(spark, awkward_dir, tmp_path):
@@ -40,6 +48,72 @@ def test_a_first_load_creates_the_store_that_later_jobs_read(spark, tmp_path):
     assert values(store.rows_by_country(spark, str(tmp_path))) == [("NGA", 72)]
 
 
+def test_a_preview_and_a_load_use_the_same_store(spark, tmp_path):
+    data_dir = write_tables(tmp_path, incoming_rows=[{}])
+    loads.append_dedup(spark, data_dir, store_dir=f"{data_dir}/store")
+    write_tables(tmp_path, incoming_rows=[{}, {"country_code": "NGA"}])
+    assert values(loads.new_rows(spark, data_dir), "country_code") == [("NGA",)]
+    assert values(loads.append_dedup(spark, data_dir), "duplicates", "inserted") == [(1, 1)]
+    assert values(loads.new_rows(spark, data_dir)) == []
+
+
+def test_the_load_report_accounts_for_every_body_and_item(spark, tmp_path):
+    # Made up for the test, and broken on purpose.
+    lines = [
+        "country,year,iso_code,wind_electricity,solar_electricity,gdp",
+        "Kenya,2020,KEN,1,n/a,5",
+        "Kenya,2020,KEN,2,3,5",
+        "France,2020,FRA,1,,5",
+        "Kenya,2020,KEN",
+    ]
+    items = [
+        {"countryiso3code": code, "date": year, "value": 1}
+        for code, year in [("KEN", "2020"), ("KEN", "2021"), ("KEN", "1980"), ("FRA", "2020"), ("", "2020")]
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        observations=[{}],
+        owid_files=[{"body": text} for text in ["\n".join(lines), "year,iso_code\n2020,KEN", None]],
+        worldbank_payloads=[{"body": json.dumps([{}, items])}, {"body": "[{}, []]"}],
+        eia_payloads=[{"body": "<html>"}],
+    )
+    for owid, worldbank in [((1, 2), (1, 1)), ((3, 0), (2, 0))]:
+        assert values(loads.feed_load_report(spark, data_dir, store_dir=f"{tmp_path}/out")) == [
+            ("eia", 1, 1, 0, 0, 0, 0, 0, 0),
+            ("nerc_estimated", 0, 0, 0, 0, 0, 0, 0, 0),
+            ("owid", 3, 2, 8, 4, 1, 3, *owid),
+            ("rte", 0, 0, 0, 0, 0, 0, 0, 0),
+            ("worldbank", 2, 0, 5, 1, 2, 2, *worldbank),
+        ]
+
+
+def test_a_backfill_needs_only_raw_files_and_takes_what_it_is_told(spark, tmp_path):
+    items = [{"countryiso3code": "FRA", "date": year, "value": 9} for year in ("1984", "1985")]
+    # Made up for the test; the second file is not text.
+    files = {
+        "owid/a.csv": b"country,year,iso_code,wind_electricity\nPeru,2020,PER,1\nKenya,2020,KEN,1",
+        "owid/b.csv": b"\xff\xfe\x00",
+        "worldbank/indicator=EG.ELC.ACCS.ZS/c.json": json.dumps([{}, items]).encode(),
+    }
+    for name, content in files.items():
+        (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw" / name).write_bytes(content)
+    register = [{"country_code": "FRA", "country_name": "France", "region": "europe"}]
+    spark.createDataFrame(arrow_table("countries", register)).write.parquet(
+        f"{tmp_path}/countries.parquet"
+    )
+    places = {"downloads_dir": f"{tmp_path}/raw", "store_dir": f"{tmp_path}/out"}
+    first, second = (
+        loads.download_backfill(spark, str(tmp_path), countries=["Peru"], years=(1985, 1990), **places)
+        for _ in range(2)
+    )
+    assert values(first, "timestamp", "country_code", "region") == [
+        (at("1985-01-01"), "FRA", "europe"),
+        (at("2020-01-01"), "PER", "africa"),
+    ]
+    assert values(second) == []
+
+
 def test_a_restart_keeps_finished_commits_wherever_the_load_stopped(spark, awkward_dir, tmp_path):
     summary = loads.append_resume(spark, awkward_dir, store_dir=str(tmp_path), commits=4, stop_in=4)
     assert_matches_statement(summary, loads.append_resume, awkward_dir)
