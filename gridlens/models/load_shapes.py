@@ -4,8 +4,6 @@ Clusters start from the time of day at which demand peaks, so their numbers keep
 seed is involved. MLlib's k-means takes no starting assignment, so each round is one aggregate.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,42 +36,35 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, max_rounds: int = 50) -
     shapes = materialize(shapes)
     peak_hour = F.array_position("shape", F.array_max("shape")) - 1
     mean_shape = F.array(*(F.expr(f"avg(shape[{hour}])") for hour in range(HOURS)))
-    movers = F.count_if(F.col("cluster") != F.col("former"))
+    members = F.bit_xor(F.xxhash64(*shapes.columns))
 
-    def regroup(cluster: Column, former: Column) -> tuple[dict[int, list[float]], int]:
-        """The centres of an assignment, and how many shapes it moves."""
-        groups = (
-            shapes.withColumns({"cluster": cluster, "former": former})
-            .groupBy("cluster")
-            .agg(mean_shape.alias("centre"), movers.alias("moved"))
-            .collect()
-        )
-        centres = {group.cluster: group.centre for group in sorted(groups)}
-        return centres, sum(group.moved for group in groups)
+    def regroup(cluster: Column) -> tuple[dict[int, list[float]], dict[int, int]]:
+        """The centre of each cluster of an assignment, and a checksum of its members."""
+        groups = shapes.groupBy(cluster.alias("cluster")).agg(mean_shape, members).collect()
+        centres = {number: centre for number, centre, _ in sorted(groups)}
+        return centres, {number: checksum for number, _, checksum in groups}
 
     cluster = F.floor(peak_hour * clusters / HOURS).cast("int")
-    centres, _ = regroup(cluster, cluster)
-    for _ in range(max_rounds):
-        cluster, former = _nearest(centres), cluster
-        centres, moved = regroup(cluster, former)
-        if not moved:
+    centres, checksums = regroup(cluster)
+    for _ in range(max_rounds if centres else 0):
+        cluster, before = _nearest(centres), checksums
+        centres, checksums = regroup(cluster)
+        if checksums == before:
             break
 
-    centre = F.lit(None).cast("array<double>")
-    for number, shape in centres.items():
-        centre = F.when(F.col("cluster") == number, F.lit(shape)).otherwise(centre)
-    squares = F.zip_with("shape", centre, lambda a, b: (a - b) * (a - b))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
+    own = [F.when(F.col("cluster") == n, _squared_distance(centre)) for n, centre in centres.items()]
+    distance = F.sqrt(F.coalesce(*own, F.lit(None)))
     return shapes.withColumn("cluster", cluster).withColumn("distance", distance).drop("shape")
 
 
-def _nearest(centres: dict[int, list[float]]) -> Column:
-    """The number of the centre nearest to ``shape``; the lowest of equally near ones."""
-    numbers, points = np.array(list(centres), np.int32), np.array(list(centres.values()))
+def _squared_distance(centre: list[float]) -> Column:
+    return F.expr(" + ".join(f"pow(shape[{hour}] - {mean!r}D, 2)" for hour, mean in enumerate(centre)))
 
-    @F.arrow_udf("int")
-    def nearest(shapes: pa.Array) -> pa.Array:
-        rows = shapes.flatten().to_numpy().reshape(len(shapes), 1, -1)
-        return pa.array(numbers[((rows - points) ** 2).sum(axis=2).argmin(axis=1)])
 
-    return nearest("shape")
+def _nearest(centres: dict[int, list[float]]) -> Column:
+    """The number of the centre nearest to ``shape``; the lowest of equally near ones."""
+    choices = (
+        F.struct(_squared_distance(centre).alias("distance"), F.lit(number).alias("number"))
+        for number, centre in centres.items()
+    )
+    return F.array_min(F.array(*choices))["number"]

@@ -1,4 +1,4 @@
-"""Ridge logistic regression on a block of rows that Spark has already cut to a bounded size."""
+"""Ridge logistic regression on blocks of rows that Spark has already cut to a bounded size."""
 
 import numpy as np
 
@@ -10,27 +10,42 @@ MAX_STEPS = 100
 TOLERANCE = 1e-9
 
 
-def fit_ridge_logistic(terms: np.ndarray, positives: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The weights that minimise the summed log loss plus half their sum of squares.
+def loss_sums(
+    terms: np.ndarray, positives: np.ndarray, totals: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """The summed log loss, its gradient and its Hessian, in one vector that adds up over blocks.
 
     Row ``i`` of ``terms`` stands for ``totals[i]`` readings, ``positives[i]`` of them outages.
     """
+    margins = terms @ weights
+    chance = np.exp(-np.logaddexp(0, -margins))
+    loss = totals @ np.logaddexp(0, margins) - positives @ margins
+    curvature = (terms.T * (totals * chance * (1 - chance))) @ terms
+    return np.concatenate([[loss], terms.T @ (totals * chance - positives), curvature.ravel()])
+
+
+def newton_step(
+    weights: np.ndarray, sums: np.ndarray, last_step: np.ndarray, last_loss: float
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The next weights, the step that leads there, and the penalised loss before that step.
+
+    Newton steps can overshoot far from the minimum. If the last one did, half of it is taken back.
+    """
+    size, loss = len(weights), sums[0] + weights @ weights / 2
+    if loss > last_loss * (1 + TOLERANCE):
+        return weights + last_step / 2, last_step / 2, last_loss
+    curvature = sums[size + 1 :].reshape(size, size) + np.eye(size)
+    step = np.linalg.solve(curvature, sums[1 : size + 1] + weights)
+    return weights - step, step, loss
 
-    def loss(weights: np.ndarray) -> float:
-        margins = terms @ weights
-        return totals @ np.logaddexp(0, margins) - positives @ margins + weights @ weights / 2
 
-    weights = np.zeros(terms.shape[1])
+def fit_ridge_logistic(terms: np.ndarray, positives: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The weights that minimise the summed log loss plus half their sum of squares."""
+    weights = step = np.zeros(terms.shape[1])
+    loss = np.inf
     for _ in range(MAX_STEPS):
-        chance = np.exp(-np.logaddexp(0, -(terms @ weights)))
-        gradient = terms.T @ (totals * chance - positives) + weights
-        curvature = (terms.T * (totals * chance * (1 - chance))) @ terms + np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        # Newton steps can overshoot far from the minimum; near it the loss differs by noise only.
-        ceiling = loss(weights) * (1 + TOLERANCE)
-        while loss(weights - step) > ceiling:
-            step /= 2
-        weights -= step
+        sums = loss_sums(terms, positives, totals, weights)
+        weights, step, loss = newton_step(weights, sums, step, loss)
         if np.abs(step).max() < TOLERANCE:
             break
     return weights

@@ -1,8 +1,9 @@
 """Gradient-boosted trees that predict an outage within 24 hours of a reading."""
 
+import json
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,14 +16,16 @@ from gridlens.models.metrics import evaluate
 from gridlens.models.split import SEED, TEST, TRAIN, part, with_split
 from gridlens.models.support import ModelNotTrained, saved_model_folder, summary_frame
 from gridlens.operators.telemetry import FEATURES, with_features
+from gridlens.storage.files import Location
 from gridlens.storage.scratch import materialize, shared_folder
-from gridlens.storage.table import Table
+from gridlens.storage.table import EVERYTHING, Table
 
 log = logging.getLogger(__name__)
 
 # Boosting runs one Spark job per tree level, so tasks should be neither tiny nor huge.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
+MAX_SMALL_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,10 @@ class Boosting:
     positive_weight: int = 1
     min_leaf_rows: int = 20
     seed: int = SEED
+    test_share: float = 0.2
+    # MLlib samples rows per partition, so the model depends on their number. By default it follows
+    # from the number of rows alone, never from the cluster.
+    partitions: int | None = None
 
 
 STANDARD = Boosting()
@@ -49,6 +56,27 @@ def usable_rows(telemetry: DataFrame) -> DataFrame:
     return with_features(telemetry).where(all_finite(*FEATURES) & risk.is_labelled())
 
 
+def with_answers(scored: DataFrame) -> DataFrame:
+    """Complete scored rows for a control room: percent text, advice, key inputs and the time.
+
+    A row that could not be scored has none of them but the time.
+    """
+    echoed = {name: name for name in ("generation_mw", "load_mw", "temperature")}
+    echoed["gap_mw"] = "generation_gap"
+    return scored.withColumns(
+        {
+            "probability_text": risk.percent_text("risk_score"),
+            "action": risk.recommended_action("risk_level"),
+            **{name: F.when(F.col("is_scored"), F.col(source)) for name, source in echoed.items()},
+            "scored_at": F.current_timestamp(),
+        }
+    )
+
+
+def _checksum() -> Column:
+    return F.bit_xor(F.xxhash64("row_id"))
+
+
 def _feature_vector() -> Column:
     """Missing features become 0 so that the model accepts the row; its result is then discarded."""
     entries = (F.coalesce(finite(F.col(name).cast("double")), F.lit(0.0)) for name in FEATURES)
@@ -63,21 +91,26 @@ def _examples(rows: DataFrame, positive_weight: int = 1) -> DataFrame:
 
 
 class OutageModel:
-    """A fitted ensemble."""
+    """A fitted ensemble, with its settings and a checksum of the ids of its training rows."""
 
-    def __init__(self, spark: SparkSession, trees: GBTClassificationModel):
+    def __init__(
+        self, spark: SparkSession, trees: GBTClassificationModel, settings: Boosting, checksum: int
+    ):
         self._spark = spark
         self._trees = trees
+        self.settings = settings
+        self.checksum = checksum
 
     @classmethod
     def fit(cls, rows: DataFrame, settings: Boosting = STANDARD) -> "OutageModel":
         """Fit on all of ``rows``, which come from ``usable_rows``."""
-        spark, n_rows = rows.sparkSession, rows.count()
+        spark = rows.sparkSession
+        n_rows, checksum = rows.agg(F.count("*"), _checksum()).first()
         if n_rows == 0:
             raise ModelNotTrained("There is no usable reading to train the outage model on.")
-        tasks = max(
+        tasks = settings.partitions or max(
             math.ceil(n_rows / MAX_ROWS_PER_TASK),
-            min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
+            min(math.ceil(n_rows / MIN_ROWS_PER_TASK), MAX_SMALL_TASKS),
         )
         # Rows are sampled by their place in a partition, so a recomputed one needs the same order.
         ordered = rows.repartition(tasks, "row_id").sortWithinPartitions("row_id")
@@ -93,19 +126,26 @@ class OutageModel:
             weightCol="weight",
             seed=settings.seed,
         )
-        return cls(spark, classifier.fit(_examples(ordered, settings.positive_weight)))
+        trees = classifier.fit(_examples(ordered, settings.positive_weight))
+        return cls(spark, trees, replace(settings, partitions=tasks), checksum)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OutageModel":
         """The newest model saved under ``path``; raises ``ModelNotTrained`` if there is none."""
         folder = saved_model_folder(spark, path, "outage model")
-        return cls(spark, GBTClassificationModel.load(folder))
+        noted = json.loads(Location(spark, f"{folder}/training.json").read_text())
+        trees = GBTClassificationModel.load(folder)
+        return cls(spark, trees, Boosting(**noted["settings"]), noted["checksum"])
 
-    def save(self, path: str) -> None:
-        """Publish this model under ``path`` as the successor of any earlier one."""
+    def save(self, path: str, **datasets: DataFrame) -> None:
+        """Publish this model, and any datasets with it, as the successor of any earlier one."""
         versions = Table(self._spark, path)
-        commit = versions.begin(replaces=True)
+        commit = versions.begin(replaces=EVERYTHING)
         self._trees.save(versions.folder(commit))
+        noted = json.dumps({"settings": asdict(self.settings), "checksum": self.checksum})
+        Location(self._spark, f"{versions.folder(commit)}/training.json").create(noted)
+        for name, rows in datasets.items():
+            rows.write.parquet(versions.folder(commit, name))
         versions.publish(commit)
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -191,14 +231,30 @@ class Training:
         return [F.lit(size).cast("bigint").alias(name) for name, size in sizes.items()]
 
 
-def train(telemetry: DataFrame, settings: Boosting = STANDARD, test_share: float = 0.2) -> Training:
+def train(telemetry: DataFrame, settings: Boosting = STANDARD) -> Training:
     """Derive features, hold out a share of each label's usable rows and fit on the rest."""
+    rows, *sizes = _split(telemetry, settings)
+    return Training(OutageModel.fit(part(rows, TRAIN), settings), rows, *sizes)
+
+
+def recall_training(telemetry: DataFrame, model: OutageModel) -> Training:
+    """Repeat the split of a saved model without fitting it again.
+
+    Other readings than those it was trained on are refused, since their split would let training
+    rows pass as held out.
+    """
+    rows, *sizes = _split(telemetry, model.settings)
+    if part(rows, TRAIN).agg(_checksum()).first()[0] != model.checksum:
+        raise ValueError("The model was trained on other readings than these.")
+    return Training(model, rows, *sizes)
+
+
+def _split(telemetry: DataFrame, settings: Boosting) -> tuple[DataFrame, int, int, int, int]:
     usable = usable_rows(telemetry).select("row_id", *FEATURES, risk.LABEL)
-    rows = materialize(with_split(usable, [risk.LABEL], test_share, settings.seed))
+    rows = materialize(with_split(usable, [risk.LABEL], settings.test_share, settings.seed))
     n_usable, n_test, n_outages = rows.agg(
         F.count("*"), F.count_if(F.col("split") == TEST), F.count_if(risk.is_outage())
     ).first()
     n_left_out = telemetry.count() - n_usable
     log.info("%d readings are usable; %d lack a feature or a label", n_usable, n_left_out)
-    model = OutageModel.fit(part(rows, TRAIN), settings)
-    return Training(model, rows, n_usable - n_test, n_test, n_outages, n_left_out)
+    return rows, n_usable - n_test, n_test, n_outages, n_left_out

@@ -1,23 +1,28 @@
-"""A separate outage classifier for every country, all fitted in one shuffle.
+"""A separate outage classifier for every country, all fitted side by side.
 
-Each is a ridge logistic regression. A country's rows are dealt at random into blocks of bounded
-size, every block is fitted in its own task, and the blocks' weights are averaged (Zhang, Duchi and
-Wainwright, "Communication-Efficient Algorithms for Statistical Optimization", JMLR 2013).
+Each is a ridge logistic regression, the same at every size. A country's rows are dealt into blocks
+of bounded size and every block is fitted in its own task, which settles a country with one block.
+For the others, the mean of those fits starts Newton steps on sums over all their blocks.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.risk import LABEL, risk_factors
 from gridlens.functions.tasks import ship_with_tasks
-from gridlens.models.logistic import fit_ridge_logistic
+from gridlens.models import logistic
 from gridlens.models.metrics import evaluate, label_counts
 from gridlens.models.outage import usable_rows
 from gridlens.models.split import TEST, TRAIN, part, with_split
 from gridlens.models.support import saved_model_folder
-from gridlens.operators.joins import join_lookup
+from gridlens.operators.joins import join_lookup, stack
 from gridlens.operators.telemetry import FEATURES, with_country
 from gridlens.storage.scratch import materialize
 from gridlens.storage.table import publish
@@ -50,28 +55,68 @@ def _terms() -> list[Column]:
     return [F.lit(1.0), *damped, *risk_factors().values()]
 
 
-def _fit_block(block: pa.Table) -> pa.Table:
+def _arrays(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     block = block.sort_by("row_id")
     terms = block["terms"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-    weights = fit_ridge_logistic(terms, block[LABEL].to_numpy(), np.ones(len(block)))
-    country = block["country_code"][:1]
-    return pa.table({"country_code": country, "n": [len(block)], "weights": [weights]})
+    return terms, block[LABEL].to_numpy(), np.ones(len(block))
+
+
+def _fit_block(block: pa.Table) -> pa.Table:
+    weights = logistic.fit_ridge_logistic(*_arrays(block))
+    return block.select([*COUNTRY, "n_train"])[:1].append_column("vector", pa.array([weights]))
+
+
+def _sum_block(block: pa.Table) -> pa.Table:
+    sums = logistic.loss_sums(*_arrays(block), block["weights"][0].values.to_numpy())
+    return block.select([*COUNTRY, "n_train"])[:1].append_column("vector", pa.array([sums]))
+
+
+def _step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        fits = batch.to_pylist()
+        for fit in fits:
+            weights, sums, step = (np.array(fit[name]) for name in ("weights", "sums", "step"))
+            fit["weights"], fit["step"], fit["loss"] = logistic.newton_step(
+                weights, sums, step, fit["loss"]
+            )
+        yield pa.RecordBatch.from_pylist(fits, batch.drop_columns("sums").schema)
+
+
+def _over_blocks(blocks: DataFrame, compute, combine, name: str) -> DataFrame:
+    """Compute a vector from each block, and combine each country's vectors."""
+    return (
+        blocks.groupBy(*COUNTRY, "block")
+        .applyInArrow(compute, "country_code string, n_train bigint, vector array<double>")
+        .groupBy(*COUNTRY, "n_train")
+        .agg(vector_to_array(combine(array_to_vector(F.col("vector")))).alias(name))
+    )
 
 
 def fit(rows: DataFrame) -> DataFrame:
     """One row per country of the given usable readings: ``n_train`` and the model's ``weights``."""
-    blocks = rows.groupBy(*COUNTRY).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("n_blocks"))
-    block = F.pmod(F.xxhash64("row_id"), F.col("n_blocks"))
-    terms = _terms()
-    means = (F.sum(F.col("n") * F.col("weights")[i]) / F.sum("n") for i in range(len(terms)))
-    return (
-        join_lookup(rows, blocks, COUNTRY)
-        .select(*COUNTRY, block.alias("block"), "row_id", F.array(*terms).alias("terms"), LABEL)
-        .groupBy(*COUNTRY, "block")
-        .applyInArrow(_fit_block, "country_code string, n bigint, weights array<double>")
-        .groupBy(*COUNTRY)
-        .agg(F.sum("n").alias("n_train"), F.array(*means).alias("weights"))
+    sizes = rows.groupBy(*COUNTRY).agg(F.count("*").alias("n_train"))
+    block = F.pmod(F.xxhash64("row_id"), F.ceil(F.col("n_train") / ROWS_PER_BLOCK))
+    blocks = join_lookup(rows, sizes, COUNTRY).select(
+        *COUNTRY, "n_train", block.alias("block"), "row_id", F.array(*_terms()).alias("terms"), LABEL
     )
+    starts = materialize(_over_blocks(blocks, _fit_block, Summarizer.mean, "weights"))
+    is_large = F.col("n_train") > ROWS_PER_BLOCK
+    return stack(starts.where(~is_large), *_converge(blocks.where(is_large), starts.where(is_large)))
+
+
+def _converge(blocks: DataFrame, starts: DataFrame) -> Iterator[DataFrame]:
+    """Take Newton steps for all countries at once, giving out each model when it stops moving."""
+    moving = starts.withColumns({"step": F.col("weights"), "loss": F.lit(math.inf)})
+    has_arrived = F.forall("step", lambda change: F.abs(change) < logistic.TOLERANCE)
+    for _ in range(logistic.MAX_STEPS):
+        if moving.isEmpty():
+            return
+        weighted = join_lookup(blocks, moving.select(*COUNTRY, "weights"), COUNTRY, "inner")
+        sums = _over_blocks(weighted, _sum_block, Summarizer.sum, "sums").drop("n_train")
+        stepped = materialize(moving.join(sums, COUNTRY).mapInArrow(_step, moving.schema))
+        yield stepped.where(has_arrived).select(*starts.columns)
+        moving = stepped.where(~has_arrived)
+    yield moving.select(*starts.columns)
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import utc
-from gridlens.models.outage import OutageModel
+from gridlens.models.outage import OutageModel, with_answers
+from gridlens.models.publication import ANSWER
 from gridlens.sources.tables import TABLE_SCHEMAS
 
 # Ready-made states: generation, load, gap, month, weekday, wet season, days since maintenance,
@@ -30,10 +31,14 @@ def preset_scenarios(spark: SparkSession, today: date) -> DataFrame:
 
 
 def score_scenarios(
-    model: OutageModel, scenarios: DataFrame, names: Sequence[str] | None = None
+    model: OutageModel, scenarios: DataFrame, names: Sequence[str] | None = None, full: bool = False
 ) -> DataFrame:
-    """Score all scenarios, or those with the given names, on their features exactly as typed."""
+    """Score all scenarios, or those with the given names, on their features exactly as typed.
+
+    The ``full`` answer also has the percent text, the advice and the key inputs.
+    """
     chosen = scenarios.where(F.col("scenario").isin(*names)) if names else scenarios
-    return model.score(chosen).select(
-        "scenario_id", "scenario", "is_scored", "probability", "risk_score", "risk_level"
+    answer = ANSWER if full else ["risk_level"]
+    return with_answers(model.score(chosen)).select(
+        "scenario_id", "scenario", "is_scored", "probability", "risk_score", *answer
     )

@@ -12,12 +12,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import risk
-from gridlens.models import anomaly, forecast, outage, per_country, scenarios, validation
+from gridlens.models import (
+    anomaly,
+    forecast,
+    outage,
+    per_country,
+    publication,
+    scenarios,
+    validation,
+)
 from gridlens.operators.joins import spread
 from gridlens.operators.telemetry import with_features
 from gridlens.plans.inputs import read_telemetry
 from gridlens.sources.tables import read_table
-from gridlens.storage.scratch import output_folder
+from gridlens.storage.scratch import output_folder, scratch_scope
 from gridlens.storage.table import publish
 
 log = logging.getLogger(__name__)
@@ -29,19 +37,51 @@ def outage_train(
     *,
     model_dir: str | None = None,
     rounds: int = outage.STANDARD.rounds,
+    max_depth: int = outage.STANDARD.max_depth,
+    positive_weight: int = outage.STANDARD.positive_weight,
 ) -> DataFrame:
     """Train and save the outage model, and report its quality on held-out readings."""
-    training = outage.train(read_telemetry(spark, data_dir), outage.Boosting(rounds=rounds))
+    settings = outage.Boosting(rounds, max_depth, positive_weight=positive_weight)
+    training = outage.train(read_telemetry(spark, data_dir), settings)
     training.model.save(output_folder(spark, model_dir, "outage-model"))
     return training.report()
 
 
+def outage_model_publish(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    rounds: int = outage.STANDARD.rounds,
+    max_depth: int = outage.STANDARD.max_depth,
+    positive_weight: int = outage.STANDARD.positive_weight,
+) -> DataFrame:
+    """Train the outage model once, and publish it with everything that follows from it.
+
+    That is its quality report, loss curve and importances, and its answers for all readings and
+    scenarios. They come back as one row per dataset and item.
+    """
+    telemetry, states = read_telemetry(spark, data_dir), read_table(spark, data_dir, "scenarios")
+    settings = outage.Boosting(rounds, max_depth, positive_weight=positive_weight)
+    folder = output_folder(spark, model_dir, "outage-model")
+    with scratch_scope():
+        training = outage.train(telemetry, settings)
+        datasets = publication.publish_model(training, telemetry, states, folder)
+    return publication.as_one_table(datasets)
+
+
 def outage_loss_curve(
-    spark: SparkSession, data_dir: str, *, rounds: int = outage.STANDARD.rounds
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    rounds: int = outage.STANDARD.rounds,
 ) -> DataFrame:
     """Training and hold-out log loss after each boosting round, to see where overfitting starts."""
-    training = outage.train(read_telemetry(spark, data_dir), outage.Boosting(rounds=rounds))
-    return training.loss_curve()
+    telemetry = read_telemetry(spark, data_dir)
+    if model_dir is None:
+        return outage.train(telemetry, outage.Boosting(rounds)).loss_curve()
+    return outage.recall_training(telemetry, outage.OutageModel.load(spark, model_dir)).loss_curve()
 
 
 def outage_score(
@@ -59,6 +99,7 @@ def outage_score(
     counts = Observation()
     scores = (
         model.score(with_features(spread(read_telemetry(spark, data_dir))))
+        .transform(outage.with_answers)
         .observe(counts, F.count_if(~F.col("is_scored")).alias("readings"))
         .where("is_scored")
         .select(
@@ -69,10 +110,10 @@ def outage_score(
             "risk_level",
             "generation_mw",
             "load_mw",
-            F.col("generation_gap").alias("gap_mw"),
+            "gap_mw",
             "temperature",
-            risk.recommended_action("risk_level").alias("action"),
-            F.current_timestamp().alias("scored_at"),
+            "action",
+            "scored_at",
         )
     )
     written = publish(scores, output_folder(spark, scores_dir, "outage-scores"))
@@ -94,12 +135,17 @@ def scenario_scores(
     model_dir: str | None = None,
     names: Sequence[str] | None = None,
     presets: bool = False,
+    full: bool = False,
 ) -> DataFrame:
-    """Score the table of what-if grid states, optionally with the presets or by name only."""
+    """Score the table of what-if grid states, optionally with the presets or by name only.
+
+    The ``full`` answer adds the percent text, the advice and the key inputs.
+    """
     states = read_table(spark, data_dir, "scenarios")
     if presets:
         states = states.union(scenarios.preset_scenarios(spark, datetime.now(timezone.utc).date()))
-    return scenarios.score_scenarios(_saved_outage_model(spark, data_dir, model_dir), states, names)
+    model = _saved_outage_model(spark, data_dir, model_dir)
+    return scenarios.score_scenarios(model, states, names, full)
 
 
 def outage_backtest(spark: SparkSession, data_dir: str, *, year: int = 2024) -> DataFrame:
@@ -159,5 +205,6 @@ def _saved_outage_model(
 ) -> outage.OutageModel:
     if model_dir is None:
         model_dir = output_folder(spark, None, "outage-model")
-        outage.train(read_telemetry(spark, data_dir)).model.save(model_dir)
+        with scratch_scope():
+            outage.train(read_telemetry(spark, data_dir)).model.save(model_dir)
     return outage.OutageModel.load(spark, model_dir)

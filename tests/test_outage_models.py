@@ -1,20 +1,24 @@
 """The split, the boosted outage model and the country models, measured on held-out rows."""
 
+import json
 import math
+import subprocess
+import sys
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.models import outage, per_country, validation
+from gridlens.models import outage, per_country, publication, validation
 from gridlens.models.split import with_split
 from gridlens.models.support import ModelNotTrained
 from gridlens.operators.telemetry import FEATURES, with_country
 from gridlens.plans import models, telemetry
 from gridlens.sources.tables import read_table
-from tests.support import at, frame, records, roc_area, values
+from tests.support import at, frame, records, roc_area, values, write_tables
 
 
 def planted_readings(count: int) -> list[dict]:
@@ -139,11 +143,64 @@ def test_scenarios_with_a_missing_feature_are_listed_unscored(spark, sample_dir,
     assert scores.probability[is_unstable].mean() > scores.probability[~is_unstable].mean()
 
 
+def test_a_publication_is_consistent_with_itself(spark, sample_dir, training, tmp_path):
+    readings, states = (read_table(spark, sample_dir, n) for n in ("grid_telemetry", "scenarios"))
+    datasets = publication.publish_model(training, readings, states, str(tmp_path))
+    table = publication.as_one_table(datasets).toPandas().set_index(["dataset", "item"])
+    assert table.index.is_unique
+    labels = readings.toPandas().set_index("row_id").outage_24h.rename(index=str)
+    scored = table.loc["reading"].assign(label=labels)
+    for side, rows in scored.groupby("split"):
+        loss = -np.log(rows.value.where(rows.label == 1, 1 - rows.value)).mean()
+        assert table.value[f"{side}_loss", "200"] == pytest.approx(loss, abs=1e-6)
+        assert table.value["report", f"n_{side}"] == len(rows)
+    assert table.loc["importance"].value.sum() == pytest.approx(1)
+    answers = table.loc["scenario"].drop(columns="split")
+    assert len(answers) == states.count() and answers.value.isna().any()
+    assert answers.notna().eq(answers.value.notna(), axis=0).all().all()
+    assert outage.OutageModel.load(spark, str(tmp_path)).settings == training.model.settings
+
+
+def test_a_published_model_keeps_its_settings_and_its_loss_curve(spark, tmp_path):
+    data_dir = write_tables(tmp_path, grid_telemetry=planted_readings(400)[::2])
+    saved = {"model_dir": f"{tmp_path}/model"}
+    tuned = {"rounds": 2, "max_depth": 2, "positive_weight": 3}
+    table = models.outage_model_publish(spark, data_dir, **saved, **tuned)
+    settings = outage.OutageModel.load(spark, saved["model_dir"]).settings
+    assert settings == outage.Boosting(**tuned, partitions=1)
+    curve = models.outage_loss_curve(spark, data_dir, **saved)
+    published = values(table.where("dataset = 'test_loss'"), "value")
+    assert np.allclose(values(curve, "test_log_loss"), published)
+    write_tables(tmp_path, grid_telemetry=planted_readings(300)[::2])
+    with pytest.raises(ValueError, match="other readings"):
+        models.outage_loss_curve(spark, data_dir, **saved)
+
+
+def predictions_in_three_partitions(spark) -> list[float]:
+    rows = outage.usable_rows(frame(spark, "grid_telemetry", planted_readings(900)))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(outage, "MIN_ROWS_PER_TASK", 300)
+        model = outage.OutageModel.fit(rows, outage.Boosting(rounds=2, max_depth=2))
+    assert model.settings.partitions == 3
+    return [chance for _, chance in values(model.predict(rows), "row_id", "probability")]
+
+
+def test_the_model_does_not_depend_on_the_number_of_cores(spark):
+    script = (
+        f"from gridlens.session import build_session; import {__name__} as test\n"
+        "print(test.predictions_in_three_partitions(build_session(local_cores=2)))"
+    )
+    root = Path(__file__).parents[1]
+    on_two = subprocess.run([sys.executable, "-c", script], cwd=root, capture_output=True, check=True)
+    assert json.loads(on_two.stdout.splitlines()[-1]) == predictions_in_three_partitions(spark)
+
+
 def test_scenarios_are_chosen_by_name(spark, awkward_dir, model_dir):
     names = ["nigeria_normal", "nigeria_crise", "typical_day", "no_such_scenario"]
     scores = models.scenario_scores(
-        spark, awkward_dir, model_dir=model_dir, names=names, presets=True
+        spark, awkward_dir, model_dir=model_dir, names=names, presets=True, full=True
     )
+    assert scores.dropna(subset=["probability_text", "action", "gap_mw"]).count() == 3
     chances = dict(values(scores, "scenario", "probability"))
     assert set(chances) == set(names[:3])
     assert chances["nigeria_crise"] > chances["nigeria_normal"]
@@ -222,6 +279,16 @@ def test_each_country_learns_its_own_rule(spark, either_size, tmp_path):
     assert scored.where("(probability > 0.5) = (outage_24h = 1)").count() > 0.98 * 3000
 
 
+def test_a_country_gets_the_same_model_in_any_number_of_blocks(spark, monkeypatch):
+    readings = frame(spark, "grid_telemetry", planted_readings(2000)[::2])
+    rows = outage.usable_rows(readings).withColumn("country_code", F.lit("A"))
+    fits = []
+    for n_blocks in (1, 2, 10):
+        monkeypatch.setattr(per_country, "ROWS_PER_BLOCK", 1000 // n_blocks)
+        fits.append(per_country.fit(rows).first().weights)
+    assert np.ptp(fits, axis=0).max() < 1e-6
+
+
 def test_country_models_find_the_signal_in_the_sample(sample_runs):
     report = sample_runs[models.country_outage_models].result()
     assert 0.68 <= np.average(report.auc_roc, weights=report.n_test) <= 0.90
