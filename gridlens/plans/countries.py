@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.operators import dashboard, indicators, power
+from gridlens.operators import dashboard, indicators, power, regions
 from gridlens.plans.inputs import read_observations
 from gridlens.sources import owid
 from gridlens.sources.tables import read_table
@@ -41,6 +41,12 @@ def population_without_access(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.population_without_access(read_observations(spark, data_dir), country_years)
 
 
+def region_energy_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's yearly share of electricity use beside its share of people."""
+    lines = owid.parse_lines(read_table(spark, data_dir, "owid_files"), required=owid.NAMED_LINES)
+    return regions.energy_gap(owid.wide_table(lines), read_table(spark, data_dir, "countries"))
+
+
 def electricity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's yearly generation as fossil, hydro, solar, wind and other shares."""
     return indicators.electricity_mix(read_observations(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the jobs in ``countries`` return, stated in DuckDB SQL."""
 
-from gridlens.plans.feeds_sql import OWID_LINES
+from gridlens.plans.feeds_sql import OWID_CSV_SCAN, OWID_LINES
 from gridlens.plans.shared_sql import NEWEST_FIRST, WORLD_BRENT, latest, round_even, utc
 
 _ACCESS_TIER = """CASE
@@ -151,3 +151,24 @@ FROM (SELECT country_code, year({utc("timestamp")})::INT AS year, {_PANEL_MEANS}
       FROM observations WHERE isfinite(value) AND metric IN {_PANEL_METRICS} GROUP BY ALL)
 LEFT JOIN (SELECT year({utc("timestamp")})::INT AS year, avg(value) AS brent_price
            FROM observations WHERE {WORLD_BRENT} GROUP BY ALL) USING (year)"""
+
+
+def _newest_cell(name: str) -> str:
+    return f"first({name} ORDER BY payload_id DESC, {name} DESC) FILTER ({name} IS NOT NULL)"
+
+
+REGION_ENERGY_GAP = f"""
+WITH figures AS (
+    SELECT coalesce(region, 'unknown') AS region, year, {_newest_cell("population")} AS people,
+           {_newest_cell("electricity_demand")} AS demand,
+           {_newest_cell("access_to_electricity")} AS access
+    FROM ({OWID_CSV_SCAN}) JOIN countries ON iso_code = country_code
+    WHERE year IS NOT NULL GROUP BY countries.region, iso_code, year)
+SELECT region, year, count(*) AS n_countries, sum(people) AS population, sum(demand) AS demand_twh,
+       sum(demand) * 1e9 / sum(people) AS kwh_per_capita,
+       100 * sum(people) / sum(sum(people)) OVER same_year AS population_share_pct,
+       100 * sum(demand) / nullif(sum(sum(demand)) OVER same_year, 0) AS demand_share_pct,
+       count(access) AS n_with_access,
+       sum(if(access > 100, 0, people * (100 - access) / 100)) AS people_without_access
+FROM figures WHERE people > 0 AND demand >= 0
+GROUP BY region, year WINDOW same_year AS (PARTITION BY year)"""

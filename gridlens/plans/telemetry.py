@@ -1,12 +1,14 @@
 """Jobs that prepare grid telemetry and rate it without a trained model."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.risk import LABEL, is_labelled
 from gridlens.models import scorecard
 from gridlens.models.split import with_split
-from gridlens.operators import risk, telemetry
+from gridlens.operators import drift, risk, telemetry
 from gridlens.plans.inputs import read_telemetry
 from gridlens.sources.tables import read_table
 from gridlens.storage.scratch import output_folder
@@ -81,3 +83,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_weights_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the scorecard's factors, refitted to the observed outages."""
     return scorecard.refit_weights(read_telemetry(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str, *, first_year: int = 2024) -> DataFrame:
+    """Month by month, how far the outage model's inputs have moved, to tell when to retrain."""
+    return drift.feature_drift(read_telemetry(spark, data_dir), date(first_year, 1, 1))

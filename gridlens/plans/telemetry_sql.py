@@ -119,3 +119,31 @@ sums AS (
     FROM names LEFT JOIN ranked USING (score) GROUP BY score)
 SELECT * EXCLUDE (wins), {round_even("wins / nullif(n_positive * n_negative, 0)", 3)} AS auc_roc
 FROM sums"""
+
+FEATURE_DRIFT = f"""
+WITH readings AS (
+    SELECT date_trunc('month', {utc("read_at")})::DATE AS month_start, generation_mw, load_mw,
+           load_mw - generation_mw AS generation_gap, voltage_variance, temperature, oil_price,
+           COLUMNS(['days_since_maintenance', 'consecutive_low_gen'])::DOUBLE
+    FROM grid_telemetry),
+cells AS (
+    SELECT feature, month(month_start) AS month, if(isfinite(entry), entry, NULL) AS value,
+           if(year(month_start) < 2024, NULL, month_start) AS period
+    FROM readings UNPIVOT INCLUDE NULLS (entry FOR feature IN (COLUMNS(* EXCLUDE month_start)))),
+baselines AS (
+    SELECT feature, month, sorted[1] AS lowest, sorted[-1] AS highest,
+           [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS edges
+    FROM (SELECT feature, month, list(value ORDER BY value) AS sorted
+          FROM cells WHERE period IS NULL AND value IS NOT NULL GROUP BY ALL)),
+months AS (
+    SELECT feature, month, period, count(*) AS n_rows, count(*) - count(value) AS n_missing,
+           count(*) FILTER (value < lowest OR value > highest) AS n_outside,
+           histogram(if(value IS NULL, 10, len([e FOR e IN edges IF e < value]))) AS bins
+    FROM cells JOIN baselines USING (feature, month) GROUP BY ALL),
+shares AS (
+    SELECT *, (coalesce(bins[bin], 0) + 0.5::DOUBLE) / (n_rows + 5.5) AS share
+    FROM (SELECT *, unnest(range(11)) AS bin FROM months))
+SELECT feature, live.period AS month_start, live.n_rows, live.n_missing, live.n_outside,
+       sum((live.share - past.share) * ln(live.share / past.share)) AS psi
+FROM shares AS live JOIN shares AS past USING (feature, month, bin)
+WHERE live.period IS NOT NULL AND past.period IS NULL GROUP BY ALL"""
