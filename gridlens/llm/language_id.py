@@ -6,6 +6,7 @@ shortest with the dictionary of its own language, because that one holds most of
 
 from collections.abc import Mapping
 from functools import partial
+from string import digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,11 @@ UNDETERMINED = "und"
 VERDICT = "best_lang string, margin double, score double, detected_lang string"
 PASSAGE_CHARS = 200
 # Texts are encoded in pieces, or a long one would soon serve as its own dictionary.
-PIECE_BYTES = 4096
-COMPRESSION_LEVEL = 3
+PIECE_BYTES = 2048
+# Lower levels remember only the end of a dictionary and take the first match that they see.
+COMPRESSION_LEVEL = 8
+# Digits and punctuation say little about a language, but a run of them may match one sample.
+IGNORED_BYTES = (digits + punctuation).replace("'", "").encode()
 SHARD_BYTES = 4 << 20
 
 
@@ -76,7 +80,7 @@ def _has_letter(text: Column) -> Column:
 
 
 def _folded(text: str) -> bytes:
-    return f" {text.lower()} ".encode()
+    return b" ".join([b"", *text.lower().encode().translate(None, IGNORED_BYTES).split(), b""])
 
 
 def _encoded_sizes(dictionary: bytes, texts: list[bytes]) -> list[int]:

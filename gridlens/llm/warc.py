@@ -10,10 +10,9 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
 from urllib.parse import quote
-from uuid import NAMESPACE_URL, uuid4, uuid5
+from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from gridlens.llm.warc_format import Archive, encode_record
 from gridlens.operators.joins import join_lookup
 from gridlens.storage.files import Location
 from gridlens.storage.scratch import materialize
+from gridlens.storage.task_files import open_location, whole_file
 
 RECORDS = pa.schema(
     {
@@ -136,21 +136,14 @@ def pages_of(records: DataFrame, **content: Column) -> DataFrame:
     )
 
 
-def _open_location(address: str) -> tuple[fs.FileSystem, str]:
-    if address.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), safe=":/@"))
-
-
 def _write_file(
     folder: str, date: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     pages = (page for batch in batches for page in batch.to_pylist())
     if (first := next(pages, None)) is None:
         return
-    files, path = _open_location(folder)
+    files, path = open_location(folder)
     name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
-    draft = f"{path}/.{name}.{uuid4().hex}"
     about = {
         "WARC-Type": "warcinfo",
         "WARC-Record-ID": _record_id(folder, name),
@@ -158,11 +151,10 @@ def _write_file(
         "WARC-Filename": name,
         "Content-Type": "application/warc-fields",
     }
-    with files.open_output_stream(draft, compression=None, buffer_size=BATCH_BYTES) as file:
+    with whole_file(files, path, name) as file:
         file.write(encode_record(about, b"software: gridlens\r\nformat: WARC File Format 1.1\r\n"))
         for page in chain([first], pages):
             file.write(_encode_page(page, date))
-    files.move(draft, f"{path}/{name}")
     yield pa.record_batch({"name": [name]})
 
 
@@ -201,7 +193,7 @@ def _read_splits(
     split_bytes: int, skip_damaged: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for split in (split for batch in batches for split in batch.to_pylist()):
-        files, path = _open_location(split["path"])
+        files, path = open_location(split["path"])
         start, stop = split["start"], min(split["start"] + split_bytes, split["length"])
         with io.BufferedReader(files.open_input_file(path), BATCH_BYTES) as file:
             records = Archive(file, split["length"], skip_damaged).records(start, stop)

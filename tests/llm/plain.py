@@ -51,14 +51,15 @@ def documents_of(spark, rows):
 
 
 def similarity_classes(texts: dict, width: int, threshold: str) -> list[tuple]:
-    sets = {}
+    sets, least = {}, Fraction(threshold)
     for doc_id, text in texts.items():
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
         starts = range(max(len(words) - width + 1, bool(words)))
         sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
     component, n_links = {doc_id: doc_id for doc_id in texts}, Counter()
     for a, b in combinations(texts, 2):
-        if sets[a] and Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= Fraction(threshold):
+        shared = len(sets[a] & sets[b])
+        if shared and Fraction(shared, len(sets[a]) + len(sets[b]) - shared) >= least:
             n_links.update([a, b])
             low, high = sorted([component[a], component[b]])
             component = {key: low if old == high else old for key, old in component.items()}
