@@ -119,7 +119,8 @@ def split_words(texts: Sequence[bytes], folding: bytes) -> Words:
     folded = b"\0".join(texts).translate(folding)
     inside = np.frombuffer(folded, np.uint8) != 0
     starts, stops = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2).T
-    encoded = binary_array(folded.translate(None, b"\0"), offsets(stops - starts)).dictionary_encode()
+    without_gaps = folded.translate(None, b"\0")
+    encoded = binary_array(without_gaps, offsets(stops - starts)).dictionary_encode()
     bounds = offsets([len(text) + 1 for text in texts])
     ids = encoded.indices.to_numpy()
     return Words(ids, encoded.dictionary, starts, stops, bounds, np.searchsorted(starts, bounds))

@@ -14,6 +14,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def decodable(name: str) -> Column:
+    """``or_empty``, with any bytes that are not UTF-8 replaced, so that Python can read it."""
+    return F.make_valid_utf8(or_empty(name))
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z lower-cased and every other character as it was."""
     # translate is several times slower, so only text with other characters pays for it.

@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while True:
             edges = materialize(_lift(edges))
             if not edges.agg(F.bool_or("moved")).first()[0]:
-                return materialize(edges.drop("moved").toDF("node", "component"), outlive_scope=True)
+                labels = edges.drop("moved").toDF("node", "component")
+                return materialize(labels, outlive_scope=True)
 
 
 def _lift(edges: DataFrame) -> DataFrame:

@@ -102,7 +102,8 @@ def _phrases(items: pa.Table, window: int) -> Phrases:
     order = np.lexsort(windows.T)
     bounds = arrays.run_bounds(*windows[order].T)
     item_ids = items["item_id"].combine_chunks().take(holders[order])
-    return Phrases(words.vocabulary, windows[order[bounds[:-1]]], arrays.list_array(item_ids, bounds))
+    distinct = windows[order[bounds[:-1]]]
+    return Phrases(words.vocabulary, distinct, arrays.list_array(item_ids, bounds))
 
 
 def _search_shard(

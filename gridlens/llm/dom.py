@@ -26,7 +26,8 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<unseen>script|style|title|textarea|select|noscript|template|iframe|svg)"
     r"(?=[\s>])(?![^>]*/>).*?(?:</(?P=unseen)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?"""
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)"
+    r"""(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?"""
     r"|<[!?][^>]*>?",
     re.DOTALL | re.IGNORECASE,
 )

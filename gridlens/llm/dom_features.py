@@ -33,17 +33,19 @@ NAMING_HINTS = {
     "furniture": (
         "ad ads advert advertisement adverts alert aside bottom breadcrumb breadcrumbs "
         "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer "
-        "gdpr legal login menu modal nav navbar navigation newsletter notice pager pagination popup "
-        "promo recommended related search share sharing side sidebar signup social sponsor "
+        "gdpr legal login menu modal nav navbar navigation newsletter notice pager pagination "
+        "popup promo recommended related search share sharing side sidebar signup social sponsor "
         "sponsored subscribe tags teaser toolbar widget"
     ),
     "comments": "comment comments discussion feedback replies reply respond responses thread",
 }
 HINT_BITS = {name: 1 << bit for bit, name in enumerate([*NAMING_HINTS, "hidden", "named"])}
+SUSPECT_BITS = HINT_BITS["furniture"] | HINT_BITS["comments"] | HINT_BITS["hidden"]
 BIT_OF_WORD = {w: HINT_BITS[name] for name, words in NAMING_HINTS.items() for w in words.split()}
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-HIDDEN = re.compile(r"""\shidden(?![\w-])|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
+# A name like "has-sidebar" is one word, since it describes the surroundings and not the element.
+NAME_WORD = re.compile(r"\b(?:has|with|no)[-_][\w-]+|[A-Z]?[a-z]+|[A-Z]+")
+HIDDEN = re.compile(r"""(?i)\shidden(?![\w-])|display\s*:\s*none|aria-hidden=["']?true""")
 
 
 def hints_of(attributes: str) -> int:
@@ -90,13 +92,23 @@ class Forest:
         kinds = np.array([KIND_OF_TAG.get(tag, 0) for tag in self.tags])
         bits = {attributes: hints_of(attributes) for attributes in set(self.attributes)}
         hints = np.array([bits[attributes] for attributes in self.attributes])
-        suspect = HINT_BITS["furniture"] | HINT_BITS["comments"] | HINT_BITS["hidden"]
-        plausible = ~self.inside((hints & suspect > 0) | (kinds == KIND_OF_TAG["nav"]))
+        # A suspect name on a wrapper of the headline says nothing about what is inside.
+        unlinked = self.below(self.chars) > self.below(self._link_chars)
+        holds_title = self.below((kinds == KIND_OF_TAG["h1"]) & unlinked) > 0
+        within_suspects = [
+            self.inside((hints & HINT_BITS["furniture"] > 0) & ~holds_title),
+            self.inside((hints & HINT_BITS["comments"] > 0) & ~holds_title),
+            self.inside((hints & HINT_BITS["hidden"] > 0) | (kinds == KIND_OF_TAG["nav"])),
+        ]
+        plausible = ~np.any(within_suspects, axis=0)
+        declared = np.isin(kinds, [KIND_OF_TAG["article"], KIND_OF_TAG["main"]])
         return np.array(
             [
                 *(kinds == kind for kind in range(len(TAG_KINDS))),
                 *(hints & bit > 0 for bit in HINT_BITS.values()),
-                self.inside(kinds == KIND_OF_TAG["article"]),
+                *within_suspects,
+                plausible & self.inside(kinds == KIND_OF_TAG["article"]),
+                plausible & self.inside(declared | (hints & HINT_BITS["content"] > 0)),
                 *self._text_shape(kinds),
                 *self._place_on_page(kinds, plausible),
             ],
@@ -133,10 +145,13 @@ class Forest:
         richest = self.page_max(place * (richness == self.page_max(richness)))
         is_title = (kinds == KIND_OF_TAG["h1"]) & (blocks > 0) & (place < self.end[richest])
         headline = np.maximum(self.page_max(place * is_title), self.root)
+        # The article mostly lies in the element that joins the headline with other blocks.
+        above = self.parent[headline]
+        titled = np.where(blocks[above] > 1, above, self.parent[above])
         features = [richness / self.page_max(richness).clip(min=1)]
-        for landmark in (richest, headline):
+        for landmark in (richest, headline, titled):
             found, holds = landmark > self.root, (place <= landmark) & (landmark < self.end)
-            within = (landmark <= place) & (place < self.end[landmark])
-            before, beside = self.end <= landmark, self.parent == self.parent[landmark]
-            features += [found & relation for relation in (holds, within, before, beside)]
-        return [*features, place == self.parent[headline]]
+            before, after = self.end <= landmark, place >= self.end[landmark]
+            within, beside = (landmark <= place) & ~after, self.parent == self.parent[landmark]
+            features += [found & relation for relation in (holds, within, before, after, beside)]
+        return features

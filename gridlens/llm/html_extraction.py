@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm import arrays, dom, tree_model
-from gridlens.llm.columns import or_empty, with_fields
-from gridlens.llm.dom_features import HINT_BITS, Forest, hints_of
+from gridlens.llm.columns import decodable, or_empty, with_fields
+from gridlens.llm.dom_features import HINT_BITS, SUSPECT_BITS, Forest, hints_of
 from gridlens.llm.tree_model import TreeModel
 
 EXTRACTED = "text string, n_chars bigint, confidence double"
@@ -50,8 +50,8 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
 
     A null page, or one without main text, gives the empty text. Each row is handled alone.
     """
-    extracted = arrays.per_shard(partial(_extract, model), EXTRACTED, SHARD_BYTES, or_empty("html"))
-    return with_fields(pages, extracted)
+    extract = partial(_extract, model)
+    return with_fields(pages, arrays.per_shard(extract, EXTRACTED, SHARD_BYTES, decodable("html")))
 
 
 def _extract(model: TreeModel, htmls: pa.Array) -> pa.Array:
@@ -67,7 +67,7 @@ def _extract(model: TreeModel, htmls: pa.Array) -> pa.Array:
 
 def _sample(pages: DataFrame, max_pages: int, max_bytes: int) -> list[tuple[str, str | None]]:
     label = F.col("main_text") if "main_text" in pages.columns else F.lit(None).cast("string")
-    rows = pages.select(or_empty("html").alias("html"), label.alias("main_text"))
+    rows = pages.select(decodable("html").alias("html"), label.alias("main_text"))
     size = F.octet_length("html") + F.octet_length(or_empty("main_text"))
     rows = rows.withColumns({"draw": F.xxhash64("*"), "size": size})
     eligible = rows.where(F.col("size") <= max_bytes // 10).select("draw", "size").distinct()
@@ -87,9 +87,9 @@ def _marked(nodes: list[dom.Node], main_text: str) -> list[bool]:
 def _marked_by_markup(nodes: list[dom.Node]) -> list[bool] | None:
     if sum(node.tag == "article" for node in nodes) != 1:
         return None
-    suspect, in_article = HINT_BITS["furniture"] | HINT_BITS["comments"] | HINT_BITS["hidden"], [False]
+    in_article = [False]
     for node in nodes[1:]:
-        furniture = node.tag in FURNITURE_TAGS or hints_of(node.attributes) & suspect
+        furniture = node.tag in FURNITURE_TAGS or hints_of(node.attributes) & SUSPECT_BITS
         in_article.append(node.tag == "article" or (in_article[node.parent] and not furniture))
     return [inside and bool(node.text) for node, inside in zip(nodes, in_article)]
 

@@ -8,7 +8,8 @@ WITH payloads AS (
            sha256(coalesce(html, '')) AS payload_digest FROM pages),
 linked AS (
     SELECT *, if(payload_bytes >= 100,
-                 nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
+                 nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id),
+                 NULL) AS refers_to
     FROM payloads)
 SELECT page_id, payload_bytes, payload_digest,
        if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to

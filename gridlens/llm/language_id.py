@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm import arrays
-from gridlens.llm.columns import or_empty, with_fields
+from gridlens.llm.columns import decodable, or_empty, with_fields
 
 UNDETERMINED = "und"
 VERDICT = "best_lang string, margin double, score double, detected_lang string"
@@ -70,7 +70,7 @@ def identify_languages(
     A null text or one without a letter is ``und`` with zero margin and score, as is every text if
     there are no dictionaries. Each row is judged alone and by its text only.
     """
-    text = F.when(_has_letter(or_empty("text")), or_empty("text")).otherwise("")
+    text = F.when(_has_letter(or_empty("text")), decodable("text")).otherwise("")
     identify = partial(_identify, dict(sorted(dictionaries.items())), min_margin)
     return with_fields(documents, arrays.per_shard(identify, VERDICT, SHARD_BYTES, text))
 
@@ -102,6 +102,8 @@ def _identify(dictionaries: dict[str, bytes], min_margin: float, texts: pa.Array
     margin = decidable * (1 - best / second)
     # Sizes vary by chance by about a byte plus a percent, so that much counts as one unit.
     score = decidable / np.exp((best - sizes) / (1 + best / 100)).sum(axis=0)
-    best_lang = np.where(decidable, np.array(list(dictionaries))[sizes.argmin(axis=0)], UNDETERMINED)
+    best_lang = np.where(decidable, np.take(list(dictionaries), sizes.argmin(axis=0)), UNDETERMINED)
     detected = np.where(margin >= min_margin, best_lang, UNDETERMINED)
-    return arrays.struct_array(best_lang=best_lang, margin=margin, score=score, detected_lang=detected)
+    return arrays.struct_array(
+        best_lang=best_lang, margin=margin, score=score, detected_lang=detected
+    )

@@ -28,7 +28,7 @@ def repetition_rates(
     """
     figures = [epochs, *(weights or {}).values()]
     if temperature <= 0 or not all(0 <= figure < math.inf for figure in figures):
-        raise ValueError("Weights and epochs must be finite and not negative; temperature positive.")
+        raise ValueError("Weights and epochs must be finite and not negative, temperature above 0.")
     sizes = documents.groupBy("source").agg(F.sum(F.length(or_empty("text")) + 1).alias("size"))
     weight = F.pow("size", 1 / temperature) if weights is None else _listed(weights)
     sources = materialize(sizes.withColumn("weight", weight))

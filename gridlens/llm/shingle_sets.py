@@ -9,9 +9,9 @@ import xxhash
 from gridlens.llm import arrays
 from gridlens.llm.shards import Fingerprints
 
-# ``tokens`` are a set's shingles that other documents hold too, rarest first. The first ``n_prefix``
-# are its prefix, and the first ``n_rare`` of those are rare. A set that is too much its own to
-# resemble any other has only a size.
+# ``tokens`` are a set's shingles that other documents hold too, rarest first. The first
+# ``n_prefix`` are its prefix, and the first ``n_rare`` of those are rare. A set that is too much
+# its own to resemble any other has only a size.
 SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -70,7 +70,9 @@ def total_frequencies(counts: np.ndarray, _: np.ndarray, runs: np.ndarray) -> np
     return np.add.reduceat(counts, runs[:-1], dtype=np.int64).clip(max=np.iinfo(np.int32).max)
 
 
-def _prefix(hashes: np.ndarray, frequencies: np.ndarray, threshold: Fraction, max_rare: int) -> dict:
+def _prefix(
+    hashes: np.ndarray, frequencies: np.ndarray, threshold: Fraction, max_rare: int
+) -> dict:
     shared = np.flatnonzero(frequencies > 1)
     min_overlap = -(-len(hashes) * threshold.numerator // threshold.denominator)
     if not 0 < min_overlap <= len(shared):
@@ -90,8 +92,9 @@ def _prefix(hashes: np.ndarray, frequencies: np.ndarray, threshold: Fraction, ma
 def choose_matches(frequencies: np.ndarray, spare: int) -> int:
     """How many prefix tokens a candidate must share with a set, for the least estimated cost.
 
-    A partner lacks at most ``spare`` of the tokens, so it has k of the first ``spare + k``. A longer
-    prefix meets more postings, but each candidate uses up k of them, which leaves fewer to verify.
+    A partner lacks at most ``spare`` of the tokens, so it has k of the first ``spare + k``. A
+    longer prefix meets more postings, but each candidate uses up k of them, which leaves fewer to
+    verify.
     """
     postings = np.cumsum(frequencies[: spare + MAX_MATCHES] - 1, dtype=float)[spare:]
     candidates = postings / np.arange(1, len(postings) + 1)
@@ -137,7 +140,8 @@ def _shared(lists: pa.ChunkedArray, pairs: np.ndarray) -> np.ndarray:
     rows, holders = rows[order[np.repeat(holders > 1, holders)]], holders[holders > 1]
     bits = np.repeat(np.arange(len(holders), dtype=np.uint64), holders)
     bitsets = np.zeros((len(lists), len(holders) // 64 + 1), np.uint64)
-    np.add.at(bitsets.ravel(), rows * bitsets.shape[1] + (bits >> 6).view(np.int64), 1 << (bits & 63))
+    cells = rows * bitsets.shape[1] + (bits >> 6).view(np.int64)
+    np.add.at(bitsets.ravel(), cells, 1 << (bits & 63))
 
     step = BITSET_WORDS_AT_ONCE // bitsets.shape[1] + 1
     for first in range(0, len(counts), step):

@@ -95,7 +95,8 @@ class _Texts:
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of the runs of windows that share an anchor, and the anchor of each run."""
         width = (self.length - 1) // 2
-        lowest, seen, choices = self.hashes(slice(len(self.data)), width), 1, self.length - width + 1
+        choices = self.length - width + 1
+        lowest, seen = self.hashes(slice(len(self.data)), width), 1
         while seen < choices:
             step = min(seen, choices - seen)
             lowest, seen = np.minimum(lowest[:-step], lowest[step:]), seen + step

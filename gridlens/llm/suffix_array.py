@@ -62,14 +62,15 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
         while len(open_lanes):
             ahead = known[open_lanes]
             differing = words[here[open_lanes] + ahead] ^ words[there[open_lanes] + ahead]
-            known[open_lanes] = ahead = ahead + (np.bitwise_count(~differing & (differing - 1)) >> 3)
+            equal_bytes = np.bitwise_count(~differing & (differing - 1)) >> 3
+            known[open_lanes] = ahead = ahead + equal_bytes
             open_lanes = open_lanes[(differing == 0) & (ahead < limit)]
         shared[step::LANE_LENGTH] = known = np.minimum(known, limit)
     return shared.take(order)
 
 
 class WindowIndex:
-    """Numbers the distinct strings of ``length`` bytes in a shard, and finds other shards' there."""
+    """Numbers a shard's distinct strings of ``length`` bytes, and finds other shards' there."""
 
     def __init__(self, data: np.ndarray, length: int):
         self._length = length

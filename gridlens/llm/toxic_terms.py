@@ -64,7 +64,7 @@ class Lexicon:
         return exact, np.where((exact > 0) | _among(vocabulary, self.harmless), 0, near)
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Per text: the summed weight of each kind of ``EVIDENCE``, its length, and the words hit."""
+        """Per text: the weight of each kind of ``EVIDENCE``, its length, and the words hit."""
         words = words_of(texts)
         exact, misspelled = self.weigh(words.vocabulary)
         hits = np.flatnonzero((exact + misspelled > 0)[words.ids])

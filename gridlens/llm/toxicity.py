@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm import arrays
-from gridlens.llm.columns import labelled_sample, let, or_empty, with_fields
+from gridlens.llm.columns import decodable, labelled_sample, let, with_fields
 from gridlens.llm.levenshtein import MAX_TERM_LETTERS, STEM_MARK
 from gridlens.llm.toxic_terms import EVIDENCE, Lexicon, words_of
 from gridlens.storage.scratch import materialize, scratch_scope
 
 SCORES = "toxicity double, abuse_weight double, quoted_weight double, toxic_terms array<string>"
+WORD_COUNTS = "word string, set_aside boolean, toxic int, clean int"
 SHARD_BYTES = 6 << 20
 
 # Log-odds of: a constant, the text's length, and each kind of evidence. They hold until labels say
@@ -37,13 +38,13 @@ class ToxicityModel:
     coefficients: tuple[float, ...] = PRIOR_COEFFICIENTS
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add ``toxicity`` from 0 to 1 for each whole text, and what it rests on, without a shuffle.
+        """Add ``toxicity`` from 0 to 1 for each whole text, and its grounds, without a shuffle.
 
-        ``toxic_terms`` are the matched words in order. Their weight is divided into ``abuse_weight``
+        ``toxic_terms`` are the matched words in order. Their weight is split into ``abuse_weight``
         and ``quoted_weight``. Null and empty texts have no terms and so score low. Each row is
         judged alone and by its text only.
         """
-        scores = arrays.per_shard(self._score_shard, SCORES, SHARD_BYTES, or_empty("text"))
+        scores = arrays.per_shard(self._score_shard, SCORES, SHARD_BYTES, decodable("text"))
         return with_fields(documents, scores)
 
     def _score_shard(self, texts: pa.Array) -> pa.Array:
@@ -72,10 +73,9 @@ def train_toxicity(
     """
     known = dict.fromkeys(known_terms, 1.0)
     with scratch_scope():
-        examples = materialize(_one_per_family(labelled_sample(documents, labels, "toxic", max_examples)))
-        counts = materialize(
-            examples.mapInArrow(_count_words, "word string, set_aside boolean, toxic int, clean int")
-        )
+        sample = labelled_sample(documents, labels, "toxic", max_examples)
+        examples = materialize(_one_per_family(sample))
+        counts = materialize(examples.mapInArrow(_count_words, WORD_COUNTS))
         trial = _learn_lexicon(counts.where(~F.col("set_aside")), known, max_terms)
         coefficients = _fit(trial, examples.where("set_aside"))
         return ToxicityModel(_learn_lexicon(counts, known, max_terms), coefficients)
@@ -86,13 +86,15 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
     rare word of a much-copied toxic document look like an insult."""
 
     def lowest_triple(words: Column) -> Column:
-        triples = F.transform(words, lambda w, at: F.xxhash64(w, *(F.get(words, at + n) for n in (1, 2))))
-        return F.array_min(triples)
+        def triple(word: Column, at: Column) -> Column:
+            return F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
+
+        return F.array_min(F.transform(words, triple))
 
     family = let(F.split("text", r"\s+"), lowest_triple).alias("family")
     return (
         examples.groupBy(family, "label")
-        .agg(F.min_by("text", "doc_id").alias("text"))
+        .agg(F.min_by(decodable("text"), "doc_id").alias("text"))
         .select("text", "label", (F.pmod("family", 3) == 0).alias("set_aside"))
     )
 

@@ -24,17 +24,18 @@ class TreeModel:
     edge_weights: np.ndarray
 
     def infer(self, forest: Forest, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        """Each node's marginals, the expected count of each kind of edge, and the log normaliser."""
+        """Each node's marginals, each kind of edge's expected count, and the log normaliser."""
         edges, beliefs = np.exp(self.edge_weights), features @ self.node_weights
         upward = []
         for level in reversed(forest.levels):
             inside, scale = _normalised(beliefs[level])
             messages = inside @ edges.T
-            for state in STATES:
-                np.add.at(beliefs[:, state], forest.parent[level], np.log(messages[:, state]) + scale)
+            for state, sent in enumerate(np.log(messages.T) + scale):
+                np.add.at(beliefs[:, state], forest.parent[level], sent)
             upward.append((inside, messages))
 
-        marginals, expected, roots = np.empty_like(beliefs), np.zeros_like(edges), forest.bounds[:-1]
+        marginals, expected = np.empty_like(beliefs), np.zeros_like(edges)
+        roots = forest.bounds[:-1]
         marginals[roots], log_normalisers = _normalised(beliefs[roots])
         for level, (inside, messages) in zip(forest.levels, reversed(upward)):
             outside = marginals[forest.parent[level]] / messages
@@ -70,13 +71,19 @@ def fit(forest: Forest, states: np.ndarray) -> TreeModel:
     children = np.flatnonzero(forest.root != np.arange(forest.size))
     observed = np.vstack([features.T @ truth, truth[forest.parent[children]].T @ truth[children]])
 
-    def model_of(weights: np.ndarray) -> TreeModel:
-        return TreeModel(weights[: -len(STATES)], weights[-len(STATES) :])
+    # Many features say nearly the same. The search runs in a basis in which they are uncorrelated.
+    spread = np.eye(len(observed)) / 10
+    spread[: -len(STATES), : -len(STATES)] = features.T @ features / forest.size
+    basis = np.linalg.inv(np.linalg.cholesky(spread + np.eye(len(observed)) / 1000)).T
 
-    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        marginals, edges, log_normaliser = model_of(weights).infer(forest, features)
+    def model_of(point: np.ndarray) -> TreeModel:
+        return TreeModel(*np.split(basis @ point, [-len(STATES)]))
+
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        marginals, edges, log_normaliser = model_of(point).infer(forest, features)
+        weights, expected = basis @ point, np.vstack([features.T @ marginals, edges])
         value = log_normaliser + np.vdot(RIDGE / 2 * weights - observed, weights)
-        return value, np.vstack([features.T @ marginals, edges]) - observed + RIDGE * weights
+        return value, basis.T @ (expected - observed + RIDGE * weights)
 
     return model_of(_minimise(loss, np.zeros_like(observed)))
 

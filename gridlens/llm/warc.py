@@ -37,7 +37,9 @@ RECORDS = pa.schema(
 )
 # The standard's name for a revisit whose payload has the digest of an earlier one.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # A record must name a target, so this stands in for a missing address.
 NO_URL = "urn:gridlens:no-url"
 BATCH_BYTES = 4 << 20

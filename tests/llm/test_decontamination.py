@@ -26,7 +26,8 @@ def test_overlaps_match_a_scan(spark, monkeypatch, block_bytes):
     excerpts = [text.split(" ")[2 : rng.choice([5, 15, 30])] for text in texts.values() if text]
     items = [(number, ", ".join(words).upper()) for number, words in enumerate(excerpts[::4])]
     items += [(100, None), (101, "?!"), (9, "É"), (102, items[-1][1]), items[-1]]
-    found = find_overlaps(documents_of(spark, texts), benchmark_of(spark, items), 13, 5, block_bytes)
+    tables = documents_of(spark, texts), benchmark_of(spark, items)
+    found = find_overlaps(*tables, block_bytes=block_bytes)
     expected = plain.benchmark_overlaps(texts, items)
     assert {row[-1] for row in expected} == {True, False}
     assert values(found, *REPORTED) == expected

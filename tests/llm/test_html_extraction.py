@@ -42,7 +42,7 @@ def test_untidy_markup_gives_clean_blocks(html, blocks):
     assert [node.text for node in dom.parse(html) if node.text] == blocks
 
 
-@given(st.lists(st.sampled_from([*"<>/\"'= x&", "<p>", "</p>", "<td>", "<div", "</div>", "<!", "<a "])))
+@given(st.lists(st.sampled_from([*"<>/\"'= x&!", "<p>", "</p>", "<td>", "<div", "</div>", "<a "])))
 def test_any_string_is_a_tree(pieces):
     nodes = dom.parse("".join(pieces))
     assert all(node.depth == nodes[node.parent].depth + 1 for node in nodes[1:])
@@ -73,7 +73,8 @@ def test_unseen_pages_give_their_article_even_without_semantic_markup(pages, mod
     unseen = pages.where("page_id % 2 = 1").withColumn("original", F.col("html"))
     bare = F.regexp_replace("html", "<(/?)(article|nav|footer|div)[^>]*>", "<$1div>")
     for html, least in [(F.col("html"), 1), (bare, 0.95)]:
-        found = values(extract_main_text(unseen.withColumn("html", html), model), "original", "text")
+        extracted = extract_main_text(unseen.withColumn("html", html), model)
+        found = values(extracted, "original", "text")
         assert np.mean([text == article(original) for original, text in found]) >= least
 
 

@@ -31,7 +31,8 @@ def test_texts_without_letters_and_close_calls_are_undetermined(spark, bystander
     mostly_second = f"{speech('aa', 5_000)} {speech('bb', 200_000)}"
     texts = [None, "", "12 + 3 = ?", speech("aa", 9).upper(), "中文", mostly_second]
     documents = documents_of(spark, [*enumerate(texts), (0, None), (None, "")])
-    found = identify_languages(documents.withColumns(bystanders | {"score": F.lit("")}), dictionaries)
+    documents = documents.withColumns(bystanders | {"score": F.lit("")})
+    found = identify_languages(documents, dictionaries)
     assert set(bystanders) < set(found.columns)
     rows = values(found, "doc_id", "best_lang", "detected_lang", "score")
     assert [row[1:] for row in rows[:5]] == [("und", "und", 0.0)] * 5

@@ -12,9 +12,10 @@ from tests.support import values
 
 
 @pytest.mark.parametrize(
-    "min_bytes, shard_bytes, max_shards", [(50, 900_000, 64), (50, 1500, 64), (50, 900, 3), (9, 4000, 5)]
+    "min_bytes, shard_bytes, max_shards",
+    [(50, 900_000, 64), (50, 1500, 64), (50, 900, 3), (9, 4000, 5)],
 )
-def test_any_sharding_removes_the_same_bytes(spark, monkeypatch, min_bytes, shard_bytes, max_shards):
+def test_any_sharding_removes_the_same(spark, monkeypatch, min_bytes, shard_bytes, max_shards):
     monkeypatch.setattr(substring_dedup, "MAX_SHARDS_PER_ANCHOR", max_shards)
     monkeypatch.setattr(shards, "FINGERPRINTS_PER_BUCKET", 1000)
     texts = plain.corpus_with_copies(seed=1, crowd=30)

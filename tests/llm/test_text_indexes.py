@@ -10,8 +10,8 @@ from gridlens.llm import arrays
 from gridlens.llm.fm_index import NO_SYMBOL, FMIndex
 from gridlens.llm.suffix_array import WindowIndex, common_prefixes, suffix_array
 
-repetitive = st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"abcdefghij" * 3]), max_size=40)
-repetitive_bytes = repetitive.map(b"".join)
+pieces = st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"abcdefghij" * 3])
+repetitive_bytes = st.lists(pieces, max_size=40).map(b"".join)
 
 
 def as_array(data: bytes) -> np.ndarray:

@@ -62,7 +62,8 @@ def test_misspellings_count_and_quotations_do_not(spark, bystanders):
         None: False,
     }
     documents = documents_of(spark, [(None, text) for text in verdicts] * 2)
-    scored = ToxicityModel(lexicon).score(documents.withColumns(bystanders | {"toxicity": F.lit("")}))
+    documents = documents.withColumns(bystanders | {"toxicity": F.lit("")})
+    scored = ToxicityModel(lexicon).score(documents)
     assert set(bystanders) < set(scored.columns)
     assert {text: score >= 0.5 for text, score in values(scored, "text", "toxicity")} == verdicts
 
