@@ -52,13 +52,14 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, max_rounds: int = 50) -
         if checksums == before:
             break
 
-    own = [F.when(F.col("cluster") == n, _squared_distance(centre)) for n, centre in centres.items()]
+    own = [F.when(F.col("cluster") == n, _squared_distance(mean)) for n, mean in centres.items()]
     distance = F.sqrt(F.coalesce(*own, F.lit(None)))
     return shapes.withColumn("cluster", cluster).withColumn("distance", distance).drop("shape")
 
 
 def _squared_distance(centre: list[float]) -> Column:
-    return F.expr(" + ".join(f"pow(shape[{hour}] - {mean!r}D, 2)" for hour, mean in enumerate(centre)))
+    squares = (f"pow(shape[{hour}] - {mean!r}D, 2)" for hour, mean in enumerate(centre))
+    return F.expr(" + ".join(squares))
 
 
 def _nearest(centres: dict[int, list[float]]) -> Column:

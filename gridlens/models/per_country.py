@@ -96,12 +96,14 @@ def fit(rows: DataFrame) -> DataFrame:
     """One row per country of the given usable readings: ``n_train`` and the model's ``weights``."""
     sizes = rows.groupBy(*COUNTRY).agg(F.count("*").alias("n_train"))
     block = F.pmod(F.xxhash64("row_id"), F.ceil(F.col("n_train") / ROWS_PER_BLOCK))
+    terms = F.array(*_terms()).alias("terms")
     blocks = join_lookup(rows, sizes, COUNTRY).select(
-        *COUNTRY, "n_train", block.alias("block"), "row_id", F.array(*_terms()).alias("terms"), LABEL
+        *COUNTRY, "n_train", block.alias("block"), "row_id", terms, LABEL
     )
     starts = materialize(_over_blocks(blocks, _fit_block, Summarizer.mean, "weights"))
     is_large = F.col("n_train") > ROWS_PER_BLOCK
-    return stack(starts.where(~is_large), *_converge(blocks.where(is_large), starts.where(is_large)))
+    refined = _converge(blocks.where(is_large), starts.where(is_large))
+    return stack(starts.where(~is_large), *refined)
 
 
 def _converge(blocks: DataFrame, starts: DataFrame) -> Iterator[DataFrame]:

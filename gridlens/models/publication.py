@@ -29,6 +29,7 @@ def publish_model(
     model, spark = training.model, telemetry.sparkSession
     scored = ("probability", "risk_score", *ANSWER, "scored_at")
     readings = with_answers(model.score(with_features(spread(telemetry)))).where("is_scored")
+    answers = with_answers(model.score(scenarios))
     datasets = {
         "report": training.report(),
         "loss_curve": training.loss_curve(),
@@ -36,7 +37,7 @@ def publish_model(
         "readings": readings.select("row_id", "grid_id", *scored).join(
             training.rows.select("row_id", "split"), "row_id", "left"
         ),
-        "scenarios": with_answers(model.score(scenarios)).select("scenario_id", "scenario", *scored),
+        "scenarios": answers.select("scenario_id", "scenario", *scored),
     }
     model.save(path, **datasets)
     versions = Table(spark, path)

@@ -36,8 +36,9 @@ def feature_drift(telemetry: DataFrame, live_from: date) -> DataFrame:
     value, is_baseline = F.col("value"), F.col("month_start").isNull()
 
     edges_below = sum((F.col(f"edge_{k}") < value).cast("int") for k in range(1, DECILES))
+    deciles = _deciles(values.where(is_baseline & value.isNotNull()))
     months = (
-        join_lookup(values, _deciles(values.where(is_baseline & value.isNotNull())), SEASON, "inner")
+        join_lookup(values, deciles, SEASON, "inner")
         .withColumn("bin", F.coalesce(edges_below, F.lit(DECILES)))
         .groupBy(*SEASON, "month_start")
         .agg(
@@ -74,5 +75,7 @@ def _deciles(values: DataFrame) -> DataFrame:
         return F.max(F.when(reached, F.col("value"))).alias(f"edge_{k}")
 
     return ranked.groupBy(*SEASON).agg(
-        F.min("value").alias("lowest"), F.max("value").alias("highest"), *map(edge, range(1, DECILES))
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+        *map(edge, range(1, DECILES)),
     )

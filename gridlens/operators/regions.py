@@ -24,7 +24,8 @@ def energy_gap(lines: DataFrame, countries: DataFrame) -> DataFrame:
         return 100 * F.try_divide(name, F.sum(name).over(Window.partitionBy("year")))
 
     register = countries.select(
-        F.col("country_code").alias("iso_code"), F.coalesce("region", F.lit("unknown")).alias("region")
+        F.col("country_code").alias("iso_code"),
+        F.coalesce("region", F.lit("unknown")).alias("region"),
     )
     unserved = F.col("population") * F.greatest(100 - F.col("access"), F.lit(0.0)) / 100
     return (

@@ -17,7 +17,9 @@ def store_folder(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return store_dir or (default if Location(spark, default).exists() else None)
 
 
-def read_observations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def read_observations(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The rows of the store, or the data folder's observations as long as no load has made one."""
     folder = store_folder(spark, data_dir, store_dir)
     if folder and (store := ObservationStore(spark, folder)).exists():

@@ -82,11 +82,12 @@ def feed_load_report(
         if source in catalog.FILE_TYPES
     )
     every_feed = spark.range(1).select(F.explode(F.lit(list(catalog.INPUT_TABLES))).alias("feed"))
+    outcomes = ("dropped", "skipped", "offered", "duplicates", "inserted")
     counts = {
         "bodies": F.col("bodies"),
         "unreadable_bodies": F.col("unreadable"),
         "items": F.col("dropped") + F.col("skipped") + F.col("offered"),
-        **{name: F.col(name) for name in ("dropped", "skipped", "offered", "duplicates", "inserted")},
+        **{name: F.col(name) for name in outcomes},
     }
     totals = (F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items())
     return stack(every_feed, report, *downloaded).groupBy("feed").agg(*totals)
@@ -279,7 +280,7 @@ def _all_inputs(
         sources.remove(rte.SOURCE)
     if downloads_dir and not has_table(spark, data_dir, "area_profiles"):
         sources.remove(estimates.SOURCE)
-    return {source: catalog.read_input(spark, source, data_dir, downloads_dir) for source in sources}
+    return {name: catalog.read_input(spark, name, data_dir, downloads_dir) for name in sources}
 
 
 def _load(store: ObservationStore, inputs: dict[str, DataFrame], scope: Scope) -> Load:

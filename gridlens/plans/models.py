@@ -25,12 +25,13 @@ from gridlens.operators.joins import spread
 from gridlens.operators.telemetry import with_features
 from gridlens.plans.inputs import read_telemetry
 from gridlens.sources.tables import read_table
-from gridlens.storage.scratch import output_folder, scratch_scope
+from gridlens.storage.scratch import output_folder, releasing_scratch, scratch_scope
 from gridlens.storage.table import publish
 
 log = logging.getLogger(__name__)
 
 
+@releasing_scratch
 def outage_train(
     spark: SparkSession,
     data_dir: str,
@@ -79,9 +80,11 @@ def outage_loss_curve(
 ) -> DataFrame:
     """Training and hold-out log loss after each boosting round, to see where overfitting starts."""
     telemetry = read_telemetry(spark, data_dir)
-    if model_dir is None:
-        return outage.train(telemetry, outage.Boosting(rounds)).loss_curve()
-    return outage.recall_training(telemetry, outage.OutageModel.load(spark, model_dir)).loss_curve()
+    with scratch_scope():
+        if model_dir is None:
+            return outage.train(telemetry, outage.Boosting(rounds)).loss_curve()
+        model = outage.OutageModel.load(spark, model_dir)
+        return outage.recall_training(telemetry, model).loss_curve()
 
 
 def outage_score(
@@ -148,16 +151,19 @@ def scenario_scores(
     return scenarios.score_scenarios(model, states, names, full)
 
 
+@releasing_scratch
 def outage_backtest(spark: SparkSession, data_dir: str, *, year: int = 2024) -> DataFrame:
     """Outage prediction tested as it is used: trained on the past, scored on the next quarter."""
     return validation.backtest(read_telemetry(spark, data_dir), year)
 
 
+@releasing_scratch
 def outage_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated quality of each tree depth and outage weight, with the best marked."""
     return validation.tune(read_telemetry(spark, data_dir))
 
 
+@releasing_scratch
 def country_outage_models(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None
 ) -> DataFrame:
@@ -189,6 +195,7 @@ def anomaly_detect(
     return anomalies.select(*reading, "anomaly_score", "is_anomaly")
 
 
+@releasing_scratch
 def anomaly_outage_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether outages follow abnormal readings more often than normal ones."""
     _, scored = anomaly.fit(read_telemetry(spark, data_dir), keep=[risk.LABEL])

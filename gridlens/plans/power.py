@@ -6,6 +6,7 @@ from gridlens.models import load_shapes
 from gridlens.operators import power, series, volatility
 from gridlens.plans.inputs import read_observations
 from gridlens.sources.tables import read_table
+from gridlens.storage.scratch import releasing_scratch
 
 
 def demand_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,7 @@ def rolling_volatility(spark: SparkSession, data_dir: str, *, days: int = 30) ->
     return volatility.rolling_volatility(read_observations(spark, data_dir), days)
 
 
+@releasing_scratch
 def robust_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's grid volatility after repeatedly removing values beyond three deviations."""
     return volatility.robust_volatility(read_observations(spark, data_dir))
@@ -40,6 +42,7 @@ def seasonal_capacity_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return power.seasonal_capacity_use(read_observations(spark, data_dir), profiles)
 
 
+@releasing_scratch
 def generation_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Falls in generation to below half within a day, and when output recovered."""
     return series.generation_drops(read_observations(spark, data_dir))

@@ -8,6 +8,7 @@ from gridlens.operators import indicators, inventory, quality, selection, series
 from gridlens.operators.selection import Request
 from gridlens.plans.inputs import read_observations
 from gridlens.schema import ACCESS, GENERATION, OIL_PRODUCTION, PER_CAPITA
+from gridlens.storage.scratch import releasing_scratch
 
 HEADLINE_METRICS = (GENERATION, ACCESS, PER_CAPITA)
 STANDING_REQUESTS = {
@@ -88,6 +89,7 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_sources(read_observations(spark, data_dir))
 
 
+@releasing_scratch
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How current each feed is, how late its rows load and how many come out of order."""
     return quality.feed_freshness(read_observations(spark, data_dir))

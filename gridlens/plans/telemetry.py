@@ -11,7 +11,7 @@ from gridlens.models.split import with_split
 from gridlens.operators import drift, risk, telemetry
 from gridlens.plans.inputs import read_telemetry
 from gridlens.sources.tables import read_table
-from gridlens.storage.scratch import output_folder
+from gridlens.storage.scratch import output_folder, releasing_scratch
 from gridlens.storage.table import publish
 
 
@@ -75,6 +75,7 @@ def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.alert_quality(read_telemetry(spark, data_dir))
 
 
+@releasing_scratch
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the scorecard and single measurements rank outages, by exact ROC area."""
     return scorecard.ranking_power(read_telemetry(spark, data_dir))
@@ -85,6 +86,7 @@ def rule_weights_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.refit_weights(read_telemetry(spark, data_dir))
 
 
+@releasing_scratch
 def feature_drift(spark: SparkSession, data_dir: str, *, first_year: int = 2024) -> DataFrame:
     """Month by month, how far the outage model's inputs have moved, to tell when to retrain."""
     return drift.feature_drift(read_telemetry(spark, data_dir), date(first_year, 1, 1))

@@ -3,9 +3,10 @@
 import logging
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,3 +91,14 @@ def scratch_scope() -> Iterator[None]:
         _scopes.reset(token)
         for folder in made:
             folder.remove()
+
+
+def releasing_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a job write down its small result, so that its large working tables can go at once."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        with scratch_scope():
+            return materialize(job(*arguments, **options), outlive_scope=True)
+
+    return run

@@ -263,7 +263,7 @@ def _scan(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 def _bucket() -> Column:
     """A row's UTC day as ``yyyyMMdd``, followed by two digits that stand for its metric.
 
-    Monthly and yearly figures, which begin with a month, are few and share their year's ``yyyy0000``.
+    Monthly and yearly figures, which begin with a month, are few and share one ``yyyy0000``.
     """
     day = utc.day("timestamp")
     opens_month = F.col("timestamp") == utc.midnight(F.trunc(day, "month"))

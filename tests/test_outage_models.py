@@ -191,8 +191,8 @@ def test_the_model_does_not_depend_on_the_number_of_cores(spark):
         "print(test.predictions_in_three_partitions(build_session(local_cores=2)))"
     )
     root = Path(__file__).parents[1]
-    on_two = subprocess.run([sys.executable, "-c", script], cwd=root, capture_output=True, check=True)
-    assert json.loads(on_two.stdout.splitlines()[-1]) == predictions_in_three_partitions(spark)
+    on_two = subprocess.check_output([sys.executable, "-c", script], cwd=root, timeout=600)
+    assert json.loads(on_two.splitlines()[-1]) == predictions_in_three_partitions(spark)
 
 
 def test_scenarios_are_chosen_by_name(spark, awkward_dir, model_dir):

@@ -183,9 +183,11 @@ def test_the_last_of_repeated_keys_counts_on_any_session(spark, tmp_path):
 
 
 def test_a_body_must_be_exactly_one_json_value(spark):
-    sound, broken = ["null", " [1]\n", '"]"'], ["", "[1", "[1]]", "[1],2", "[1] x", "{}]  ", "['a']"]
+    sound = ["null", " [1]\n", '"]"']
+    broken = ["", "[1", "[1]]", "[1],2", "[1] x", "{}]  ", "['a']"]
     parsed = with_items(bodies(spark, "eia_payloads", *sound, *broken), "$", "int")
-    assert dict(values(parsed, "body", "readable")) == {text: text in sound for text in sound + broken}
+    verdicts = dict(values(parsed, "body", "readable"))
+    assert verdicts == {text: text in sound for text in sound + broken}
     assert values(parsed.dropna(subset="items"), "items") == [([1],)]
 
 

@@ -74,7 +74,9 @@ AUDIT = {
         *series("access_pct", ("A", Y20, 101.0), ("A", Y20, 100.0), ("a ", Y20, -1.0), unit="pct"),
         *series("access_pct", ("B", Y20, math.inf), unit="PCT"),
         *series("oil_price_x", ("X-1", Y20, -3.0), unit="USD"),
-        *series("access_to_electricity", ("A", Y20, 98.5), ("C", Y20, 5.0), source="owid", unit="%"),
+        *series(
+            "access_to_electricity", ("A", Y20, 98.5), ("C", Y20, 5.0), source="owid", unit="%"
+        ),
     ]
 }
 
@@ -172,7 +174,9 @@ DOWNLOADS = {
         {"body": json.dumps([{}, INDICATORS])},
         {"body": json.dumps([{}, INDICATORS[:1]]), "indicator": "SP.POP"},
     ],
-    "rte_payloads": [{"country_code": None, "body": json.dumps({"consumption": [{"values": DEMAND}]})}],
+    "rte_payloads": [
+        {"country_code": None, "body": json.dumps({"consumption": [{"values": DEMAND}]})}
+    ],
     "eia_payloads": [
         eia_response(
             "gas",
@@ -190,8 +194,8 @@ DOWNLOADS = {
 
 PRODUCERS = {
     "eia_payloads": [
-        eia_response(dataset, *({"period": m, "value": v, **facet} for m, v in zip(MONTHS, figures)))
-        for dataset, facet, figures in [
+        eia_response(dataset, *({"period": m, "value": v, **facet} for m, v in zip(MONTHS, data)))
+        for dataset, facet, data in [
             ("crude", {"product": "EPCBRENT"}, [1, 2, 3, 4, 5]),
             ("crude", {"product": "EPCBRENT"}, [9, 9, 9, 9, 9]),
             ("production", {"countryRegionId": "NG"}, [20, 10, 40, 30, 50]),
@@ -208,7 +212,8 @@ REGIONS = {
         for code, region in [("A", "africa"), ("B", "africa"), ("C", None)]
     ],
     "owid_files": [
-        {"body": HEADER + "a,2020,A,1e6,9,40\nb,2020,B,2e6,0,101\nc,2020,C,1e6,9,\nw,2020,W,9e9,9,9"},
+        {"body": HEADER + "a,2020,A,1e6,9,40\nb,2020,B,2e6,0,101"},
+        {"body": HEADER + "c,2020,C,1e6,9,\nw,2020,W,9e9,9,9"},
         {"body": HEADER + "a,2020,A,,3,\na,2020,A,,2,\na,2021,A,1e6,,"},
     ],
 }
@@ -396,7 +401,11 @@ EXAMPLES = {
         "*",
         [("AGO", 5, None, 3.0, 7.0, None), ("NGA", 5, 0.8, 3.0, 30.0, "strong")],
     ),
-    "oil_price_grid_stability": (OIL, "*", [("NGA", 0, 9, 1 / 3, None), ("NGA", 3, 6, 1 / 3, None)]),
+    "oil_price_grid_stability": (
+        OIL,
+        "*",
+        [("NGA", 0, 9, 1 / 3, None), ("NGA", 3, 6, 1 / 3, None)],
+    ),
     "outage_features": (
         {"grid_telemetry": GRIDS["grid_telemetry"][::4]},
         "date hour day_of_week is_wet_season generation_mw generation_gap",
@@ -464,7 +473,10 @@ EXAMPLES = {
     "eia_oil_production": (
         DOWNLOADS,
         "country_code country_name metric value",
-        [("GAB", "Gabon", "oil_production_kbd", 200.0), ("UNK", "Unknown", "oil_production_kbd", 9.0)],
+        [
+            ("GAB", "Gabon", "oil_production_kbd", 200.0),
+            ("UNK", "Unknown", "oil_production_kbd", 9.0),
+        ],
     ),
     "union_sources": (
         DOWNLOADS,

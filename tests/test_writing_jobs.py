@@ -66,10 +66,8 @@ def test_the_load_report_accounts_for_every_body_and_item(spark, tmp_path):
         "France,2020,FRA,1,,5",
         "Kenya,2020,KEN",
     ]
-    items = [
-        {"countryiso3code": code, "date": year, "value": 1}
-        for code, year in [("KEN", "2020"), ("KEN", "2021"), ("KEN", "1980"), ("FRA", "2020"), ("", "2020")]
-    ]
+    reported = [("KEN", "2020"), ("KEN", "2021"), ("KEN", "1980"), ("FRA", "2020"), ("", "2020")]
+    items = [{"countryiso3code": code, "date": year, "value": 1} for code, year in reported]
     data_dir = write_tables(
         tmp_path,
         observations=[{}],
@@ -103,10 +101,8 @@ def test_a_backfill_needs_only_raw_files_and_takes_what_it_is_told(spark, tmp_pa
         f"{tmp_path}/countries.parquet"
     )
     places = {"downloads_dir": f"{tmp_path}/raw", "store_dir": f"{tmp_path}/out"}
-    first, second = (
-        loads.download_backfill(spark, str(tmp_path), countries=["Peru"], years=(1985, 1990), **places)
-        for _ in range(2)
-    )
+    scope = {"countries": ["Peru"], "years": (1985, 1990)}
+    first, second = (loads.download_backfill(spark, str(tmp_path), **scope, **places) for _ in "12")
     assert values(first, "timestamp", "country_code", "region") == [
         (at("1985-01-01"), "FRA", "europe"),
         (at("2020-01-01"), "PER", "africa"),
