@@ -65,7 +65,7 @@ def learn_rules(
     rules, left = [], np.arange(len(positive))
     while positive[left].any() and not positive[left].all():
         for fold in range(3):
-            rule = _propose(examples, positive, left, fold)
+            rule = _propose(examples, positive, left, fold, min_precision)
             covered = _covered(rule, examples, left)
             if rule and positive[covered].sum() >= max(min_support, min_precision * len(covered)):
                 break
@@ -82,15 +82,20 @@ def _covered(rule: Rule, examples: Examples, rows: np.ndarray) -> np.ndarray:
     return rows
 
 
-def _propose(examples: Examples, positive: np.ndarray, rows: np.ndarray, fold: int) -> Rule:
-    """Grow a rule, then keep the shortest prefix of it that does best on a held-back third."""
+def _propose(
+    examples: Examples, positive: np.ndarray, rows: np.ndarray, fold: int, min_precision: float
+) -> Rule:
+    """Grow a rule, then keep the shortest prefix of it that does best on a held-back third.
+
+    A threshold earns its place only if what it shuts out would fall short of ``min_precision``.
+    """
     by_class = rows[np.argsort(positive[rows], kind="stable")]
     held_back = by_class[fold::3]
     grown = _grow(examples, positive, np.setdiff1d(rows, held_back))
 
     def merit(rule: Rule) -> float:
         covered = positive[_covered(rule, examples, held_back)]
-        return (covered.sum() + 1) / (len(covered) + 2)
+        return covered.sum() - min_precision * len(covered)
 
     return max((grown[: n + 1] for n in range(len(grown))), key=merit, default=())
 
@@ -113,17 +118,22 @@ def _grow(examples: Examples, positive: np.ndarray, rows: np.ndarray) -> Rule:
 
 def _best_threshold(
     name: str, above: bool, values: np.ndarray, positive: np.ndarray
-) -> tuple[tuple[float, float], Threshold] | None:
-    """The cut with the highest gain, ranked by that gain and then by how wide a gap it lies in."""
-    order = np.argsort(-values if above else values, kind="stable")
+) -> tuple[float, Threshold] | None:
+    """The cut with the highest gain, if any has one.
+
+    A cut that grazes the negatives will catch unseen ones, so a gain counts up to twice where the
+    cut lies in a gap that is wide beside their spread.
+    """
+    spread, order = values[~positive].std(), np.argsort(-values if above else values, kind="stable")
     values, hits = values[order], np.cumsum(positive[order])
     cuts = np.flatnonzero((values[:-1] != values[1:]) & (hits[:-1] > 0))
+    gaps = np.abs(values[cuts + 1] - values[cuts])
     gains = hits[cuts] * np.log(hits[cuts] / (cuts + 1) / positive.mean())
+    gains *= 1 + gaps / (gaps + spread)
     if not len(cuts) or gains.max() <= 0:
         return None
     cut = cuts[gains.argmax()]
-    low, high = sorted(values[cut : cut + 2].tolist())
-    return (gains.max(), (high - low) / values.std()), Threshold(name, above, _between(low, high))
+    return gains.max(), Threshold(name, above, _between(*sorted(values[cut : cut + 2].tolist())))
 
 
 def _between(low: float, high: float) -> float:

@@ -54,7 +54,7 @@ def test_jobs_that_need_no_python_workers(spark, sample_dir, job):
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, bystanders):
     rng = random.Random(7)
-    texts = {doc_id: plain.prose(rng, 150) for doc_id in range(30)}
+    texts = {doc_id: plain.prose(rng, rng.randint(100, 300)) for doc_id in range(30)}
     footer, question = plain.prose(rng, 25), plain.prose(rng, 20)
     texts |= {doc_id: f"{texts[doc_id]}\n{footer}" for doc_id in range(5, 10)}
     texts |= {doc_id: texts[doc_id].replace(" ", " ### ") for doc_id in range(20, 30)}
