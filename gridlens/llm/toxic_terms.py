@@ -35,6 +35,8 @@ REPORTING = (
 CUE_WINDOW, QUOTE_WINDOW = 4, 12
 # Only terms of at least this weight are sure enough to be sought in misspelled form.
 MIN_WEIGHT_FOR_EDITS = 0.5
+# A long text holds a doubtful term by chance more often, so the doubt grows by this many words.
+WORDS_PER_DOUBT = 2000
 
 
 def words_of(texts: pa.Array) -> arrays.Words:
@@ -63,20 +65,20 @@ class Lexicon:
                 np.maximum.at(near, places, weight)
         return exact, np.where((exact > 0) | _among(vocabulary, self.harmless), 0, near)
 
-    def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Per text: the weight of each kind of ``EVIDENCE``, its length, and the words hit."""
+    def evidence(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Per text: the summed weight of each kind of ``EVIDENCE``, and the words that matched."""
         words = words_of(texts)
         exact, misspelled = self.weigh(words.vocabulary)
         hits = np.flatnonzero((exact + misspelled > 0)[words.ids])
         holders, found = np.searchsorted(words.word_bounds, hits, "right") - 1, words.ids[hits]
+        weight, is_exact = (exact + misspelled)[found], exact[found] > 0
+        weight /= 1 + (1 - weight) * np.diff(words.word_bounds)[holders] / WORDS_PER_DOUBT
         quotation, aimed = _context(words, hits, holders)
-        exact, misspelled, abuse = exact[found], misspelled[found], 1 - quotation
-        weight = exact + misspelled
-        kinds = (exact * abuse, misspelled * abuse, weight * abuse * aimed, weight * quotation)
+        abuse = weight * (1 - quotation)
+        kinds = (abuse * is_exact, abuse * ~is_exact, abuse * aimed, weight * quotation)
         sums = np.column_stack([np.bincount(holders, kind, len(texts)) for kind in kinds])
         bounds = np.searchsorted(hits, words.word_bounds)
-        terms = arrays.list_array(words.vocabulary.take(found), bounds)
-        return sums, np.diff(words.word_bounds), terms
+        return sums, arrays.list_array(words.vocabulary.take(found), bounds)
 
 
 def _among(vocabulary: pa.Array, words) -> np.ndarray:

@@ -19,9 +19,9 @@ SCORES = "toxicity double, abuse_weight double, quoted_weight double, toxic_term
 WORD_COUNTS = "word string, set_aside boolean, toxic int, clean int"
 SHARD_BYTES = 6 << 20
 
-# Log-odds of: a constant, the text's length, and each kind of evidence. They hold until labels say
-# otherwise: one sure term is enough, spelled right or not, unless it is only quoted.
-PRIOR_COEFFICIENTS = (-3.0, 0.0, 6.0, 5.0, 2.0, 1.0)
+# A constant, and the log-odds of each kind of evidence. They hold until labels say otherwise: one
+# sure term is enough, spelled right or not, unless it is only quoted.
+PRIOR_COEFFICIENTS = (-3.0, 6.0, 5.0, 2.0, 1.0)
 PRIOR_STRENGTH = 0.2
 # A term's weight is the square of its share of toxic documents, after adding this many clean ones.
 CLEAN_PSEUDO_COUNT = 4
@@ -48,10 +48,10 @@ class ToxicityModel:
         return with_fields(documents, scores)
 
     def _score_shard(self, texts: pa.Array) -> pa.Array:
-        evidence, lengths, terms = self.lexicon.evidence(texts)
+        evidence, terms = self.lexicon.evidence(texts)
         kinds = dict(zip(EVIDENCE, evidence.T.astype(float)))
         return arrays.struct_array(
-            toxicity=_sigmoid(_features(evidence, lengths) @ self.coefficients),
+            toxicity=_sigmoid(_features(evidence) @ self.coefficients),
             abuse_weight=kinds["exact"] + kinds["misspelled"],
             quoted_weight=kinds["quoted"],
             toxic_terms=terms,
@@ -154,9 +154,8 @@ def _learn_lexicon(counts: DataFrame, known: dict[str, float], max_terms: int) -
     return Lexicon(lexicon.weights, frozenset(row.word for row in harmless.take(20 * max_terms)))
 
 
-def _features(evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Long texts hold a stray match more often, so their length may count against the evidence."""
-    return np.column_stack([np.ones(len(lengths)), np.log1p(lengths / 1000), np.log1p(evidence)])
+def _features(evidence: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence)])
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -167,7 +166,7 @@ def _fit(lexicon: Lexicon, examples: DataFrame) -> tuple[float, ...]:
     """Logistic regression by damped Newton steps, drawn towards the prior coefficients."""
 
     def features_of(texts: pa.Array) -> pa.Array:
-        return pa.array(_features(*lexicon.evidence(texts)[:2]).tolist())
+        return pa.array(_features(lexicon.evidence(texts)[0]).tolist())
 
     described = arrays.per_shard(features_of, "array<double>", SHARD_BYTES, F.col("text"))
     rows = sorted(examples.select(described, "label").collect())
