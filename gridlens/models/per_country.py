@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.risk import LABEL, risk_factors
 from gridlens.functions.tasks import ship_with_tasks
-from gridlens.models import logistic
+from gridlens.models.logistic import (
+    MAX_STEPS,
+    TOLERANCE,
+    fit_ridge_logistic,
+    loss_sums,
+    newton_step,
+)
 from gridlens.models.metrics import evaluate, label_counts
 from gridlens.models.outage import usable_rows
 from gridlens.models.split import TEST, TRAIN, part, with_split
@@ -62,12 +68,12 @@ def _arrays(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _fit_block(block: pa.Table) -> pa.Table:
-    weights = logistic.fit_ridge_logistic(*_arrays(block))
+    weights = fit_ridge_logistic(*_arrays(block))
     return block.select([*COUNTRY, "n_train"])[:1].append_column("vector", pa.array([weights]))
 
 
 def _sum_block(block: pa.Table) -> pa.Table:
-    sums = logistic.loss_sums(*_arrays(block), block["weights"][0].values.to_numpy())
+    sums = loss_sums(*_arrays(block), block["weights"][0].values.to_numpy())
     return block.select([*COUNTRY, "n_train"])[:1].append_column("vector", pa.array([sums]))
 
 
@@ -76,9 +82,7 @@ def _step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fits = batch.to_pylist()
         for fit in fits:
             weights, sums, step = (np.array(fit[name]) for name in ("weights", "sums", "step"))
-            fit["weights"], fit["step"], fit["loss"] = logistic.newton_step(
-                weights, sums, step, fit["loss"]
-            )
+            fit["weights"], fit["step"], fit["loss"] = newton_step(weights, sums, step, fit["loss"])
         yield pa.RecordBatch.from_pylist(fits, batch.drop_columns("sums").schema)
 
 
@@ -109,8 +113,8 @@ def fit(rows: DataFrame) -> DataFrame:
 def _converge(blocks: DataFrame, starts: DataFrame) -> Iterator[DataFrame]:
     """Take Newton steps for all countries at once, giving out each model when it stops moving."""
     moving = starts.withColumns({"step": F.col("weights"), "loss": F.lit(math.inf)})
-    has_arrived = F.forall("step", lambda change: F.abs(change) < logistic.TOLERANCE)
-    for _ in range(logistic.MAX_STEPS):
+    has_arrived = F.forall("step", lambda change: F.abs(change) < TOLERANCE)
+    for _ in range(MAX_STEPS):
         if moving.isEmpty():
             return
         weighted = join_lookup(blocks, moving.select(*COUNTRY, "weights"), COUNTRY, "inner")

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from gridlens.models import outage, per_country, publication, validation
@@ -289,6 +290,12 @@ def test_a_country_gets_the_same_model_in_any_number_of_blocks(spark, monkeypatc
     assert np.ptp(fits, axis=0).max() < 1e-6
 
 
+def test_country_fits_run_on_executors_that_lack_this_package(tmp_path):
+    tasks = cloudpickle.dumps([per_country._fit_block, per_country._sum_block, per_country._step])
+    script = "import pickle, sys; sys.modules['gridlens'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=tasks, cwd=tmp_path, check=True)
+
+
 def test_country_models_find_the_signal_in_the_sample(sample_runs):
     report = sample_runs[models.country_outage_models].result()
     assert 0.68 <= np.average(report.auc_roc, weights=report.n_test) <= 0.90
