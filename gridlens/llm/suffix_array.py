@@ -5,7 +5,8 @@ import numpy as np
 from gridlens.llm.arrays import eight_bytes_at, sort_with_order
 
 LANE_LENGTH = 64
-NEEDLES_AT_ONCE = 1 << 16
+NEEDLES_AT_ONCE = 1 << 14
+NEEDLES_PER_LEAD = 16
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -84,12 +85,25 @@ class WindowIndex:
         windows, found = self._windows_of(data), np.full(len(starts), -1)
         for first in range(0, len(starts) if len(self._order) else 0, NEEDLES_AT_ONCE):
             part = slice(first, first + NEEDLES_AT_ONCE)
-            needles = windows[starts[part]]
-            slots = np.searchsorted(self._windows, needles, sorter=self._order)
-            nearest = self._order.take(slots, mode="clip")
-            found[part] = np.where(self._windows[nearest] == needles, self.numbers[nearest], -1)
+            found[part] = self._find_some(windows[starts[part]], starts[part])
         return found
 
+    def _find_some(self, needles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """A copied passage runs on alike in both shards, so one window's place suggests those of
+        the next. Only windows that are not where it suggests need a search of their own."""
+        leads = slice(None, None, NEEDLES_PER_LEAD)
+        shifts = np.repeat(self._search(needles[leads]) - starts[leads], NEEDLES_PER_LEAD)
+        places = (starts + shifts[: len(starts)]).clip(0, len(self._order) - 1)
+        missed = np.flatnonzero(self._windows[places] != needles)
+        places[missed] = self._search(needles[missed])
+        numbers = self.numbers[places]
+        numbers[missed[self._windows[places[missed]] != needles[missed]]] = -1
+        return numbers
+
+    def _search(self, needles: np.ndarray) -> np.ndarray:
+        slots = np.searchsorted(self._windows, needles, sorter=self._order)
+        return self._order.take(slots, mode="clip")
+
     def _windows_of(self, data: np.ndarray) -> np.ndarray:
         padded = np.pad(data, (0, self._length))
         return np.ndarray(len(data), f"S{self._length}", padded, strides=1)
