@@ -58,8 +58,9 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, max_rounds: int = 50) -
 
 
 def _squared_distance(centre: list[float]) -> Column:
-    squares = (f"pow(shape[{hour}] - {mean!r}D, 2)" for hour, mean in enumerate(centre))
-    return F.expr(" + ".join(squares))
+    means = ", ".join(f"{mean!r}D" for mean in centre)
+    squares = f"zip_with(shape, array({means}), (a, b) -> (a - b) * (a - b))"
+    return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")
 
 
 def _nearest(centres: dict[int, list[float]]) -> Column:

@@ -235,7 +235,10 @@ class ObservationStore:
                 folders += [f"{folder}/{name}" for name in held if name in touched]
             else:
                 folders.append(folder)
-        return _scan(self.spark, folders).where(_within(extent)).select(*STORED_COLUMNS)
+        # As text, since isin would cross into the JVM once for every bucket.
+        is_touched = f"bucket IN ({', '.join(map(str, extent.buckets)) or 'NULL'})"
+        rows = _scan(self.spark, folders).where(_within(extent)).withColumn("bucket", _bucket())
+        return rows.where(is_touched).select(*STORED_COLUMNS)
 
     def _live_base(self, commits: list[Commit]) -> list[str]:
         return [] if commits and commits[0].replaces == EVERYTHING else list(self._base)
@@ -285,9 +288,7 @@ def _extent(offers: DataFrame) -> Row:
 
 
 def _within(extent: Row) -> Column:
-    """A filter that skips stored rows no offer can match. Its ranges reach the Parquet scan."""
-    if not extent.buckets:
-        return F.lit(False)
+    """A filter that reaches the Parquet scan and skips stored rows no offer can match."""
     first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in extent.timestamp)
     unsourced = F.col("source").isNull() & F.lit(extent.n_unsourced > 0)
     return (
@@ -295,5 +296,4 @@ def _within(extent: Row) -> Column:
         & F.col("country_code").between(*extent.country_code)
         & F.col("metric").between(*extent.metric)
         & (F.col("source").between(*extent.source) | unsourced)
-        & _bucket().isin(extent.buckets)
     )
