@@ -35,8 +35,8 @@ REPORTING = (
 CUE_WINDOW, QUOTE_WINDOW = 4, 12
 # Only terms of at least this weight are sure enough to be sought in misspelled form.
 MIN_WEIGHT_FOR_EDITS = 0.5
-# A long text holds a doubtful term by chance more often, so the doubt grows by this many words.
-WORDS_PER_DOUBT = 2000
+# A long text holds a word by chance more often, so its innocence counts once per this many words.
+WORDS_PER_CHANCE = 100
 
 
 def words_of(texts: pa.Array) -> arrays.Words:
@@ -50,31 +50,44 @@ def words_of(texts: pa.Array) -> arrays.Words:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms and stems with weights from 0 to 1, and harmless words that look like misspellings."""
+    """Terms and stems with weights from 0 to 1, and harmless words that look like misspellings.
+
+    A term's ``innocence`` is the share of clean texts among those that hold it, by default none.
+    """
 
     weights: dict[str, float] = field(default_factory=dict)
     harmless: frozenset[str] = frozenset()
-
-    def weigh(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's weight as a term, and otherwise as a misspelling of one."""
-        exact, near = np.zeros((2, len(vocabulary)))
-        for term, places, edits in Trie(self.weights).matches(vocabulary.to_pylist()):
-            weight = self.weights[term]
-            np.maximum.at(exact, places[edits == 0], weight)
-            if weight >= MIN_WEIGHT_FOR_EDITS:
-                np.maximum.at(near, places, weight)
-        return exact, np.where((exact > 0) | _among(vocabulary, self.harmless), 0, near)
+    innocence: dict[str, float] = field(default_factory=dict)
+
+    def weigh(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's weight and innocence, and whether it is misspelled.
+
+        They are those of the weightiest term that it spells, or else that it nearly spells.
+        """
+        exact, near = np.zeros((2, len(vocabulary), 2))
+        matches = Trie(self.weights).matches(vocabulary.to_pylist())
+        for term, places, edits in sorted(matches, key=lambda m: (self.weights[m[0]], m[0])):
+            traits = self.weights[term], self.innocence.get(term, 0.0)
+            exact[places[edits == 0]] = traits
+            if self.weights[term] >= MIN_WEIGHT_FOR_EDITS:
+                near[places] = traits
+        misspelled = (near[:, 0] > 0) & (exact[:, 0] == 0) & ~_among(vocabulary, self.harmless)
+        return *np.where(misspelled, near.T, exact.T), misspelled
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """Per text: the summed weight of each kind of ``EVIDENCE``, and the words that matched."""
+        """Per text: the summed weight of each kind of ``EVIDENCE``, and the words that matched.
+
+        Repeats of one word say less than different words, so n of them weigh as its root.
+        """
         words = words_of(texts)
-        exact, misspelled = self.weigh(words.vocabulary)
-        hits = np.flatnonzero((exact + misspelled > 0)[words.ids])
+        weights, innocence, misspelled = self.weigh(words.vocabulary)
+        hits = np.flatnonzero((weights > 0)[words.ids])
         holders, found = np.searchsorted(words.word_bounds, hits, "right") - 1, words.ids[hits]
-        weight, is_exact = (exact + misspelled)[found], exact[found] > 0
-        weight /= 1 + (1 - weight) * np.diff(words.word_bounds)[holders] / WORDS_PER_DOUBT
+        chances = innocence[found] * np.diff(words.word_bounds)[holders] / WORDS_PER_CHANCE
+        usage = np.unique(holders * len(weights) + found, return_inverse=True)[1]
+        weight = weights[found] / (1 + chances) / np.sqrt(np.bincount(usage)[usage])
         quotation, aimed = _context(words, hits, holders)
-        abuse = weight * (1 - quotation)
+        abuse, is_exact = weight * (1 - quotation), ~misspelled[found]
         kinds = (abuse * is_exact, abuse * ~is_exact, abuse * aimed, weight * quotation)
         sums = np.column_stack([np.bincount(holders, kind, len(texts)) for kind in kinds])
         bounds = np.searchsorted(hits, words.word_bounds)

@@ -1,7 +1,7 @@
 """Toxicity scores from a learned lexicon, fuzzy matching and the context of each match."""
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -133,25 +133,30 @@ def _learn_lexicon(counts: DataFrame, known: dict[str, float], max_terms: int) -
         .where(F.col("n_words") >= MIN_WORDS_PER_STEM)
         .drop("n_words")
     )
-    weight = F.pow(F.col("toxic") / (F.col("toxic") + F.col("clean") + CLEAN_PSEUDO_COUNT), 2)
+    holders = F.col("toxic") + F.col("clean")
+    weight = F.pow(F.col("toxic") / (holders + CLEAN_PSEUDO_COUNT), 2)
     terms = (
         words.where(F.length("word").between(2, MAX_TERM_LETTERS))
         .union(stems)
-        .select("word", weight.alias("weight"))
+        .select("word", weight.alias("weight"), (F.col("clean") / holders).alias("innocence"))
         .where(F.col("weight") >= MIN_WEIGHT)
         .orderBy(F.desc("weight"), "word")
+        .take(max_terms)
+    )
+    lexicon = Lexicon(
+        {term.word: term.weight for term in terms} | known,
+        innocence={term.word: term.innocence for term in terms if term.word not in known},
     )
-    lexicon = Lexicon(dict(terms.take(max_terms)) | known)
 
     def looks_misspelled(vocabulary: pa.Array) -> pa.Array:
-        return pa.array(lexicon.weigh(vocabulary)[1] > 0)
+        return pa.array(lexicon.weigh(vocabulary)[-1])
 
     harmless = (
         words.where(F.col("clean") >= F.col("toxic"))
         .where(arrays.per_shard(looks_misspelled, "boolean", SHARD_BYTES, F.col("word")))
         .orderBy(F.desc("clean"), "word")
     )
-    return Lexicon(lexicon.weights, frozenset(row.word for row in harmless.take(20 * max_terms)))
+    return replace(lexicon, harmless=frozenset(row.word for row in harmless.take(20 * max_terms)))
 
 
 def _features(evidence: np.ndarray) -> np.ndarray:

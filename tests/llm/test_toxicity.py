@@ -79,6 +79,13 @@ def test_addressing_the_reader_makes_it_worse_within_one_text_only(spark):
     assert scored.select("toxicity").distinct().count() == 3
 
 
+def test_a_term_that_clean_texts_use_fades_with_length_and_repeats_add_less(spark):
+    lexicon = Lexicon({"nitwit": 1.0, "dolt": 1.0, "pig": 1.0}, innocence={"pig": 0.5})
+    texts = ["calm " * 199 + "nitwit", "calm " * 199 + "pig", "dolt " * 9, "dolt nitwit"]
+    scored = ToxicityModel(lexicon).score(documents_of(spark, enumerate(texts)).coalesce(1))
+    assert values(scored, "doc_id", "abuse_weight") == [(0, 1.0), (1, 0.5), (2, 3.0), (3, 2.0)]
+
+
 def test_held_out_labels_are_predicted(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     unseen = jobs.toxicity_scores(spark, sample_dir).join(labels, "doc_id").where("held_out")
