@@ -10,7 +10,8 @@ from gridlens.llm.dom import ROOT, TEXT, Node
 
 # Tags that play the same part share a feature. Any other counts as the first kind.
 TAG_KINDS = (
-    "div section center",
+    "div center",
+    "section",
     ROOT,
     TEXT,
     "p",
@@ -45,14 +46,23 @@ BIT_OF_WORD = {w: HINT_BITS[name] for name, words in NAMING_HINTS.items() for w
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 # A name like "has-sidebar" is one word, since it describes the surroundings and not the element.
 NAME_WORD = re.compile(r"\b(?:has|with|no)[-_][\w-]+|[A-Z]?[a-z]+|[A-Z]+")
+# A hint inside a run-together name: a long one at its end, or any before a word for a container.
+COMPOUND = re.compile(
+    rf".+({'|'.join(word for word in BIT_OF_WORD if len(word) > 5)})"
+    rf"|({'|'.join(BIT_OF_WORD)})(?:area|bar|block|box|list|section|slot|wrap|wrapper)"
+)
 HIDDEN = re.compile(r"""(?i)\shidden(?![\w-])|display\s*:\s*none|aria-hidden=["']?true""")
+# A box that opens with a block below this length mostly opens with a label or a signature.
+SHORT_CHARS = 25
 
 
 def hints_of(attributes: str) -> int:
     """The ``HINT_BITS`` that an element's attributes set."""
     bits = HINT_BITS["hidden"] if HIDDEN.search(attributes) else 0
-    for word in NAME_WORD.findall(" ".join(NAMING.findall(attributes))):
-        bits |= BIT_OF_WORD.get(word.lower(), 0) | HINT_BITS["named"]
+    for word in map(str.lower, NAME_WORD.findall(" ".join(NAMING.findall(attributes)))):
+        if word not in BIT_OF_WORD and (compound := COMPOUND.fullmatch(word)):
+            word = compound[1] or compound[2]
+        bits |= BIT_OF_WORD.get(word, 0) | HINT_BITS["named"]
     return bits
 
 
@@ -102,6 +112,14 @@ class Forest:
         ]
         plausible = ~np.any(within_suspects, axis=0)
         declared = np.isin(kinds, [KIND_OF_TAG["article"], KIND_OF_TAG["main"]])
+        layout = [
+            *self._text_shape(kinds),
+            *self._place_on_page(kinds, plausible),
+            *self._among_siblings(kinds),
+        ]
+        # Where neither tag nor name tells what a box is, its layout gets weights of its own.
+        is_box = np.isin(kinds, [KIND_OF_TAG[tag] for tag in ("div", "section", "td")])
+        anonymous = is_box & (hints & ~HINT_BITS["named"] == 0) & plausible
         return np.array(
             [
                 *(kinds == kind for kind in range(len(TAG_KINDS))),
@@ -109,8 +127,9 @@ class Forest:
                 *within_suspects,
                 plausible & self.inside(kinds == KIND_OF_TAG["article"]),
                 plausible & self.inside(declared | (hints & HINT_BITS["content"] > 0)),
-                *self._text_shape(kinds),
-                *self._place_on_page(kinds, plausible),
+                *layout,
+                anonymous,
+                *(anonymous * feature for feature in layout),
             ],
             np.float32,
         ).T
@@ -136,6 +155,36 @@ class Forest:
             compound_siblings > 1,
         ]
 
+    def _among_siblings(self, kinds: np.ndarray) -> list[np.ndarray]:
+        """How each node resembles its siblings, where it stands among them, and how it begins."""
+        place, blocks = np.arange(self.size), self.below(self.chars > 0)
+        is_child = (place != self.root) & (blocks > 0)
+        prose = self.below(self.chars - self._link_chars) * is_child
+        numbers: dict[tuple, int] = {}
+        markups = zip(self.parent.tolist(), self.tags, self.attributes)
+        twins = np.array([numbers.setdefault(markup, len(numbers)) for markup in markups])
+        n_twins = np.bincount(twins, is_child)[twins]
+        is_heading = np.isin(kinds, [KIND_OF_TAG["h1"], KIND_OF_TAG["h2"]])
+        is_running = np.isin(kinds, [KIND_OF_TAG["p"], KIND_OF_TAG[TEXT]])
+        all_prose = np.bincount(self.parent, prose, self.size).clip(min=1)
+        running = np.bincount(self.parent, prose * is_running, self.size) / all_prose
+        earlier_blocks = arrays.offsets(self.chars > 0)
+        opening = np.append(np.flatnonzero(self.chars), 0)[earlier_blocks[:-1]]
+        return [
+            n_twins > 1,
+            (n_twins > 1) & (blocks == 1),
+            np.bincount(twins, prose)[twins] / all_prose[self.parent],
+            running * (blocks > 1),
+            running[self.parent],
+            earlier_blocks[place] == earlier_blocks[self.parent],
+            earlier_blocks[self.end] == earlier_blocks[self.end[self.parent]],
+            earlier_blocks[self.end] == earlier_blocks[self.end[self.root]],
+            (blocks > 0) & is_heading[self.parent[opening]],
+            (blocks > 1) & (self.chars[opening] < SHORT_CHARS),
+            (blocks > 0) & (2 * self._link_chars[opening] > self.chars[opening]),
+            self.below(kinds == KIND_OF_TAG["form"]) > 0,
+        ]
+
     def _place_on_page(self, kinds: np.ndarray, plausible: np.ndarray) -> list[np.ndarray]:
         """Where each node lies relative to the richest run of paragraphs and to the headline."""
         place, blocks = np.arange(self.size), self.below(self.chars > 0)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridlens.llm import dom
-from gridlens.llm.dom_features import Forest
+from gridlens.llm.dom_features import HINT_BITS, Forest, hints_of
 from gridlens.llm.html_extraction import extract_main_text, train_extractor
 from gridlens.llm.tables import read_text_table
 from gridlens.llm.tree_model import TreeModel
@@ -42,6 +42,21 @@ def test_untidy_markup_gives_clean_blocks(html, blocks):
     assert [node.text for node in dom.parse(html) if node.text] == blocks
 
 
+@pytest.mark.parametrize(
+    "name, hint",
+    [
+        ("usercomments", "comments"),
+        ("adbox", "furniture"),
+        ("pageFooter", "furniture"),
+        ("maincontent", "content"),
+        ("inside", "named"),
+        ("commentary", "named"),
+    ],
+)
+def test_run_together_names_give_their_hint(name, hint):
+    assert hints_of(f' class="{name}"') == HINT_BITS[hint] | HINT_BITS["named"]
+
+
 @given(st.lists(st.sampled_from([*"<>/\"'= x&!", "<p>", "</p>", "<td>", "<div", "</div>", "<a "])))
 def test_any_string_is_a_tree(pieces):
     nodes = dom.parse("".join(pieces))
