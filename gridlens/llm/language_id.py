@@ -20,6 +20,8 @@ from gridlens.llm.columns import decodable, or_empty, with_fields
 UNDETERMINED = "und"
 VERDICT = "best_lang string, margin double, score double, detected_lang string"
 PASSAGE_CHARS = 200
+# Candidates beyond twice those wanted, so that chance cannot leave even a small choice short.
+SPARE_DRAWS = 50
 # Texts are encoded in pieces, or a long one would soon serve as its own dictionary.
 PIECE_BYTES = 2048
 # Lower levels remember only the end of a dictionary and take the first match that they see.
@@ -41,7 +43,8 @@ def learn_dictionaries(
     labelled = documents.where(F.col("lang").isNotNull() & _has_letter(or_empty("text"))).select(
         "lang", "text", F.xxhash64("text").alias("draw")
     )
-    if labelled.select("lang").distinct().count() > max_languages:
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1)
+    if len(sizes) > max_languages:
         raise ValueError(f"The documents name more than {max_languages} languages.")
 
     def first_drawn(rows: DataFrame) -> DataFrame:
@@ -49,9 +52,9 @@ def learn_dictionaries(
         ranked = rows.distinct().withColumn("place", place)
         return ranked.where(F.col("place") <= passages_per_language).drop("place")
 
-    chosen = F.broadcast(first_drawn(labelled.drop("text")))
+    chosen = first_drawn(labelled.where(_drawn_early(dict(sizes), passages_per_language)))
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
-    passages = labelled.join(chosen, ["lang", "draw"]).select("lang", F.explode(cut).alias("text"))
+    passages = chosen.select("lang", F.explode(cut).alias("text"))
     contents: dict[str, list[str]] = {}
     for row in sorted(first_drawn(passages.withColumn("draw", F.xxhash64("text"))).collect()):
         contents.setdefault(row.lang, []).append(row.text)
@@ -75,6 +78,18 @@ def identify_languages(
     return with_fields(documents, arrays.per_shard(identify, VERDICT, SHARD_BYTES, text))
 
 
+def _drawn_early(sizes: Mapping[str, int], wanted: int) -> Column:
+    """Whether a ``draw`` is low enough that it may be among its language's ``wanted`` lowest.
+
+    Draws are even, so about twice that many pass, however many distinct texts the language has.
+    """
+    if not sizes:
+        return F.lit(False)
+    shares = [(2 * wanted + SPARE_DRAWS) / max(size, 1) for size in sizes.values()]
+    share = F.map_from_arrays(F.lit(list(sizes)), F.lit(shares))[F.col("lang")]
+    return F.col("draw") / 2.0**64 + 0.5 <= share
+
+
 def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 

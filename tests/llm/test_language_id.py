@@ -48,6 +48,18 @@ def test_dictionaries_are_bounded_and_ignore_unusable_rows(spark):
         learn_dictionaries(documents, max_languages=0)
 
 
+def test_common_and_rare_languages_learn_from_their_first_drawn_texts(spark):
+    lang = F.when(F.col("id") < 3, "bb").otherwise("aa").alias("lang")
+    documents = spark.range(9000).select(lang, F.expr("concat('text ', id % 4000) AS text"))
+    letters = F.translate("text", "0123456789", "abcdefghij")
+    documents = documents.withColumn("text", letters)
+    drawn = values(documents.select(F.xxhash64("text"), "lang", "text").distinct())
+    dictionaries = learn_dictionaries(documents, passages_per_language=20)
+    for name in WORDS:
+        first = [text for _, lang, text in drawn if lang == name][:20]
+        assert dictionaries[name].decode().strip() == " ".join(sorted(first))
+
+
 def test_nothing_to_learn_from_and_nothing_to_identify(spark):
     nothing = spark.createDataFrame([], "lang string, text string")
     untaught = identify_languages(documents_of(spark, {1: "text"}), learn_dictionaries(nothing))
