@@ -1,12 +1,14 @@
-"""A Spark session with the settings that suit these jobs.
+"""A Spark session with the settings that suit these jobs, and settings for a single query.
 
-No result depends on them; any session will do.
+No result depends on them; any session will do, and no job leaves it changed.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,6 +19,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: the caller's own value, then one entry for each block that is running.
+_borrowed: dict[tuple[str, str], list[str | None]] = {}
+_borrowing = Lock()
+
 
 def build_session(
     local_cores: int | None = None, overrides: Mapping[str, str] | None = None
@@ -35,17 +41,72 @@ def build_session(
     return SparkSession.builder.appName("gridlens").config(map=settings).getOrCreate()
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a private copy of their session, which alone has these settings.
+
+    The copy starts with the caller's own settings, functions and stream listeners. The caller's
+    session is not touched at any moment, so other threads never see the settings.
+    """
+    spark = rows.sparkSession
+    with _borrowing:
+        private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        for (session_id, name), (own, *_) in _borrowed.items():
+            if session_id == _identity(spark):
+                _assign(private, name, own)
+    for name, value in settings.items():
+        private.conf.set(name, value)
+    queries = private._jsparkSession.streams()
+    for configured in queries.listListeners():
+        queries.removeListener(configured)
+    for listener in spark._jsparkSession.streams().listListeners():
+        queries.addListener(listener)
+
+    view = f"handover_{uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return private.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then give the caller's own back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
+    """Apply SQL settings for the length of a block, then give the caller's own back.
+
+    Blocks may overlap and end in any order; the last one to end restores the setting. Other threads
+    see it meanwhile, so this suits only settings that change no result. In return, and unlike
+    ``with_settings``, it keeps the session's Python workers and generated code in use.
+    """
+    with ExitStack() as stack:
+        for name, value in settings.items():
+            stack.enter_context(_borrow(spark, name, value))
+        yield
+
+
+@contextmanager
+def _borrow(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    key = (_identity(spark), name)
+    with _borrowing:
+        holders = _borrowed.get(key) or [spark.conf.get(name, None)]
         spark.conf.set(name, value)
+        _borrowed[key] = [*holders, value]
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _borrowing:
+            own, *running = _borrowed.pop(key)
+            running.remove(value)
+            if running:
+                _borrowed[key] = [own, *running]
+            _assign(spark, name, running[-1] if running else own)
+
+
+def _identity(spark: SparkSession) -> str:
+    return spark._jsparkSession.sessionUUID()
+
+
+def _assign(spark: SparkSession, name: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)

@@ -1,7 +1,7 @@
 """What the streaming jobs share: a home folder, exactly-once batches and replay of a table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridlens.operators.instalments import instalments, last_arrival
-from gridlens.session import session_settings
+from gridlens.session import with_settings
 from gridlens.sources.tables import TABLE_SCHEMAS
 from gridlens.storage.files import Location
 from gridlens.storage.scratch import scratch_scope
@@ -49,13 +49,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result so far, read from the job's written tables."""
 
-    def start(self, stream: DataFrame | None = None, **trigger) -> StreamingQuery:
-        """Run on the inbox, or on any other stream of such rows, with the given trigger."""
+    def start(
+        self, stream: DataFrame | None = None, settings: Mapping[str, str] | None = None, **trigger
+    ) -> StreamingQuery:
+        """Run on the inbox, or on any other stream of such rows, with the given trigger.
+
+        ``settings``, such as the number of shuffle partitions that hold its state, apply to this
+        query alone. It runs in a copy of the session: the caller's listeners hear of it, but
+        ``spark.streams`` does not list it, so wait for it and stop it through the returned query.
+        """
         if stream is None:
             stream = self.spark.readStream.schema(self._schema).parquet(f"{self.inbox}/*")
-        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with session_settings(self.spark, STATE_ON_DISK):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        private = with_settings(stream, {**STATE_ON_DISK, **(settings or {})})
+        writer = self.writer(private).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self) -> None:
         """Process what has arrived since the last run, then stop."""
