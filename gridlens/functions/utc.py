@@ -106,10 +106,15 @@ def to_instant(moment: Column) -> Column:
     return F.when(text.rlike(WALL_CLOCK_TEXT), in_utc).otherwise(text).try_cast("timestamp")
 
 
-def literal(moment: str | date | datetime) -> Column:
-    """A constant instant. A bare date means midnight, and a time without an offset means UTC."""
+def instant_of(moment: str | date | datetime) -> datetime:
+    """A moment in UTC. A bare date means midnight, and a time without an offset means UTC."""
     if isinstance(moment, str):
         moment = datetime.fromisoformat(moment)
     elif not isinstance(moment, datetime):
         moment = datetime.combine(moment, time.min)
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def literal(moment: str | date | datetime) -> Column:
+    """The constant ``instant_of`` a moment."""
+    return F.lit(instant_of(moment))

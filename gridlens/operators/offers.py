@@ -1,6 +1,6 @@
 """Rows on their way into the store: fitting them to the schema and finding the new ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from gridlens.functions import utc
 from gridlens.functions.numbers import nan_to_null
 from gridlens.operators.joins import join_lookup, stack
-from gridlens.schema import ARRIVAL, KEY, OBSERVATION_COLUMNS, OBSERVATION_TYPES, REQUIRED
+from gridlens.schema import (
+    ARRIVAL,
+    KEY,
+    OBSERVATION_COLUMNS,
+    OBSERVATION_TYPES,
+    PRECEDENCE,
+    REQUIRED,
+)
 
 ABSENT_COLUMN_DEFAULTS = {"quality_flag": "ok"}
 # Series-days are hashed into this many buckets, which bounds the broadcast in ``stored_near``.
@@ -105,15 +112,17 @@ def _by_series_day(stored: DataFrame, offers: DataFrame, how: str) -> DataFrame:
     return stored.join(F.broadcast(touched), bucket == F.col("_touched"), how)
 
 
-def first_new(offers: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first offer for each key that is not stored yet.
+def first_new(offers: DataFrame, near: DataFrame) -> DataFrame:
+    """The first offer for each key that is not among the stored rows ``near`` the offers.
 
     Stored keys enter the same aggregate without an arrival, which beats every offer, so one
-    shuffle settles both the repeats within the load and those against the store.
+    shuffle settles both the repeats within the load and those against the store. Where offers have
+    a ``PRECEDENCE``, the lowest wins whenever it arrived.
     """
-    taken = stored_near(stored, offers).select(*KEY)
-    winners = first_wins(stack(offers, taken))
-    return winners.where(F.col("arrival_position").isNotNull()).select(*offers.columns)
+    order = [name for name in (PRECEDENCE, *ARRIVAL) if name in offers.columns]
+    winners = first_wins(stack(offers, near.select(*KEY)), order)
+    fresh = winners.where(F.col("arrival_position").isNotNull())
+    return fresh.select(*offers.columns).drop(PRECEDENCE)
 
 
 def dedup_batches(incoming: DataFrame) -> DataFrame:
@@ -123,9 +132,11 @@ def dedup_batches(incoming: DataFrame) -> DataFrame:
     return winners.select("batch_id", "row_id", *OBSERVATION_COLUMNS, "n_offered")
 
 
-def new_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Every valid delivered row whose key is not stored, repeats included."""
+def new_rows(incoming: DataFrame, read_near: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every valid delivered row whose key is not stored, repeats included.
+
+    ``read_near`` gives the stored rows that the valid ones have to be compared with.
+    """
     delivery = ["row_id", "batch_id"]
     rows = conform(incoming, keep=delivery).select(*delivery, *KEY, "value")
-    taken = stored_near(stored, rows).select(*KEY).distinct()
-    return join_lookup(rows, taken, KEY, "left_anti")
+    return join_lookup(rows, read_near(rows).select(*KEY).distinct(), KEY, "left_anti")

@@ -1,7 +1,10 @@
 """Where jobs find the observations of a data folder."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlens.operators.selection import Request
 from gridlens.sources.tables import has_table, read_table, table_path
 from gridlens.storage.files import Location
 from gridlens.storage.scratch import output_folder
@@ -17,14 +20,26 @@ def store_folder(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return store_dir or (default if Location(spark, default).exists() else None)
 
 
-def read_observations(
+def existing_store(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
-    """The rows of the store, or the data folder's observations as long as no load has made one."""
+) -> ObservationStore | None:
+    """The store to read, unless no load has made one yet."""
     folder = store_folder(spark, data_dir, store_dir)
-    if folder and (store := ObservationStore(spark, folder)).exists():
-        return store.read()
-    return read_table(spark, data_dir, "observations")
+    return store if folder and (store := ObservationStore(spark, folder)).exists() else None
+
+
+def read_observations(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    requests: Iterable[Request] = (),
+) -> DataFrame:
+    """The rows of the store, or the data folder's observations as long as there is none.
+
+    Given ``requests``, rows that match none of them may be left out.
+    """
+    store = existing_store(spark, data_dir, store_dir)
+    return store.read(*requests) if store else read_table(spark, data_dir, "observations")
 
 
 def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,18 @@ that folder's ``owid``, ``worldbank``, ``rte`` or ``eia`` subfolder.
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators import indicators, inventory, offers, revisions
 from gridlens.operators.joins import stack
-from gridlens.plans.inputs import open_store, read_observations
+from gridlens.plans.inputs import existing_store, open_store, read_observations
 from gridlens.schema import KEY, OBSERVATION_COLUMNS
 from gridlens.sources import catalog, eia, estimates, owid, rte, worldbank
 from gridlens.sources.catalog import Scope
-from gridlens.sources.tables import has_table, read_table
+from gridlens.sources.tables import TABLE_SCHEMAS, has_table, read_table, table_path
 from gridlens.storage.loading import feed_report, load_feeds, load_in_commits, pending_loads
 from gridlens.storage.scratch import output_folder, scratch_folder, scratch_scope
 from gridlens.storage.store import Load, ObservationStore
@@ -213,10 +214,24 @@ def dedup_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.dedup_batches(read_table(spark, data_dir, "incoming_rows"))
 
 
-def new_rows(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Preview a load: the delivered rows whose key the store does not hold yet."""
-    incoming = read_table(spark, data_dir, "incoming_rows")
-    return offers.new_rows(incoming, read_observations(spark, data_dir, store_dir))
+def new_rows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    incoming_dir: str | None = None,
+) -> DataFrame:
+    """Preview a load: the delivered rows whose key the store does not hold yet.
+
+    The rows are those in ``incoming_dir``, or else the data folder's. Of a partitioned store, only
+    the folders of their own metrics and days are opened.
+    """
+    folder = incoming_dir or table_path(data_dir, "incoming_rows")
+    incoming = spark.read.schema(TABLE_SCHEMAS["incoming_rows"]).parquet(folder)
+    if store := existing_store(spark, data_dir, store_dir):
+        return offers.new_rows(incoming, store.read_near)
+    stored = read_table(spark, data_dir, "observations")
+    return offers.new_rows(incoming, partial(offers.stored_near, stored))
 
 
 def append_dedup(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

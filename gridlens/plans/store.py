@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import indicators, inventory, quality, selection, series
 from gridlens.operators.selection import Request
-from gridlens.plans.inputs import read_observations
+from gridlens.plans.inputs import open_store, read_observations
 from gridlens.schema import ACCESS, GENERATION, OIL_PRODUCTION, PER_CAPITA
+from gridlens.storage.layout import ROWS_PER_FOLDER
 from gridlens.storage.scratch import releasing_scratch
 
 HEADLINE_METRICS = (GENERATION, ACCESS, PER_CAPITA)
@@ -22,6 +23,7 @@ def observation_query(
     spark: SparkSession,
     data_dir: str,
     *,
+    store_dir: str | None = None,
     country_codes: Sequence[str] | None = None,
     metrics: Sequence[str] | None = None,
     start: str | None = None,
@@ -30,10 +32,29 @@ def observation_query(
     """Stored rows by country, metric and inclusive time bounds, in time order.
 
     The given filters make one request, ``custom``. Without any, the standing ones are answered.
+    Of a partitioned store, only the folders of the requested metrics and periods are opened.
     """
     custom = Request(country_codes, metrics, start, end)
     requests = STANDING_REQUESTS if custom == Request() else {"custom": custom}
-    return selection.answer_requests(read_observations(spark, data_dir), requests)
+    observations = read_observations(spark, data_dir, store_dir, requests.values())
+    return selection.answer_requests(observations, requests)
+
+
+def store_partition(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    rows_per_folder: int = ROWS_PER_FOLDER,
+) -> DataFrame:
+    """Rewrite the store into folders by metric and period, and list what each holds.
+
+    Run this once on a store that started as a large table, so that no load or request has to scan
+    that table again.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    store.compact(rows_per_folder)
+    return store.folders()
 
 
 def recent_observations(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:

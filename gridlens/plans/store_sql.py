@@ -11,6 +11,21 @@ UNION ALL SELECT 'period', * FROM observations
 WHERE timestamp BETWEEN '2019-01-01 00:00:00+00' AND '2020-01-01 00:00:00+00'
 ORDER BY request, timestamp, id"""
 
+_FITTING_PERIODS = " ".join(
+    f"WHEN count(*) OVER (PARTITION BY folder, left(day, {length})) <= 4000000 THEN {length}"
+    for length in (2, 3, 4, 7)
+)
+
+STORE_PARTITION = f"""
+WITH placed AS (
+    SELECT *, strftime({utc("timestamp")}, '%Y-%m-%d') AS day,
+           if(regexp_full_match(metric, '[a-z0-9_]{{1,64}}'), metric, NULL) AS folder
+    FROM observations)
+SELECT metric, period, count(*) AS n_rows, min(timestamp) AS first_timestamp,
+       max(timestamp) AS last_timestamp
+FROM (SELECT *, left(day, CASE {_FITTING_PERIODS} ELSE 10 END) AS period FROM placed)
+GROUP BY ALL"""
+
 RECENT_OBSERVATIONS = """
 SELECT country_code,
        row_number() OVER (PARTITION BY country_code ORDER BY timestamp, id)::INT AS position,

@@ -26,6 +26,8 @@ KEY = (*REQUIRED, "source")
 # accounted to; the two arrival columns say which of several offers for one key came first.
 ARRIVAL = ("arrival_id", "arrival_position")
 PROVENANCE_SCHEMA = "lot string, arrival_id bigint, arrival_position bigint"
+# Feeds number their arrivals independently. Within one load, this column ranks the feeds.
+PRECEDENCE = "precedence"
 
 ACCESS = "access_pct"
 RENEWABLES = "renewables_pct"

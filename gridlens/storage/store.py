@@ -1,50 +1,59 @@
 """The observation store: an append-only table in which the first row for a key stays.
 
-A load costs what it touches. Large commits are partitioned into buckets of metric and time, and a
-load opens only the buckets in which its own rows fall, however late some of them are. Small commits
-stay in few files. Once enough commits of like size have gathered they are merged, so their number,
-and how often a row is rewritten, grow only with the logarithm of the store's size.
+A load or a request costs what it touches. Large commits are partitioned by metric and period (see
+``layout``), and a reader opens only the folders within its ``reach``. Small commits stay in few
+files and are skipped whole by their time span.
+
+Once enough commits of like size have gathered they are merged, so their number, and how often a row
+is rewritten, grow only with the logarithm of the store's size.
 """
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import utc
 from gridlens.operators.joins import stack
-from gridlens.operators.offers import first_new, fit_schema, has_key, provenance, rejected
-from gridlens.schema import (
-    KEY,
-    OBSERVATION_SCHEMA,
-    PROVENANCE_SCHEMA,
-    STORED_COLUMNS,
-    STORED_SCHEMA,
+from gridlens.operators.offers import (
+    first_new,
+    fit_schema,
+    has_key,
+    provenance,
+    rejected,
+    stored_near,
 )
+from gridlens.operators.selection import Request
+from gridlens.schema import OBSERVATION_SCHEMA, PROVENANCE_SCHEMA, STORED_COLUMNS, STORED_SCHEMA
+from gridlens.storage import layout
 from gridlens.storage.files import Location
+from gridlens.storage.layout import Reach
+from gridlens.storage.reach import Requested, Touched
+from gridlens.storage.scratch import scratch_scope
 from gridlens.storage.table import EVERYTHING, Commit, Table
 
 ROW_SCHEMA = f"{STORED_SCHEMA}, {PROVENANCE_SCHEMA}"
 REJECTED_SCHEMA = f"{PROVENANCE_SCHEMA}, {OBSERVATION_SCHEMA}, reason string"
-# Files are sorted this way so that Parquet statistics prune the usual filters.
-FILE_ORDER = ("metric", "country_code", "timestamp", "source")
-# A smaller commit is cheaper to scan whole than to open as a file per bucket.
+# Within a metric, files are sorted this way so that Parquet statistics prune the usual filters.
+SERIES_ORDER = ("country_code", "timestamp", "source")
+# A smaller commit is cheaper to scan whole than to open as a file per metric and period.
 MIN_ROWS_TO_PARTITION = 2_000_000
-METRIC_SLOTS = 100
 COMMITS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
 class Summary:
-    """What is kept beside a commit's rows, so that later loads need not scan them for it."""
+    """What is kept beside a commit's rows, so that later readers need not scan them for it."""
 
     n_rows: int
     last_id: int
-    is_partitioned: bool
+    has_folders: bool = False
+    first_day: str = layout.FIRST_DAY
+    last_day: str = layout.LAST_DAY
 
 
 @dataclass(frozen=True)
@@ -65,7 +74,7 @@ class Load:
 
     def inserted(self) -> DataFrame:
         """The rows that this load adds, with their provenance."""
-        return _scan(self.store.spark, [self.store.table.folder(self.commit)])
+        return self.store.rows_of([self.commit])
 
     def rejected(self) -> DataFrame:
         """The offers that were set aside, each with its reason."""
@@ -125,17 +134,52 @@ class ObservationStore:
         """Whether the store has a base or a published load."""
         return bool(self._base or self.table.commits())
 
-    def read(self) -> DataFrame:
-        """All observations as of now. Later loads do not change the returned DataFrame."""
-        return self._rows(self.table.commits(), with_base=True).select(*STORED_COLUMNS)
+    def read(self, *requests: Request) -> DataFrame:
+        """The observations as of now: all of them, or those that match any of the requests.
+
+        Later loads do not change the returned DataFrame. A filter on its ``metric`` prunes folders
+        by itself; a time range does so only as a request.
+        """
+        return self._observations(Requested(requests) if requests else Reach())
 
-    def read_near(self, offers: DataFrame) -> DataFrame:
-        """The observations that a load of these offers has to read: those of the same buckets."""
-        return self._read_within(_extent(offers))
+    def read_near(self, offers: DataFrame, touched: Touched | None = None) -> DataFrame:
+        """The observations that these offers have to be compared with; see ``stored_near``."""
+        return stored_near(self._observations(touched or Touched(offers)), offers)
 
     def appended(self) -> DataFrame:
         """The rows that loads have added to the base, with their provenance."""
-        return self._rows(self.table.commits()).where(F.col("arrival_position").isNotNull())
+        return self.rows_of(self.table.commits()).where(F.col("arrival_position").isNotNull())
+
+    def rows_of(
+        self, commits: Sequence[Commit], base: Sequence[str] = (), reach: Reach | None = None
+    ) -> DataFrame:
+        """The rows of some commits, with their provenance, as far as they are within reach."""
+        reach, whole, scans = reach or Reach(), list(base), []
+        for commit in commits:
+            folder, summary = self.table.folder(commit), self._summary(commit)
+            if summary.has_folders:
+                scans += layout.scans(self.spark, folder, ROW_SCHEMA, reach)
+            elif summary.n_rows and reach.meets(None, summary.first_day, summary.last_day):
+                whole.append(folder)
+        if whole or not scans:
+            scans.append(_scan(self.spark, whole))
+        return stack(*(rows.drop("period").where(reach.rows()) for rows in scans))
+
+    def folders(self) -> DataFrame:
+        """Per metric and period of the partitioned commits: the rows and their time span."""
+        commits = [commit for commit in self.table.commits() if self._summary(commit).has_folders]
+        scans = [_scan(self.spark, []).withColumn("period", F.lit(None).cast("string"))]
+        for commit in commits:
+            scans += layout.scans(self.spark, self.table.folder(commit), ROW_SCHEMA, Reach())
+        return (
+            stack(*scans)
+            .groupBy(*layout.PARTITION_COLUMNS)
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.min("timestamp").alias("first_timestamp"),
+                F.max("timestamp").alias("last_timestamp"),
+            )
+        )
 
     def loads(self) -> list[Load]:
         """All finished loads, oldest first."""
@@ -154,14 +198,17 @@ class ObservationStore:
         The offers are read more than once; materialise them first if they are costly to compute.
         """
         load = Load(self, self.table.begin(label))
-        extent = _extent(offers)
-        if extent.n_rejected:
+        touched, valid = Touched(offers), offers.where(has_key())
+        if touched.n_rejected:
             rejected(offers).write.parquet(load.folder("rejected"))
         load_time = F.current_timestamp() if loaded_at is None else utc.literal(loaded_at)
         last_id = self._last_id()
         stamps = {"id": F.monotonically_increasing_id() + (last_id + 1), "created_at": load_time}
-        fresh = first_new(offers.where(has_key()), self._read_within(extent))
-        self._write(load.commit, fresh, extent.n_offers, last_id, stamps)
+        with scratch_scope():
+            fresh = first_new(valid, self.read_near(valid, touched))
+            if touched.n_offers >= MIN_ROWS_TO_PARTITION:
+                fresh = layout.with_folders(fresh, valid)
+            self._write(load.commit, fresh.withColumns(stamps), last_id)
         return load
 
     def append(
@@ -199,61 +246,59 @@ class ObservationStore:
             if 2 * max(sizes[first:]) <= sum(sizes[first:]):
                 oldest = commits[first]
                 replaces = oldest.number if oldest.replaces is None else oldest.replaces
-                return self._rewrite(self._rows(commits[first:]), replaces)
+                return self._rewrite(self.rows_of(commits[first:]), replaces)
 
-    def compact(self) -> None:
-        """Rewrite the base and all loads as one commit."""
-        self._rewrite(self._rows(self.table.commits(), with_base=True), EVERYTHING)
+    def compact(self, rows_per_folder: int | None = None) -> None:
+        """Rewrite the base and all loads as one commit.
+
+        It is partitioned if it is large, or if ``rows_per_folder`` says how finely to do so.
+        """
+        commits = self.table.commits()
+        self._rewrite(self.rows_of(commits, self._live_base(commits)), EVERYTHING, rows_per_folder)
 
-    def _rewrite(self, rows: DataFrame, replaces: int) -> None:
-        commit, n_rows = self.table.begin(replaces=replaces), rows.count()
-        if n_rows < MIN_ROWS_TO_PARTITION:
-            rows = rows.coalesce(1)
-        self._write(commit, rows, n_rows, self._last_id(), stamps={})
+    def _rewrite(self, rows: DataFrame, replaces: int, rows_per_folder: int | None = None) -> None:
+        commit = self.table.begin(replaces=replaces)
+        with scratch_scope():
+            if rows_per_folder or rows.count() >= MIN_ROWS_TO_PARTITION:
+                rows = layout.with_folders(rows, rows, rows_per_folder)
+            else:
+                rows = rows.coalesce(1)
+            self._write(commit, rows, self._last_id())
         self.table.publish(commit)
 
-    def _write(
-        self, commit: Commit, rows: DataFrame, most_rows: int, last_id: int, stamps: dict
-    ) -> None:
-        folder = self.table.folder(commit)
-        layout = ["bucket"] if most_rows >= MIN_ROWS_TO_PARTITION else []
-        if layout:
-            rows = rows.withColumn("bucket", _bucket()).hint("rebalance", "bucket")
-        ordered = rows.sortWithinPartitions(*layout, *FILE_ORDER).withColumns(stamps)
-        ordered.write.parquet(folder, partitionBy=layout)
-        n_rows, greatest = _scan(self.spark, [folder]).agg(F.count("*"), F.max("id")).first()
-        summary = Summary(n_rows, max(last_id, greatest or last_id), bool(layout))
+    def _write(self, commit: Commit, rows: DataFrame, last_id: int) -> None:
+        """Write rows, in folders if they have a period, and summarise them on the way."""
+        has_folders, seen = "period" in rows.columns, Observation()
+        levels = layout.PARTITION_COLUMNS if has_folders else ()
+        figures = {
+            "n_rows": F.count(F.lit(1)),
+            "last_id": F.greatest(F.max("id"), F.lit(last_id)),
+            "first_day": layout.day_text(F.min("timestamp")),
+            "last_day": layout.day_text(F.max("timestamp")),
+        }
+        observed = rows.observe(seen, *(figure.alias(name) for name, figure in figures.items()))
+        order = (*levels, layout.SHARED_NAME if has_folders else "metric", *SERIES_ORDER)
+        writer = observed.sortWithinPartitions(*order).write
+        writer.parquet(self.table.folder(commit), partitionBy=levels)
+        summary = Summary(has_folders=has_folders, **seen.get)
         self._summary_file(commit).create(json.dumps(asdict(summary)))
 
-    def _read_within(self, extent: Row) -> DataFrame:
-        commits, touched = self.table.commits(), {f"bucket={bucket}" for bucket in extent.buckets}
-        folders = self._live_base(commits)
-        for commit in commits:
-            folder = self.table.folder(commit)
-            if self._summary(commit).is_partitioned:
-                held = Location(self.spark, folder).children()
-                folders += [f"{folder}/{name}" for name in held if name in touched]
-            else:
-                folders.append(folder)
-        # As text, since isin would cross into the JVM once for every bucket.
-        is_touched = f"bucket IN ({', '.join(map(str, extent.buckets)) or 'NULL'})"
-        rows = _scan(self.spark, folders).where(_within(extent)).withColumn("bucket", _bucket())
-        return rows.where(is_touched).select(*STORED_COLUMNS)
+    def _observations(self, reach: Reach) -> DataFrame:
+        commits = self.table.commits()
+        return self.rows_of(commits, self._live_base(commits), reach).select(*STORED_COLUMNS)
 
     def _live_base(self, commits: list[Commit]) -> list[str]:
         return [] if commits and commits[0].replaces == EVERYTHING else list(self._base)
 
-    def _rows(self, commits: list[Commit], with_base: bool = False) -> DataFrame:
-        base = self._live_base(commits) if with_base else []
-        return _scan(self.spark, [*base, *map(self.table.folder, commits)])
-
     def _last_id(self) -> int:
         if commits := self.table.commits():
             return self._summary(commits[-1]).last_id
         return _scan(self.spark, self._base).agg(F.max("id")).first()[0] or 0
 
     def _summary(self, commit: Commit) -> Summary:
-        return Summary(**json.loads(self._summary_file(commit).read_text()))
+        noted = json.loads(self._summary_file(commit).read_text())
+        known = {field.name for field in fields(Summary)}
+        return Summary(**{name: entry for name, entry in noted.items() if name in known})
 
     def _summary_file(self, commit: Commit) -> Location:
         return Location(self.spark, self.table.folder(commit, "summary.json"))
@@ -261,39 +306,3 @@ class ObservationStore:
 
 def _scan(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return spark.read.schema(ROW_SCHEMA).parquet(*folders, recursiveFileLookup=True)
-
-
-def _bucket() -> Column:
-    """A row's UTC day as ``yyyyMMdd``, followed by two digits that stand for its metric.
-
-    Monthly and yearly figures, which begin with a month, are few and share one ``yyyy0000``.
-    """
-    day = utc.day("timestamp")
-    opens_month = F.col("timestamp") == utc.midnight(F.trunc(day, "month"))
-    in_year = F.when(opens_month, 0).otherwise(100 * F.month(day) + F.day(day))
-    period = 10_000 * F.year(day).cast("bigint") + in_year
-    return METRIC_SLOTS * period + F.pmod(F.hash("metric"), METRIC_SLOTS)
-
-
-def _extent(offers: DataFrame) -> Row:
-    """The offers' counts, key ranges and buckets, whose number the calendar bounds."""
-    columns = {name: F.col(name) for name in KEY} | {"timestamp": F.unix_micros("timestamp")}
-    return offers.agg(
-        *(F.array(F.min(entry), F.max(entry)).alias(name) for name, entry in columns.items()),
-        F.collect_set(_bucket()).alias("buckets"),
-        F.count("*").alias("n_offers"),
-        F.count_if(F.col("source").isNull()).alias("n_unsourced"),
-        F.count_if(~has_key()).alias("n_rejected"),
-    ).first()
-
-
-def _within(extent: Row) -> Column:
-    """A filter that reaches the Parquet scan and skips stored rows no offer can match."""
-    first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in extent.timestamp)
-    unsourced = F.col("source").isNull() & F.lit(extent.n_unsourced > 0)
-    return (
-        F.col("timestamp").between(first, last)
-        & F.col("country_code").between(*extent.country_code)
-        & F.col("metric").between(*extent.metric)
-        & (F.col("source").between(*extent.source) | unsourced)
-    )

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 
 from gridlens.models import per_country, split
 from gridlens.operators import as_of, clipping, joins, ordering
+from gridlens.sources import json_bodies
 from gridlens.sources.tables import TABLE_SCHEMAS
-from gridlens.storage import store
+from gridlens.storage import layout, store
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -105,6 +106,12 @@ def _nulls_first(row: tuple) -> list:
     return [(entry is not None, entry != entry, entry if entry == entry else 0) for entry in row]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
+
+
 def roc_area(labels, scores) -> float:
     """The share of outage/quiet pairs in which the outage scores higher, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)
@@ -131,6 +138,9 @@ def shrunken_limits(spark):
         patch.setattr(split, "BUCKET_BITS", 3)
         patch.setattr(store, "MIN_ROWS_TO_PARTITION", 20)
         patch.setattr(store, "COMMITS_PER_MERGE", 3)
+        patch.setattr(layout, "ROWS_PER_FOLDER", 150)
+        patch.setattr(layout, "MAX_METRIC_FOLDERS", 3)
+        patch.setattr(json_bodies, "LARGE_BODY_BYTES", 0)
         patch.setattr(per_country, "ROWS_PER_BLOCK", 500)
         for name, value in settings.items():
             spark.conf.set(name, value)

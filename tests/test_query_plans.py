@@ -6,12 +6,7 @@ import pytest
 
 from gridlens.cli import jobs
 from gridlens.plans import countries, oil, store
-
-
-def plan_of(rows) -> str:
-    """The text that ``explain("formatted")`` prints."""
-    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
-    return explain(rows._jdf.queryExecution(), "formatted")
+from tests.support import plan_of
 
 
 def shuffles(plan: str) -> int:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens.operators.offers import as_offers, conform, rejection_counts
+from gridlens.storage import layout
 from gridlens.storage import store as store_module
 from gridlens.storage.files import Location
 from gridlens.storage.scratch import materialize, scratch_scope, shared_folder
@@ -155,11 +156,12 @@ def demand_at(spark, *moments: str):
 
 
 @pytest.mark.parametrize("is_partitioned", [True, False])
-def test_a_batch_with_a_very_late_row_reads_only_its_own_buckets(
+def test_a_batch_with_a_very_late_row_reads_only_its_own_folders(
     spark, store, monkeypatch, is_partitioned
 ):
     if is_partitioned:
         monkeypatch.setattr(store_module, "MIN_ROWS_TO_PARTITION", 5)
+        monkeypatch.setattr(layout, "ROWS_PER_FOLDER", 1)
     store.insert(demand_at(spark, *(f"{year}-03-05 06:30" for year in range(2010, 2025))))
     store.compact()
     batch = demand_at(spark, "2010-03-05 06:30", "2024-03-05 07:00")
