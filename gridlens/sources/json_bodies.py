@@ -1,37 +1,48 @@
 """Lists of items inside JSON response bodies, read with a declared schema.
 
 A body is parsed to a variant and then cast, because that cast nulls a misshapen item alone, where
-``from_json`` would lose the whole list.
+``from_json`` would lose the whole list. A variant is a tree of the whole body, though, with a limit
+on its size, and it refuses repeated keys. Such bodies are instead streamed level by level: each
+pass cuts one list or object into the texts of its parts, and every item is then parsed by itself.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from gridlens.operators.joins import spread
 
 # A variant holds 128 MiB and can be several times as large as its text. Smaller bodies always fit.
-LARGE_BODY_BYTES = 16 << 20
-TOO_LARGE = "The JSON body of payload %s is too large to parse; fetch it in smaller pages."
+LARGE_BODY_BYTES = 8 << 20
+STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+PATH_STEP = re.compile(r"\.(\w+)|\[(\d+)\]")
 
 
 def with_items(payloads: DataFrame, path: str, item_schema: str) -> DataFrame:
     """Add ``readable`` and ``items``: the list at ``path``, null if the body has none.
 
-    A body is readable if it is one well-formed JSON value. Of repeated keys the last counts. Spark
-    offers that only as a setting of the session, which it reads when a query runs, so this turns
-    it on and leaves it on. A well-formed body that is too large for a variant fails the job.
+    A body of any size is readable if it is one well-formed JSON value. Of repeated keys the last
+    counts, and an item or field of the wrong shape is null.
     """
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever follows the first value. So the body goes into a list before its
     # own hash, which comes out as the second element only if the body was exactly one value.
-    seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
-    has_seal = F.try_variant_get("document", "$[1]", "bigint").eqNullSafe(seal)
-    is_large = F.col("document").isNull() & (F.octet_length("body") >= LARGE_BODY_BYTES)
-    failure = F.raise_error(F.format_string(TOO_LARGE, "payload_id"))
-    readable = F.when(is_large & (F.json_array_length(sealed) == 2), failure).otherwise(has_seal)
-    items = F.try_variant_get("document", path.replace("$", "$[0]"), f"array<{item_schema}>")
-    parsed = spread(payloads).withColumn("document", F.try_parse_json(sealed))
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]"))
+    tree = F.when(F.octet_length("body") < LARGE_BODY_BYTES, F.try_parse_json(sealed))
+    texts = F.call_function("from_json", sealed, F.lit("array<string>"), F.expr(STRICT))
+    parsed = (
+        spread(payloads)
+        .withColumn("tree", tree)
+        .withColumn("texts", F.when(F.col("tree").isNull(), texts))
+    )
+    last = F.coalesce(F.try_variant_get("tree", "$[1]", "string"), F.get("texts", 1))
+    readable, list_type = last.eqNullSafe(seal), f"array<{item_schema}>"
+    streamed = F.expr(_typed(_text_at("get(texts, 0)", path), DataType.fromDDL(list_type)))
+    items = F.when(F.col("tree").isNull(), streamed).otherwise(
+        F.try_variant_get("tree", path.replace("$", "$[0]"), list_type)
+    )
     return parsed.select(
         *payloads.columns, readable.alias("readable"), F.when(readable, items).alias("items")
     )
@@ -42,3 +53,35 @@ def explode_items(parsed: DataFrame, position: str = "position", item: str = "it
     carried = [name for name in parsed.columns if name not in ("body", "items")]
     exploded = parsed.select(*carried, F.posexplode_outer("items").alias(position, item))
     return exploded.where(F.col(position).isNotNull() | ~F.col("readable"))
+
+
+def _elements(text: str) -> str:
+    return f"from_json({text}, 'array<string>', {STRICT})"
+
+
+def _members(text: str, names: list[str]) -> str:
+    return f"from_json({text}, '{', '.join(f'`{name}` string' for name in names)}', {STRICT})"
+
+
+def _text_at(text: str, path: str) -> str:
+    """SQL for the part of a JSON text that a path of keys and list places leads to."""
+    for key, place in PATH_STEP.findall(path):
+        text = f"{_members(text, [key])}.`{key}`" if key else f"get({_elements(text)}, {place})"
+    return text
+
+
+def _typed(text: str, kind: DataType, depth: int = 0) -> str:
+    """SQL that reads a JSON text as ``kind``, one level at a time."""
+    part = f"part_{depth}"
+    if isinstance(kind, ArrayType):
+        element = _typed(part, kind.elementType, depth + 1)
+        return f"transform({_elements(text)}, {part} -> {element})"
+    if not isinstance(kind, StructType):
+        return f"try_cast({text} AS {kind.simpleString()})"
+    fields = ", ".join(
+        f"'{field.name}', {_typed(f'{part}.`{field.name}`', field.dataType, depth + 1)}"
+        for field in kind
+    )
+    # As the argument of a lambda, the object is parsed once instead of once per field.
+    built = f"transform(array({_members(text, kind.names)}), {part} -> named_struct({fields}))[0]"
+    return f"if(startswith({text}, '{{'), {built}, NULL)"

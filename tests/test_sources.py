@@ -11,9 +11,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gridlens.plans import feeds
-from gridlens.sources import downloads, eia, estimates, feed, owid, rte, worldbank
+from gridlens.sources import downloads, eia, estimates, feed, json_bodies, owid, rte, worldbank
 from gridlens.sources.csv_bodies import split_lines
 from gridlens.sources.json_bodies import with_items
+from gridlens.sources.tables import read_table
+from gridlens.storage.loading import feed_report, load_feeds
+from gridlens.storage.scratch import materialize
+from gridlens.storage.store import ObservationStore
 from gridlens.storage.table import Table
 from tests.support import at, frame, values, write_tables
 
@@ -182,17 +186,45 @@ def test_the_last_of_repeated_keys_counts_on_any_session(spark, tmp_path):
     assert values(feeds.payload_audit(spark.newSession(), data_dir), "status") == [("ok",)] * 3
 
 
-def test_a_body_must_be_exactly_one_json_value(spark):
+def test_reading_json_leaves_the_session_unchanged(spark, awkward_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert feeds.rte_flatten(session, awkward_dir).count() > 0
+    assert session.conf.getAll == before
+
+
+def test_a_body_must_be_exactly_one_json_value(spark, either_size):
     sound = ["null", " [1]\n", '"]"']
-    broken = ["", "[1", "[1]]", "[1],2", "[1] x", "{}]  ", "['a']"]
+    broken = ["", "[1", "[1]]", "[1],2", "[1] x", "{}]  ", "['a']", "[NaN]", '"\t"', "[01]"]
     parsed = with_items(bodies(spark, "eia_payloads", *sound, *broken), "$", "int")
     verdicts = dict(values(parsed, "body", "readable"))
     assert verdicts == {text: text in sound for text in sound + broken}
     assert values(parsed.dropna(subset="items"), "items") == [([1],)]
 
 
-def test_a_body_too_large_to_parse_fails_the_job(spark):
-    body = F.concat(F.lit("["), F.repeat(F.lit("1e0,"), 11_000_000 + F.col("id")), F.lit("0]"))
-    payloads = spark.range(1).select(F.lit(77).alias("payload_id"), body.alias("body"))
-    with pytest.raises(Exception, match="payload 77 is too large"):
-        with_items(payloads, "$[0]", "int").select("readable").collect()
+@pytest.mark.parametrize("source", [worldbank, rte, eia])
+def test_streamed_bodies_give_the_same_items_as_trees(spark, awkward_dir, monkeypatch, source):
+    payloads = read_table(spark, awkward_dir, f"{source.SOURCE}_payloads")
+    as_trees = values(source.parse(payloads), "payload_id", "readable", "items")
+    monkeypatch.setattr(json_bodies, "LARGE_BODY_BYTES", 0)
+    assert values(source.parse(payloads), "payload_id", "readable", "items") == as_trees
+
+
+def test_a_body_too_large_for_a_variant_is_loaded_whole(spark, tmp_path):
+    n_readings, filler = 30_000, "x" * 4500
+    start = F.date_format(F.timestamp_seconds(1800 * F.col("id")), "yyyy-MM-dd'T'HH:mm:ssXXX")
+    reading = f'{{"start_date": "%s", "value": %d, "note": "{filler}"}}'
+    readings = F.array_join(F.collect_list(F.format_string(reading, start, "id")), ",")
+    body = F.concat(F.lit('{"consumption": [7, {"values": ["junk",'), readings, F.lit("]}]}"))
+    request = bodies(spark, "rte_payloads", None, country_code=None).drop("body").first().asDict()
+    payloads = materialize(
+        spark.range(n_readings)
+        .select(body.alias("body"), *(F.lit(entry).alias(name) for name, entry in request.items()))
+        .to(bodies(spark, "rte_payloads").schema)
+    )
+    assert values(payloads.select(F.try_parse_json("body").isNull())) == [(True,)]
+
+    store = ObservationStore(spark, str(tmp_path))
+    report = feed_report(load_feeds(store, [rte.feed(payloads, start="1970-01-01")]))
+    assert values(report, "unreadable", "dropped", "inserted") == [(0, 1, n_readings)]
+    assert store.read().where(F.unix_seconds("timestamp") != 1800 * F.col("value")).isEmpty()
