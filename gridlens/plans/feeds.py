@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators.joins import stack
 from gridlens.sources import audit, downloads, eia, feed, owid, rte, worldbank
 from gridlens.sources.tables import read_table
-from gridlens.storage.scratch import output_folder, scratch_folder
+from gridlens.storage.scratch import materialize, output_folder, scratch_folder, scratch_scope
 from gridlens.storage.table import publish
 
 log = logging.getLogger(__name__)
@@ -18,18 +18,23 @@ log = logging.getLogger(__name__)
 def owid_csv_scan(spark: SparkSession, data_dir: str, *, csv_dir: str | None = None) -> DataFrame:
     """Read a folder of country-year CSV files with differing headers into one typed table.
 
-    Without ``csv_dir``, the data folder's downloads are first landed as files in a new folder.
+    Every file is read once, and a large one by many tasks. Without ``csv_dir``, the data folder's
+    downloads are first landed as files in a new folder.
     """
-    if csv_dir is None:
-        csv_dir = scratch_folder(spark, "landed-csv")
-        downloads.land(read_table(spark, data_dir, "owid_files").drop("fetched_at"), csv_dir, "csv")
-    lines = owid.parse_lines(downloads.read_landed(spark, csv_dir), required=owid.NAMED_LINES)
-    skipped = lines.agg(
-        F.count_if(F.col("position").isNotNull() & ~F.col("intact")).alias("lines"),
-        F.count_if(~F.col("readable")).alias("files"),
-    )
-    log.info("Skipped as broken: %s", skipped.first().asDict())
-    return owid.wide_table(lines)
+    with scratch_scope():
+        if csv_dir is None:
+            csv_dir = scratch_folder(spark, "landed-csv")
+            files = read_table(spark, data_dir, "owid_files")
+            downloads.land(files.drop("fetched_at"), csv_dir, "csv")
+        skipped = Observation()
+        lines = owid.read_lines(spark, csv_dir).observe(
+            skipped,
+            F.count_if(F.col("position").isNotNull() & ~F.col("intact")).alias("lines"),
+            F.count_if(~F.col("readable")).alias("files"),
+        )
+        table = materialize(owid.wide_table(lines), outlive_scope=True)
+    log.info("Skipped as broken: %s", skipped.get)
+    return table
 
 
 def owid_select(

@@ -23,7 +23,7 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith(QUOTE) & field.endswith(QUOTE), inner).otherwise(field)
 
 
-def _fields(line: Column) -> Column:
+def fields_of(line: Column) -> Column:
     """The fields of a line; null if a quote is left open."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), 1)
     quotes_close = F.regexp_count(line, F.lit(QUOTE)) % 2 == 0
@@ -41,27 +41,37 @@ def split_lines(files: DataFrame, columns: Sequence[str], required: Sequence[str
     ``places`` says where the header has each of ``columns``, with -1 for an absent one.
     """
     text = F.ltrim("body", F.lit(BYTE_ORDER_MARK))
-    records = F.transform(F.array_remove(F.split(text, LINE_END), ""), _fields)
-    header = F.get("records", 0)
-    places = F.transform(F.lit(list(columns)), lambda name: F.array_position(header, name) - 1)
-    lacking = F.array_except(F.lit(list(required)).cast("array<string>"), header)
+    records = F.transform(F.array_remove(F.split(text, LINE_END), ""), fields_of)
     data_lines = F.when(F.col("readable"), F.slice("records", 2, F.array_size("records")))
     lines = (
         spread(files)
         .select("payload_id", records.alias("records"))
-        .withColumns(
-            {
-                "readable": F.array_size(lacking).eqNullSafe(0),
-                "width": F.array_size(header),
-                "places": places.cast("array<int>"),
-            }
-        )
+        .withColumns(header_layout(F.get("records", 0), columns, required))
         .select("*", F.posexplode_outer(data_lines).alias("position", "fields"))
         .where(F.col("position").isNotNull() | ~F.col("readable"))
-        .withColumn("intact", F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False)))
     )
+    return named_cells(lines, columns)
+
+
+def header_layout(
+    header: Column, columns: Sequence[str], required: Sequence[str]
+) -> dict[str, Column]:
+    """What the fields of a header say of their file: ``readable``, ``width`` and ``places``."""
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position(header, name) - 1)
+    lacking = F.array_except(F.lit(list(required)).cast("array<string>"), header)
+    return {
+        "readable": F.array_size(lacking).eqNullSafe(0),
+        "width": F.array_size(header),
+        "places": places.cast("array<int>"),
+    }
+
+
+def named_cells(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The result of ``split_lines``, from lines with their ``fields`` and ``header_layout``."""
+    intact = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
     cells = [
         f"if(intact, nullif(get(fields, places[{number}]), ''), NULL) AS `{name}`"
         for number, name in enumerate(columns)
     ]
-    return lines.selectExpr("payload_id", "readable", "places", "position", "intact", *cells)
+    judged = lines.withColumn("intact", intact)
+    return judged.selectExpr("payload_id", "readable", "places", "position", "intact", *cells)

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators.joins import join_lookup, spread
@@ -46,21 +46,36 @@ def land(downloads: DataFrame, folder: str, extension: str) -> None:
         downloads.drop("body").write.parquet(f"{folder}/{MANIFEST}/rows")
 
 
-def read_landed(spark: SparkSession, folder: str, request: Sequence[str] = ()) -> DataFrame:
-    """One row per file of a landing folder, which must exist.
+def list_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``payload_id``, ``address`` and size of every file of a landing folder, unread.
+
+    ``file`` is the ``_metadata.file_path`` that any scan of it reports.
+    """
+    return spark.read.load(folder, "binaryFile").select(
+        _payload_id(),
+        F.col("path").alias("address"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("n_bytes"),
+    )
+
+
+def read_landed(
+    spark: SparkSession, folder: str, request: Sequence[str] = (), max_bytes: int | None = None
+) -> DataFrame:
+    """One row per file of a landing folder, which must exist; with ``max_bytes``, per small file.
 
     ``fetched_at`` and the text columns named in ``request`` come from the manifest. For a file that
     it does not list, they come from the modification time and from folder levels such as
     ``indicator=...``. Where a path holds no ``payload_id=N``, that time also stands in for the id,
     so that earlier downloads still come first.
     """
-    modified = F.col("_metadata.file_modification_time")
-    named_id = F.regexp_extract("_metadata.file_path", PAYLOAD_IN_PATH, 1).try_cast("bigint")
     files = spark.read.schema("body string").text(folder, wholetext=True)
+    if max_bytes is not None:
+        files = files.where(F.col("_metadata.file_size") <= max_bytes)
     levels = {name: files[name] for name in files.columns}
     files = files.select(
-        F.coalesce(named_id, F.unix_micros(modified)).alias("payload_id"),
-        modified.alias("fetched_at"),
+        _payload_id(),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
         *(F.lit(levels.get(name)).cast("string").alias(name) for name in request),
         "body",
     )
@@ -74,3 +89,8 @@ def read_landed(spark: SparkSession, folder: str, request: Sequence[str] = ()) -
         .withColumns({name: F.coalesce(F.col("listed")[name], name) for name in known})
         .drop("listed")
     )
+
+
+def _payload_id() -> Column:
+    named = F.regexp_extract("_metadata.file_path", PAYLOAD_IN_PATH, 1).try_cast("bigint")
+    return F.coalesce(named, F.unix_micros("_metadata.file_modification_time")).alias("payload_id")

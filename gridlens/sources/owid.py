@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import utc
 from gridlens.functions.numbers import parse_number
 from gridlens.sources.csv_bodies import split_lines
+from gridlens.sources.csv_files import scan_lines
 from gridlens.sources.feed import as_feed
 
 SOURCE = "owid"
@@ -50,9 +51,12 @@ NAMED_LINES = ("country", "year")
 
 def parse_lines(files: DataFrame, required: Sequence[str] = ("year",)) -> DataFrame:
     """The lines of the files with typed cells, broken ones included; see ``split_lines``."""
-    numbers = {name: parse_number(name) for name in NUMBER_COLUMNS}
-    lines = split_lines(files, WIDE_COLUMNS, required)
-    return lines.withColumns({"year": utc.parse_year(F.col("year")), **numbers})
+    return _typed(split_lines(files, WIDE_COLUMNS, required))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The named lines of a folder of files of any size, with typed cells; see ``scan_lines``."""
+    return _typed(scan_lines(spark, folder, WIDE_COLUMNS, NAMED_LINES))
 
 
 def wide_table(lines: DataFrame) -> DataFrame:
@@ -67,8 +71,12 @@ def is_tracked(countries: Sequence[str] | None = None) -> Column:
 
 def feed(files: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
     """The feed for the store: the filled metric cells of the chosen countries' coded lines."""
-    lines = parse_lines(files, required=NAMED_LINES)
-    return _unpivot(lines, sound=F.col("iso_code").isNotNull(), wanted=is_tracked(countries))
+    return feed_of_lines(parse_lines(files, required=NAMED_LINES), is_tracked(countries))
+
+
+def feed_of_lines(lines: DataFrame, wanted: Column) -> DataFrame:
+    """``feed`` for lines that are parsed already, of which those that are ``wanted`` are offered."""
+    return _unpivot(lines, sound=F.col("iso_code").isNotNull(), wanted=wanted)
 
 
 def full_feed(files: DataFrame) -> DataFrame:
@@ -76,6 +84,11 @@ def full_feed(files: DataFrame) -> DataFrame:
     return _unpivot(parse_lines(files), sound=F.lit(True), wanted=F.lit(True))
 
 
+def _typed(lines: DataFrame) -> DataFrame:
+    numbers = {name: parse_number(name) for name in NUMBER_COLUMNS}
+    return lines.withColumns({"year": utc.parse_year(F.col("year")), **numbers})
+
+
 def _unpivot(lines: DataFrame, sound: Column, wanted: Column) -> DataFrame:
     """A line's metric cells are its items. Those to offer get a row each; the other filled cells
     share one row, and so do the empty ones."""
