@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from gridlens.plans import countries, feeds, loads, models, oil, power, store, streams, telemetry
 from gridlens.session import build_session
+from gridlens.sources.feed import Feed
 from gridlens.storage.table import publish
 
 JOB_MODULES = (loads, feeds, store, countries, power, oil, telemetry, models, streams)
@@ -50,7 +51,7 @@ def _option_kind(parameter: inspect.Parameter) -> dict:
         return {"type": parameter.annotation}
     if parameter.annotation == tuple[int, int]:
         return {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}
-    if parameter.annotation == Sequence[str] | None:
+    if parameter.annotation in (Sequence[str] | None, Sequence[Feed | str]):
         return {"nargs": "+"}
     return {}
 

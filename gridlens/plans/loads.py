@@ -2,9 +2,13 @@
 
 A feed is read from its table in the data folder or, given ``downloads_dir``, from the raw files in
 that folder's ``owid``, ``worldbank``, ``rte`` or ``eia`` subfolder.
+
+The full loads also take ``extra_feeds``. Each is a ``Feed``, or names a function of the session and
+the data folder that returns one, as in ``my_package.feeds:meters``.
 """
 
 import logging
+import pkgutil
 from collections.abc import Sequence
 from functools import partial
 
@@ -17,6 +21,7 @@ from gridlens.plans.inputs import existing_store, open_store, read_observations
 from gridlens.schema import KEY, OBSERVATION_COLUMNS
 from gridlens.sources import catalog, eia, estimates, owid, rte, worldbank
 from gridlens.sources.catalog import Scope
+from gridlens.sources.feed import Feed
 from gridlens.sources.tables import TABLE_SCHEMAS, has_table, read_table, table_path
 from gridlens.storage.loading import feed_report, load_feeds, load_in_commits, pending_loads
 from gridlens.storage.scratch import output_folder, scratch_folder, scratch_scope
@@ -26,8 +31,6 @@ from gridlens.storage.table import Table, publish
 log = logging.getLogger(__name__)
 
 FULL_LOAD = Scope(country_codes=worldbank.TRACKED_CODES)
-# A backfill turns the register of countries into filters, so it must stay this small.
-MAX_COUNTRIES = 10_000
 
 
 def ingest_all(
@@ -37,13 +40,13 @@ def ingest_all(
     store_dir: str | None = None,
     downloads_dir: str | None = None,
     half_hourly: bool = True,
+    extra_feeds: Sequence[Feed | str] = (),
 ) -> DataFrame:
     """Load every feed into the store and summarise the store per country.
 
     The half-hourly feed is left out if it is switched off or has no table.
     """
-    inputs = _all_inputs(spark, data_dir, downloads_dir, half_hourly)
-    store = _load(open_store(spark, data_dir, store_dir), inputs, FULL_LOAD).store
+    store = _load_all(spark, data_dir, store_dir, downloads_dir, extra_feeds, half_hourly).store
     return inventory.growth_by_country(store.read(), store.appended())
 
 
@@ -55,35 +58,57 @@ def ingest_and_report(
     downloads_dir: str | None = None,
     report_dir: str | None = None,
     half_hourly: bool = True,
+    extra_feeds: Sequence[Feed | str] = (),
 ) -> DataFrame:
     """Load every feed, then publish each country's access gap, transition tier and volatility."""
-    inputs = _all_inputs(spark, data_dir, downloads_dir, half_hourly)
-    store = _load(open_store(spark, data_dir, store_dir), inputs, FULL_LOAD).store
+    store = _load_all(spark, data_dir, store_dir, downloads_dir, extra_feeds, half_hourly).store
     report = indicators.country_report(store.read())
     return publish(report, output_folder(spark, report_dir, "country-report"))
 
 
+def custom_feed_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    downloads_dir: str | None = None,
+    extra_feeds: Sequence[Feed | str] = ("gridlens.sources.grid_readings:telemetry_feed",),
+) -> DataFrame:
+    """Run the full load with feeds of the caller's own; returns the inserted rows of all feeds.
+
+    By default the added feed is the data folder's grid telemetry. Each feed's counts and its
+    rejected rows are kept with the load.
+    """
+    load = _load_all(spark, data_dir, store_dir, downloads_dir, extra_feeds)
+    return load.inserted().select(F.col("lot").alias("feed"), *OBSERVATION_COLUMNS)
+
+
 def feed_load_report(
     spark: SparkSession,
     data_dir: str,
     *,
     store_dir: str | None = None,
     downloads_dir: str | None = None,
+    extra_feeds: Sequence[Feed | str] = (),
 ) -> DataFrame:
     """Load every feed, and account per feed for each body and each item of that load.
 
     An item is dropped as unusable, skipped as not asked for, or offered to the store, where it is
-    a duplicate or is inserted. A feed with nothing to load has a row of zeros.
+    a duplicate or is inserted. A feed with nothing to load has a row of zeros. Only added feeds can
+    offer rows that the store refuses, so with them there is also a count of those ``rejected``.
     """
-    inputs = _all_inputs(spark, data_dir, downloads_dir)
-    report = feed_report(_load(open_store(spark, data_dir, store_dir), inputs, FULL_LOAD))
+    with scratch_scope():
+        feeds = _all_feeds(spark, data_dir, downloads_dir, extra_feeds)
+        report = feed_report(load_feeds(open_store(spark, data_dir, store_dir), feeds))
     downloaded = (
-        rows.select(F.lit(source).alias("feed"), F.lit(1).alias("bodies"))
-        for source, rows in inputs.items()
-        if source in catalog.FILE_TYPES
+        feed.downloads.select(F.lit(feed.name).alias("feed"), F.lit(1).alias("bodies"))
+        for feed in feeds
+        if feed.downloads is not None
     )
-    every_feed = spark.range(1).select(F.explode(F.lit(list(catalog.INPUT_TABLES))).alias("feed"))
-    outcomes = ("dropped", "skipped", "offered", "duplicates", "inserted")
+    names = [*catalog.INPUT_TABLES, *(feed.name for feed in feeds)]
+    every_feed = spark.range(1).select(F.explode(F.lit(names)).alias("feed"))
+    refused = ["rejected"] if extra_feeds else []
+    outcomes = ("dropped", "skipped", "offered", *refused, "duplicates", "inserted")
     counts = {
         "bodies": F.col("bodies"),
         "unreadable_bodies": F.col("unreadable"),
@@ -107,6 +132,7 @@ def download_backfill(
     end: str | None = None,
     estimate_years: tuple[int, int] = (2018, 2024),
     region: str | None = None,
+    extra_feeds: Sequence[Feed | str] = (),
 ) -> DataFrame:
     """Backfill the store from a folder of raw downloads; returns the inserted rows.
 
@@ -114,12 +140,9 @@ def download_backfill(
     Without ``downloads_dir``, the data folder's download tables are first landed as files.
     """
     register = read_table(spark, data_dir, "countries")
-    listed = register.take(MAX_COUNTRIES + 1)
-    if len(listed) > MAX_COUNTRIES:
-        raise ValueError(f"The countries table has more than {MAX_COUNTRIES} rows.")
     scope = Scope(
-        countries=countries or [row.country_name for row in listed],
-        country_codes=country_codes or [row.country_code for row in listed],
+        countries=countries or register,
+        country_codes=country_codes or register,
         years=years,
         start=start,
         end=end,
@@ -130,8 +153,7 @@ def download_backfill(
         if downloads_dir is None:
             downloads_dir = scratch_folder(spark, "downloads")
             catalog.land_downloads(spark, data_dir, downloads_dir)
-        inputs = _all_inputs(spark, data_dir, downloads_dir)
-        load = _load(open_store(spark, data_dir, store_dir), inputs, scope)
+        load = _load_all(spark, data_dir, store_dir, downloads_dir, extra_feeds, scope=scope)
     return load.inserted().select(*OBSERVATION_COLUMNS)
 
 
@@ -286,20 +308,39 @@ def lost_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.lost_revisions(incoming, read_observations(spark, data_dir))
 
 
-def _all_inputs(
-    spark: SparkSession, data_dir: str, downloads_dir: str | None, half_hourly: bool = True
-) -> dict[str, DataFrame]:
-    """The input of each feed. Beside a download folder, even the area profiles are optional."""
+def _all_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    downloads_dir: str | None,
+    extra_feeds: Sequence[Feed | str],
+    half_hourly: bool = True,
+    scope: Scope = FULL_LOAD,
+) -> list[Feed]:
+    """The built-in feeds, then the added ones. Beside a download folder, profiles are optional."""
     sources = list(catalog.INPUT_TABLES)
     if not (half_hourly and (downloads_dir or has_table(spark, data_dir, "rte_payloads"))):
         sources.remove(rte.SOURCE)
     if downloads_dir and not has_table(spark, data_dir, "area_profiles"):
         sources.remove(estimates.SOURCE)
-    return {name: catalog.read_input(spark, name, data_dir, downloads_dir) for name in sources}
+    added = (
+        pkgutil.resolve_name(feed)(spark, data_dir) if isinstance(feed, str) else feed
+        for feed in extra_feeds
+    )
+    return [*(scope.feed(spark, name, data_dir, downloads_dir) for name in sources), *added]
 
 
-def _load(store: ObservationStore, inputs: dict[str, DataFrame], scope: Scope) -> Load:
-    return load_feeds(store, [scope.feed(source, rows) for source, rows in inputs.items()])
+def _load_all(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None,
+    downloads_dir: str | None,
+    extra_feeds: Sequence[Feed | str],
+    half_hourly: bool = True,
+    scope: Scope = FULL_LOAD,
+) -> Load:
+    with scratch_scope():
+        feeds = _all_feeds(spark, data_dir, downloads_dir, extra_feeds, half_hourly, scope)
+        return load_feeds(open_store(spark, data_dir, store_dir), feeds)
 
 
 def _load_feed(
@@ -310,6 +351,7 @@ def _load_feed(
     downloads_dir: str | None,
     store_dir: str | None,
 ) -> DataFrame:
-    inputs = {source: catalog.read_input(spark, source, data_dir, downloads_dir)}
-    load = _load(open_store(spark, data_dir, store_dir), inputs, scope)
+    with scratch_scope():
+        feed = scope.feed(spark, source, data_dir, downloads_dir)
+        load = load_feeds(open_store(spark, data_dir, store_dir), [feed])
     return load.inserted().select(*OBSERVATION_COLUMNS)

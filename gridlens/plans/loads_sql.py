@@ -71,14 +71,29 @@ FROM (FROM ({_inserted(_REGISTERED_LINES)})
       UNION ALL FROM ({_estimates(2024)})) AS loaded
 LEFT JOIN countries ON loaded.country_code = countries.country_code"""
 
-_LOADED_STORE = f"""
-SELECT id, {OBSERVATION} FROM observations
-UNION ALL SELECT NULL, * FROM ({OWID_INGEST})
-UNION ALL SELECT NULL, * FROM ({WORLDBANK_INGEST})
+_FULL_LOAD = f"""
+FROM ({OWID_INGEST})
+UNION ALL FROM ({WORLDBANK_INGEST})
     WHERE country_code IN ('NGA', 'GAB', 'ZAF', 'KEN', 'ETH', 'GHA', 'CIV', 'SEN', 'CMR', 'COD')
-UNION ALL SELECT NULL, * FROM ({SEASONAL_ESTIMATE})
-UNION ALL SELECT NULL, * FROM ({RTE_INGEST})
-UNION ALL SELECT NULL, * FROM ({EIA_INGEST})"""
+UNION ALL FROM ({SEASONAL_ESTIMATE})
+UNION ALL FROM ({RTE_INGEST})
+UNION ALL FROM ({EIA_INGEST})"""
+
+_LOADED_STORE = f"""
+SELECT id, {OBSERVATION} FROM observations UNION ALL SELECT NULL, * FROM ({_FULL_LOAD})"""
+
+_TELEMETRY_OFFERS = """
+SELECT row_id, read_at AS timestamp, country_code, country_name, region, metric,
+       if(isfinite(value), value, NULL) AS value, 'MW' AS unit, 'grid_' || grid_id AS source,
+       'ok' AS quality_flag
+FROM (SELECT *, unnest(['generation_mw', 'demand_mw']) AS metric,
+             unnest([generation_mw, load_mw]) AS value FROM grid_telemetry)
+JOIN grids USING (grid_id) LEFT JOIN countries USING (country_code)
+WHERE country_code IS NOT NULL"""
+
+CUSTOM_FEED_INGEST = f"""
+SELECT source AS feed, * FROM ({_FULL_LOAD})
+UNION ALL SELECT 'telemetry', * FROM ({_inserted(_TELEMETRY_OFFERS, "row_id")})"""
 
 INGEST_ALL = f"""
 SELECT country_code, count(*) AS total_rows, count(*) - count(id) AS inserted_rows,

@@ -1,13 +1,15 @@
-"""The feeds that a load can draw on, where their input lies, and what the load takes of it."""
+"""The built-in feeds, where their input lies, and what a load takes of it."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators.joins import join_lookup
 from gridlens.sources import downloads, eia, estimates, owid, rte, worldbank
+from gridlens.sources.feed import OFFERED, SKIPPED, Feed
 from gridlens.sources.tables import TABLE_SCHEMAS, read_table
 from gridlens.storage.files import Location
 
@@ -26,10 +28,11 @@ FILE_TYPES = {owid.SOURCE: "csv", worldbank.SOURCE: "json", rte.SOURCE: "json",
 class Scope:
     """What a load takes from the feeds. All ranges include both ends."""
 
-    # Names of the countries in the country-year files; by default the tracked ones.
-    countries: Sequence[str] | None = None
+    # Names of the countries in the country-year files; by default the tracked ones. Like the codes
+    # below, they may be a list or a table of any size, here with a ``country_name``.
+    countries: Sequence[str] | DataFrame | None = None
     # Codes and years of the yearly indicators; by default all countries.
-    country_codes: Sequence[str] | None = None
+    country_codes: Sequence[str] | DataFrame | None = None
     years: tuple[int, int] = worldbank.YEARS
     # The time range of half-hourly demand; by default the 30 days up to each download.
     start: str | None = None
@@ -39,16 +42,38 @@ class Scope:
     # keeps the region of its feed.
     region: str | DataFrame | None = None
 
-    def feed(self, source: str, rows: DataFrame) -> DataFrame:
-        """A feed for the store, from its downloads or, for estimates, the area profiles."""
-        readers = {
-            owid.SOURCE: lambda: owid.feed(rows, self.countries),
-            worldbank.SOURCE: lambda: worldbank.feed(rows, self.country_codes, self.years),
-            estimates.SOURCE: lambda: estimates.feed(rows, self.estimate_years),
-            rte.SOURCE: lambda: rte.feed(rows, start=self.start, end=self.end),
-            eia.SOURCE: lambda: eia.feed(rows),
-        }
-        return self._with_regions(readers[source]())
+    def feed(
+        self, spark: SparkSession, source: str, data_dir: str, downloads_dir: str | None = None
+    ) -> Feed:
+        """A built-in feed, on the input that ``read_input`` finds for it."""
+        rows = read_input(spark, source, data_dir, downloads_dir)
+        folder, bodies = _landing_folder(spark, source, downloads_dir), None
+        if source in FILE_TYPES:
+            bodies = downloads.list_landed(spark, folder) if folder else rows
+        if source == owid.SOURCE and folder:
+            rows = owid.read_lines(spark, folder)
+        elif source == owid.SOURCE:
+            rows = owid.parse_lines(rows, required=owid.NAMED_LINES)
+        items = {
+            owid.SOURCE: self._country_years,
+            worldbank.SOURCE: self._indicators,
+            estimates.SOURCE: partial(estimates.feed, years=self.estimate_years),
+            rte.SOURCE: partial(rte.feed, start=self.start, end=self.end),
+            eia.SOURCE: eia.feed,
+        }[source]
+        return Feed(source, rows, lambda rows: self._with_regions(items(rows)), downloads=bodies)
+
+    def _country_years(self, lines: DataFrame) -> DataFrame:
+        if not isinstance(self.countries, DataFrame):
+            return owid.feed_of_lines(lines, owid.is_tracked(self.countries))
+        items = owid.feed_of_lines(lines, wanted=F.lit(True))
+        return _skip_unlisted(items, self.countries, "country_name")
+
+    def _indicators(self, payloads: DataFrame) -> DataFrame:
+        if not isinstance(self.country_codes, DataFrame):
+            return worldbank.feed(payloads, self.country_codes, self.years)
+        items = worldbank.feed(payloads, years=self.years)
+        return _skip_unlisted(items, self.country_codes, "country_code")
 
     def _with_regions(self, items: DataFrame) -> DataFrame:
         if self.region is None:
@@ -77,10 +102,24 @@ def read_input(
     table = INPUT_TABLES[source]
     if downloads_dir is None or source not in FILE_TYPES:
         return read_table(spark, data_dir, table)
-    if not Location(spark, downloads_dir).exists():
-        raise FileNotFoundError(f"There is no download folder {downloads_dir}.")
     nothing = spark.read.schema(TABLE_SCHEMAS[table]).parquet()
-    if not Location(spark, f"{downloads_dir}/{source}").exists():
+    if not (folder := _landing_folder(spark, source, downloads_dir)):
         return nothing
     request = nothing.drop("payload_id", "fetched_at", "body").columns
-    return downloads.read_landed(spark, f"{downloads_dir}/{source}", request)
+    return downloads.read_landed(spark, folder, request)
+
+
+def _landing_folder(spark: SparkSession, source: str, downloads_dir: str | None) -> str | None:
+    if downloads_dir is None:
+        return None
+    if not Location(spark, downloads_dir).exists():
+        raise FileNotFoundError(f"There is no download folder {downloads_dir}.")
+    folder = f"{downloads_dir}/{source}"
+    return folder if Location(spark, folder).exists() else None
+
+
+def _skip_unlisted(items: DataFrame, register: DataFrame, key: str) -> DataFrame:
+    listed = register.select(key).dropna().distinct().withColumn("is_listed", F.lit(True))
+    is_unlisted = (F.col("status") == OFFERED) & F.col("is_listed").isNull()
+    status = F.when(is_unlisted, SKIPPED).otherwise(F.col("status"))
+    return join_lookup(items, listed, [key]).withColumn("status", status).drop("is_listed")

@@ -1,16 +1,20 @@
 """The shape that every feed ends in: observation columns, provenance and a status per item.
 
-To add a feed, write a function from its downloads to ``as_feed`` and hand the result to
-``gridlens.storage.loading.load_feeds``.
+To add a feed of your own, describe it as a ``Feed`` and hand that to a load:
+
+    meters = Feed("meters", rows, {"timestamp": "read_at", "country_code": "area",
+                                   "metric": F.lit("demand_mw"), "value": "kw / 1000"})
+    loads.ingest_all(spark, data_dir, extra_feeds=[meters])
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.operators.offers import provenance
-from gridlens.schema import OBSERVATION_COLUMNS
+from gridlens.operators.offers import fit_schema, provenance
+from gridlens.schema import ARRIVAL, OBSERVATION_COLUMNS, REQUIRED
 
 # An item is offered to the store, skipped as sound but not asked for, or dropped as unusable.
 # A body that cannot be read at all gives one unreadable row.
@@ -18,6 +22,54 @@ OFFERED = "offered"
 SKIPPED = "skipped"
 DROPPED = "dropped"
 UNREADABLE = "unreadable"
+ACCOUNTING = ("status", "n_items", "lot", *ARRIVAL)
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A named input, and how it maps to observations.
+
+    ``mapping`` gives observation columns as columns or SQL expressions over ``rows``, or is a
+    function from ``rows`` to a table with such columns. Without one, ``rows`` have them already.
+    A mapping that also leaves items out, and wants them counted, ends in ``as_feed``.
+    """
+
+    name: str
+    rows: DataFrame
+    mapping: Mapping[str, Column | str] | Callable[[DataFrame], DataFrame] | None = None
+    # A whole-number column that says which of several rows for a key came first. Without it, they
+    # are ranked by their other columns.
+    arrival: str | None = None
+    # One row per download, if the feed has any to count.
+    downloads: DataFrame | None = None
+
+    def items(self) -> DataFrame:
+        """The mapped rows, fitted to the observation schema and accounted to this feed.
+
+        An entry of the wrong type becomes null, so the store rejects its row if it is required.
+        ``source`` defaults to the feed's name. A required column that is absent is an error.
+        """
+        mapped = self._mapped()
+        if absent := [name for name in REQUIRED if name not in mapped.columns]:
+            raise ValueError(f"The feed {self.name} gives no {' or '.join(absent)}.")
+        if "source" not in mapped.columns:
+            mapped = mapped.withColumn("source", F.lit(self.name))
+        if set(ACCOUNTING) <= set(mapped.columns):
+            counted, order = ("status", "n_items"), map(F.col, ARRIVAL)
+        else:
+            counted = (F.lit(OFFERED).alias("status"), F.lit(1).alias("n_items"))
+            order = [F.col(self.arrival) if self.arrival else F.lit(0)]
+        return fit_schema(mapped, [*counted, *provenance(F.lit(self.name), *order)])
+
+    def _mapped(self) -> DataFrame:
+        if callable(self.mapping):
+            return self.mapping(self.rows)
+        entries = self.mapping or {}
+        if unknown := sorted(set(entries) - set(OBSERVATION_COLUMNS)):
+            raise ValueError(f"The feed {self.name} maps to unknown columns: {unknown}.")
+        return self.rows.withColumns(
+            {name: F.expr(how) if isinstance(how, str) else how for name, how in entries.items()}
+        )
 
 
 def as_feed(

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from gridlens.operators.instalments import instalments
 from gridlens.operators.joins import stack
 from gridlens.operators.offers import as_offers
+from gridlens.schema import PRECEDENCE
 from gridlens.sources import feed
+from gridlens.sources.feed import Feed
 from gridlens.storage.scratch import materialize, scratch_scope
 from gridlens.storage.store import Load, ObservationStore
 
@@ -22,17 +24,23 @@ REPORT_SCHEMA = ", ".join(["feed string", *(f"{name} bigint" for name in REPORT_
 
 
 def load_feeds(
-    store: ObservationStore, feeds: Sequence[DataFrame], loaded_at: datetime | None = None
+    store: ObservationStore, feeds: Sequence[Feed | DataFrame], loaded_at: datetime | None = None
 ) -> Load:
     """Append what is new in the feeds, and keep a report on each of them with the load.
 
     Bodies are parsed once, and all feeds share one pass over the store and one commit. A run that
-    stops early therefore changes nothing, and a repeated run inserts nothing.
+    stops early therefore changes nothing, and a repeated run inserts nothing. Where two feeds offer
+    the same key, the earlier feed wins, so adding one never changes what the others insert.
     """
     if not feeds:
         raise ValueError("There is no feed to load.")
+    names = [entry.name for entry in feeds if isinstance(entry, Feed)]
+    if len(set(names)) < len(names):
+        raise ValueError(f"Every feed of a load needs a name of its own, unlike {names}.")
     with scratch_scope():
-        items = materialize(_blank_unoffered(stack(*feeds)))
+        tables = (entry.items() if isinstance(entry, Feed) else entry for entry in feeds)
+        ranked = (rows.withColumn(PRECEDENCE, F.lit(rank)) for rank, rows in enumerate(tables))
+        items = materialize(_blank_unoffered(stack(*ranked)))
         load = store.prepare(feed.offers(items), loaded_at=loaded_at)
         report = load.account(items, LEFT_OUT).withColumnRenamed("lot", "feed")
         report.write.parquet(load.folder("report"))
