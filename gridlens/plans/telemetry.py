@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.risk import LABEL, is_labelled
 from gridlens.models import scorecard
 from gridlens.models.split import with_split
-from gridlens.operators import drift, risk, telemetry
+from gridlens.operators import drift, risk, shedding, telemetry
 from gridlens.plans.inputs import read_telemetry
 from gridlens.sources.tables import read_table
 from gridlens.storage.scratch import output_folder, releasing_scratch
@@ -41,6 +41,15 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(labelled.select("row_id", LABEL), [LABEL])
 
 
+@releasing_scratch
+def unserved_energy(
+    spark: SparkSession, data_dir: str, *, max_hold_hours: int = shedding.MAX_HOLD_HOURS
+) -> DataFrame:
+    """Load shedding per country and month: energy not served, hours in deficit and the peak."""
+    grids = read_table(spark, data_dir, "grids")
+    return shedding.unserved_energy(read_telemetry(spark, data_dir), grids, max_hold_hours)
+
+
 def low_generation_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grid's runs of days with critically low generation, and their outages."""
     return telemetry.low_generation_spells(read_telemetry(spark, data_dir))

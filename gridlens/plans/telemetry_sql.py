@@ -147,3 +147,33 @@ SELECT feature, live.period AS month_start, live.n_rows, live.n_missing, live.n_
        sum((live.share - past.share) * ln(live.share / past.share)) AS psi
 FROM shares AS live JOIN shares AS past USING (feature, month, bin)
 WHERE live.period IS NOT NULL AND past.period IS NULL GROUP BY ALL"""
+
+UNSERVED_ENERGY = f"""
+WITH kept AS (
+    SELECT grid_id, {utc("read_at")} AS since, load_mw,
+           greatest(load_mw - generation_mw, 0) AS deficit
+    FROM (FROM grid_telemetry QUALIFY row_id = max(row_id) OVER (PARTITION BY grid_id, read_at))
+    WHERE isfinite(generation_mw) AND isfinite(load_mw) AND generation_mw >= 0 AND load_mw >= 0),
+held AS (
+    SELECT *, least(lead(since) OVER (PARTITION BY grid_id ORDER BY since),
+                    since + INTERVAL 24 HOURS) AS until FROM kept),
+steps AS (
+    SELECT coalesce(country_code, 'UNK') AS country_code, opens::DATE AS month_start, grid_id,
+           load_mw, deficit, greatest(since, opens) AS begins,
+           least(until, opens + INTERVAL 1 MONTH) AS ends,
+           (epoch_us(ends) - epoch_us(begins)) / 3.6e9 AS hours
+    FROM (SELECT *, unnest(range(date_trunc('month', since), until, INTERVAL 1 MONTH)) AS opens
+          FROM held)
+    LEFT JOIN grids USING (grid_id)),
+levels AS (
+    SELECT country_code, month_start, instant, sum(deficit) AS level
+    FROM (SELECT DISTINCT country_code, month_start, begins AS instant FROM steps)
+    JOIN steps USING (country_code, month_start)
+    WHERE begins <= instant AND instant < ends GROUP BY ALL)
+FROM (SELECT country_code, month_start, count(DISTINCT grid_id) AS n_grids,
+             sum(hours) AS covered_hours, sum(if(deficit > 0, hours, 0)) AS deficit_hours,
+             sum(load_mw * hours) AS demand_mwh, sum(deficit * hours) AS unserved_mwh,
+             100 * unserved_mwh / nullif(demand_mwh, 0) AS unserved_pct
+      FROM steps GROUP BY country_code, month_start)
+JOIN (SELECT country_code, month_start, max(level) AS peak_deficit_mw FROM levels GROUP BY ALL)
+USING (country_code, month_start)"""
