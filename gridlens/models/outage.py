@@ -3,6 +3,7 @@
 import json
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import risk
-from gridlens.functions.numbers import all_finite, finite, round_even
+from gridlens.functions.numbers import all_finite, round_even
+from gridlens.models.imputation import Imputer, n_missing
 from gridlens.models.metrics import evaluate
 from gridlens.models.split import SEED, TEST, TRAIN, part, with_split
 from gridlens.models.support import ModelNotTrained, saved_model_folder, summary_frame
@@ -26,6 +28,7 @@ log = logging.getLogger(__name__)
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
 MAX_SMALL_TASKS = 64
+CACHE_NODE_IDS = False
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,8 @@ class Boosting:
     # MLlib samples rows per partition, so the model depends on their number. By default it follows
     # from the number of rows alone, never from the cluster.
     partitions: int | None = None
+    # Whether labelled readings that lack a feature are split and trained on too.
+    incomplete_rows: bool = False
 
 
 STANDARD = Boosting()
@@ -51,9 +56,10 @@ STANDARD = Boosting()
 QUICK = Boosting(rounds=20, max_depth=3, rate=0.3)
 
 
-def usable_rows(telemetry: DataFrame) -> DataFrame:
-    """The readings that have a label and all features finite, with those features."""
-    return with_features(telemetry).where(all_finite(*FEATURES) & risk.is_labelled())
+def usable_rows(telemetry: DataFrame, incomplete_rows: bool = False) -> DataFrame:
+    """The readings that have a label and, unless told otherwise, all their features finite."""
+    labelled = with_features(telemetry).where(risk.is_labelled())
+    return labelled if incomplete_rows else labelled.where(all_finite(*FEATURES))
 
 
 def with_answers(scored: DataFrame) -> DataFrame:
@@ -77,33 +83,41 @@ def _checksum() -> Column:
     return F.bit_xor(F.xxhash64("row_id"))
 
 
-def _feature_vector() -> Column:
-    """Missing features become 0 so that the model accepts the row; its result is then discarded."""
-    entries = (F.coalesce(finite(F.col(name).cast("double")), F.lit(0.0)) for name in FEATURES)
-    size = {"ml_attr": {"num_attrs": len(FEATURES)}}
-    return array_to_vector(F.array(*entries)).alias("features", metadata=size)
+def _feature_vector(imputer: Imputer) -> Column:
+    size = {"ml_attr": {"num_attrs": len(imputer.medians)}}
+    return array_to_vector(F.array(*imputer.filled)).alias("features", metadata=size)
 
 
-def _examples(rows: DataFrame, positive_weight: int = 1) -> DataFrame:
+def _examples(rows: DataFrame, imputer: Imputer, positive_weight: int = 1) -> DataFrame:
     weight = F.when(risk.is_outage(), float(positive_weight)).otherwise(1.0)
     label = F.col(risk.LABEL).cast("double")
-    return rows.select(_feature_vector(), label.alias("label"), weight.alias("weight"))
+    return rows.select(_feature_vector(imputer), label.alias("label"), weight.alias("weight"))
 
 
 class OutageModel:
-    """A fitted ensemble, with its settings and a checksum of the ids of its training rows."""
+    """A fitted ensemble, with its settings, its stand-ins for missing features and a checksum of
+    the ids of its training rows."""
 
     def __init__(
-        self, spark: SparkSession, trees: GBTClassificationModel, settings: Boosting, checksum: int
+        self,
+        spark: SparkSession,
+        trees: GBTClassificationModel,
+        settings: Boosting,
+        imputer: Imputer,
+        checksum: int,
     ):
         self._spark = spark
         self._trees = trees
         self.settings = settings
+        self.imputer = imputer
+        self.features = tuple(imputer.medians)
         self.checksum = checksum
 
     @classmethod
-    def fit(cls, rows: DataFrame, settings: Boosting = STANDARD) -> "OutageModel":
-        """Fit on all of ``rows``, which come from ``usable_rows``."""
+    def fit(
+        cls, rows: DataFrame, settings: Boosting = STANDARD, features: Sequence[str] = FEATURES
+    ) -> "OutageModel":
+        """Fit on all of ``rows``, which have a ``row_id``, a label and the features."""
         spark = rows.sparkSession
         n_rows, checksum = rows.agg(F.count("*"), _checksum()).first()
         if n_rows == 0:
@@ -125,47 +139,56 @@ class OutageModel:
             minInstancesPerNode=settings.min_leaf_rows,
             weightCol="weight",
             seed=settings.seed,
+            cacheNodeIds=CACHE_NODE_IDS,
         )
-        trees = classifier.fit(_examples(ordered, settings.positive_weight))
-        return cls(spark, trees, replace(settings, partitions=tasks), checksum)
+        imputer = Imputer.fit(rows, features)
+        trees = classifier.fit(_examples(ordered, imputer, settings.positive_weight))
+        return cls(spark, trees, replace(settings, partitions=tasks), imputer, checksum)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OutageModel":
         """The newest model saved under ``path``; raises ``ModelNotTrained`` if there is none."""
         folder = saved_model_folder(spark, path, "outage model")
         noted = json.loads(Location(spark, f"{folder}/training.json").read_text())
-        trees = GBTClassificationModel.load(folder)
-        return cls(spark, trees, Boosting(**noted["settings"]), noted["checksum"])
+        if "imputer" not in noted:
+            raise ModelNotTrained(f"The model in {path} has no imputer; train it again.")
+        settings, imputer = Boosting(**noted["settings"]), Imputer(**noted["imputer"])
+        return cls(spark, GBTClassificationModel.load(folder), settings, imputer, noted["checksum"])
 
     def save(self, path: str, **datasets: DataFrame) -> None:
         """Publish this model, and any datasets with it, as the successor of any earlier one."""
         versions = Table(self._spark, path)
         commit = versions.begin(replaces=EVERYTHING)
         self._trees.save(versions.folder(commit))
-        noted = json.dumps({"settings": asdict(self.settings), "checksum": self.checksum})
+        fitted = {"settings": asdict(self.settings), "imputer": asdict(self.imputer)}
+        noted = json.dumps(fitted | {"checksum": self.checksum})
         Location(self._spark, f"{versions.folder(commit)}/training.json").create(noted)
         for name, rows in datasets.items():
             rows.write.parquet(versions.folder(commit, name))
         versions.publish(commit)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``is_scored`` and, where all features are finite, the outage ``probability``."""
+    def predict(self, rows: DataFrame, fill_missing: bool = False) -> DataFrame:
+        """Add ``is_scored`` and, where all features are finite, the outage ``probability``.
+
+        With ``fill_missing`` every row is scored, with stand-ins for the features that it lacks.
+        """
         outputs = {
             self._trees.probabilityCol: "chances",
             self._trees.rawPredictionCol: "",
             self._trees.predictionCol: "",
         }
-        is_scored = all_finite(*FEATURES)
-        return self._trees.transform(rows.select("*", _feature_vector()), outputs).select(
+        is_scored = F.lit(True) if fill_missing else all_finite(*self.features)
+        vectors = rows.select("*", _feature_vector(self.imputer))
+        return self._trees.transform(vectors, outputs).select(
             *rows.columns,
             is_scored.alias("is_scored"),
             F.when(is_scored, vector_to_array(F.col("chances"))[1]).alias("probability"),
         )
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame, fill_missing: bool = False) -> DataFrame:
         """Like ``predict``, and add the ``risk_score`` and ``risk_level`` of the probability."""
         return (
-            self.predict(rows)
+            self.predict(rows, fill_missing)
             .withColumn("risk_score", risk.risk_score("probability"))
             .withColumn("risk_level", risk.risk_level("risk_score"))
         )
@@ -175,7 +198,7 @@ class OutageModel:
         gains = self._trees.featureImportances.toArray()
         # Trees without any split favour no feature.
         shares = gains / gains.sum() if gains.any() else gains + 1 / len(gains)
-        ranked = sorted(zip(FEATURES, shares), key=lambda entry: (-entry[1], entry[0]))
+        ranked = sorted(zip(self.features, shares), key=lambda entry: (-entry[1], entry[0]))
         return summary_frame(
             self._spark,
             "feature string, importance double, position int",
@@ -187,7 +210,8 @@ class OutageModel:
     def log_loss_by_round(self, rows: DataFrame) -> list[float]:
         """The mean log loss of labelled rows after each boosting round, in one pass."""
         # MLlib defines its log loss as twice the negative log likelihood.
-        return [loss / 2 for loss in self._trees.evaluateEachIteration(_examples(rows))]
+        doubled = self._trees.evaluateEachIteration(_examples(rows, self.imputer))
+        return [loss / 2 for loss in doubled]
 
 
 @dataclass(frozen=True)
@@ -203,7 +227,7 @@ class Training:
 
     def report(self) -> DataFrame:
         """One row: precision, recall and ROC area on the held-out rows, and the split's sizes."""
-        quality = evaluate(self.model.predict(part(self.rows, TEST)))
+        quality = evaluate(self._held_out())
         outage_rate = self.n_outages / (self.n_train + self.n_test)
         return quality.select(
             *(round_even(name, 3).alias(name) for name in ("precision", "recall", "auc_roc")),
@@ -211,6 +235,15 @@ class Training:
             round_even(F.lit(outage_rate), 3).alias("outage_rate"),
         )
 
+    def report_by_completeness(self) -> DataFrame:
+        """Size, precision, recall and ROC area of the complete and the incomplete held-out rows."""
+        scored = self._held_out().withColumn("is_complete", n_missing(FEATURES) == 0)
+        return evaluate(scored, ["is_complete"]).select(
+            "is_complete",
+            (F.col("n_positive") + F.col("n_negative")).alias("n_test"),
+            *(round_even(name, 3).alias(name) for name in ("precision", "recall", "auc_roc")),
+        )
+
     def loss_curve(self) -> DataFrame:
         """The log loss on training and held-out rows after each boosting round."""
         train_loss = self.model.log_loss_by_round(part(self.rows, TRAIN))
@@ -226,6 +259,9 @@ class Training:
         )
         return curve.select("round_no", *self._sizes(), "train_log_loss", "test_log_loss")
 
+    def _held_out(self) -> DataFrame:
+        return self.model.predict(part(self.rows, TEST), fill_missing=True)
+
     def _sizes(self) -> list[Column]:
         sizes = {"n_train": self.n_train, "n_test": self.n_test}
         return [F.lit(size).cast("bigint").alias(name) for name, size in sizes.items()]
@@ -250,7 +286,8 @@ def recall_training(telemetry: DataFrame, model: OutageModel) -> Training:
 
 
 def _split(telemetry: DataFrame, settings: Boosting) -> tuple[DataFrame, int, int, int, int]:
-    usable = usable_rows(telemetry).select("row_id", *FEATURES, risk.LABEL)
+    usable = usable_rows(telemetry, settings.incomplete_rows)
+    usable = usable.select("row_id", *FEATURES, risk.LABEL)
     rows = materialize(with_split(usable, [risk.LABEL], settings.test_share, settings.seed))
     n_usable, n_test, n_outages = rows.agg(
         F.count("*"), F.count_if(F.col("split") == TEST), F.count_if(risk.is_outage())

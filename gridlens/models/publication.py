@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.models.outage import Training, with_answers
+from gridlens.models.imputation import n_missing
+from gridlens.models.outage import OutageModel, Training, with_answers
 from gridlens.operators.joins import spread, stack
-from gridlens.operators.telemetry import with_features
+from gridlens.operators.telemetry import FEATURES, with_features
 from gridlens.storage.table import Table
 
 ANSWER = (
@@ -48,6 +49,29 @@ def publish_model(
     }
 
 
+def answer_everything(
+    model: OutageModel, telemetry: DataFrame, scenarios: DataFrame, split: DataFrame
+) -> DataFrame:
+    """A risk for every reading and scenario, with the number of features that stood in for it.
+
+    ``split`` says by ``row_id`` which readings the model was trained and tested on.
+    """
+    readings = with_features(spread(telemetry)).join(split, "row_id", "left")
+    rows = stack(
+        readings.selectExpr("'reading' AS kind", "row_id AS id", "split", *FEATURES),
+        scenarios.selectExpr("'scenario' AS kind", "scenario_id AS id", *FEATURES),
+    )
+    return model.score(rows, fill_missing=True).select(
+        "kind",
+        "id",
+        n_missing(FEATURES).alias("n_missing"),
+        "split",
+        "probability",
+        "risk_score",
+        "risk_level",
+    )
+
+
 def as_one_table(datasets: dict[str, DataFrame]) -> DataFrame:
     """The published datasets as one row per ``dataset`` and ``item``."""
 

@@ -31,7 +31,11 @@ def preset_scenarios(spark: SparkSession, today: date) -> DataFrame:
 
 
 def score_scenarios(
-    model: OutageModel, scenarios: DataFrame, names: Sequence[str] | None = None, full: bool = False
+    model: OutageModel,
+    scenarios: DataFrame,
+    names: Sequence[str] | None = None,
+    full: bool = False,
+    fill_missing: bool = False,
 ) -> DataFrame:
     """Score all scenarios, or those with the given names, on their features exactly as typed.
 
@@ -39,6 +43,6 @@ def score_scenarios(
     """
     chosen = scenarios.where(F.col("scenario").isin(*names)) if names else scenarios
     answer = ANSWER if full else ["risk_level"]
-    return with_answers(model.score(chosen)).select(
+    return with_answers(model.score(chosen, fill_missing)).select(
         "scenario_id", "scenario", "is_scored", "probability", "risk_score", *answer
     )

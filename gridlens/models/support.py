@@ -30,6 +30,12 @@ def saved_model_folder(spark: SparkSession, path: str, kind: str) -> str:
     return table.folder(commits[-1])
 
 
+def saved_dataset(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A dataset that was published with the newest model under ``path``."""
+    table = Table(spark, path)
+    return spark.read.parquet(table.folder(table.commits()[-1], name))
+
+
 def fit_concurrently(
     spark: SparkSession, fit: Callable[[Task], Result], tasks: Sequence[Task]
 ) -> list[Result]:

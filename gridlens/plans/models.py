@@ -6,7 +6,7 @@ Without ``model_dir`` it first trains and saves one on the data folder's telemet
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 from gridlens.functions import risk
 from gridlens.models import (
     anomaly,
+    explanation,
     forecast,
     outage,
+    outlook,
     per_country,
     publication,
     scenarios,
     validation,
 )
+from gridlens.models.support import saved_dataset
 from gridlens.operators.joins import spread
 from gridlens.operators.telemetry import with_features
 from gridlens.plans.inputs import read_telemetry
 from gridlens.sources.tables import read_table
-from gridlens.storage.scratch import output_folder, releasing_scratch, scratch_scope
+from gridlens.storage.scratch import materialize, output_folder, releasing_scratch, scratch_scope
 from gridlens.storage.table import publish
 
 log = logging.getLogger(__name__)
@@ -93,15 +96,16 @@ def outage_score(
     *,
     model_dir: str | None = None,
     scores_dir: str | None = None,
+    fill_missing: bool = False,
 ) -> DataFrame:
-    """Score every complete reading with the outage model.
+    """Score every complete reading with the outage model or, with ``fill_missing``, every reading.
 
     The written table also has the time of scoring and the action that each level calls for.
     """
     model = _saved_outage_model(spark, data_dir, model_dir)
     counts = Observation()
     scores = (
-        model.score(with_features(spread(read_telemetry(spark, data_dir))))
+        model.score(with_features(spread(read_telemetry(spark, data_dir))), fill_missing)
         .transform(outage.with_answers)
         .observe(counts, F.count_if(~F.col("is_scored")).alias("readings"))
         .where("is_scored")
@@ -139,16 +143,76 @@ def scenario_scores(
     names: Sequence[str] | None = None,
     presets: bool = False,
     full: bool = False,
+    fill_missing: bool = False,
 ) -> DataFrame:
     """Score the table of what-if grid states, optionally with the presets or by name only.
 
-    The ``full`` answer adds the percent text, the advice and the key inputs.
+    The ``full`` answer adds the percent text, the advice and the key inputs. With ``fill_missing``,
+    states that lack a feature are scored too.
     """
     states = read_table(spark, data_dir, "scenarios")
     if presets:
         states = states.union(scenarios.preset_scenarios(spark, datetime.now(timezone.utc).date()))
     model = _saved_outage_model(spark, data_dir, model_dir)
-    return scenarios.score_scenarios(model, states, names, full)
+    return scenarios.score_scenarios(model, states, names, full, fill_missing)
+
+
+def outage_missing_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    rounds: int = outage.STANDARD.rounds,
+    max_depth: int = outage.STANDARD.max_depth,
+) -> DataFrame:
+    """Train on incomplete readings too, and give every reading and scenario a risk.
+
+    The model is saved with its stand-ins for missing features, its ``split`` and its ``quality`` on
+    complete and on incomplete held-out readings.
+    """
+    telemetry, states = read_telemetry(spark, data_dir), read_table(spark, data_dir, "scenarios")
+    folder = output_folder(spark, model_dir, "outage-model")
+    with scratch_scope():
+        training = outage.train(telemetry, outage.Boosting(rounds, max_depth, incomplete_rows=True))
+        split = training.rows.select("row_id", "split")
+        training.model.save(folder, split=split, quality=training.report_by_completeness())
+    for line in saved_dataset(spark, folder, "quality").collect():
+        log.info("Held-out quality: %s", line.asDict())
+    model, split = outage.OutageModel.load(spark, folder), saved_dataset(spark, folder, "split")
+    return publication.answer_everything(model, telemetry, states, split)
+
+
+def outage_explain(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
+    """How far each input raises or lowers a reading's outage risk, and which raises it most."""
+    trees = explanation.load_trees(spark, _outage_model_folder(spark, data_dir, model_dir))
+    readings = with_features(spread(read_telemetry(spark, data_dir)))
+    return explanation.explain(trees, readings, "row_id", "grid_id")
+
+
+def outage_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    first_day: str = "2024-01-01",
+    train: bool = True,
+) -> DataFrame:
+    """Warn of each grid's outages 24 to 48 hours ahead, on every day from ``first_day`` on.
+
+    The model learns from the earlier days and is saved with the ``quality`` of its warnings. Without
+    ``train``, the one in ``model_dir`` is used as it is.
+    """
+    folder, first = output_folder(spark, model_dir, "outlook-model"), date.fromisoformat(first_day)
+    cases = materialize(outlook.daily_cases(read_telemetry(spark, data_dir)))
+    due = cases.where(F.col("origin_day") >= first)
+    if train:
+        with scratch_scope():
+            model = outlook.fit(cases, first)
+            model.save(folder, quality=outlook.report(outlook.warn(model, due)))
+        log.info("Warnings: %s", saved_dataset(spark, folder, "quality").first().asDict())
+    return outlook.warn(outage.OutageModel.load(spark, folder), due)
 
 
 @releasing_scratch
@@ -210,8 +274,12 @@ def generation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def _saved_outage_model(
     spark: SparkSession, data_dir: str, model_dir: str | None
 ) -> outage.OutageModel:
+    return outage.OutageModel.load(spark, _outage_model_folder(spark, data_dir, model_dir))
+
+
+def _outage_model_folder(spark: SparkSession, data_dir: str, model_dir: str | None) -> str:
     if model_dir is None:
         model_dir = output_folder(spark, None, "outage-model")
         with scratch_scope():
             outage.train(read_telemetry(spark, data_dir)).model.save(model_dir)
-    return outage.OutageModel.load(spark, model_dir)
+    return model_dir

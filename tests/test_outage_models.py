@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridlens.models import outage, per_country, publication, validation
 from gridlens.models.split import with_split
 from gridlens.models.support import ModelNotTrained
-from gridlens.operators.telemetry import FEATURES, with_country
+from gridlens.operators.telemetry import FEATURES, with_country, with_features
 from gridlens.plans import models, telemetry
 from gridlens.sources.tables import read_table
 from tests.support import at, frame, records, roc_area, values, write_tables
@@ -144,6 +144,44 @@ def test_scenarios_with_a_missing_feature_are_listed_unscored(spark, sample_dir,
     assert scores.probability[is_unstable].mean() > scores.probability[~is_unstable].mean()
 
 
+def test_the_option_to_fill_scores_the_rest_and_changes_no_other_score(spark, sample_dir, model_dir):
+    for job, table in [(models.outage_score, "grid_telemetry"), (models.scenario_scores, "scenarios")]:
+        key = read_table(spark, sample_dir, table).columns[0]
+        strict, filled = (
+            dict(values(job(spark, sample_dir, model_dir=model_dir, **option), key, "probability"))
+            for option in ({}, {"fill_missing": True})
+        )
+        assert len(filled) == read_table(spark, sample_dir, table).count()
+        assert all(0 <= chance <= 1 for chance in filled.values())
+        assert {item for item in strict.items() if item[1] is not None} < filled.items()
+
+
+def test_effects_explain_the_saved_models_own_predictions(spark, sample_dir, training, model_dir):
+    explained = models.outage_explain(spark, sample_dir, model_dir=model_dir).toPandas()
+    explained = explained.set_index("row_id").sort_index()
+    readings = with_features(read_table(spark, sample_dir, "grid_telemetry"))
+    scored = training.model.predict(readings).where("is_scored").toPandas().set_index("row_id")
+    assert np.allclose(explained.probability, scored.probability.sort_index(), rtol=0, atol=1e-12)
+    assert np.allclose(explained.base_log_odds, explained.log_odds.mean())
+
+    effects = explained[[f"{name}_effect" for name in FEATURES]].set_axis(FEATURES, axis=1)
+    assert np.allclose(effects.sum(axis=1), explained.log_odds - explained.base_log_odds)
+    drivers = effects.sort_index(axis=1).idxmax(axis=1).where(effects.max(axis=1) > 0)
+    assert drivers.fillna("").tolist() == explained.main_driver.fillna("").tolist()
+    for name in ("voltage_variance", "generation_gap", "days_since_maintenance"):
+        assert effects[name].rank().corr(scored[name].rank()) > 0.4
+
+
+def test_a_feature_that_no_tree_tests_has_no_effect(spark, tmp_path, empty_dir):
+    data_dir = write_tables(tmp_path, grid_telemetry=planted_readings(400)[::2])
+    saved = {"model_dir": f"{tmp_path}/model"}
+    models.outage_train(spark, data_dir, **saved, rounds=2, max_depth=2)
+    explained = models.outage_explain(spark, data_dir, **saved)
+    assert set(values(explained, "temperature_effect", "load_mw_effect")) == {(0.0, 0.0)}
+    assert set(values(explained.where("probability > 0.5"), "main_driver")) == {("voltage_variance",)}
+    assert values(models.outage_explain(spark, empty_dir, **saved)) == []
+
+
 def test_a_publication_is_consistent_with_itself(spark, sample_dir, training, tmp_path):
     readings, states = (read_table(spark, sample_dir, n) for n in ("grid_telemetry", "scenarios"))
     datasets = publication.publish_model(training, readings, states, str(tmp_path))
@@ -209,7 +247,13 @@ def test_scenarios_are_chosen_by_name(spark, awkward_dir, model_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [models.outage_score, models.feature_importance, models.scenario_scores, models.anomaly_detect],
+    [
+        models.outage_score,
+        models.outage_explain,
+        models.feature_importance,
+        models.scenario_scores,
+        models.anomaly_detect,
+    ],
 )
 def test_jobs_fail_clearly_without_a_trained_model(spark, awkward_dir, tmp_path, job):
     with pytest.raises(ModelNotTrained, match="train one first"):
