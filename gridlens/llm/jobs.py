@@ -5,19 +5,23 @@ from pyspark.sql import functions as F
 
 from gridlens.llm import (
     decontamination,
+    filter_audit,
+    hard_negatives,
     html_extraction,
     jaccard_join,
     language_id,
     line_dedup,
     mixing,
     quality,
+    quality_classifier,
     substring_dedup,
     toxicity,
     warc,
 )
 from gridlens.llm.columns import or_empty
 from gridlens.llm.tables import read_text_table
-from gridlens.storage.scratch import scratch_folder
+from gridlens.operators.joins import join_lookup
+from gridlens.storage.scratch import releasing_scratch, scratch_folder
 
 
 def archived_pages(
@@ -88,6 +92,50 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, learned without bad examples or the held-out third."""
+    described = quality_classifier.describe(read_text_table(spark, data_dir, "documents"))
+    held_out = _in_fold(1, n_folds=3)
+    trusted = read_text_table(spark, data_dir, "labels").where("quality = 1").where(~held_out)
+    score = quality_classifier.train_classifier(described, trusted).probability(F.col("signals"))
+    scored = described.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+@releasing_scratch
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five filters remove and cost in each order in which they could run.
+
+    The filters A to E reject short, repetitive, shouting, marked-up and copied texts.
+    """
+    documents = read_text_table(spark, data_dir, "documents")
+    verdicts = filter_audit.text_verdicts(documents, or_empty("lang").alias("lang"))
+    marks = (
+        read_text_table(spark, data_dir, "labels")
+        .where(F.col("doc_id").isNotNull())
+        .groupBy("doc_id")
+        .agg(*(F.bool_or(F.col(label) == 1).alias(label) for label in ("quality", "toxic")))
+    )
+    filters = dict(zip("ABCDE", map(F.col, filter_audit.TEXT_FILTERS)))
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    labelled = join_lookup(verdicts, marks, ["doc_id"])
+    return filter_audit.audit_filters(labelled, filters, F.col("lang"), losses).drop("potential")
+
+
+def training_triples(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    anchor_every: int = 50,
+    n_positives: int = 5,
+    n_negatives: int = 3,
+) -> DataFrame:
+    """The positives and hard negatives of every embedding whose id ``anchor_every`` divides."""
+    embeddings = read_text_table(spark, data_dir, "embeddings")
+    is_anchor = F.col("vec_id") % anchor_every == 0
+    return hard_negatives.mine_hard_negatives(embeddings, is_anchor, n_positives, n_negatives)
+
+
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses for sharing them, and a digest of what is left."""
     cleaned = line_dedup.drop_shared_lines(read_text_table(spark, data_dir, "documents"))

@@ -8,6 +8,7 @@ REQUIRED_COLUMNS = {
     "documents": {"doc_id", "text"},
     "labels": {"doc_id"},
     "benchmark": {"item_id", "text"},
+    "embeddings": {"vec_id", "embedding", "label"},
     "pages": {"page_id", "url", "html"},
 }
 

@@ -17,10 +17,12 @@ from tests.llm.plain import documents_of
 from tests.support import assert_same_rows, values
 
 
-@pytest.mark.parametrize("name", ["archived_pages", "shared_lines"])
+@pytest.mark.parametrize(
+    "name", ["archived_pages", "shared_lines", "filter_interactions", "training_triples"]
+)
 def test_job_matches_its_sql(spark, sample_dir, name):
     with duckdb.connect() as database:
-        for table in ("pages", "documents"):
+        for table in ("pages", "documents", "labels", "embeddings"):
             database.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
         expected = database.sql(getattr(jobs_sql, name.upper())).to_arrow_table()
     assert_same_rows(getattr(jobs, name)(spark, sample_dir).toArrow(), expected)
