@@ -1,8 +1,6 @@
 """Finding and removing passages of a benchmark in training documents."""
 
-from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 from gridlens.llm import arrays
 from gridlens.llm.columns import let, or_empty, with_fields
 from gridlens.llm.fm_index import NO_SYMBOL, FMIndex
-from gridlens.storage.scratch import materialize
+from gridlens.llm.side_tables import SideTable, write_side_table
 
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 FOUND = f"n_words bigint, n_hit bigint, spans {SPANS}, item_ids array<string>"
@@ -22,15 +20,10 @@ WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0 for b in range(256)
 # In an index, this symbol stands between documents, and the words are numbered after it.
 BOUNDARY = 1
 SHARD_BYTES = 4 << 20
-
-
-class Phrases(NamedTuple):
-    """The distinct word windows of some benchmark items."""
-
-    vocabulary: pa.Array
-    windows: np.ndarray
-    # Per window, the list of items that hold it.
-    item_ids: pa.Array
+# Some benchmark items as one row: their words by number, and the offsets of each item among them.
+BLOCK = "item_ids array<string>, vocabulary array<binary>, words array<int>, bounds array<bigint>"
+# A shard notes its pairs of neighbouring words in a table of 2 ** this many flags.
+PAIR_BITS = 23
 
 
 def find_overlaps(
@@ -48,23 +41,20 @@ def find_overlaps(
     hits in at least ``contaminated_percent`` of its words is ``contaminated``.
 
     Null texts have no words, on either side, and an empty benchmark hits nothing. A repeated item
-    id is listed once and a null one as the empty string. Each document row is judged alone.
+    id is listed once and a null one as the empty string. Each document row is judged alone, by its
+    whole text however long. Columns with the added names are replaced, and no documents give no rows.
 
-    Tasks build an FM-index of each shard of text that they read, so documents are never shuffled.
-    The benchmark goes to them in blocks of about ``block_bytes``, with one pass for each block.
+    Tasks build one FM-index for each shard of text that they read, and stream the benchmark through
+    it from the shared folder in blocks of about ``block_bytes``. So the documents are read once and
+    never shuffled, and the benchmark may be of any size.
     """
-    found = documents.withColumns(
-        {"spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    )
-    inputs = (or_empty("text").cast("binary"), F.col("spans"), F.col("item_ids"))
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        search = partial(_search_shard, _phrases(items, window))
-        searched = arrays.per_shard(search, FOUND, SHARD_BYTES, *inputs)
-        found = with_fields(materialize(found) if number else found, searched)
+    blocks, _ = write_side_table(_blocks(benchmark, block_bytes))
+    search, text = partial(_search_shard, blocks, window), or_empty("text").cast("binary")
+    found = with_fields(documents, arrays.per_shard(search, FOUND, SHARD_BYTES, text))
     n_hit = F.col("n_hit")
     return found.withColumns(
         {
-            "item_ids": F.sort_array(F.array_distinct("item_ids")),
+            "item_ids": F.sort_array("item_ids"),
             "contaminated": (n_hit > 0) & (100 * n_hit >= contaminated_percent * F.col("n_words")),
         }
     )
@@ -81,74 +71,84 @@ def without_spans(text: Column, spans: Column) -> Column:
     return F.when(text.isNotNull(), F.array_join(let(text.cast("binary"), pieces), ""))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
     items = benchmark.select(
         or_empty("item_id").alias("item_id"), or_empty("text").cast("binary").alias("text")
     )
     size = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()[0] or 0
-    n_blocks = size // block_bytes + 1
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("*"), n_blocks) == block).distinct().toArrow()
+    block = F.pmod(F.xxhash64("item_id", "text"), size // block_bytes + 1)
+    return items.distinct().groupBy(block.alias("block")).applyInArrow(_as_block, BLOCK)
 
 
-def _phrases(items: pa.Table, window: int) -> Phrases:
+def _as_block(items: pa.Table) -> pa.Table:
     words = arrays.split_words(items["text"].to_pylist(), WORD_BYTES)
-    n_words = np.diff(words.word_bounds)
-    n_windows = np.maximum(n_words - window + 1, n_words > 0)
-    holders = np.repeat(np.arange(len(items)), n_windows)
-    places = arrays.ranges(words.word_bounds[:-1], n_windows)[:, None] + np.arange(window)
-    in_item = places < words.word_bounds[holders + 1, None]
-    windows = np.where(in_item, words.ids.take(places, mode="clip"), NO_SYMBOL)
-    order = np.lexsort(windows.T)
-    bounds = arrays.run_bounds(*windows[order].T)
-    item_ids = items["item_id"].combine_chunks().take(holders[order])
-    distinct = windows[order[bounds[:-1]]]
-    return Phrases(words.vocabulary, distinct, arrays.list_array(item_ids, bounds))
-
-
-def _search_shard(
-    phrases: Phrases, texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array
-) -> pa.Array:
-    words = arrays.split_words(texts.to_pylist(), WORD_BYTES)
-    windows, documents, first_words = _occurrences(phrases, words)
-    lengths = (phrases.windows != NO_SYMBOL).sum(axis=1)[windows]
-    hit = arrays.coverage(first_words, first_words + lengths, len(words.ids))
-    hits = np.flatnonzero(hit | _words_in(earlier_spans, words))
-
-    holders = np.searchsorted(words.word_bounds, hits, "right") - 1
-    merged = arrays.run_bounds(hits - np.arange(len(hits)), holders)
-    starts, stops = words.starts[hits[merged[:-1]]], words.stops[hits[merged[1:] - 1]]
-    return arrays.struct_array(
-        n_words=np.diff(words.word_bounds),
-        n_hit=np.bincount(holders, minlength=len(texts)),
-        spans=arrays.spans_per_text(starts, stops, words.byte_bounds),
-        item_ids=_items_found(phrases, documents, windows, earlier_items),
-    )
-
-
-def _occurrences(phrases: Phrases, words: arrays.Words) -> tuple[np.ndarray, ...]:
-    """The window, the document and the first word of each occurrence in a shard."""
-    ends = words.word_bounds[1:]
-    index = FMIndex(np.insert(words.ids + BOUNDARY + 1, ends, BOUNDARY))
-    in_shard = pc.index_in(phrases.vocabulary, words.vocabulary).fill_null(len(words.vocabulary))
-    symbols = np.append(in_shard.to_numpy() + BOUNDARY + 1, np.int32(NO_SYMBOL))
-    windows, positions = index.occurrences(symbols[phrases.windows])
-    documents = np.searchsorted(ends + np.arange(len(ends)), positions)
-    return windows, documents, positions - documents
-
-
-def _words_in(spans: pa.Array, words: arrays.Words) -> np.ndarray:
-    origins = np.repeat(words.byte_bounds[:-1], spans.value_lengths().to_numpy())
-    edges = (origins + edge.to_numpy() for edge in spans.flatten().flatten())
-    return arrays.coverage(*(np.searchsorted(words.starts, edge) for edge in edges), len(words.ids))
-
-
-def _items_found(
-    phrases: Phrases, documents: np.ndarray, windows: np.ndarray, earlier: pa.Array
-) -> pa.Array:
-    found = [set(items) for items in earlier.to_pylist()]
-    pairs = np.unique(documents * len(phrases.windows) + windows)
-    documents, windows = np.divmod(pairs, len(phrases.windows))
-    for document, items in zip(documents, phrases.item_ids.take(windows)):
-        found[document].update(items.as_py())
-    return pa.array(map(list, found), pa.list_(pa.string()))
+    columns = (items["item_id"].combine_chunks(), words.vocabulary, words.ids, words.word_bounds)
+    lists = [arrays.list_array(values, arrays.offsets([len(values)])) for values in columns]
+    return pa.table(lists, ["item_ids", "vocabulary", "words", "bounds"])
+
+
+class _Shard:
+    """The index of some documents, and what the blocks so far have hit in them."""
+
+    def __init__(self, texts: pa.Array):
+        self._words = words = arrays.split_words(texts.to_pylist(), WORD_BYTES)
+        symbols = np.insert(words.ids + BOUNDARY + 1, words.word_bounds[1:], BOUNDARY)
+        self._index, self._ends = FMIndex(symbols), np.flatnonzero(symbols == BOUNDARY)
+        self._has_pair = np.zeros(1 << PAIR_BITS, bool)
+        self._has_pair[_pair_slots(symbols)] = True
+        self._hit, self._items = np.zeros(len(words.ids), bool), [set() for _ in range(len(texts))]
+
+    def search(self, block: pa.RecordBatch, window: int) -> None:
+        """Mark all occurrences of a block's windows. Equal windows are searched once."""
+        item_ids, vocabulary, words, bounds = (column.flatten() for column in block.columns)
+        known = self._words.vocabulary
+        numbers = pc.index_in(vocabulary, known).fill_null(len(known)).to_numpy() + BOUNDARY + 1
+        windows, holders = self._possible(numbers[words.to_numpy()], bounds.to_numpy(), window)
+        order = np.lexsort(windows.T)
+        runs = arrays.run_bounds(*windows[order].T)
+        phrases = windows[order[runs[:-1]]]
+
+        found, positions = self._index.occurrences(phrases)
+        documents = np.searchsorted(self._ends, positions)
+        first_words, lengths = positions - documents, (phrases != NO_SYMBOL).sum(axis=1)[found]
+        self._hit |= arrays.coverage(first_words, first_words + lengths, len(self._hit))
+        documents, found = np.divmod(np.unique(documents * len(phrases) + found), len(phrases))
+        items = arrays.list_array(item_ids.take(holders[order]), runs).take(found)
+        for document, names in zip(documents, items.to_pylist()):
+            self._items[document].update(names)
+
+    def result(self) -> pa.Array:
+        """What was ``FOUND`` in each document, with neighbouring hits merged into spans."""
+        words, hits = self._words, np.flatnonzero(self._hit)
+        holders = np.searchsorted(words.word_bounds, hits, "right") - 1
+        merged = arrays.run_bounds(hits - np.arange(len(hits)), holders)
+        starts, stops = words.starts[hits[merged[:-1]]], words.stops[hits[merged[1:] - 1]]
+        return arrays.struct_array(
+            n_words=np.diff(words.word_bounds),
+            n_hit=np.bincount(holders, minlength=len(self._items)),
+            spans=arrays.spans_per_text(starts, stops, words.byte_bounds),
+            item_ids=pa.array(map(list, self._items), pa.list_(pa.string())),
+        )
+
+    def _possible(self, symbols: np.ndarray, bounds: np.ndarray, window: int) -> tuple:
+        """The windows, and their items, without a pair of words that the shard surely lacks."""
+        n_words = np.diff(bounds)
+        n_windows = np.maximum(n_words - window + 1, n_words > 0)
+        holders = np.repeat(np.arange(len(n_words)), n_windows)
+        starts, lengths = arrays.ranges(bounds[:-1], n_windows), n_words.clip(max=window)[holders]
+        lacking = arrays.offsets(~self._has_pair[_pair_slots(symbols)])
+        possible, steps = lacking[starts + lengths - 1] == lacking[starts], np.arange(window)
+        spelled = symbols.take(starts[possible, None] + steps, mode="clip")
+        return np.where(steps < lengths[possible, None], spelled, NO_SYMBOL), holders[possible]
+
+
+def _search_shard(blocks: SideTable, window: int, texts: pa.Array) -> pa.Array:
+    shard = _Shard(texts)
+    for block in blocks.batches(n_rows=1):
+        shard.search(block, window)
+    return shard.result()
+
+
+def _pair_slots(symbols: np.ndarray) -> np.ndarray:
+    pairs = symbols[:-1].astype(np.int64) << 32 | symbols[1:]
+    return (arrays.scramble(pairs) >> 64 - PAIR_BITS).view(np.int64)

@@ -9,7 +9,7 @@ from gridlens.llm import decontamination
 from gridlens.llm.decontamination import find_overlaps, without_spans
 from tests.llm import plain
 from tests.llm.plain import documents_of
-from tests.support import values
+from tests.support import plan_of, values
 
 REPORTED = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
 
@@ -33,6 +33,16 @@ def test_overlaps_match_a_scan(spark, monkeypatch, block_bytes):
     assert values(found, *REPORTED) == expected
 
 
+def test_many_blocks_take_one_pass_over_the_documents(spark, tmp_path):
+    documents_of(spark, {1: "w7"}).write.parquet(f"{tmp_path}/documents")
+    documents = spark.read.parquet(f"{tmp_path}/documents")
+    benchmark = benchmark_of(spark, [(number, f"w{number}") for number in range(200)])
+    found = find_overlaps(documents, benchmark, block_bytes=20)
+    assert set(found.inputFiles()) == set(documents.inputFiles())
+    assert plan_of(found).count(") ArrowEvalPython") == 1
+    assert values(found, "item_ids") == [(["7"],)]
+
+
 def test_spans_are_merged_and_can_be_cut(spark, bystanders):
     rows = [(1, "Ça: red, GREEN blue! Then red green."), (2, "red"), (2, "green"), (None, None)]
     documents = documents_of(spark, rows).withColumns(bystanders | {"Spans": F.lit(0)})
