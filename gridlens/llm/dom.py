@@ -1,12 +1,13 @@
-"""Reading untidy HTML into a tree of its block elements, with runs of text as leaves."""
+"""Reading untidy HTML into a tree of its block elements, with runs of text below them."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from html import unescape
 from typing import NamedTuple
 
-ROOT, TEXT = "#root", "#text"
-# Elements that start a new block of text. All others are inline and leave no node.
+ROOT, TEXT, INLINE = "#root", "#text", "#inline"
+# Elements that start a new block of text. All others are inline, and only the named ones get a node.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
@@ -31,10 +32,11 @@ MARKUP = re.compile(
     r"|<[!?][^>]*>?",
     re.DOTALL | re.IGNORECASE,
 )
+NAMED = re.compile(r"\b(?:class|id|role|hidden|style)\b", re.IGNORECASE)
 
 
 class Node(NamedTuple):
-    """An element or a block of text. Nodes are listed in page order, parents first."""
+    """An element, a block of text, or a named stretch of one. They are listed parents first."""
 
     parent: int
     depth: int
@@ -42,6 +44,21 @@ class Node(NamedTuple):
     attributes: str = ""
     text: str = ""
     link_chars: int = 0
+    # Of a block with named stretches: its text before white space was tidied.
+    untidy_text: str = ""
+    # Of a named stretch: where it lies in that text.
+    span: tuple[int, int] = (0, 0)
+
+
+def text_without(block: Node, stretches: Iterable[Node]) -> str:
+    """The text of a block with some of its named stretches cut out."""
+    pieces, position = [], 0
+    for start, stop in sorted(stretch.span for stretch in stretches):
+        pieces.append(block.untidy_text[position:start])
+        position = max(position, stop)
+    if not position:
+        return block.text
+    return " ".join("".join([*pieces, block.untidy_text[position:]]).split())
 
 
 def parse(html: str) -> list[Node]:
@@ -63,13 +80,13 @@ class _TreeBuilder:
     def __init__(self):
         self.nodes = [Node(-1, 0, ROOT)]
         self._open, self._open_tags = [0], Counter()
-        self._pieces: list[str] = []
-        self._inline_attributes, self._link_chars = "", 0
         self._in_link = self._after_break = False
+        self._begin_block()
 
     def add_text(self, raw: str) -> None:
         if raw and (self._pieces or not raw.isspace()):
             self._pieces.append(unescape(raw))
+            self._length += len(self._pieces[-1])
             self._link_chars += len(raw) * self._in_link
             self._after_break &= raw.isspace()
 
@@ -88,10 +105,13 @@ class _TreeBuilder:
             self._after_break = True
         else:
             self._in_link |= tag == "a" and "href" in attributes.lower()
-            if not self._pieces:
-                self._inline_attributes = attributes
+            self._open_inline[tag].append((attributes, self._length))
 
     def end(self, tag: str) -> None:
+        if self._open_inline.get(tag):
+            attributes, start = self._open_inline[tag].pop()
+            if start < self._length and NAMED.search(attributes):
+                self._stretches.append((attributes, (start, self._length)))
         if tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
@@ -102,10 +122,19 @@ class _TreeBuilder:
             self.end_block()
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            place, linked = (self._open[-1], len(self._open)), min(self._link_chars, len(text))
-            self.nodes.append(Node(*place, TEXT, self._inline_attributes, text, linked))
-        self._pieces, self._inline_attributes, self._link_chars = [], "", 0
+        untidy = "".join(self._pieces)
+        if text := " ".join(untidy.split()):
+            block, depth, linked = len(self.nodes), len(self._open), min(self._link_chars, len(text))
+            untidy = untidy if self._stretches else ""
+            self.nodes.append(Node(self._open[-1], depth, TEXT, "", text, linked, untidy))
+            for attributes, span in self._stretches:
+                self.nodes.append(Node(block, depth + 1, INLINE, attributes, span=span))
+        self._begin_block()
+
+    def _begin_block(self) -> None:
+        """An inline element that its block leaves open names nothing."""
+        self._pieces, self._stretches, self._open_inline = [], [], defaultdict(list)
+        self._length = self._link_chars = 0
 
     def _close(self) -> str:
         tag = self.nodes[self._open.pop()].tag

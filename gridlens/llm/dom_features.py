@@ -2,11 +2,12 @@
 
 import re
 from collections.abc import Sequence
+from itertools import takewhile
 
 import numpy as np
 
 from gridlens.llm import arrays
-from gridlens.llm.dom import ROOT, TEXT, Node
+from gridlens.llm.dom import INLINE, ROOT, TEXT, Node
 
 # Tags that play the same part share a feature. Any other counts as the first kind.
 TAG_KINDS = (
@@ -40,7 +41,15 @@ NAMING_HINTS = {
     ),
     "comments": "comment comments discussion feedback replies reply respond responses thread",
 }
-HINT_BITS = {name: 1 << bit for bit, name in enumerate([*NAMING_HINTS, "hidden", "named"])}
+# The suspect words that may as well be what an article or one of its sections is about.
+TOPIC_WORDS = frozenset(
+    "alert bottom consent cookies discussion feedback legal recommended related responses search "
+    "sharing side social thread".split()
+)
+# Words for a container, which leave the meaning of the word before them as it is.
+CONTAINERS = "area bar block box container links list posts section slot wrap wrapper".split()
+HINTS = (*NAMING_HINTS, "hidden", "named", "doubtful")
+HINT_BITS = {name: 1 << bit for bit, name in enumerate(HINTS)}
 SUSPECT_BITS = HINT_BITS["furniture"] | HINT_BITS["comments"] | HINT_BITS["hidden"]
 BIT_OF_WORD = {w: HINT_BITS[name] for name, words in NAMING_HINTS.items() for w in words.split()}
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
@@ -49,7 +58,7 @@ NAME_WORD = re.compile(r"\b(?:has|with|no)[-_][\w-]+|[A-Z]?[a-z]+|[A-Z]+")
 # A hint inside a run-together name: a long one at its end, or any before a word for a container.
 COMPOUND = re.compile(
     rf".+({'|'.join(word for word in BIT_OF_WORD if len(word) > 5)})"
-    rf"|({'|'.join(BIT_OF_WORD)})(?:area|bar|block|box|list|section|slot|wrap|wrapper)"
+    rf"|({'|'.join(BIT_OF_WORD)})(?:{'|'.join(CONTAINERS)})"
 )
 HIDDEN = re.compile(r"""(?i)\shidden(?![\w-])|display\s*:\s*none|aria-hidden=["']?true""")
 # A box that opens with a block below this length mostly opens with a label or a signature.
@@ -57,13 +66,28 @@ SHORT_CHARS = 25
 
 
 def hints_of(attributes: str) -> int:
-    """The ``HINT_BITS`` that an element's attributes set."""
-    bits = HINT_BITS["hidden"] if HIDDEN.search(attributes) else 0
-    for word in map(str.lower, NAME_WORD.findall(" ".join(NAMING.findall(attributes)))):
-        if word not in BIT_OF_WORD and (compound := COMPOUND.fullmatch(word)):
-            word = compound[1] or compound[2]
-        bits |= BIT_OF_WORD.get(word, 0) | HINT_BITS["named"]
-    return bits
+    """The ``HINT_BITS`` that an element's attributes set.
+
+    Suspect words are ``doubtful`` unless one of them is unambiguous and has no unknown word after it
+    in its name, as in "site-footer" but not in "side-effects". They also are beside a plain name for
+    content.
+    """
+    bits, is_sure, is_content = 0, False, False
+    for name in " ".join(NAMING.findall(attributes)).split():
+        words = [_hint_in(word.lower()) for word in NAME_WORD.findall(name)]
+        for word in words:
+            bits |= BIT_OF_WORD.get(word, 0) | HINT_BITS["named"]
+        ending = set(takewhile(lambda w: w in BIT_OF_WORD or w in CONTAINERS, reversed(words)))
+        is_sure |= any(BIT_OF_WORD.get(word, 0) & SUSPECT_BITS for word in ending - TOPIC_WORDS)
+        is_content |= set(map(BIT_OF_WORD.get, words)) == {HINT_BITS["content"]}
+    if bits & SUSPECT_BITS and (is_content or not is_sure):
+        bits = bits & ~SUSPECT_BITS | HINT_BITS["doubtful"]
+    return bits | HINT_BITS["hidden"] * bool(HIDDEN.search(attributes))
+
+
+def _hint_in(word: str) -> str:
+    compound = word not in BIT_OF_WORD and COMPOUND.fullmatch(word)
+    return compound[1] or compound[2] if compound else word
 
 
 class Forest:
@@ -71,8 +95,9 @@ class Forest:
 
     def __init__(self, pages: Sequence[list[Node]]):
         self.bounds = arrays.offsets([len(nodes) for nodes in pages])
-        columns = zip(*(node for nodes in pages for node in nodes))
-        parents, depths, self.tags, self.attributes, self.texts, link_chars = columns
+        self.nodes = [node for nodes in pages for node in nodes]
+        parents, depths, self.tags, self.attributes, self.texts, link_chars, *_ = zip(*self.nodes)
+        self.is_inline = np.array([tag == INLINE for tag in self.tags])
         self.size, self._link_chars = len(parents), np.array(link_chars)
         self.root = np.repeat(self.bounds[:-1], np.diff(self.bounds))
         # A root is its own parent.
@@ -119,25 +144,31 @@ class Forest:
         ]
         # Where neither tag nor name tells what a box is, its layout gets weights of its own.
         is_box = np.isin(kinds, [KIND_OF_TAG[tag] for tag in ("div", "section", "td")])
-        anonymous = is_box & (hints & ~HINT_BITS["named"] == 0) & plausible
-        return np.array(
+        vague = HINT_BITS["named"] | HINT_BITS["doubtful"]
+        anonymous = is_box & (hints & ~vague == 0) & plausible
+        named = [hints & bit > 0 for bit in HINT_BITS.values()]
+        of_blocks = np.array(
             [
                 *(kinds == kind for kind in range(len(TAG_KINDS))),
-                *(hints & bit > 0 for bit in HINT_BITS.values()),
+                *named,
                 *within_suspects,
                 plausible & self.inside(kinds == KIND_OF_TAG["article"]),
                 plausible & self.inside(declared | (hints & HINT_BITS["content"] > 0)),
                 *layout,
                 anonymous,
+                anonymous & (kinds == KIND_OF_TAG["section"]),
                 *(anonymous * feature for feature in layout),
             ],
             np.float32,
-        ).T
+        )
+        # A stretch inside a block has only its name to go by.
+        return np.vstack([of_blocks * ~self.is_inline, self.is_inline, named & self.is_inline]).T
 
     def _text_shape(self, kinds: np.ndarray) -> list[np.ndarray]:
         chars, blocks = self.below(self.chars), self.below(self.chars > 0)
         prose = chars - self.below(self._link_chars)
         sentences = self.below([text.endswith((".", "!", "?")) for text in self.texts])
+        holds_bare_link = self.below(4 * self._link_chars > 3 * self.chars) > 0
         # Comments and teasers come as siblings of one kind with several blocks each.
         family = self.parent * len(TAG_KINDS) + kinds
         compound_siblings = np.bincount(family, blocks > 1)[family] * (blocks > 1)
@@ -150,6 +181,9 @@ class Forest:
             2 * prose < chars,
             prose / prose[self.root].clip(min=1),
             chars == chars[self.parent],
+            (chars > 0) & (chars == chars[self.root]),
+            holds_bare_link,
+            (chars > 0) & holds_bare_link[self.root],
             sentences / blocks.clip(min=1),
             self.below(["©" in text for text in self.texts]) / blocks.clip(min=1),
             compound_siblings > 1,
@@ -192,8 +226,12 @@ class Forest:
         holder = np.where(blocks[self.parent] > 1, self.parent, self.parent[self.parent])
         richness = np.bincount(holder, prose * np.where(holder == self.root, 0.2, 1), self.size)
         richest = self.page_max(place * (richness == self.page_max(richness)))
-        is_title = (kinds == KIND_OF_TAG["h1"]) & (blocks > 0) & (place < self.end[richest])
-        headline = np.maximum(self.page_max(place * is_title), self.root)
+        leads = (blocks > 0) & (place < self.end[richest])
+        headline = np.maximum(self.page_max(place * leads * (kinds == KIND_OF_TAG["h1"])), self.root)
+        # Without an h1, a lesser heading that opens the richest run serves as the headline.
+        opener = np.minimum(richest + 1, self.end[richest] - 1)
+        stands_in = (headline == self.root) & (kinds[opener] == KIND_OF_TAG["h2"])
+        headline = np.where(stands_in, opener, headline)
         # The article mostly lies in the element that joins the headline with other blocks.
         above = self.parent[headline]
         titled = np.where(blocks[above] > 1, above, self.parent[above])

@@ -1,5 +1,7 @@
 """The main text of web pages, chosen by a graphical model over each page's tree."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from gridlens.llm import arrays, dom, tree_model
 from gridlens.llm.columns import decodable, or_empty, with_fields
 from gridlens.llm.dom_features import HINT_BITS, SUSPECT_BITS, Forest, hints_of
+from gridlens.llm.page_layouts import Layout
 from gridlens.llm.tree_model import TreeModel
 
 EXTRACTED = "text string, n_chars bigint, confidence double"
@@ -19,17 +22,29 @@ FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "form", "menu", "nav"}
 SEMANTIC_TAGS = {"article", "aside", "footer", "header", "main", "nav"}
 
 
-def train_extractor(pages: DataFrame, max_pages: int = 1200, max_bytes: int = 8 << 20) -> TreeModel:
-    """Fit the model on at most ``max_pages`` distinct pages of together ``max_bytes``, by hash.
+def train_extractor(
+    pages: DataFrame, max_pages: int = 300, max_bytes: int = 8 << 20, n_layouts: int = 1200
+) -> TreeModel:
+    """Fit the model on ``n_layouts`` generated pages and a sample of the given ones.
 
-    A page is labelled by its ``main_text``, with one block per line. Where that is null or there is
-    no such column, a page with exactly one ``article`` element labels itself. Every third page is
-    stripped of semantic tags and names, so that the model also learns to do without them.
+    The sample is drawn by hash: at most ``max_pages`` distinct pages of together ``max_bytes``, none
+    of which takes more than a tenth of that. Nothing else is fetched. See ``fit_extractor`` for how
+    they are labelled by their ``main_text``, if there is such a column.
+    """
+    generated = [(page.html, page.main_text) for page in map(Layout, range(n_layouts))]
+    return fit_extractor(_sample(pages, max_pages, max_bytes) + generated)
+
+
+def fit_extractor(examples: Sequence[tuple[str, str | None]]) -> TreeModel:
+    """Fit the model on pages, each with its main text, one block per line.
+
+    Where that is null, a page with exactly one ``article`` element labels itself. Every third page
+    is stripped of semantic tags and names, so that the model also learns to do without them.
 
     Without any labelled page the result is a model that keeps all text.
     """
     trees, marks = [], []
-    for number, (html, main_text) in enumerate(_sample(pages, max_pages, max_bytes)):
+    for number, (html, main_text) in enumerate(examples):
         nodes = dom.parse(html)
         if marked := _marked_by_markup(nodes) if main_text is None else _marked(nodes, main_text):
             trees.append(_without_semantics(nodes) if number % 3 == 2 else nodes)
@@ -43,12 +58,13 @@ def train_extractor(pages: DataFrame, max_pages: int = 1200, max_bytes: int = 8
 def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
     """Add the main ``text`` of each whole ``html`` and its ``n_chars``, without a shuffle.
 
-    A block stays if its content marginal is at least a half. Character references are decoded,
-    white space within a block becomes one space, and blocks are joined by line breaks in page
-    order. One ``br`` is a space and two end a block. ``confidence`` is the mean probability of the
-    decisions, weighted by characters.
+    A block stays if its content marginal is at least a half, and so does each named stretch inside
+    it. Character references are decoded, white space within a block becomes one space, and blocks
+    are joined by line breaks in page order. One ``br`` is a space and two end a block.
+    ``confidence`` is the mean probability of the decisions, weighted by characters.
 
-    A null page, or one without main text, gives the empty text. Each row is handled alone.
+    A null page, or one without main text, gives the empty text. Each row is handled alone, however
+    long. Columns with the added names are replaced, and an empty table gives no rows.
     """
     extract = partial(_extract, model)
     return with_fields(pages, arrays.per_shard(extract, EXTRACTED, SHARD_BYTES, decodable("html")))
@@ -58,8 +74,12 @@ def _extract(model: TreeModel, htmls: pa.Array) -> pa.Array:
     forest = Forest([dom.parse(html) for html in htmls.to_pylist()])
     content = model.infer(forest, forest.features())[0][:, tree_model.CONTENT]
     kept = np.flatnonzero((content >= 0.5) & (forest.chars > 0))
-    blocks, bounds = [forest.texts[node] for node in kept], np.searchsorted(kept, forest.bounds)
-    texts = ["\n".join(blocks[start:stop]) for start, stop in zip(bounds, bounds[1:])]
+    cuts = defaultdict(list)
+    for node in np.flatnonzero((content < 0.5) & forest.is_inline):
+        cuts[forest.parent[node]].append(forest.nodes[node])
+    blocks = [dom.text_without(forest.nodes[node], cuts[node]) for node in kept]
+    bounds = np.searchsorted(kept, forest.bounds)
+    texts = ["\n".join(filter(None, blocks[start:stop])) for start, stop in zip(bounds, bounds[1:])]
     doubt = np.add.reduceat(np.minimum(content, 1 - content) * forest.chars, forest.bounds[:-1])
     confidence = 1 - doubt / np.add.reduceat(forest.chars, forest.bounds[:-1]).clip(min=1)
     return arrays.struct_array(text=texts, n_chars=list(map(len, texts)), confidence=confidence)
@@ -69,19 +89,29 @@ def _sample(pages: DataFrame, max_pages: int, max_bytes: int) -> list[tuple[str,
     label = F.col("main_text") if "main_text" in pages.columns else F.lit(None).cast("string")
     rows = pages.select(decodable("html").alias("html"), label.alias("main_text"))
     size = F.octet_length("html") + F.octet_length(or_empty("main_text"))
-    rows = rows.withColumns({"draw": F.xxhash64("*"), "size": size})
-    eligible = rows.where(F.col("size") <= max_bytes // 10).select("draw", "size").distinct()
-    drawn = eligible.orderBy("draw").take(max_pages)
+    rows = rows.withColumns({"draw": F.xxhash64("*"), "size": size}).where(size <= max_bytes // 10)
+    drawn = rows.select("draw", "size").distinct().orderBy("draw").take(max_pages)
     fitting = np.searchsorted(np.cumsum([row["size"] for row in drawn]), max_bytes, "right")
     if not fitting:
         return []
-    chosen = rows.where(F.col("draw") <= drawn[fitting - 1].draw).distinct().collect()
+    chosen = rows.where(F.col("draw") <= drawn[fitting - 1].draw).distinct().take(int(fitting))
     return [(row.html, row.main_text) for row in sorted(chosen, key=lambda row: row.draw)]
 
 
 def _marked(nodes: list[dom.Node], main_text: str) -> list[bool]:
-    lines = {" ".join(line.split()) for line in main_text.split("\n")}
-    return [bool(node.text) and node.text in lines for node in nodes]
+    """A block is content if it is a line of the main text, whole or without suspect stretches."""
+    lines = {" ".join(line.split()) for line in main_text.split("\n")} - {""}
+    suspects, marks = defaultdict(set), []
+    for node in nodes:
+        if node.tag == dom.INLINE and hints_of(node.attributes) & SUSPECT_BITS:
+            suspects[node.parent].add(node)
+    for place, node in enumerate(nodes):
+        if node.tag == dom.INLINE:
+            is_cut = node in suspects[node.parent] and nodes[node.parent].text not in lines
+            marks.append(marks[node.parent] and not is_cut)
+        else:
+            marks.append(node.text in lines or dom.text_without(node, suspects[place]) in lines)
+    return marks
 
 
 def _marked_by_markup(nodes: list[dom.Node]) -> list[bool] | None:
@@ -91,12 +121,13 @@ def _marked_by_markup(nodes: list[dom.Node]) -> list[bool] | None:
     for node in nodes[1:]:
         furniture = node.tag in FURNITURE_TAGS or hints_of(node.attributes) & SUSPECT_BITS
         in_article.append(node.tag == "article" or (in_article[node.parent] and not furniture))
-    return [inside and bool(node.text) for node, inside in zip(nodes, in_article)]
+    has_text = (bool(node.text) or node.tag == dom.INLINE for node in nodes)
+    return [inside and written for inside, written in zip(in_article, has_text)]
 
 
 def _without_semantics(nodes: list[dom.Node]) -> list[dom.Node]:
     def plain(node: dom.Node) -> dom.Node:
-        if hints_of(node.attributes) & HINT_BITS["hidden"]:
+        if node.tag == dom.INLINE or hints_of(node.attributes) & HINT_BITS["hidden"]:
             return node
         tag = "div" if node.tag in SEMANTIC_TAGS else node.tag
         return node._replace(tag=tag, attributes="class=x" if node.attributes else "")

@@ -12,7 +12,7 @@ from gridlens.llm.dom_features import Forest
 
 BOILERPLATE, WRAPPER, CONTENT = STATES = range(3)
 RIDGE = 0.1
-TRAINING_STEPS = 80
+TRAINING_STEPS = 120
 REMEMBERED_STEPS = 10
 
 

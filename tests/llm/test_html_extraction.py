@@ -10,11 +10,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridlens.llm import dom
+from gridlens.llm import dom, html_extraction, jobs
 from gridlens.llm.dom_features import HINT_BITS, Forest, hints_of
 from gridlens.llm.html_extraction import extract_main_text, train_extractor
+from gridlens.llm.page_layouts import Layout
 from gridlens.llm.tables import read_text_table
 from gridlens.llm.tree_model import TreeModel
+from tests.llm.handwritten_pages import PAGES
 from tests.support import values
 
 
@@ -51,13 +53,19 @@ def test_untidy_markup_gives_clean_blocks(html, blocks):
         ("maincontent", "content"),
         ("inside", "named"),
         ("commentary", "named"),
+        ("cookie-notice", "furniture"),
+        ("side-effects", "doubtful"),
+        ("ad-hoc", "doubtful"),
     ],
 )
 def test_run_together_names_give_their_hint(name, hint):
     assert hints_of(f' class="{name}"') == HINT_BITS[hint] | HINT_BITS["named"]
 
 
-@given(st.lists(st.sampled_from([*"<>/\"'= x&!", "<p>", "</p>", "<td>", "<div", "</div>", "<a "])))
+MARKUP = [*"<>/\"'= x&!", "<p>", "</p>", "<td>", "<div", "</div>", "<a ", "<i id=x>", "</i>"]
+
+
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_string_is_a_tree(pieces):
     nodes = dom.parse("".join(pieces))
     assert all(node.depth == nodes[node.parent].depth + 1 for node in nodes[1:])
@@ -93,10 +101,39 @@ def test_unseen_pages_give_their_article_even_without_semantic_markup(pages, mod
         assert np.mean([text == article(original) for original, text in found]) >= least
 
 
+def test_the_job_gives_the_main_text_of_handwritten_pages(spark, pages, tmp_path):
+    rows = [(-1, name, html) for name, (html, _) in PAGES.items()]
+    handwritten = spark.createDataFrame(rows, pages.schema)
+    pages.union(handwritten).write.parquet(f"{tmp_path}/pages.parquet")
+    extracted = jobs.main_text(spark, str(tmp_path)).where("page_id < 0")
+    assert dict(values(extracted, "url", "text")) == {name: page[1] for name, page in PAGES.items()}
+
+
+def test_unseen_layouts_give_their_main_text(spark, model):
+    layouts = [(page.html, page.main_text) for page in map(Layout, range(20_000, 20_300))]
+    shared = found = wanted = 0
+    for row in extract_main_text(spark.createDataFrame(layouts, ["html", "main"]), model).collect():
+        got, truth = set(row.text.split("\n")), set(row.main.split("\n"))
+        shared += sum(map(len, got & truth))
+        found, wanted = found + sum(map(len, got)), wanted + sum(map(len, truth))
+    assert shared / found > 0.96 and shared / wanted > 0.96
+
+
+def test_training_fetches_no_more_than_its_bounds_among_huge_and_repeated_pages(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "fit_extractor", list)
+    size = F.when(F.col("id") % 100 < 70, 50_000).otherwise(900)
+    html = F.concat((F.col("id") % 100).cast("string"), F.repeat(F.lit("x"), size))
+    pages = spark.range(300).select(html.alias("html"))
+    for max_pages, max_bytes, expected in [(20, 100_000, 20), (20, 10_000, 11), (50, 100_000, 30)]:
+        fetched = train_extractor(pages, max_pages, max_bytes, n_layouts=0)
+        assert len(set(fetched)) == len(fetched) == expected
+        assert sum(len(html) for html, _ in fetched) <= max_bytes
+
+
 def test_given_labels_decide_what_content_is(spark):
     rows = [(f"<p>skip {n}</p><ul><li>take {n}</ul>", f"take {n}") for n in range(20)]
     labelled = spark.createDataFrame(rows, "html string, main_text string")
-    extracted = extract_main_text(labelled, train_extractor(labelled, max_pages=9))
+    extracted = extract_main_text(labelled, train_extractor(labelled, max_pages=9, n_layouts=0))
     assert values(extracted, "text") == values(labelled, "main_text")
 
 
@@ -114,5 +151,5 @@ def test_odd_pages(spark, model, bystanders):
 def test_without_labelled_pages_all_text_is_kept(spark):
     unlabelled = spark.createDataFrame([("<p>a<p>b",), (None,)], "html string")
     for examples in (unlabelled, unlabelled.limit(0)):
-        extracted = extract_main_text(unlabelled, train_extractor(examples))
+        extracted = extract_main_text(unlabelled, train_extractor(examples, n_layouts=0))
         assert values(extracted, "text") == [("",), ("a\nb",)]
