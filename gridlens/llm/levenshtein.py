@@ -2,7 +2,8 @@
 
 Each word has a Levenshtein automaton, kept as one bit mask per number of edits (Wu and Manber,
 1992): bit i is set if the letters read so far match the word's first i letters. All automata walk
-the lexicon's trie together, and a branch is left as soon as none of them is alive.
+the lexicon's trie together, and a branch is left as soon as none of them is alive. Two neighbouring
+letters that changed places count as one edit.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,8 +17,9 @@ MAX_TERM_LETTERS = MASK_BITS - 4
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms get no edits, since they have too many innocent neighbours."""
-    if term.endswith(STEM_MARK) or len(term) < 5:
+    """Short terms get no edits, since they have too many innocent neighbours. Nor do those that
+    are too long for a mask."""
+    if term.endswith(STEM_MARK) or not 4 <= len(term) <= MAX_TERM_LETTERS:
         return 0
     return 1 if len(term) < 9 else 2
 
@@ -28,9 +30,12 @@ class Trie:
     def __init__(self, terms: Iterable[str] = ()):
         self.children: dict[str, Trie] = {}
         self.ending_here: list[str] = []
-        self.max_edits = 0
+        self.max_edits, self._long_terms = 0, []
         for term in terms:
-            self._add(term, term.removesuffix(STEM_MARK))
+            if len(term) > MAX_TERM_LETTERS:
+                self._long_terms.append(term)
+            else:
+                self._add(term, term.removesuffix(STEM_MARK))
 
     def _add(self, term: str, rest: str) -> None:
         self.max_edits = max(self.max_edits, allowed_edits(term))
@@ -43,19 +48,28 @@ class Trie:
         """Terms, each with the places of the words that match it and their edit distances."""
         automata = _Automata(words)
         states = [np.full(len(words), (2 << e) - 1, np.uint32) for e in range(self.max_edits + 1)]
-        return self._intersect(automata, np.arange(len(words)), states)
+        swaps = [np.zeros(len(words), np.uint32)] * self.max_edits
+        yield from self._intersect(automata, np.arange(len(words)), states, swaps)
+        long_words = {word for word in words if self._long_terms and len(word) >= MAX_TERM_LETTERS}
+        for term in self._long_terms:
+            fits = str.startswith if term.endswith(STEM_MARK) else str.__eq__
+            found = {word for word in long_words if fits(word, term.removesuffix(STEM_MARK))}
+            places = np.flatnonzero([word in found for word in words] if found else [])
+            yield term, places, np.zeros(len(places), int)
 
-    def _intersect(self, automata: "_Automata", alive: np.ndarray, states: list[np.ndarray]):
+    def _intersect(self, automata: "_Automata", alive: np.ndarray, states: list, swaps: list):
         for term in self.ending_here:
             goal = states[0] if term.endswith(STEM_MARK) else automata.accepting[alive]
             edits = sum(state & goal == 0 for state in states[: allowed_edits(term) + 1])
             close = edits <= allowed_edits(term)
             yield term, alive[close], edits[close]
         for letter, child in self.children.items():
-            stepped = automata.step(letter, alive, states[: child.max_edits + 1])
+            reach = child.max_edits
+            stepped, begun = automata.step(letter, alive, states[: reach + 1], swaps[:reach])
             going = np.flatnonzero(stepped[-1])
             if len(going):
-                yield from child._intersect(automata, alive[going], [s[going] for s in stepped])
+                masks = ([mask[going] for mask in kind] for kind in (stepped, begun))
+                yield from child._intersect(automata, alive[going], *masks)
 
 
 class _Automata:
@@ -66,13 +80,15 @@ class _Automata:
         # A word that fills the mask has no accepting state; it is too long for any whole term.
         self.accepting = (1 << np.strings.str_len(padded)).astype(np.uint32)
 
-    def step(self, letter: str, alive: np.ndarray, states: list[np.ndarray]) -> list[np.ndarray]:
-        """The states after a letter: it matches, or is inserted, swapped in, or follows a gap."""
+    def step(self, letter: str, alive: np.ndarray, states: list, swaps: list) -> tuple[list, list]:
+        """The states after a letter: it matches, is inserted, replaces one, follows a gap, or ends
+        a swap. Also the swaps that it may begin, by being the word's next letter but one."""
         if letter not in self._places:
             packed = np.packbits(self._letters == ord(letter), bitorder="little")
             self._places[letter] = packed.view("<u4")
         places = self._places[letter][alive]
         stepped = [(states[0] & places) << 1]
-        for fewer, state in zip(states, states[1:]):
-            stepped.append(((state & places) | fewer | stepped[-1]) << 1 | fewer)
-        return stepped
+        for fewer, state, swap in zip(states, states[1:], swaps):
+            plain = ((state & places) | fewer | stepped[-1]) << 1 | fewer
+            stepped.append(plain | (swap & places) << 2)
+        return stepped, [fewer & places >> 1 for fewer in states[:-1]]

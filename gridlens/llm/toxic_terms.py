@@ -33,8 +33,8 @@ REPORTING = (
     "sagte nannte schrieb wort dit traité écrit mot dijo llamó escribió palabra"
 )
 CUE_WINDOW, QUOTE_WINDOW = 4, 12
-# Only terms of at least this weight are sure enough to be sought in misspelled form.
-MIN_WEIGHT_FOR_EDITS = 0.5
+# Only terms of at least this weight are sure enough to be sought with more than one edit.
+MIN_WEIGHT_FOR_TWO_EDITS = 0.6
 # A long text holds a word by chance more often, so its innocence counts once per this many words.
 WORDS_PER_CHANCE = 100
 
@@ -69,8 +69,7 @@ class Lexicon:
         for term, places, edits in sorted(matches, key=lambda m: (self.weights[m[0]], m[0])):
             traits = self.weights[term], self.innocence.get(term, 0.0)
             exact[places[edits == 0]] = traits
-            if self.weights[term] >= MIN_WEIGHT_FOR_EDITS:
-                near[places] = traits
+            near[places[(edits < 2) | (self.weights[term] >= MIN_WEIGHT_FOR_TWO_EDITS)]] = traits
         misspelled = (near[:, 0] > 0) & (exact[:, 0] == 0) & ~_among(vocabulary, self.harmless)
         return *np.where(misspelled, near.T, exact.T), misspelled
 

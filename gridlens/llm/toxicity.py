@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm import arrays
 from gridlens.llm.columns import decodable, labelled_sample, let, with_fields
-from gridlens.llm.levenshtein import MAX_TERM_LETTERS, STEM_MARK
+from gridlens.llm.levenshtein import STEM_MARK
 from gridlens.llm.toxic_terms import EVIDENCE, Lexicon, words_of
 from gridlens.storage.scratch import materialize, scratch_scope
 
@@ -19,15 +19,17 @@ SCORES = "toxicity double, abuse_weight double, quoted_weight double, toxic_term
 WORD_COUNTS = "word string, set_aside boolean, toxic int, clean int"
 SHARD_BYTES = 6 << 20
 
-# A constant, and the log-odds of each kind of evidence. They hold until labels say otherwise: one
-# sure term is enough, spelled right or not, unless it is only quoted.
-PRIOR_COEFFICIENTS = (-3.0, 6.0, 5.0, 2.0, 1.0)
+# A constant, and the log-odds of abuse, of aiming it and of quoting it. They hold until labels say
+# otherwise: one sure term is enough, unless it is only quoted.
+PRIOR_COEFFICIENTS = (-3.0, 6.0, 2.0, 1.0)
+# Labelled texts misspell too rarely to teach what that is worth, so it is tied to the right spelling.
+MISSPELLED_SHARE = 0.95
 PRIOR_STRENGTH = 0.2
 # A term's weight is the square of its share of toxic documents, after adding this many clean ones.
 CLEAN_PSEUDO_COUNT = 4
 MIN_WEIGHT = 0.25
 STEM_LENGTHS = range(3, 10)
-MIN_WORDS_PER_STEM = 4
+MIN_WORDS_PER_STEM, MIN_DOCUMENTS_PER_STEM = 4, 3
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,8 @@ class ToxicityModel:
 
         ``toxic_terms`` are the matched words in order. Their weight is split into ``abuse_weight``
         and ``quoted_weight``. Null and empty texts have no terms and so score low. Each row is
-        judged alone and by its text only.
+        judged alone, by its whole text however long. Columns with the added names are replaced, and
+        an empty table gives no rows.
         """
         scores = arrays.per_shard(self._score_shard, SCORES, SHARD_BYTES, decodable("text"))
         return with_fields(documents, scores)
@@ -63,22 +66,21 @@ def train_toxicity(
     labels: DataFrame,
     known_terms: Iterable[str] = (),
     max_examples: int = 20_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents whose ``labels.toxic`` is 0 or 1.
 
-    The lexicon holds the lower-case ``known_terms`` and up to ``max_terms`` words and stems that
-    mark toxic documents. The coefficients are fitted on a third of the examples with a lexicon from
-    the other two, so they reflect how it does on unseen text. Without labels the priors stand.
+    The lexicon holds the lower-case ``known_terms`` and every word and stem that marks the toxic ones
+    among them. The coefficients are fitted on a third of the examples with a lexicon from the other
+    two, so they reflect how it does on unseen text. Without labels the priors stand.
     """
     known = dict.fromkeys(known_terms, 1.0)
     with scratch_scope():
         sample = labelled_sample(documents, labels, "toxic", max_examples)
         examples = materialize(_one_per_family(sample))
         counts = materialize(examples.mapInArrow(_count_words, WORD_COUNTS))
-        trial = _learn_lexicon(counts.where(~F.col("set_aside")), known, max_terms)
+        trial = _learn_lexicon(counts.where(~F.col("set_aside")), known)
         coefficients = _fit(trial, examples.where("set_aside"))
-        return ToxicityModel(_learn_lexicon(counts, known, max_terms), coefficients)
+        return ToxicityModel(_learn_lexicon(counts, known), coefficients)
 
 
 def _one_per_family(examples: DataFrame) -> DataFrame:
@@ -100,48 +102,56 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean documents of each shard hold each word."""
+    """How many toxic and clean documents of each shard hold each word, and each stem."""
     for batch in batches:
         for part in arrays.slices_by_size(pc.binary_length(batch["text"]).to_numpy(), SHARD_BYTES):
             words = words_of(batch["text"][part])
             holders = np.repeat(np.arange(part.start, part.stop), np.diff(words.word_bounds))
-            pairs = np.sort(words.ids * np.int64(len(batch)) + holders)
-            ids, holders = np.divmod(pairs[arrays.run_bounds(pairs)[:-1]], len(batch))
-            toxic = batch["label"].to_numpy()[holders]
-            cells = 2 * ids + batch["set_aside"].to_numpy(zero_copy_only=False)[holders]
-            n_documents, n_toxic = np.bincount(cells), np.bincount(cells, toxic)
-            cells = np.flatnonzero(n_documents)
-            yield pa.record_batch(
-                {
-                    "word": words.vocabulary.take(cells // 2),
-                    "set_aside": cells % 2 == 1,
-                    "toxic": n_toxic[cells].astype(np.int32),
-                    "clean": (n_documents - n_toxic)[cells].astype(np.int32),
-                }
-            )
-
-
-def _learn_lexicon(counts: DataFrame, known: dict[str, float], max_terms: int) -> Lexicon:
-    totals = (F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    words = materialize(counts.groupBy("word").agg(*totals))
-    length = F.explode(F.array(*map(F.lit, STEM_LENGTHS)))
-    stems = (
-        words.withColumn("length", length)
-        .where(F.length("word") >= F.col("length"))
-        .groupBy(F.concat(F.left("word", "length"), F.lit(STEM_MARK)).alias("word"))
-        .agg(*totals, F.count_if(F.col("toxic") > 0).alias("n_words"))
-        .where(F.col("n_words") >= MIN_WORDS_PER_STEM)
-        .drop("n_words")
+            ids, holders = _distinct_pairs(words.ids, holders)
+            yield _holder_counts(batch, words.vocabulary, ids, holders)
+            lengths = pc.utf8_length(words.vocabulary).to_numpy()[ids]
+            for length in STEM_LENGTHS:
+                starts = pc.utf8_slice_codeunits(words.vocabulary, 0, length)
+                stems = pc.binary_join_element_wise(starts, STEM_MARK, "").dictionary_encode()
+                has_stem = lengths >= length
+                held = _distinct_pairs(stems.indices.to_numpy()[ids[has_stem]], holders[has_stem])
+                yield _holder_counts(batch, stems.dictionary, *held)
+
+
+def _distinct_pairs(ids: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(ids.astype(np.int64) << 32 | holders)
+    return np.divmod(pairs[arrays.run_bounds(pairs)[:-1]], 1 << 32)
+
+
+def _holder_counts(
+    examples: pa.RecordBatch, terms: pa.Array, ids: np.ndarray, holders: np.ndarray
+) -> pa.RecordBatch:
+    cells = 2 * ids + examples["set_aside"].to_numpy(zero_copy_only=False)[holders]
+    n_documents = np.bincount(cells)
+    n_toxic = np.bincount(cells, examples["label"].to_numpy()[holders])
+    cells = np.flatnonzero(n_documents)
+    return pa.record_batch(
+        {
+            "word": terms.take(cells // 2),
+            "set_aside": cells % 2 == 1,
+            "toxic": n_toxic[cells].astype(np.int32),
+            "clean": (n_documents - n_toxic)[cells].astype(np.int32),
+        }
     )
+
+
+def _learn_lexicon(counts: DataFrame, known: dict[str, float]) -> Lexicon:
+    totals = (F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = materialize(counts.groupBy("word").agg(*totals))
+    words = counts.where(~F.col("word").endswith(STEM_MARK))
     holders = F.col("toxic") + F.col("clean")
     weight = F.pow(F.col("toxic") / (holders + CLEAN_PSEUDO_COUNT), 2)
     terms = (
-        words.where(F.length("word").between(2, MAX_TERM_LETTERS))
-        .union(stems)
+        words.where(F.length("word") > 1)
+        .union(_stems(counts, words))
         .select("word", weight.alias("weight"), (F.col("clean") / holders).alias("innocence"))
         .where(F.col("weight") >= MIN_WEIGHT)
-        .orderBy(F.desc("weight"), "word")
-        .take(max_terms)
+        .collect()
     )
     lexicon = Lexicon(
         {term.word: term.weight for term in terms} | known,
@@ -151,16 +161,37 @@ def _learn_lexicon(counts: DataFrame, known: dict[str, float], max_terms: int) -
     def looks_misspelled(vocabulary: pa.Array) -> pa.Array:
         return pa.array(lexicon.weigh(vocabulary)[-1])
 
-    harmless = (
-        words.where(F.col("clean") >= F.col("toxic"))
-        .where(arrays.per_shard(looks_misspelled, "boolean", SHARD_BYTES, F.col("word")))
-        .orderBy(F.desc("clean"), "word")
+    resembles = arrays.per_shard(looks_misspelled, "boolean", SHARD_BYTES, F.col("word"))
+    harmless = words.where(F.col("clean") >= F.col("toxic")).where(resembles).collect()
+    return replace(lexicon, harmless=frozenset(row.word for row in harmless))
+
+
+def _stems(counts: DataFrame, words: DataFrame) -> DataFrame:
+    """The stems that several toxic documents hold in several words, with their counts.
+
+    As in scoring, n words of a stem in one document count as the root of n. The beginning of one
+    insult is no stem, however many other words share it.
+    """
+    length = F.explode(F.array(*map(F.lit, STEM_LENGTHS)))
+    return (
+        words.withColumn("length", length)
+        .where(F.length("word") >= F.col("length"))
+        .groupBy(F.concat(F.left("word", "length"), F.lit(STEM_MARK)).alias("word"))
+        .agg(
+            *(F.sum(side).alias(f"{side}_uses") for side in ("toxic", "clean")),
+            F.count_if(F.col("toxic") > 0).alias("n_words"),
+            F.max("toxic").alias("commonest"),
+        )
+        .where(f"n_words >= {MIN_WORDS_PER_STEM} AND toxic_uses >= 2 * commonest")
+        .join(counts.where(F.col("toxic") >= MIN_DOCUMENTS_PER_STEM), "word")
+        .selectExpr("word", "sqrt(toxic * toxic_uses)", "sqrt(clean * clean_uses)")
     )
-    return replace(lexicon, harmless=frozenset(row.word for row in harmless.take(20 * max_terms)))
 
 
 def _features(evidence: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence)])
+    exact, misspelled, *context = evidence.T
+    kinds = np.log1p([exact + MISSPELLED_SHARE * misspelled, *context])
+    return np.column_stack([np.ones(len(evidence)), *kinds])
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

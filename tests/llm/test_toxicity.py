@@ -3,6 +3,8 @@
 The insults here are made up for the tests.
 """
 
+import random
+import re
 from functools import cache
 
 from hypothesis import given
@@ -21,13 +23,15 @@ from tests.support import roc_area, values
 def edit_distance(a: str, b: str) -> int:
     if not a or not b:
         return len(a + b)
-    swapped = edit_distance(a[1:], b[1:]) + (a[0] != b[0])
-    return min(swapped, edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1)
+    replaced = edit_distance(a[1:], b[1:]) + (a[0] != b[0])
+    swapped = edit_distance(a[2:], b[2:]) + 1 if a[:2] == b[:2][::-1] else replaced
+    return min(replaced, swapped, edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1)
 
 
 @given(st.sets(st.text("aé", min_size=1, max_size=11)), st.lists(st.text("aéb", max_size=12)))
 def test_the_automata_accept_exactly_the_near_words(terms, words):
     words += [variant for term in terms for variant in (term[1:], f"b{term}b", term * 40)]
+    words += [term[:2][::-1] + term[2:-2] + term[-2:][::-1] for term in terms]
     found = {
         (term, place, n) for term, places, edits in Trie(terms).matches(words)
         for place, n in zip(places, edits)
@@ -40,12 +44,19 @@ def test_the_automata_accept_exactly_the_near_words(terms, words):
     }
 
 
+def test_a_term_too_long_for_the_automata_matches_exactly():
+    long = "ab" * 5000
+    matches = Trie([long, "x" * 40 + "*"]).matches([long[1:], long, "x" * 50, "x" * 39])
+    assert [places.tolist() for _, places, _ in matches] == [[1], [2]]
+
+
 def test_misspellings_count_and_quotations_do_not(spark, bystanders):
     lexicon = Lexicon({"nitwit": 1.0, "dunderhead": 1.0, "blockh*": 1.0}, frozenset(["nitwik"]))
     verdicts = {
         "What a NITWIT.": True,
         "such a nittwit": True,
         "itwit!": True,
+        "niwtit": True,
         "n1tw1t": True,
         "n*twit": True,
         "dunderhaed—really": True,
@@ -94,6 +105,44 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     assert sum(a == b for a, b in zip(truth, predicted)) > 0.95 * len(truth)
 
 
+def test_the_trained_model_keeps_its_recall_when_every_term_is_misspelled(spark, data_root):
+    documents, labels = (
+        spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels")
+    )
+    model, rng = train_toxicity(documents, labels.where("doc_id % 4 > 0")), random.Random(0)
+    unseen = model.score(documents.join(labels.where("doc_id % 4 = 0"), "doc_id")).toPandas()
+    assert (unseen.toxicity[unseen.toxic == 0] >= 0.5).mean() < 0.01
+    caught = unseen[(unseen.toxic == 1) & (unseen.toxicity >= 0.5)]
+
+    def misspelled(word: str, slip: int) -> str:
+        at = rng.randrange(len(word) - 1)
+        first, second = word[at : at + 2]
+        return word[:at] + [second, f"{first}x{second}", second + first][slip] + word[at + 2 :]
+
+    # Deliberately corrupted texts: a letter is dropped from, added to or swapped in every term.
+    slips = [
+        (slip, " ".join(misspelled(w, slip) if w in row.toxic_terms else w for w in words))
+        for row in caught.itertuples()
+        for slip, words in enumerate([re.findall(r"\w+", row.text.lower())] * 3)
+    ]
+    still = model.score(documents_of(spark, slips)).where("toxicity >= 0.5").groupBy("doc_id").count()
+    assert [count >= 0.9 * len(caught) for _, count in values(still)] == [True] * 3
+
+
+def test_every_term_is_kept_and_one_document_makes_no_stem(spark):
+    def spelled(number: int) -> str:
+        return "".join("bcdfghjklm"[int(digit)] for digit in f"{number:04d}")
+
+    insults = [f"{spelled(number)[::-1]}q" for number in range(2500)] + ["x" * 40]
+    rng = random.Random(1)
+    toxic = [" ".join(rng.sample(insults, len(insults))) for _ in range(5)]
+    toxic[0] += " " + " ".join(f"zzz{spelled(number)}" for number in range(50)) + " calm" * 200_000
+    documents = documents_of(spark, [*enumerate(toxic), (0, toxic[0]), (None, None)])
+    labels = spark.range(5).selectExpr("id AS doc_id", "1 AS toxic")
+    weights = train_toxicity(documents, labels.union(labels)).lexicon.weights
+    assert set(insults) <= set(weights) and "zzz*" not in weights
+
+
 def test_without_labels_the_known_terms_and_priors_stand(spark):
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id bigint, toxic int")
     model = train_toxicity(documents_of(spark, {1: "text"}), labels, known_terms=["nitwit"])
