@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridlens.llm.components import connected_components
 from gridlens.llm.shards import QUESTIONS, Shards, answer
-from gridlens.llm.shingle_sets import LINKS, SETS, ShardSets, compare_blocks, total_frequencies
+from gridlens.llm.shingle_sets import FREQUENCY, LINKS, SETS, ShardSets, compare_blocks
 from gridlens.operators.joins import join_lookup
 from gridlens.storage.scratch import materialize, scratch_scope
 
@@ -47,7 +47,8 @@ def similarity_classes(
     group are settled by one comparison each.
 
     A null or wordless text links to nothing. Of rows with one id, the greatest text stands for the
-    document. Rows without an id are left out.
+    document. Rows without an id are left out. Texts of any length are compared whole, other columns
+    play no part, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold lies in (0, 1].")
@@ -87,15 +88,15 @@ def drop_near_duplicates(
 
 def _sets(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     shards = Shards(documents, SHARD_BYTES)
-    n_buckets = shards.n_buckets(BYTES_PER_WORD)
+    routing = shards.routing(BYTES_PER_WORD)
 
     def count(shard, rows):
-        return ShardSets(rows, width, n_buckets).count(shard)
+        return ShardSets(rows, width, routing).count(shard)
 
     def order(_, rows, frequencies):
-        return ShardSets(rows, width, n_buckets).with_prefixes(frequencies, threshold, MAX_RARE)
+        return ShardSets(rows, width, routing).with_prefixes(frequencies, threshold, MAX_RARE)
 
-    frequencies = answer(shards.map(count, QUESTIONS), total_frequencies)
+    frequencies = answer(shards.map(count, QUESTIONS), FREQUENCY, routing)
     return shards.map_with(frequencies, order, from_arrow_schema(SETS))
 
 

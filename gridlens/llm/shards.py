@@ -3,25 +3,57 @@
 A shard asks about each distinct fingerprint once, so a fingerprint that a third of all documents
 hold costs one entry per shard. Questions travel as packed arrays of six bytes per fingerprint, and
 answers return in the order of the questions, without repeating them.
+
+Shards and buckets both grow with the corpus, so a row from every shard to every bucket would not
+scale. Among many shards, the questions therefore pass through relays. A relay takes those of a group
+of shards for a range of buckets, merges the equal ones and asks in their place. Rows then grow in
+step with the corpus, and no task hears from every shard.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm import arrays
 from gridlens.llm.columns import or_empty
 
-QUESTIONS = "bucket int, shard int, fingerprints array<int>, values array<smallint>"
-ANSWERS = "bucket int, shard int, answers array<int>"
+# A route is a range of buckets, and a fingerprint's lane is the place of its bucket in that range.
+ASKING = "route int, shard int, lanes array<int>, fingerprints array<int>"
+QUESTIONS, RELAYED = f"{ASKING}, values array<smallint>", f"{ASKING}, values array<bigint>"
+ANSWERS = "route int, shard int, answers array<int>"
 MAX_VALUE = np.iinfo(np.int16).max
 # With 32 bits to tell them apart, about one in 8,000 of a bucket's fingerprints collides.
 FINGERPRINTS_PER_BUCKET = 1 << 19
 # What a row costs besides its text, so that empty texts fill a shard too.
 ROW_BYTES = 32
+# Relays cost a second shuffle, which pays only once rows would hold few fingerprints each.
+MAX_DIRECT_SHARDS = 16_384
+# A shard asks this many relays, and a relay hears this many shards.
+RELAY_FAN = 2048
+
+
+class Routing(NamedTuple):
+    """How many buckets there are, and how many of them and of the shards a relay serves."""
+
+    n_buckets: int
+    buckets_per_route: int = 1
+    shards_per_relay: int | None = None
+
+
+class Tally(NamedTuple):
+    """How the values that are asked with one fingerprint become its answer."""
+
+    # Values and their shards as 64-bit states.
+    start: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    # States and the offsets of their runs as one state per run. It must be associative.
+    merge: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    # States as 32-bit answers.
+    finish: Callable[[np.ndarray], np.ndarray]
 
 
 class Shards:
@@ -32,12 +64,16 @@ class Shards:
             F.col("doc_id").cast("bigint"), or_empty("text").cast("binary").alias("text")
         )
         self._n_bytes = texts.agg(F.sum(F.length("text") + ROW_BYTES)).first()[0] or 0
-        shard = F.pmod(F.xxhash64("doc_id"), self._n_bytes // shard_bytes + 1).cast("int")
+        self._n_shards = self._n_bytes // shard_bytes + 1
+        shard = F.pmod(F.xxhash64("doc_id"), self._n_shards).cast("int")
         self._rows = texts.withColumn("shard", shard).repartition("shard")
 
-    def n_buckets(self, bytes_per_fingerprint: float) -> int:
-        """How many buckets keep each one's fingerprints within a task's memory."""
-        return int(self._n_bytes / bytes_per_fingerprint / FINGERPRINTS_PER_BUCKET) + 1
+    def routing(self, bytes_per_fingerprint: float) -> Routing:
+        """Enough buckets to keep each one's fingerprints within a task's memory."""
+        n_buckets = int(self._n_bytes / bytes_per_fingerprint / FINGERPRINTS_PER_BUCKET) + 1
+        if self._n_shards <= MAX_DIRECT_SHARDS:
+            return Routing(n_buckets)
+        return Routing(n_buckets, -(-n_buckets // RELAY_FAN), RELAY_FAN)
 
     def map(self, compute: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply a function to the number and the rows of each shard."""
@@ -70,8 +106,8 @@ class Fingerprints:
     Different hashes may share a fingerprint, so answers must only steer work, never decide it.
     """
 
-    def __init__(self, hashes: np.ndarray, n_buckets: int):
-        buckets = (hashes >> 32) * n_buckets >> 32
+    def __init__(self, hashes: np.ndarray, routing: Routing):
+        self._routing, buckets = routing, (hashes >> 32) * routing.n_buckets >> 32
         keys = (buckets << 32 | hashes & 0xFFFFFFFF).view(np.int64)
         keys, self._order = arrays.sort_with_order(keys)
         self._runs = arrays.run_bounds(keys)
@@ -80,44 +116,95 @@ class Fingerprints:
     def ask(self, shard: int, values: np.ndarray, combine: np.ufunc) -> pa.Table:
         """The shard's ``QUESTIONS``, with the values of equal fingerprints combined."""
         combined = combine.reduceat(values[self._order], self._runs[:-1]).clip(max=MAX_VALUE)
-        buckets = (self._keys >> 32).astype(np.int32)
-        bounds = arrays.run_bounds(buckets)
-        return pa.table(
-            {
-                "bucket": buckets[bounds[:-1]],
-                "shard": np.full(len(bounds) - 1, shard, np.int32),
-                "fingerprints": arrays.list_array(self._keys.astype(np.int32), bounds),
-                "values": arrays.list_array(combined.astype(np.int16), bounds),
-            }
-        )
+        width = self._routing.buckets_per_route
+        return _packed(shard, self._keys, combined.astype(np.int16), width)
 
     def read(self, answers: pa.Table) -> np.ndarray:
         """The answer for each of the original hashes."""
-        distinct = answers.sort_by("bucket")["answers"].combine_chunks().flatten().to_numpy()
         per_hash = np.empty(len(self._order), np.int32)
-        per_hash[self._order] = np.repeat(distinct, np.diff(self._runs))
+        per_hash[self._order] = np.repeat(_in_key_order(answers), np.diff(self._runs))
         return per_hash
 
 
-def answer(
-    questions: DataFrame, decide: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-) -> DataFrame:
-    """``ANSWERS`` to all questions.
+def answer(questions: DataFrame, tally: Tally, routing: Routing) -> DataFrame:
+    """``ANSWERS`` to all questions."""
+    if routing.shards_per_relay is None:
 
-    ``decide`` gets a bucket's values and asking shards in order of fingerprint, and the offsets of
-    each fingerprint among them. It returns one number per fingerprint.
-    """
+        def on_bucket(rows: pa.Table) -> pa.Table:
+            asked = _Asked(rows)
+            return asked.reply(tally.finish(asked.merged(tally)))
+
+        return questions.groupBy("route").applyInArrow(on_bucket, ANSWERS)
 
-    def on_bucket(rows: pa.Table) -> pa.Table:
-        asked, values = (rows[name].combine_chunks() for name in ("fingerprints", "values"))
-        sizes = asked.value_lengths().to_numpy()
-        keys = asked.flatten().to_numpy().view(np.uint32).astype(np.int64)
-        keys, order = arrays.sort_with_order(keys)
-        runs, shards = arrays.run_bounds(keys), np.repeat(rows["shard"].to_numpy(), sizes)
-        decided = decide(values.flatten().to_numpy()[order], shards[order], runs)
-        answers = np.empty(len(keys), np.int32)
-        answers[order] = np.repeat(decided, np.diff(runs))
-        lists = arrays.list_array(answers, arrays.offsets(sizes))
-        return rows.select(["bucket", "shard"]).append_column("answers", lists)
-
-    return questions.groupBy("bucket").applyInArrow(on_bucket, ANSWERS)
+    def hand_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Asked(rows).reply(_in_key_order(answers))
+
+    at_relays, relayed = relay(questions, tally, routing)
+    of_states = tally._replace(start=lambda states, _: states)
+    replies = answer(relayed, of_states, Routing(routing.n_buckets)).selectExpr(
+        "*", f"int(route div {routing.buckets_per_route}) AS to_route", "shard AS to_relay"
+    )
+    paired = at_relays.groupBy("route", "relay").cogroup(replies.groupBy("to_route", "to_relay"))
+    return paired.applyInArrow(hand_back, ANSWERS)
+
+
+def relay(questions: DataFrame, tally: Tally, routing: Routing) -> tuple[DataFrame, DataFrame]:
+    """The questions at their relays, and the merged ones that each relay puts to its buckets."""
+
+    def pass_on(key, rows):
+        (route, number), asked = (part.as_py() for part in key), _Asked(rows)
+        keys = asked.keys + (route * routing.buckets_per_route << 32)
+        return _packed(number, keys, asked.merged(tally), buckets_per_route=1)
+
+    number = F.expr(f"int(shard div {routing.shards_per_relay})")
+    at_relays = questions.withColumn("relay", number).repartition("route", "relay")
+    return at_relays, at_relays.groupBy("route", "relay").applyInArrow(pass_on, RELAYED)
+
+
+class _Asked:
+    """The questions that reach one bucket or relay, in order of lane and fingerprint."""
+
+    def __init__(self, rows: pa.Table):
+        self._rows, self._sizes = rows, pc.list_value_length(rows["fingerprints"]).to_numpy()
+        keys = _flat(rows["fingerprints"]).view(np.uint32).astype(np.int64)
+        if len(lanes := _flat(rows["lanes"])):
+            keys |= lanes.astype(np.int64) << 32
+        keys, self._order = arrays.sort_with_order(keys)
+        self._runs = arrays.run_bounds(keys)
+        self.keys = keys[self._runs[:-1]]
+
+    def merged(self, tally: Tally) -> np.ndarray:
+        """One state for each of the ``keys``."""
+        shards = np.repeat(self._rows["shard"].to_numpy(), self._sizes)
+        states = tally.start(_flat(self._rows["values"]).astype(np.int64), shards)
+        return tally.merge(states[self._order], self._runs)
+
+    def reply(self, decided: np.ndarray) -> pa.Table:
+        """The ``ANSWERS`` for all askers, from one for each of the ``keys``."""
+        answers = np.empty(len(self._order), np.int32)
+        answers[self._order] = np.repeat(decided, np.diff(self._runs))
+        lists = arrays.list_array(answers, arrays.offsets(self._sizes))
+        return self._rows.select(["route", "shard"]).append_column("answers", lists)
+
+
+def _packed(asker: int, keys: np.ndarray, values: np.ndarray, buckets_per_route: int) -> pa.Table:
+    """Sorted keys and their values as one row per route. A route of one bucket needs no lanes."""
+    routes, lanes = np.divmod((keys >> 32).astype(np.int32), buckets_per_route)
+    bounds = arrays.run_bounds(routes)
+    return pa.table(
+        {
+            "route": routes[bounds[:-1]],
+            "shard": np.full(len(bounds) - 1, asker, np.int32),
+            "lanes": arrays.list_array(lanes, bounds * (buckets_per_route > 1)),
+            "fingerprints": arrays.list_array(keys.astype(np.int32), bounds),
+            "values": arrays.list_array(values, bounds),
+        }
+    )
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
+def _in_key_order(answers: pa.Table) -> np.ndarray:
+    return _flat(answers.sort_by("route")["answers"])

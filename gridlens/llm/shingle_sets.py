@@ -7,7 +7,7 @@ import pyarrow as pa
 import xxhash
 
 from gridlens.llm import arrays
-from gridlens.llm.shards import Fingerprints
+from gridlens.llm.shards import Fingerprints, Routing, Tally
 
 # ``tokens`` are a set's shingles that other documents hold too, rarest first. The first
 # ``n_prefix`` are its prefix, and the first ``n_rare`` of those are rare. A set that is too much
@@ -29,6 +29,12 @@ MAX_MATCHES = 8
 # Shipping and comparing this many tokens costs about as much as one matched pair of postings.
 TOKENS_PER_POSTING = 16
 BITSET_WORDS_AT_ONCE = 1 << 20
+# Each shingle's count over all shards.
+FREQUENCY = Tally(
+    start=lambda counts, _: counts,
+    merge=lambda counts, runs: np.add.reduceat(counts, runs[:-1]),
+    finish=lambda totals: totals.clip(max=np.iinfo(np.int32).max),
+)
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -44,12 +50,12 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
 class ShardSets:
     """The shingle sets of a shard's documents, one per id."""
 
-    def __init__(self, rows: pa.Table, width: int, n_buckets: int):
+    def __init__(self, rows: pa.Table, width: int, routing: Routing):
         rows = rows.take(arrays.run_bounds(rows["doc_id"].to_numpy())[:-1])
         self._doc_ids = rows["doc_id"].to_pylist()
         self._sets = [shingle_set(text, width) for text in rows["text"].to_pylist()]
         self._bounds = arrays.offsets([len(hashes) for hashes in self._sets])
-        self._fingerprints = Fingerprints(np.concatenate(self._sets), n_buckets)
+        self._fingerprints = Fingerprints(np.concatenate(self._sets), routing)
 
     def count(self, shard: int) -> pa.Table:
         """Questions that tell how many of these documents hold each shingle."""
@@ -65,11 +71,6 @@ class ShardSets:
         return pa.Table.from_pylist(rows, SETS)
 
 
-def total_frequencies(counts: np.ndarray, _: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    """Each shingle's count over all shards."""
-    return np.add.reduceat(counts, runs[:-1], dtype=np.int64).clip(max=np.iinfo(np.int32).max)
-
-
 def _prefix(
     hashes: np.ndarray, frequencies: np.ndarray, threshold: Fraction, max_rare: int
 ) -> dict:

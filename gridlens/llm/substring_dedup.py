@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm import arrays
 from gridlens.llm.columns import or_empty
-from gridlens.llm.shards import MAX_VALUE, QUESTIONS, Fingerprints, Shards, answer
+from gridlens.llm.shards import MAX_VALUE, QUESTIONS, Fingerprints, Shards, Tally, answer
 from gridlens.llm.suffix_array import WindowIndex
 from gridlens.storage.scratch import materialize
 
@@ -33,6 +33,9 @@ VERDICTS = "shard int, start bigint, stop bigint, weight bigint"
 # What a lookup may answer instead of a home.
 UNSHARED, CROWDED = -1, -2
 MAX_SHARDS_PER_ANCHOR = 64
+# Shards that hold a fingerprint are counted only as far as this many bits go.
+COUNT_BITS = 16
+MAX_COUNTED = (1 << COUNT_BITS) - 1
 # Passages end at one in this many anchors, so that near copies yield mostly equal passages.
 ANCHORS_PER_PASSAGE = 32
 
@@ -47,7 +50,8 @@ def remove_repeated_substrings(
     character; ``make_valid_utf8`` turns the kept bytes back into text.
 
     Null is the empty text. Rows with the same id are one document and do not remove each other's
-    bytes. Rows without an id are compared with nothing and come back whole.
+    bytes. Rows without an id are compared with nothing and come back whole. Other columns play no
+    part, and an empty table gives no rows.
 
     A task needs about 100 bytes of memory per byte of ``shard_bytes`` or of its longest document.
     """
@@ -112,18 +116,18 @@ class _Texts:
 
 def _passages(shards: Shards, length: int) -> DataFrame:
     """The text of every window whose home is another shard, addressed to that ``shard``."""
-    n_buckets = shards.n_buckets(bytes_per_fingerprint=length / 4)
+    routing = shards.routing(bytes_per_fingerprint=length / 4)
 
     def ask_anchors(shard: int, rows: pa.Table) -> pa.Table:
         texts = _Texts(rows, length)
         runs, anchors = texts.anchors()
-        return Fingerprints(anchors, n_buckets).ask(shard, texts.bids(runs[:-1]), np.minimum)
+        return Fingerprints(anchors, routing).ask(shard, texts.bids(runs[:-1]), np.minimum)
 
     def follow_anchors(texts: _Texts, answers: pa.Table) -> tuple:
         runs, anchors = texts.anchors()
-        homes = np.repeat(Fingerprints(anchors, n_buckets).read(answers), np.diff(runs))
+        homes = np.repeat(Fingerprints(anchors, routing).read(answers), np.diff(runs))
         sections = np.repeat(np.cumsum(anchors % ANCHORS_PER_PASSAGE == 0), np.diff(runs))
-        crowded = Fingerprints(texts.hashes(texts.starts[homes == CROWDED], length), n_buckets)
+        crowded = Fingerprints(texts.hashes(texts.starts[homes == CROWDED], length), routing)
         return homes, sections, crowded
 
     def ask_windows(shard: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -137,22 +141,30 @@ def _passages(shards: Shards, length: int) -> DataFrame:
         homes[homes == CROWDED] = crowded.read(answers.filter(~on_anchors))
         return _cut_passages(shard, texts, homes, sections)
 
-    anchor_homes = answer(shards.map(ask_anchors, QUESTIONS), _anchor_homes)
-    window_homes = answer(shards.map_with(anchor_homes, ask_windows, QUESTIONS), _lowest_bidders)
+    by_anchor, by_window = _lowest_bidder(MAX_SHARDS_PER_ANCHOR), _lowest_bidder(MAX_COUNTED)
+    anchor_homes = answer(shards.map(ask_anchors, QUESTIONS), by_anchor, routing)
+    window_homes = answer(shards.map_with(anchor_homes, ask_windows, QUESTIONS), by_window, routing)
     answers = anchor_homes.withColumn("on_anchors", F.lit(True)).union(
         window_homes.withColumn("on_anchors", F.lit(False))
     )
     return shards.map_with(answers, send, PASSAGES)
 
 
-def _lowest_bidders(bids: np.ndarray, shards: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    winners = np.minimum.reduceat(bids.astype(np.int64) << 32 | shards, runs[:-1]) & 0xFFFFFFFF
-    return np.where(np.diff(runs) == 1, UNSHARED, winners)
+def _lowest_bidder(max_shards: int) -> Tally:
+    """The home of a fingerprint. Its state is the lowest bid, that bidder, and a count of all."""
 
+    def start(bids: np.ndarray, shards: np.ndarray) -> np.ndarray:
+        return (bids << 32 | shards) << COUNT_BITS | 1
 
-def _anchor_homes(bids: np.ndarray, shards: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    crowded = np.diff(runs) > MAX_SHARDS_PER_ANCHOR
-    return np.where(crowded, CROWDED, _lowest_bidders(bids, shards, runs))
+    def merge(states: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        n_bidders = np.add.reduceat(states & MAX_COUNTED, runs[:-1]).clip(max=MAX_COUNTED)
+        return np.minimum.reduceat(states, runs[:-1]) & ~MAX_COUNTED | n_bidders
+
+    def finish(states: np.ndarray) -> np.ndarray:
+        n_bidders, winners = states & MAX_COUNTED, states >> COUNT_BITS & 0xFFFFFFFF
+        return np.select([n_bidders == 1, n_bidders > max_shards], [UNSHARED, CROWDED], winners)
+
+    return Tally(start, merge, finish)
 
 
 def _cut_passages(shard: int, texts: _Texts, homes: np.ndarray, sections: np.ndarray) -> pa.Table:
