@@ -1,6 +1,8 @@
 """From raw documents to a shuffled training mix: filter, deduplicate, decontaminate and mix.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder.
+Each stage takes the session, the documents that the stage before it kept, and the data folder. All
+stages read whole texts of any length, pass extra columns through whatever they are called, and turn
+an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,33 +14,53 @@ from gridlens.storage.scratch import materialize, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the fixed rules or those learned from the labels reject."""
+    """Drop the documents that the fixed rules or those learned from the labels reject.
+
+    Null and empty texts go. Repeated rows, and rows without an id, are each judged alone.
+    """
     rules = quality.learn_quality_rules(docs, read_text_table(spark, sf_dir, "labels"))
     return _unpacked(quality.judge_quality(_packed(docs), rules).where("kept"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many documents share. A document that had no other line goes."""
+    """Cut the lines that many documents share. A document that had no other line goes.
+
+    Null and empty texts, and rows without an id, stay as they are. Repeated rows count as one
+    document and all stay. Of the holders of a line, the largest id keeps it.
+    """
     cleaned = line_dedup.drop_shared_lines(_packed(docs)).where("n_dropped < n_lines")
     lengths = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
     return _unpacked(cleaned).withColumns(lengths)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    """Keep one document of each group whose five-word shingles are at least 80% alike.
+
+    The smallest id stays, and of repeated rows one. Null and empty texts resemble nothing, and rows
+    without an id all stay.
+    """
     return jaccard_join.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay. Repeated rows, and rows without an id, are each judged alone.
+    """
     benchmark = read_text_table(spark, sf_dir, "benchmark")
     overlaps = decontamination.find_overlaps(_packed(docs), benchmark)
     return _unpacked(overlaps.where(~F.col("contaminated")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle the documents so that sources weigh as the square roots of their sizes."""
-    return mixing.mix_sources(docs, temperature=2.0)
+    """Repeat and shuffle the documents so that sources weigh as the square roots of their sizes.
+
+    Null and empty texts are drawn like others, a null source is a source, and repeated rows draw
+    alike. The columns that describe the draw are added only where their names are free.
+    """
+    mixed = mixing.mix_sources(_packed(docs, "source"), temperature=2.0)
+    taken = {name.lower() for name in docs.columns}
+    return _unpacked(mixed, *(name for name in mixing.ADDED if name not in taken))
 
 
 STAGES = [
@@ -67,10 +89,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return through(STAGES)
 
 
-def _packed(docs: DataFrame) -> DataFrame:
+def _packed(docs: DataFrame, *needed: str) -> DataFrame:
     """Id and text, with the other columns in a struct where no added column can replace them."""
-    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    row = F.struct("*").withField("text", F.lit(""))
+    return docs.select("doc_id", "text", *needed, row.alias("row"))
 
 
-def _unpacked(packed: DataFrame) -> DataFrame:
-    return packed.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+def _unpacked(packed: DataFrame, *added: str) -> DataFrame:
+    row = F.col("row").withField("text", F.col("text"))
+    return packed.select(row.alias("row"), *added).select("row.*", *added)

@@ -1,5 +1,7 @@
 """Jobs that apply one text operator to the whole tables of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +43,8 @@ def archived_pages(
 def main_text(spark: SparkSession, data_dir: str, *, labelled_dir: str | None = None) -> DataFrame:
     """The main text of every page.
 
-    The model learns from the ``html, main_text`` rows of the Parquet table in ``labelled_dir``, or
-    else from the pages whose markup names their article.
+    The model learns from generated layouts, and from the ``html, main_text`` rows of the Parquet
+    table in ``labelled_dir`` or else from the pages whose markup names their article.
     """
     pages = read_text_table(spark, data_dir, "pages")
     examples = spark.read.parquet(labelled_dir) if labelled_dir else pages.select("html")
@@ -144,11 +146,19 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(
-    spark: SparkSession, data_dir: str, *, shingle_words: int = 3, threshold: float = 0.9
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shingle_words: int = 3,
+    threshold: float = 0.9,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Each document's class of similar documents, and how many of them it links to."""
+    """Each document's class of similar documents.
+
+    ``count_links`` adds how many it links to, which takes every pair of a group of near copies.
+    """
     documents = read_text_table(spark, data_dir, "documents")
-    return jaccard_join.similarity_classes(documents, shingle_words, threshold, count_links=True)
+    return jaccard_join.similarity_classes(documents, shingle_words, threshold, count_links)
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str, *, min_bytes: int = 50) -> DataFrame:
@@ -182,13 +192,18 @@ def source_mix(
     spark: SparkSession,
     data_dir: str,
     *,
+    weights: Sequence[str] | None = None,
     temperature: float = 2.0,
     epochs: float = 1.0,
     seed: int = 0,
 ) -> DataFrame:
-    """The documents, repeated so that every source has its target share, in shuffled order."""
+    """The documents, repeated so that every source has its target share, in shuffled order.
+
+    ``weights`` are given as ``web=0.7 books=0.3``. Without them, shares follow the ``temperature``.
+    """
     documents = read_text_table(spark, data_dir, "documents")
-    return mixing.mix_sources(documents, temperature=temperature, epochs=epochs, seed=seed)
+    targets = {name: float(share) for name, share in (w.rsplit("=", 1) for w in weights or ())}
+    return mixing.mix_sources(documents, targets or None, temperature, epochs, seed)
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:

@@ -21,7 +21,8 @@ def drop_shared_lines(
     in the document with the largest id, as often as it occurs there.
 
     Every row comes back once. A null or empty text is one empty line and stays as it is. Rows with
-    the same id count as one document; rows without an id count as none and lose nothing.
+    the same id count as one document; rows without an id count as none and lose nothing. Texts may
+    be of any length. Columns with the added names are replaced, and an empty table gives no rows.
 
     Only hashes and positions are shuffled to find the lines, and very common lines are salted.
     Texts move at most once, by id.

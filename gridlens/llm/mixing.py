@@ -48,7 +48,8 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFram
 
     Counts and order are hashes of the seed and the id, so a retry or another cluster gives the
     same mix. Rows with one id draw the same count, and a row without an id is seeded by its text.
-    Null and empty texts are drawn like others. Rows are never grouped by source.
+    Null, empty and very long texts are drawn like others. Rows are never grouped by source. Columns
+    with the added names are replaced, and an empty table gives no rows.
     """
     identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     packed = documents.select(

@@ -65,7 +65,8 @@ def judge_quality(documents: DataFrame, rules: DecisionList) -> DataFrame:
     The base rules fail a text with fewer than ``MIN_WORDS`` words (so also null and empty ones) or
     more than ``MAX_REPEAT_PERCENT`` percent repeated words. ``rejected_by`` is the first learned
     rule that holds. A document is kept if neither objects. Each row is judged alone, so repeated
-    rows and null ids get verdicts too.
+    rows and null ids get verdicts too, and by its whole text however long. Columns with the added
+    names are replaced, and an empty table gives no rows.
     """
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words

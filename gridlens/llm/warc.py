@@ -53,7 +53,8 @@ def write_archives(
     The payload is the html in UTF-8, and empty for null. Among pages with equal payloads of at
     least ``min_revisit_bytes``, the smallest ``page_id`` is the response and the others revisit
     it. Rows without an id are always responses, and a repeated row is written twice. Blanks and
-    control characters in a URL are percent-encoded.
+    control characters in a URL are percent-encoded. Pages may be of any length, other columns are
+    not archived, and an empty table gives a folder without records.
 
     A file appears only when it is whole, and a retried task replaces it with the same records.
     """

@@ -30,7 +30,8 @@ def test_job_matches_its_sql(spark, sample_dir, name):
 
 def test_similar_documents_match_all_pairs(spark, sample_dir, sample_texts):
     expected = plain.similarity_classes(sample_texts, 3, "0.9")
-    assert values(jobs.similar_documents(spark, sample_dir)) == expected
+    assert values(jobs.similar_documents(spark, sample_dir, count_links=True)) == expected
+    assert values(jobs.similar_documents(spark, sample_dir)) == [row[:3] for row in expected]
 
 
 def test_repeated_substrings_match_a_set_of_windows(spark, sample_dir, sample_texts):
@@ -83,6 +84,34 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, bystanders)
     assert set() < {doc_id for (doc_id,) in values(mixed, "doc_id")} <= left
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality_rules", [None, 3, 4, 4]),
+        ("line_dedup", [None, 1, 2, 3, 4, 4]),
+        ("near_duplicates", [None, 1, 2, 3, 4]),
+        ("decontamination", [None, 1, 2, 3, 4, 4]),
+        ("source_mixing", None),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, sample_dir, name, kept_ids):
+    rng = random.Random(1)
+    rows = [(None, plain.prose(rng, 50)), (1, None), (2, ""), (3, plain.prose(rng, 50_000))]
+    rows += [(4, plain.prose(rng, 50))] * 2
+    clashing = ["Copy_No", "shuffle_key", "row", "n_words", "n_lines", "spans", "component_id"]
+    extras = dict.fromkeys(clashing, F.lit("own")) | {"source": F.lit(None).cast("string")}
+    docs = documents_of(spark, rows).withColumns(extras)
+    found = values(dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir), *docs.columns)
+    assert set() < set(found) <= set(values(docs))
+    assert kept_ids in (None, [row[0] for row in found])
+
+
+def test_the_mix_takes_weights_by_name(spark, sample_dir):
+    source = spark.read.parquet(f"{sample_dir}/documents.parquet").first().source
+    mixed = jobs.source_mix(spark, sample_dir, weights=[f"{source}=1"], epochs=0.1)
+    assert set(values(mixed, "source")) == {(source,)}
+
+
 def test_the_pipeline_runs_through_on_empty_tables(spark, sample_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         schema = pq.read_schema(f"{sample_dir}/{table}.parquet")

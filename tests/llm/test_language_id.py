@@ -1,8 +1,10 @@
 """Compression-based language identification on held-out and undecidable texts."""
 
 import random
+from functools import partial
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from gridlens.llm import jobs
@@ -39,6 +41,21 @@ def test_texts_without_letters_and_close_calls_are_undetermined(spark, bystander
     assert rows[5][1:3] == ("aa", "aa") and rows[6][1:] == ("aa", "und", 0.5) and rows[7][1] == "bb"
 
 
+def test_the_best_language_is_the_one_that_compresses_a_text_most(spark):
+    dictionaries, rng = {lang: speech(lang, 400).encode() for lang in WORDS}, random.Random(0)
+    texts = [" ".join(rng.choices(WORDS["aa"] + WORDS["bb"], k=size)) for size in range(1, 60)]
+
+    def size(text: str, lang: str) -> int:
+        content = zstandard.ZstdCompressionDict(dictionaries[lang], zstandard.DICT_TYPE_RAWCONTENT)
+        encoder = zstandard.ZstdCompressor(8, content, write_content_size=False)
+        return len(encoder.compress(f" {text} ".encode()))
+
+    found = identify_languages(documents_of(spark, enumerate(texts)), dictionaries)
+    assert values(found, "doc_id", "best_lang") == [
+        (doc_id, min(WORDS, key=partial(size, text))) for doc_id, text in enumerate(texts)
+    ]
+
+
 def test_dictionaries_are_bounded_and_ignore_unusable_rows(spark):
     rows = [("aa", speech("aa", 9000))] * 2 + [(None, "text"), ("bb", None), ("cc", "123")]
     documents = spark.createDataFrame(rows, "lang string, text string")

@@ -1,5 +1,8 @@
 """Shared lines: which count as the same, and where they stay."""
 
+import random
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from gridlens.llm.line_dedup import drop_shared_lines
@@ -7,6 +10,7 @@ from tests.llm.plain import documents_of
 from tests.support import values
 
 FOOTER = "é" + "x" * 39
+CASES = (str.lower, str.upper, str.title)
 
 
 def test_a_shared_line_stays_only_in_the_last_document(spark, either_size, bystanders):
@@ -32,6 +36,26 @@ def test_a_shared_line_stays_only_in_the_last_document(spark, either_size, bysta
     ]
 
 
+def test_shared_lines_match_plain_counting(spark):
+    rng = random.Random(0)
+    lines = [pad + case(f"{FOOTER}{n}") for n in range(40) for pad in ("", "\t") for case in CASES]
+    texts = {doc_id: rng.choices([*lines, "", "short"], k=rng.randint(1, 9)) for doc_id in range(60)}
+    holders = defaultdict(set)
+    for doc_id, own in texts.items():
+        for line in own:
+            holders[line.encode().strip().lower()].add(doc_id)
+
+    def stays(doc_id: int, line: str) -> bool:
+        ids = holders[line.encode().strip().lower()]
+        return len(line.strip()) < 40 or len(ids) < 5 or doc_id == max(ids)
+
+    documents = documents_of(spark, {doc_id: "\n".join(own) for doc_id, own in texts.items()})
+    assert values(drop_shared_lines(documents), "doc_id", "text") == [
+        (doc_id, "\n".join(line for line in own if stays(doc_id, line)))
+        for doc_id, own in texts.items()
+    ]
+
+
 def test_repeats_within_too_few_documents_do_not_count(spark):
     rows = [(doc_id % 4, f"{FOOTER}\n{FOOTER}") for doc_id in range(12)]
     assert values(drop_shared_lines(documents_of(spark, rows)), "n_dropped") == [(0,)] * 12

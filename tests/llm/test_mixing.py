@@ -21,11 +21,20 @@ def lopsided(spark):
     )
 
 
-def test_quantiles_invert_the_distribution_function(spark):
-    def quantile(mean, probability):
-        terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
-        return next(k for k, total in enumerate(accumulate(terms)) if total >= probability)
+def quantile(mean, probability):
+    terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
+    return next(k for k, total in enumerate(accumulate(terms)) if total >= probability)
+
+
+def test_every_document_has_the_copies_that_its_hash_draws(lopsided):
+    rates = {"web": 0.5 / 0.9, "books": 0.4 / 0.09, None: 0.1 / 0.01}
+    drawn = values(lopsided.select("doc_id", "source", F.xxhash64(F.lit(0), "doc_id")))
+    expected = {key: quantile(rates[source], draw % 2**64 / 2**64) for key, source, draw in drawn}
+    mix = mix_sources(lopsided, {"web": 5, "books": 4, None: 1})
+    assert Counter(doc_id for (doc_id,) in values(mix, "doc_id")) == Counter(expected)
 
+
+def test_quantiles_invert_the_distribution_function(spark):
     cases = list(product([0.0, 0.01, 1.0, 7.5, 2000.0], [0.0, 0.2, 0.5, 0.999]))
     found = spark.createDataFrame(cases, "mean double, p double").select(
         "*", poisson_quantile(F.col("mean"), F.col("p")).alias("count")
