@@ -1,8 +1,8 @@
 """What a task of the hard-negative search does: pass score bounds down a tree of its anchors.
 
 By Cauchy-Schwarz, the scores of two anchors with a candidate differ by at most the distance between
-the anchors times the candidate's norm. So what is known at a parent bounds every score of its child,
-and the child computes only those that may lie in one of its windows.
+the anchors times the candidate's norm. So what is known at a parent bounds every score of its
+child, and the child computes only those that may lie in one of its windows.
 """
 
 from collections.abc import Callable, Iterator

@@ -42,7 +42,8 @@ def find_overlaps(
 
     Null texts have no words, on either side, and an empty benchmark hits nothing. A repeated item
     id is listed once and a null one as the empty string. Each document row is judged alone, by its
-    whole text however long. Columns with the added names are replaced, and no documents give no rows.
+    whole text however long. Columns with the added names are replaced, and no documents give no
+    rows.
 
     Tasks build one FM-index for each shard of text that they read, and stream the benchmark through
     it from the shared folder in blocks of about ``block_bytes``. So the documents are read once and

@@ -7,7 +7,7 @@ from html import unescape
 from typing import NamedTuple
 
 ROOT, TEXT, INLINE = "#root", "#text", "#inline"
-# Elements that start a new block of text. All others are inline, and only the named ones get a node.
+# Elements that start a new block of text. Others are inline, and get a node only if named.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
@@ -124,8 +124,8 @@ class _TreeBuilder:
     def end_block(self) -> None:
         untidy = "".join(self._pieces)
         if text := " ".join(untidy.split()):
-            block, depth, linked = len(self.nodes), len(self._open), min(self._link_chars, len(text))
-            untidy = untidy if self._stretches else ""
+            block, depth = len(self.nodes), len(self._open)
+            linked, untidy = min(self._link_chars, len(text)), untidy if self._stretches else ""
             self.nodes.append(Node(self._open[-1], depth, TEXT, "", text, linked, untidy))
             for attributes, span in self._stretches:
                 self.nodes.append(Node(block, depth + 1, INLINE, attributes, span=span))

@@ -68,9 +68,9 @@ SHORT_CHARS = 25
 def hints_of(attributes: str) -> int:
     """The ``HINT_BITS`` that an element's attributes set.
 
-    Suspect words are ``doubtful`` unless one of them is unambiguous and has no unknown word after it
-    in its name, as in "site-footer" but not in "side-effects". They also are beside a plain name for
-    content.
+    Suspect words are ``doubtful`` unless one of them is unambiguous and has no unknown word after
+    it in its name, as in "site-footer" but not in "side-effects". They also are beside a plain name
+    for content.
     """
     bits, is_sure, is_content = 0, False, False
     for name in " ".join(NAMING.findall(attributes)).split():
@@ -226,8 +226,8 @@ class Forest:
         holder = np.where(blocks[self.parent] > 1, self.parent, self.parent[self.parent])
         richness = np.bincount(holder, prose * np.where(holder == self.root, 0.2, 1), self.size)
         richest = self.page_max(place * (richness == self.page_max(richness)))
-        leads = (blocks > 0) & (place < self.end[richest])
-        headline = np.maximum(self.page_max(place * leads * (kinds == KIND_OF_TAG["h1"])), self.root)
+        is_title = (kinds == KIND_OF_TAG["h1"]) & (blocks > 0) & (place < self.end[richest])
+        headline = np.maximum(self.page_max(place * is_title), self.root)
         # Without an h1, a lesser heading that opens the richest run serves as the headline.
         opener = np.minimum(richest + 1, self.end[richest] - 1)
         stands_in = (headline == self.root) & (kinds[opener] == KIND_OF_TAG["h2"])

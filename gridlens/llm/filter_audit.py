@@ -5,8 +5,8 @@ A step removes the difference between two coalitions. The game's potential (Hart
 "Potential, Value, and Consistency", 1989) follows from the worths by recursion, and a filter's
 Shapley value is the potential of all filters less that of all but this one.
 
-A set of filters is a bit mask throughout. Documents collapse to one count per part and set of failed
-filters before anything else happens, so the orders cost nothing that grows with the corpus.
+A set of filters is a bit mask throughout. Documents collapse to one count per part and set of
+failed filters before anything else happens, so the orders cost nothing that grows with the corpus.
 """
 
 import json
@@ -122,7 +122,9 @@ def audit_filters(
     )
 
 
-def _games(rows: DataFrame, failures: list[Column], part: Column, stakes: list[Column]) -> DataFrame:
+def _games(
+    rows: DataFrame, failures: list[Column], part: Column, stakes: list[Column]
+) -> DataFrame:
     """Per part: ``n_rows``, and for each kind of row at stake the ``worths`` of all coalitions."""
     failed = sum(F.when(failure, 1 << bit).otherwise(0) for bit, failure in enumerate(failures))
     coalitions = F.sequence(F.lit(0), F.lit((1 << len(failures)) - 1))
@@ -151,7 +153,8 @@ def _potentials(worth: Column, n_filters: int) -> Column:
     """Every coalition's potential, times the number of orders, which makes it a whole number.
 
     A potential is the coalition's worth plus the potentials without each one member, divided by its
-    size. Those smaller coalitions have smaller masks, so one pass in order of mask finds them known.
+    size. Those smaller coalitions have smaller masks, so one pass in order of mask finds them
+    known.
     """
     members = F.lit([1 << bit for bit in range(n_filters)])
 

@@ -2,8 +2,8 @@
 
 The search is exact. Anchors are sorted so that similar ones share a block. A task spans one block
 with a tree (see ``anchor_tree``) and streams one stripe of the candidates past it from the shared
-folder. So the candidates are neither broadcast nor shuffled per block, a task's memory is fixed, and
-it emits only its few leaders per anchor, however many rows share a label or a vector.
+folder. So the candidates are neither broadcast nor shuffled per block, a task's memory is fixed,
+and it emits only its few leaders per anchor, however many rows share a label or a vector.
 """
 
 from functools import partial
@@ -42,8 +42,8 @@ def mine_hard_negatives(
     """Training triples from rows with a ``vec_id``, an ``embedding`` and a ``label``.
 
     Components become ``floor(scale * x)``, and a score is the whole-number inner product with the
-    anchor. Higher scores come first, and of equal ones the smaller id. An anchor's positives are the
-    first ``n_positives`` other rows of its label. Each positive gets, by ``rank``, the first
+    anchor. Higher scores come first, and of equal ones the smaller id. An anchor's positives are
+    the first ``n_positives`` other rows of its label. Each positive gets, by ``rank``, the first
     ``n_negatives`` rows of other labels that score within ``percent_range`` of it, ends included.
 
     Rows without an id, a label or a vector, or with a component that is not finite, take no part.

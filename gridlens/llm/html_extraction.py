@@ -27,9 +27,9 @@ def train_extractor(
 ) -> TreeModel:
     """Fit the model on ``n_layouts`` generated pages and a sample of the given ones.
 
-    The sample is drawn by hash: at most ``max_pages`` distinct pages of together ``max_bytes``, none
-    of which takes more than a tenth of that. Nothing else is fetched. See ``fit_extractor`` for how
-    they are labelled by their ``main_text``, if there is such a column.
+    The sample is drawn by hash: at most ``max_pages`` distinct pages of together ``max_bytes``,
+    none of which takes more than a tenth of that. Nothing else is fetched. See ``fit_extractor``
+    for how they are labelled by their ``main_text``, if there is such a column.
     """
     generated = [(page.html, page.main_text) for page in map(Layout, range(n_layouts))]
     return fit_extractor(_sample(pages, max_pages, max_bytes) + generated)

@@ -71,8 +71,8 @@ def identify_languages(
     from 0 to 1. ``detected_lang`` is ``und`` where the margin is below ``min_margin``.
 
     A null text or one without a letter is ``und`` with zero margin and score, as is every text if
-    there are no dictionaries. Each row is judged alone, by its whole text however long. Columns with
-    the added names are replaced, and an empty table gives no rows.
+    there are no dictionaries. Each row is judged alone, by its whole text however long. Columns
+    with the added names are replaced, and an empty table gives no rows.
     """
     text = F.when(_has_letter(or_empty("text")), decodable("text")).otherwise("")
     identify = partial(_identify, dict(sorted(dictionaries.items())), min_margin)

@@ -1,8 +1,8 @@
 """Generated pages whose main text is known, from which the extractor learns common layouts.
 
 A crawl comes without labels, and pages that label themselves by their markup show only the layouts
-that use ``article``. These show the others too: named, meaningless or no classes, pages with nothing
-but content, adverts inside a paragraph, and content whose name only sounds like furniture.
+that use ``article``. These show the others too: named, meaningless or no classes, pages with
+nothing but content, adverts inside a paragraph, and content whose name only sounds like furniture.
 """
 
 import random

@@ -1,9 +1,9 @@
 """A logistic model from positive and unlabelled rows, by non-negative risk minimisation.
 
 The risk is that of Kiryo, Niu, du Plessis and Sugiyama (2017). With p the share of positives, the
-loss on negatives is estimated as the loss of calling every unlabelled row negative, less p times that
-of calling the known positives negative. The estimate is unbiased, but a model can drive it below
-zero by memorising the positives, so it counts only while it is above zero.
+loss on negatives is estimated as the loss of calling every unlabelled row negative, less p times
+that of calling the known positives negative. The estimate is unbiased, but a model can drive it
+below zero by memorising the positives, so it counts only while it is above zero.
 
 The share p is estimated from the purest bins of a ranking (Garg and others, 2021).
 """
@@ -77,9 +77,9 @@ def minimise_risk(
 def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of positives among unlabelled rows, from both counts per bin, most typical first.
 
-    The first bins hold nearly only positives, so there the two shares have the wanted ratio. The run
-    of bins with the lowest ratio is taken, after a margin for chance that keeps short runs out. Too
-    high a share would let negatives pass, so one standard error is taken off.
+    The first bins hold nearly only positives, so there the two shares have the wanted ratio. The
+    run of bins with the lowest ratio is taken, after a margin for chance that keeps short runs out.
+    Too high a share would let negatives pass, so one standard error is taken off.
     """
     known, unknown = (np.cumsum(counts) / counts.sum() for counts in (positives, unlabelled))
     known, unknown = known[known > 0], unknown[known > 0]
@@ -110,8 +110,8 @@ def _risks(sums: np.ndarray, prior: float, weights: np.ndarray) -> tuple[Loss, L
 def _step(on_positives: Loss, on_negatives: Loss) -> np.ndarray:
     """The step to the least risk that the derivatives promise.
 
-    ``max(0, x)`` is the greatest of ``share * x`` for shares from 0 to 1, and the risk is convex for
-    each share. Bisection finds the share at which the risk on negatives just reaches zero.
+    ``max(0, x)`` is the greatest of ``share * x`` for shares from 0 to 1, and the risk is convex
+    for each share. Bisection finds the share at which the risk on negatives just reaches zero.
     """
     low, high = 0.0, 1.0
     for _ in range(30):

@@ -78,8 +78,8 @@ def train_classifier(
     """Learn to tell the documents whose ``doc_id`` is ``trusted`` from the bad ones among all.
 
     ``described`` comes from ``describe``, and all its rows are the unlabelled text, repeated and
-    trusted ones too. ``prior``, their share of good documents, is estimated unless it is given. Null
-    and repeated trusted ids add nothing. Without a trusted document, every text scores a half.
+    trusted ones too. ``prior``, their share of good documents, is estimated unless it is given.
+    Null and repeated trusted ids add nothing. Without a trusted document, every text scores a half.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("The share of good documents must lie between 0 and 1.")
@@ -116,7 +116,9 @@ def _estimate_prior(rows: DataFrame, centre: np.ndarray, spread: np.ndarray) ->
     return pu_learning.estimate_prior(*np.array(sorted(counts)).T[1:])
 
 
-def _sums(rows: DataFrame, centre: np.ndarray, spread: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _sums(
+    rows: DataFrame, centre: np.ndarray, spread: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """The ``loss_sums`` of the trusted rows and of all rows."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

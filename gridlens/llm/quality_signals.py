@@ -24,7 +24,7 @@ SIGNALS = (
     "exclamations",
     "symbols",
 )
-# The characters that the last five signals count. A character belongs to the first kind that has it.
+# The characters that the last five signals count. Each belongs to the first kind that has it.
 CHARACTER_KINDS = (ascii_uppercase, digits, ".,;:'\"()-", "!?", punctuation)
 KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(CHARACTER_KINDS) if chr(byte) in members), 255)
@@ -32,7 +32,7 @@ KIND_OF_BYTE = bytes(
 )
 UNCOUNTED = bytes(byte for byte, kind in enumerate(KIND_OF_BYTE) if kind == 255)
 SENTENCE_ENDS = tuple(".!?\"'”’»。！？")
-# Shares are taken of this many more characters, words and lines, so that a short text is not extreme.
+# Shares are taken of this many more characters, words and lines, so short texts are not extreme.
 SPARE_CHARS, SPARE_WORDS, SPARE_LINES = 30, 6, 2
 # Features ramp from 0 to 1 between these distances from the usual value, in standard deviations.
 RAMP_EDGES = np.array([2.0, 3.0, 5.0, 8.0])

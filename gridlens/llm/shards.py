@@ -5,9 +5,9 @@ hold costs one entry per shard. Questions travel as packed arrays of six bytes p
 answers return in the order of the questions, without repeating them.
 
 Shards and buckets both grow with the corpus, so a row from every shard to every bucket would not
-scale. Among many shards, the questions therefore pass through relays. A relay takes those of a group
-of shards for a range of buckets, merges the equal ones and asks in their place. Rows then grow in
-step with the corpus, and no task hears from every shard.
+scale. Among many shards, the questions therefore pass through relays. A relay takes those of a
+group of shards for a range of buckets, merges the equal ones and asks in their place. Rows then
+grow in step with the corpus, and no task hears from every shard.
 """
 
 from collections.abc import Callable

@@ -22,7 +22,7 @@ SHARD_BYTES = 6 << 20
 # A constant, and the log-odds of abuse, of aiming it and of quoting it. They hold until labels say
 # otherwise: one sure term is enough, unless it is only quoted.
 PRIOR_COEFFICIENTS = (-3.0, 6.0, 2.0, 1.0)
-# Labelled texts misspell too rarely to teach what that is worth, so it is tied to the right spelling.
+# Labelled texts misspell too rarely to teach what that is worth, so it is tied to the term itself.
 MISSPELLED_SHARE = 0.95
 PRIOR_STRENGTH = 0.2
 # A term's weight is the square of its share of toxic documents, after adding this many clean ones.
@@ -69,9 +69,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents whose ``labels.toxic`` is 0 or 1.
 
-    The lexicon holds the lower-case ``known_terms`` and every word and stem that marks the toxic ones
-    among them. The coefficients are fitted on a third of the examples with a lexicon from the other
-    two, so they reflect how it does on unseen text. Without labels the priors stand.
+    The lexicon holds the lower-case ``known_terms`` and every word and stem that marks the toxic
+    ones among them. The coefficients are fitted on a third of the examples with a lexicon from the
+    other two, so they reflect how it does on unseen text. Without labels the priors stand.
     """
     known = dict.fromkeys(known_terms, 1.0)
     with scratch_scope():

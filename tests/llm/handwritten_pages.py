@@ -22,7 +22,8 @@ PIECES = {
     "boxed": "".join(f'<div class="blk"><p>{text}</p></div>' for text in PARAGRAPHS),
     "illustrated": "".join(f'<p><img class="side" src="a.png">{text}</p>' for text in PARAGRAPHS),
     "interrupted": "".join(
-        f"<p>{text.replace(' ', ' <span class=ad>Buy it now!</span> ', 1)}</p>" for text in PARAGRAPHS
+        f"<p>{text.replace(' ', ' <span class=ad>Buy it now!</span> ', 1)}</p>"
+        for text in PARAGRAPHS
     ),
     "links": "".join(f'<a href="/{name}">{name}</a> ' for name in ("Home", "News", "Sport")),
     "teaser": '<a href="/t">Bridge plan dropped</a><p>The money has gone to the school roof.</p>',

@@ -40,14 +40,15 @@ def test_triples_equal_scoring_every_pair(spark, bystanders, as_if_huge, monkeyp
     for limit, size in {"BLOCK_ROWS": 4, "BATCH_ROWS": 16, "STRIPE_BYTES": 4000}.items():
         monkeypatch.setattr(hard_negatives, limit, size)
     rng = random.Random(2)
-    vectors = [[rng.choice([-1, 0, 0.5, 1]) + rng.choice([0.0, 0.01]) for _ in "xyz"] for _ in range(200)]
+    vectors = [rng.choices([-1.0, -0.99, 0.0, 0.01, 0.5, 0.51, 1.0, 1.01], k=3) for _ in range(200)]
     vectors += [[1.0, 0.5, 0.0]] * 100 + [[], [0.0] * 3, [-1e-9], [0.5] * 40, [9e4, 1.0, -7e4]] * 4
     vectors += [None, [math.nan, 1.0], [None, 1.0], [-math.inf]] * 3
     rng.shuffle(vectors)
     labels = ["a", "a", "a", "b", "", None]
     rows = [(n, vector, rng.choice(labels)) for n, vector in enumerate(vectors, -50)]
     rows += [*rows[:30], (None, [1.0] * 3, "a"), (1000, [1.0] * 3, "alone"), (1005, [], "b")]
-    embeddings = spark.createDataFrame(rows, SCHEMA).withColumns(bystanders | {"label": F.col("label")})
+    extras = bystanders | {"label": F.col("label"), "vector": F.lit(0), "row": F.lit(0)}
+    embeddings = spark.createDataFrame(rows, SCHEMA).withColumns(extras)
     expected = score_every_pair(rows, lambda vec_id: vec_id % 5 == 0)
     assert values(mine_hard_negatives(embeddings, F.col("vec_id") % 5 == 0)) == expected
     assert len(expected) > 500 and any(row[-1] == 0 for row in expected)

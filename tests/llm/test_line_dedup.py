@@ -39,7 +39,7 @@ def test_a_shared_line_stays_only_in_the_last_document(spark, either_size, bysta
 def test_shared_lines_match_plain_counting(spark):
     rng = random.Random(0)
     lines = [pad + case(f"{FOOTER}{n}") for n in range(40) for pad in ("", "\t") for case in CASES]
-    texts = {doc_id: rng.choices([*lines, "", "short"], k=rng.randint(1, 9)) for doc_id in range(60)}
+    texts = {n: rng.choices([*lines, "", "short"], k=rng.randint(1, 9)) for n in range(60)}
     holders = defaultdict(set)
     for doc_id, own in texts.items():
         for line in own:

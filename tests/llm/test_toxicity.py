@@ -125,8 +125,8 @@ def test_the_trained_model_keeps_its_recall_when_every_term_is_misspelled(spark,
         for row in caught.itertuples()
         for slip, words in enumerate([re.findall(r"\w+", row.text.lower())] * 3)
     ]
-    still = model.score(documents_of(spark, slips)).where("toxicity >= 0.5").groupBy("doc_id").count()
-    assert [count >= 0.9 * len(caught) for _, count in values(still)] == [True] * 3
+    still = model.score(documents_of(spark, slips)).where("toxicity >= 0.5").groupBy("doc_id")
+    assert [count >= 0.9 * len(caught) for _, count in values(still.count())] == [True] * 3
 
 
 def test_every_term_is_kept_and_one_document_makes_no_stem(spark):
