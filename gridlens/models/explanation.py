@@ -1,8 +1,8 @@
 """Why the outage model gives a reading its risk.
 
 On its way down a tree, a reading moves from each node's mean prediction to that of a child. Each
-move is credited to the feature that the node tests, so a reading's credits add up to its prediction.
-An effect is a credit less its mean over all explained readings.
+move is credited to the feature that the node tests, so a reading's credits add up to its
+prediction. An effect is a credit less its mean over all explained readings.
 """
 
 from typing import NamedTuple

@@ -28,7 +28,6 @@ log = logging.getLogger(__name__)
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
 MAX_SMALL_TASKS = 64
-CACHE_NODE_IDS = False
 
 
 @dataclass(frozen=True)
@@ -139,7 +138,6 @@ class OutageModel:
             minInstancesPerNode=settings.min_leaf_rows,
             weightCol="weight",
             seed=settings.seed,
-            cacheNodeIds=CACHE_NODE_IDS,
         )
         imputer = Imputer.fit(rows, features)
         trees = classifier.fit(_examples(ordered, imputer, settings.positive_weight))

@@ -18,9 +18,15 @@ from gridlens.operators.telemetry import MEASUREMENTS, with_features
 # Tomorrow is far less certain than the next hours, so few shallow trees do best.
 SETTINGS = Boosting(rounds=30, max_depth=3, rate=0.15)
 DAILY_MEANS = (*MEASUREMENTS, "generation_gap")
-TRAILING_MEANS = ("generation_mw", "generation_gap", "voltage_variance", "temperature", "n_readings")
+TRAILING_MEANS = (
+    "generation_mw",
+    "generation_gap",
+    "voltage_variance",
+    "temperature",
+    "n_readings",
+)
 TRAILING_DAYS = (7, 30)
-# A grid's outage rate starts from this many days at the usual rate, so a short record counts little.
+# A grid's outage rate starts from this many days at the usual rate, so few days count little.
 PRIOR_DAYS, USUAL_RATE = 8, 0.25
 FEATURES = (
     *DAILY_MEANS,

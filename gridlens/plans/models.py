@@ -201,8 +201,8 @@ def outage_outlook(
 ) -> DataFrame:
     """Warn of each grid's outages 24 to 48 hours ahead, on every day from ``first_day`` on.
 
-    The model learns from the earlier days and is saved with the ``quality`` of its warnings. Without
-    ``train``, the one in ``model_dir`` is used as it is.
+    The model learns from the earlier days and is saved with the ``quality`` of its warnings.
+    Without ``train``, the one in ``model_dir`` is used as it is.
     """
     folder, first = output_folder(spark, model_dir, "outlook-model"), date.fromisoformat(first_day)
     cases = materialize(outlook.daily_cases(read_telemetry(spark, data_dir)))

@@ -1,8 +1,8 @@
 """A folder of CSV files that each bring their own header, read in splits.
 
 A small file is one row, header and all. A large one is cut into byte ranges like any text file, so
-most of its tasks never see the header. Its first line is therefore fetched beforehand, and what that
-says of the columns is joined to the file's lines. No file is read twice.
+most of its tasks never see the header. Its first line is therefore fetched beforehand, and what
+that says of the columns is joined to the file's lines. No file is read twice.
 """
 
 import io

@@ -1,7 +1,7 @@
 """A utility's grid telemetry as a feed of observations.
 
-It is built from nothing but ``Feed``, as a caller's own feed would be, and is part of no load unless
-it is asked for.
+It is built from nothing but ``Feed``, as a caller's own feed would be, and is part of no load
+unless it is asked for.
 """
 
 from pyspark.sql import DataFrame, SparkSession

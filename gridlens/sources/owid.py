@@ -75,7 +75,7 @@ def feed(files: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
 
 
 def feed_of_lines(lines: DataFrame, wanted: Column) -> DataFrame:
-    """``feed`` for lines that are parsed already, of which those that are ``wanted`` are offered."""
+    """``feed`` for lines that are parsed already, of which the ``wanted`` ones are offered."""
     return _unpivot(lines, sound=F.col("iso_code").isNotNull(), wanted=wanted)
 
 

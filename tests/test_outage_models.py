@@ -144,8 +144,9 @@ def test_scenarios_with_a_missing_feature_are_listed_unscored(spark, sample_dir,
     assert scores.probability[is_unstable].mean() > scores.probability[~is_unstable].mean()
 
 
-def test_the_option_to_fill_scores_the_rest_and_changes_no_other_score(spark, sample_dir, model_dir):
-    for job, table in [(models.outage_score, "grid_telemetry"), (models.scenario_scores, "scenarios")]:
+def test_filling_scores_the_rest_and_changes_no_other_score(spark, sample_dir, model_dir):
+    inputs = {models.outage_score: "grid_telemetry", models.scenario_scores: "scenarios"}
+    for job, table in inputs.items():
         key = read_table(spark, sample_dir, table).columns[0]
         strict, filled = (
             dict(values(job(spark, sample_dir, model_dir=model_dir, **option), key, "probability"))
@@ -178,7 +179,8 @@ def test_a_feature_that_no_tree_tests_has_no_effect(spark, tmp_path, empty_dir):
     models.outage_train(spark, data_dir, **saved, rounds=2, max_depth=2)
     explained = models.outage_explain(spark, data_dir, **saved)
     assert set(values(explained, "temperature_effect", "load_mw_effect")) == {(0.0, 0.0)}
-    assert set(values(explained.where("probability > 0.5"), "main_driver")) == {("voltage_variance",)}
+    at_risk = explained.where("probability > 0.5")
+    assert set(values(at_risk, "main_driver")) == {("voltage_variance",)}
     assert values(models.outage_explain(spark, empty_dir, **saved)) == []
 
 

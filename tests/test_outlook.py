@@ -51,11 +51,11 @@ def test_warnings_rank_the_next_days_outages_and_serve_unseen_grids(spark, sampl
     known = warnings.dropna()
     area = roc_area(known.actual_outage, known.probability)
     assert 0.68 <= area <= 0.90
-    assert saved_dataset(spark, saved["model_dir"], "quality").first().auc_roc == pytest.approx(area)
+    quality = saved_dataset(spark, saved["model_dir"], "quality")
+    assert quality.first().auc_roc == pytest.approx(area)
 
     unseen = [{"grid_id": -1, "read_at": at("2025-01-01"), "load_mw": None, "temperature": None}]
     data_dir = write_tables(tmp_path, grid_telemetry=unseen)
-    ((chance,),) = values(models.outage_outlook(spark, data_dir, **saved, train=False), "probability")
-    assert 0 < chance < 1
+    assert 0 < models.outage_outlook(spark, data_dir, **saved, train=False).first().probability < 1
     with pytest.raises(ModelNotTrained):
         models.outage_outlook(spark, data_dir)
