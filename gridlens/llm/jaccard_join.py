@@ -56,7 +56,7 @@ def similarity_classes(
     with scratch_scope():
         sets = materialize(_sets(documents, shingle_words, least))
         distinct = materialize(_distinct_sets(sets))
-        guests = _guests(distinct)
+        guests = _guests(distinct, least)
         if count_links:
             guests = guests.withColumn("settled", F.lit(False))
         else:
@@ -113,9 +113,10 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
     )
 
 
-def _guests(distinct: DataFrame) -> DataFrame:
+def _guests(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per set and ``home``. A pair is compared only at the first home that it shares."""
-    invited = _invite_by_rare_tokens(distinct).union(_invite_by_frequent_tokens(distinct))
+    by_frequent_tokens = _invite_by_frequent_tokens(distinct, threshold)
+    invited = _invite_by_rare_tokens(distinct).union(by_frequent_tokens)
     homes = invited.groupBy("doc_id").agg(F.sort_array(F.collect_set("home")).alias("homes"))
     return (
         materialize(distinct.join(homes, "doc_id"))
@@ -146,24 +147,40 @@ def _invite_by_rare_tokens(distinct: DataFrame) -> DataFrame:
     )
 
 
-def _invite_by_frequent_tokens(distinct: DataFrame) -> DataFrame:
+def _invite_by_frequent_tokens(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     """Bring together all sets whose first common token may be a frequent one.
 
     That token lies in the shortest prefix of both. Its home is the holder with the most such
     tokens, which in a group of near copies is the least edited one and serves nearly all of them.
+
+    Two sets share at most the tokens from their first common one on. That limits the size of a
+    set's partners, its ``reach``. A copy that is edited too far to reach even the smallest holder
+    stays away, and so is not compared with the whole group in vain.
     """
+    above, below = threshold.as_integer_ratio()
     n_frequent = F.col("n_prefix") - F.col("matches") + 1 - F.col("n_rare")
     postings = distinct.where(n_frequent > 0).select(
         "doc_id",
+        "size",
         (F.shiftleft(n_frequent.cast("bigint"), 32) + F.hash("doc_id")).alias("claim"),
-        F.explode(F.slice("tokens", F.col("n_rare") + 1, n_frequent)).alias("token"),
+        (F.size("tokens") - F.col("n_rare")).cast("bigint").alias("n_left"),
+        F.posexplode(F.slice("tokens", F.col("n_rare") + 1, n_frequent)).alias("place", "token"),
+    )
+    postings = postings.withColumn(
+        "reach", F.expr(f"(n_left - place) * {above + below} div {above} - size")
     )
-    homes = (
-        postings.groupBy("token")
-        .agg(F.max_by("doc_id", "claim").alias("home"), F.count("*").alias("n_holders"))
-        .where("n_holders > 1")
+    homes = postings.groupBy("token").agg(
+        F.max_by("doc_id", "claim").alias("home"),
+        F.count("*").alias("n_holders"),
+        F.min("size").alias("min_size"),
+        F.max("reach").alias("max_reach"),
+    )
+    homes = materialize(homes.where("n_holders > 1 AND min_size <= max_reach"))
+    return (
+        join_lookup(postings, homes, ["token"], "inner")
+        .where("min_size <= reach AND size <= max_reach")
+        .select("doc_id", "home")
     )
-    return join_lookup(postings, materialize(homes), ["token"], "inner").select("doc_id", "home")
 
 
 def _n_blocks(among: Column) -> Column:

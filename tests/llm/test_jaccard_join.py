@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -35,6 +36,26 @@ def test_settling_crowds_loses_no_link(spark, tiny_blocks, as_if_huge):
     assert values(similarity_classes(documents_of(spark, texts))) == expected
 
 
+def test_copies_that_are_edited_too_far_meet_only_when_a_short_one_may_link(spark, tiny_blocks):
+    words = [f"w{number}" for number in range(100)]
+
+    def copy(doc_id, places):
+        return " ".join(f"e{doc_id}.{at}" if at in places else w for at, w in enumerate(words))
+
+    rng = random.Random(5)
+    near = {doc_id: copy(doc_id, rng.sample(range(100), 2)) for doc_id in range(20)}
+    far = {doc_id: copy(doc_id, rng.sample(range(100), 8)) for doc_id in range(20, 60)}
+    texts = near | far | {60: copy(60, range(92, 100))}
+    sets = jaccard_join._sets(documents_of(spark, texts), 1, Fraction(9, 10))
+    guests = jaccard_join._guests(jaccard_join._distinct_sets(sets), Fraction(9, 10))
+    assert {doc_id for (doc_id,) in values(guests, "doc_id")} == set(near)
+
+    texts[61] = " ".join(words[:92])
+    expected = [row[:3] for row in plain.similarity_classes(texts, 1, "0.9")]
+    assert expected[60][2] == expected[61][2]
+    assert values(similarity_classes(documents_of(spark, texts), 1, 0.9)) == expected
+
+
 def test_one_document_of_each_class_stays(spark, bystanders):
     words = [f"w{number}" for number in range(14)]
     long = plain.prose(random.Random(0), 200_000)
