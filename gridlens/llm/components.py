@@ -19,25 +19,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where(F.col("high") != F.col("low"))
     with scratch_scope():
         while True:
-            edges = materialize(_lift(edges))
+            parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
+            edges = materialize(_lift(edges, parents))
             if not edges.agg(F.bool_or("moved")).first()[0]:
-                labels = edges.drop("moved").toDF("node", "component")
-                return materialize(labels, outlive_scope=True)
+                return materialize(parents.toDF("node", "component"), outlive_scope=True)
 
 
-def _lift(edges: DataFrame) -> DataFrame:
-    parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
+def _lift(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each edge one level up. Edges that become equal are not merged, which would be a shuffle."""
     edges = join_lookup(edges, parents.toDF("high", "above_high"), ["high"], "inner")
     edges = join_lookup(edges, parents.toDF("low", "above_low"), ["low"])
     to_parent = F.col("low") == F.col("above_high")
     one_end = F.when(to_parent, F.col("high")).otherwise(F.col("above_high"))
     other_end = F.coalesce("above_low", "low")
-    return (
-        edges.where(one_end != other_end)
-        .groupBy(
-            F.greatest(one_end, other_end).alias("new_high"),
-            F.least(one_end, other_end).alias("new_low"),
-        )
-        .agg(F.bool_or(~to_parent | F.col("above_low").isNotNull()))
-        .toDF("high", "low", "moved")
+    return edges.where(one_end != other_end).select(
+        F.greatest(one_end, other_end).alias("high"),
+        F.least(one_end, other_end).alias("low"),
+        (~to_parent | F.col("above_low").isNotNull()).alias("moved"),
     )
