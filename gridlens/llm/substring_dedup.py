@@ -11,7 +11,7 @@ text whose anchor no other shard has stays where it is. Where an anchor is in ve
 windows are given homes one by one. Hashes only choose where bytes meet; bytes decide equality.
 """
 
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ COUNT_BITS = 16
 MAX_COUNTED = (1 << COUNT_BITS) - 1
 # Passages end at one in this many anchors, so that near copies yield mostly equal passages.
 ANCHORS_PER_PASSAGE = 32
+# The hashes of this many windows stay in the processor's cache.
+WINDOWS_AT_ONCE = 1 << 15
 
 
 def remove_repeated_substrings(
@@ -84,34 +86,58 @@ class _Texts:
     def __init__(self, rows: pa.Table, length: int):
         self.length = length
         self.data, self.bounds = arrays.concatenated(rows["text"])
-        n_windows = (np.diff(self.bounds) - length + 1).clip(min=0)
-        self.starts = arrays.ranges(self.bounds[:-1], n_windows)
-        self.doc_ids = np.repeat(rows["doc_id"].to_numpy(), n_windows)
-
-    def hashes(self, starts: np.ndarray | slice, width: int) -> np.ndarray:
-        """A hash of the ``width`` bytes from each start."""
-        words = arrays.eight_bytes_at(self.data, width) << max(0, 64 - 8 * width)
-        hashes = arrays.scramble(words[starts])
-        for offset in range(8, width, 8):
-            hashes = arrays.scramble(hashes ^ words[min(offset, width - 8) :][starts])
-        return hashes
+        self._ids, sizes = rows["doc_id"].to_numpy(), np.diff(self.bounds)
+        self._n_windows = (sizes - length + 1).clip(min=0)
+        tails = sizes - self._n_windows
+        self._is_start = np.ones(len(self.data), bool)
+        self._is_start[arrays.ranges(self.bounds[1:] - tails, tails)] = False
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        return np.flatnonzero(self._is_start)
+
+    @cached_property
+    def doc_ids(self) -> np.ndarray:
+        return np.repeat(self._ids, self._n_windows)
+
+    def hashes(self, starts: np.ndarray) -> np.ndarray:
+        """A hash of the window at each start."""
+        return _hashes(self.data, starts, self.length)
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of the runs of windows that share an anchor, and the anchor of each run."""
         width = (self.length - 1) // 2
         choices = self.length - width + 1
-        lowest, seen = self.hashes(slice(len(self.data)), width), 1
-        while seen < choices:
-            step = min(seen, choices - seen)
-            lowest, seen = np.minimum(lowest[:-step], lowest[step:]), seen + step
-        lowest = lowest[self.starts]
-        runs = arrays.run_bounds(lowest)
-        return runs, arrays.scramble(lowest[runs[:-1]])
+        anchors, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for first in range(0, len(self.data) - self.length + 1, WINDOWS_AT_ONCE):
+            part = self.data[first : first + WINDOWS_AT_ONCE + self.length - 1]
+            lowest, seen = _hashes(part, slice(len(part) - width + 1), width), 1
+            while seen < choices:
+                step = min(seen, choices - seen)
+                lowest, seen = np.minimum(lowest[:-step], lowest[step:]), seen + step
+            lowest = lowest[self._is_start[first : first + len(lowest)]]
+            runs = arrays.run_bounds(lowest)
+            anchors.append(lowest[runs[:-1]])
+            sizes.append(np.diff(runs))
+        anchors = np.concatenate(anchors)
+        runs = arrays.run_bounds(anchors)
+        return arrays.offsets(np.concatenate(sizes))[runs], arrays.scramble(anchors[runs[:-1]])
 
     def bids(self, windows: np.ndarray) -> np.ndarray:
         """The lowest bid makes a shard the home. It is a hash of the document, which spreads homes
         evenly and still sends the whole of a copied passage to the same one."""
-        return arrays.scramble(self.doc_ids[windows]) & MAX_VALUE
+        bids = (arrays.scramble(self._ids) & MAX_VALUE).astype(np.int16)
+        return np.repeat(bids, self._n_windows)[windows]
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray | slice, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from each start."""
+    words = arrays.eight_bytes_at(data, width)
+    hashes = arrays.scramble(words[starts] << max(0, 64 - 8 * width))
+    for offset in range(8, width, 8):
+        hashes ^= words[min(offset, width - 8) :][starts]
+        hashes = arrays.scramble(hashes)
+    return hashes
 
 
 def _passages(shards: Shards, length: int) -> DataFrame:
@@ -127,7 +153,7 @@ def _passages(shards: Shards, length: int) -> DataFrame:
         runs, anchors = texts.anchors()
         homes = np.repeat(Fingerprints(anchors, routing).read(answers), np.diff(runs))
         sections = np.repeat(np.cumsum(anchors % ANCHORS_PER_PASSAGE == 0), np.diff(runs))
-        crowded = Fingerprints(texts.hashes(texts.starts[homes == CROWDED], length), routing)
+        crowded = Fingerprints(texts.hashes(texts.starts[homes == CROWDED]), routing)
         return homes, sections, crowded
 
     def ask_windows(shard: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -205,9 +231,21 @@ def _merge(length: int, shard: int, rows: pa.Table, passages: pa.Table) -> pa.Ta
 
 
 def _number_apart(texts: _Texts, starts: np.ndarray) -> np.ndarray:
-    """Windows that the home lacks may still equal each other, so they get an index of their own."""
+    """Windows that the home lacks may still equal each other, so they get an index of their own.
+
+    One whose hash no other has is unlike them all, and needs no place in it.
+    """
+    # Hashes that leave room for their place are the fastest to sort.
+    hashes = texts.hashes(starts) >> len(starts).bit_length() + 1
+    hashes, order = arrays.sort_with_order(hashes.view(np.int64))
+    holders = np.diff(arrays.run_bounds(hashes))
+    alike = np.sort(order[np.repeat(holders > 1, holders)])
+
+    numbers, starts = np.arange(len(starts)), starts[alike]
     needed = np.flatnonzero(arrays.coverage(starts, starts + texts.length, len(texts.data)))
-    return WindowIndex(texts.data[needed], texts.length).numbers[np.searchsorted(needed, starts)]
+    index = WindowIndex(texts.data[needed], texts.length)
+    numbers[alike] = len(numbers) + index.numbers[np.searchsorted(needed, starts)]
+    return numbers
 
 
 def _stretches(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,11 +2,13 @@
 
 import numpy as np
 
-from gridlens.llm.arrays import eight_bytes_at, sort_with_order
+from gridlens.llm.arrays import ODD_MULTIPLIER, eight_bytes_at, sort_with_order
 
 LANE_LENGTH = 64
 NEEDLES_AT_ONCE = 1 << 14
 NEEDLES_PER_LEAD = 16
+# The sieve has at least this many cells per window, so few absent ones get through.
+SIEVE_CELLS = 8
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -53,28 +55,39 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     where each shares at most one byte less than the last did; here many stretches of the text are
     walked side by side.
     """
-    size, words = len(data), eight_bytes_at(data, limit)
-    previous, shared = np.empty(size, np.int64), np.empty(size, np.int32)
-    previous[order] = np.concatenate([[size], order])[:-1]
-    known = np.zeros(-(-size // LANE_LENGTH), np.int64)
+    size, words = len(data), eight_bytes_at(data, limit + LANE_LENGTH)
+    lanes = np.arange(0, size, LANE_LENGTH)
+    previous = np.full(len(lanes) * LANE_LENGTH, size, np.int32)
+    previous[order[1:]] = order[:-1]
+    # One row per step, so that a step reads and writes neighbouring memory.
+    previous = previous.reshape(-1, LANE_LENGTH).T.copy()
+    shared = np.empty(previous.shape, np.min_scalar_type(limit))
+    known = np.zeros(len(lanes), np.int64)
     for step in range(min(LANE_LENGTH, size)):
-        here, there = np.arange(step, size, LANE_LENGTH), previous[step::LANE_LENGTH]
-        known, open_lanes = np.maximum(known[: len(here)] - 1, 0), np.arange(len(here))
+        here, there, known = lanes + step, previous[step], np.maximum(known - 1, 0)
+        gained = _equal_bytes(words[here + known], words[there + known])
+        known += gained
+        open_lanes = np.flatnonzero((gained == 8) & (known < limit))
         while len(open_lanes):
             ahead = known[open_lanes]
-            differing = words[here[open_lanes] + ahead] ^ words[there[open_lanes] + ahead]
-            equal_bytes = np.bitwise_count(~differing & (differing - 1)) >> 3
-            known[open_lanes] = ahead = ahead + equal_bytes
-            open_lanes = open_lanes[(differing == 0) & (ahead < limit)]
-        shared[step::LANE_LENGTH] = known = np.minimum(known, limit)
-    return shared.take(order)
+            gained = _equal_bytes(words[here[open_lanes] + ahead], words[there[open_lanes] + ahead])
+            known[open_lanes] = ahead = ahead + gained
+            open_lanes = open_lanes[(gained == 8) & (ahead < limit)]
+        shared[step] = known = np.minimum(known, limit)
+    return shared.T.ravel().take(order)
+
+
+def _equal_bytes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many leading bytes, of eight, are the same."""
+    differing = left ^ right
+    return np.bitwise_count(~differing & (differing - 1)) >> 3
 
 
 class WindowIndex:
     """Numbers a shard's distinct strings of ``length`` bytes, and finds other shards' there."""
 
     def __init__(self, data: np.ndarray, length: int):
-        self._length = length
+        self._data, self._length = data, length
         self._order = suffix_array(data)
         self._windows = self._windows_of(data)
         self.numbers = np.empty(len(data), np.int64)
@@ -83,11 +96,28 @@ class WindowIndex:
     def find(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The number of each window of other data, by binary search; -1 where it is absent."""
         windows, found = self._windows_of(data), np.full(len(starts), -1)
-        for first in range(0, len(starts) if len(self._order) else 0, NEEDLES_AT_ONCE):
-            part = slice(first, first + NEEDLES_AT_ONCE)
+        likely = np.flatnonzero(self._may_hold(data, starts))
+        for first in range(0, len(likely), NEEDLES_AT_ONCE):
+            part = likely[first : first + NEEDLES_AT_ONCE]
             found[part] = self._find_some(windows[starts[part]], starts[part])
         return found
 
+    def _may_hold(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """A search that finds nothing is the dearest kind, and a sieve rules most of them out."""
+        bits = (SIEVE_CELLS * len(self._data) + 1).bit_length()
+        sieve = np.zeros(1 << bits, bool)
+        sieve[self._cells_of(self._data, bits)] = True
+        return sieve.take(self._cells_of(data, bits).take(starts))
+
+    def _cells_of(self, data: np.ndarray, bits: int) -> np.ndarray:
+        """Each window's cell in the sieve, by its first and last bytes."""
+        words = eight_bytes_at(data, self._length) << max(0, 64 - 8 * self._length)
+        cells = words[: len(data)] * ODD_MULTIPLIER
+        cells += words[max(0, self._length - 8) :][: len(data)]
+        cells *= ODD_MULTIPLIER
+        cells >>= 64 - bits
+        return cells.view(np.int64)
+
     def _find_some(self, needles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A copied passage runs on alike in both shards, so one window's place suggests those of
         the next. Only windows that are not where it suggests need a search of their own."""

@@ -17,6 +17,7 @@ from tests.support import values
 )
 def test_any_sharding_removes_the_same(spark, monkeypatch, min_bytes, shard_bytes, max_shards):
     monkeypatch.setattr(substring_dedup, "MAX_SHARDS_PER_ANCHOR", max_shards)
+    monkeypatch.setattr(substring_dedup, "WINDOWS_AT_ONCE", 333)
     monkeypatch.setattr(shards, "FINGERPRINTS_PER_BUCKET", 1000)
     texts = plain.corpus_with_copies(seed=1, crowd=30)
     result = remove_repeated_substrings(documents_of(spark, texts), min_bytes, shard_bytes)
