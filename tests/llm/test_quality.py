@@ -57,6 +57,21 @@ def test_learned_rules_hold_on_unseen_documents(spark, sample_dir):
     assert np.mean([good == kept for good, kept in verdicts]) > 0.97
 
 
+def test_learned_verdicts_match_a_loop_over_the_rules(spark, sample_dir):
+    documents, labels = (read_text_table(spark, sample_dir, n) for n in ("documents", "labels"))
+    learned = quality.learn_quality_rules(documents, labels)
+    assert learned.rules
+    for row in quality.judge_quality(documents, learned).collect():
+        holding = [
+            wording
+            for rule, wording in zip(learned.rules, learned.describe())
+            if all((row[test.statistic] > test.value) == test.above for test in rule)
+        ]
+        base_failed = plain.text_counts(row.text)[-1]
+        assert row.rejected_by == next(iter(holding), None)
+        assert row.kept == (not base_failed and not holding)
+
+
 def test_unusable_labels_and_empty_tables_give_no_rules(spark):
     rows = [(1, None), (2, 0), (2, 1), (None, 0), (3, 1), (3, 1), (9, 0)]
     labels = spark.createDataFrame(rows, "doc_id bigint, quality int")

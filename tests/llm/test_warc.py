@@ -78,6 +78,21 @@ def test_pages_survive_a_round_trip(spark, either_size, bystanders, tmp_path):
         warc.write_archives(pages, folder)
 
 
+def test_revisits_match_a_dictionary_of_first_payloads(spark, tmp_path):
+    rng = random.Random(3)
+    payloads = [None, "", SHORT, LONG, *("é" * size for size in range(48, 53))]
+    rows = [(page_id, None, rng.choice(payloads)) for page_id in rng.sample(range(-99, 99), 60)]
+    first, expected = {}, []
+    for page_id, _, html in sorted(rows):
+        html = html or ""
+        original = first.setdefault(html, page_id) if len(html.encode()) >= 100 else page_id
+        outcome = ("response", None) if original == page_id else ("revisit", original)
+        expected.append((page_id, html, *outcome))
+    warc.write_archives(spark.createDataFrame(rows, PAGES), str(tmp_path))
+    back = warc.pages_of(warc.read_records(spark, str(tmp_path), split_bytes=500))
+    assert values(back, "page_id", "html", "record_type", "refers_to") == expected
+
+
 def test_a_damaged_file_is_named(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(member(b"whole") + member(b"cut off")[:-3])
     with pytest.raises(PythonException, match="cut.warc.gz"):
