@@ -3,14 +3,15 @@
 A body is parsed to a variant and then cast, because that cast nulls a misshapen item alone, where
 ``from_json`` would lose the whole list. A variant is a tree of the whole body, though, with a limit
 on its size, and it refuses repeated keys. Such bodies are instead streamed level by level: each
-pass cuts one list or object into the texts of its parts, and every item is then parsed by itself.
+pass cuts one list or object into the texts of its parts, and only single values become variants.
+Both ways give the same items, but streaming may respell a number: 0.0001 as the equal 1.0E-4.
 """
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from gridlens.operators.joins import spread
 
@@ -18,6 +19,8 @@ from gridlens.operators.joins import spread
 LARGE_BODY_BYTES = 8 << 20
 STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 PATH_STEP = re.compile(r"\.(\w+)|\[(\d+)\]")
+# An opening bracket written as a Unicode escape, after any escaped backslashes.
+ESCAPED_BRACKET = r"(?<!\\)((?:\\\\)*+)(\\u00[57][bB])"
 
 
 def with_items(payloads: DataFrame, path: str, item_schema: str) -> DataFrame:
@@ -31,7 +34,7 @@ def with_items(payloads: DataFrame, path: str, item_schema: str) -> DataFrame:
     seal = F.xxhash64("body").cast("string")
     sealed = F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]"))
     tree = F.when(F.octet_length("body") < LARGE_BODY_BYTES, F.try_parse_json(sealed))
-    texts = F.call_function("from_json", sealed, F.lit("array<string>"), F.expr(STRICT))
+    texts = F.call_function("from_json", _padded(sealed), F.lit("array<string>"), F.expr(STRICT))
     parsed = (
         spread(payloads)
         .withColumn("tree", tree)
@@ -55,33 +58,57 @@ def explode_items(parsed: DataFrame, position: str = "position", item: str = "it
     return exploded.where(F.col(position).isNotNull() | ~F.col("readable"))
 
 
-def _elements(text: str) -> str:
-    return f"from_json({text}, 'array<string>', {STRICT})"
+def _padded(text: Column) -> Column:
+    """JSON text with a blank before every opening bracket.
+
+    A string is cut out without its quotes, so it could pass for the list or object that it spells.
+    The blank tells them apart: the parser skips it between values, but keeps it inside a string.
+    """
+    escaped = F.regexp_replace(text, ESCAPED_BRACKET, "$1 $2")
+    text = F.when(text.contains(r"\u005") | text.contains(r"\u007"), escaped).otherwise(text)
+    for bracket in "[{":
+        text = F.replace(text, F.lit(bracket), F.lit(f" {bracket}"))
+    return text
+
+
+def _unpadded(text: str) -> str:
+    return f"replace(replace({text}, ' [', '['), ' {{', '{{')"
+
+
+def _parts(text: str, bracket: str, schema: str) -> str:
+    """SQL that cuts a padded text into its parts; null unless it opens with the bracket."""
+    opening = f"get(filter(array({text}), whole -> startswith(whole, '{bracket}')), 0)"
+    return f"from_json({opening}, '{schema}', {STRICT})"
 
 
-def _members(text: str, names: list[str]) -> str:
-    return f"from_json({text}, '{', '.join(f'`{name}` string' for name in names)}', {STRICT})"
+def _part_type(kind: DataType) -> str:
+    return "string" if isinstance(kind, ArrayType | StructType) else "variant"
 
 
 def _text_at(text: str, path: str) -> str:
-    """SQL for the part of a JSON text that a path of keys and list places leads to."""
+    """SQL for the part of a padded text that a path of keys and list places leads to."""
     for key, place in PATH_STEP.findall(path):
-        text = f"{_members(text, [key])}.`{key}`" if key else f"get({_elements(text)}, {place})"
+        if key:
+            text = f"{_parts(text, '{', f'`{key}` string')}.`{key}`"
+        else:
+            text = f"get({_parts(text, '[', 'array<string>')}, {place})"
     return text
 
 
-def _typed(text: str, kind: DataType, depth: int = 0) -> str:
-    """SQL that reads a JSON text as ``kind``, one level at a time."""
+def _typed(value: str, kind: DataType, depth: int = 0) -> str:
+    """SQL that reads a part as ``kind``, one level at a time."""
     part = f"part_{depth}"
     if isinstance(kind, ArrayType):
-        element = _typed(part, kind.elementType, depth + 1)
-        return f"transform({_elements(text)}, {part} -> {element})"
+        elements = _parts(value, "[", f"array<{_part_type(kind.elementType)}>")
+        return f"transform({elements}, {part} -> {_typed(part, kind.elementType, depth + 1)})"
     if not isinstance(kind, StructType):
-        return f"try_cast({text} AS {kind.simpleString()})"
+        single = f"try_variant_get({value}, '$', '{kind.simpleString()}')"
+        return _unpadded(single) if isinstance(kind, StringType) else single
+    schema = ", ".join(f"`{field.name}` {_part_type(field.dataType)}" for field in kind)
     fields = ", ".join(
         f"'{field.name}', {_typed(f'{part}.`{field.name}`', field.dataType, depth + 1)}"
         for field in kind
     )
     # As the argument of a lambda, the object is parsed once instead of once per field.
-    built = f"transform(array({_members(text, kind.names)}), {part} -> named_struct({fields}))[0]"
-    return f"if(startswith({text}, '{{'), {built}, NULL)"
+    built = f"{part} -> if({part} IS NULL, NULL, named_struct({fields}))"
+    return f"transform(array({_parts(value, '{', schema)}), {built})[0]"
