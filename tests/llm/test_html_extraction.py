@@ -1,6 +1,7 @@
 """Parsing, exact inference, and main text on pages that the model has not seen."""
 
 import re
+from functools import cache
 from html import unescape
 from itertools import product
 
@@ -15,7 +16,7 @@ from gridlens.llm.dom_features import HINT_BITS, Forest, hints_of
 from gridlens.llm.html_extraction import extract_main_text, train_extractor
 from gridlens.llm.page_layouts import Layout
 from gridlens.llm.tables import read_text_table
-from gridlens.llm.tree_model import TreeModel
+from gridlens.llm.tree_model import CONTENT, TreeModel
 from tests.llm.handwritten_pages import PAGES
 from tests.support import values
 
@@ -87,6 +88,42 @@ def test_message_passing_equals_a_sum_over_all_labellings():
         assert found == pytest.approx(expected)
 
 
+def plain_main_text(model: TreeModel, html: str) -> str:
+    """One page alone, with one message in each direction of every edge."""
+    nodes = dom.parse(html)
+    own = Forest([nodes]).features() @ model.node_weights
+    neighbours = [[] for _ in nodes]
+    for child, node in enumerate(nodes[1:], 1):
+        neighbours[child].append(node.parent)
+        neighbours[node.parent].append(child)
+
+    def belief(at: int, without: int | None = None) -> np.ndarray:
+        return own[at] + sum(message(other, at) for other in neighbours[at] if other != without)
+
+    @cache
+    def message(sender: int, receiver: int) -> np.ndarray:
+        edge = model.edge_weights if receiver < sender else model.edge_weights.T
+        return np.logaddexp.reduce(edge + belief(sender, without=receiver), axis=1)
+
+    def is_content(at: int) -> bool:
+        return np.exp(belief(at)[CONTENT] - np.logaddexp.reduce(belief(at))) >= 0.5
+
+    blocks = []
+    for at, node in enumerate(nodes):
+        if node.text and is_content(at):
+            stretches = [child for child in neighbours[at] if child > at and not is_content(child)]
+            blocks.append(dom.text_without(node, [nodes[child] for child in stretches]))
+    return "\n".join(filter(None, blocks))
+
+
+def test_the_trained_model_matches_a_recursion_over_single_pages(spark, pages, model):
+    htmls = [html for (html,) in values(pages.limit(40), "html")]
+    htmls += [None, "", "bare words", *(Layout(seed).html for seed in range(50_000, 50_120))]
+    table = spark.createDataFrame(list(enumerate(htmls)), "page_id bigint, html string")
+    expected = [plain_main_text(model, html or "") for html in htmls]
+    assert values(extract_main_text(table, model), "page_id", "text") == list(enumerate(expected))
+
+
 def test_unseen_pages_give_their_article_even_without_semantic_markup(pages, model):
     def article(html: str) -> str:
         blocks = re.split("</?(?:p|h1)>", html.split("<article>")[1].split("</article>")[0])

@@ -3,10 +3,12 @@
 The insults here are made up for the tests.
 """
 
+import math
 import random
 import re
 from functools import cache
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -28,6 +30,49 @@ def edit_distance(a: str, b: str) -> int:
     return min(replaced, swapped, edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1)
 
 
+def plain_term(lexicon: Lexicon, word: str) -> tuple[str | None, bool]:
+    """The weightiest term that a word spells, or else nearly spells, and whether it is exact."""
+    terms = sorted(lexicon.weights, key=lambda term: (lexicon.weights[term], term), reverse=True)
+    for term in terms:
+        if word == term or (term.endswith("*") and word.startswith(term[:-1])):
+            return term, True
+    for term in terms:
+        limit = min(allowed_edits(term), 2 if lexicon.weights[term] >= 0.6 else 1)
+        if word not in lexicon.harmless and edit_distance(term, word) <= limit:
+            return term, False
+    return None, False
+
+
+def plain_toxicity(model: ToxicityModel, words: list[str]) -> float:
+    abuse = aimed = quoted = 0.0
+    for at, word in enumerate(words):
+        term, is_exact = plain_term(model.lexicon, word)
+        if term is None:
+            continue
+        chances = model.lexicon.innocence.get(term, 0) * len(words) / 100
+        weight = model.lexicon.weights[term] / (1 + chances) / math.sqrt(words.count(word))
+        before, after = words[:at][::-1][:12], words[at + 1 :][:12]
+        marks = [next((w for w in side if w in ("«", "»")), None) for side in (before, after)]
+        quotation = 1 if marks == ["«", "»"] else 0.75 * ("said" in before[:4])
+        abuse += weight * (1 - quotation) * (1 if is_exact else 0.95)
+        aimed += weight * (1 - quotation) * ("you" in before[:4] + after[:4])
+        quoted += weight * quotation
+    features = [1, *map(math.log1p, (abuse, aimed, quoted))]
+    return 1 / (1 + math.exp(-sum(a * b for a, b in zip(features, model.coefficients))))
+
+
+def test_scores_match_a_loop_over_every_word_and_term(spark):
+    weights = {"nitwit": 1.0, "nitwits": 0.4, "dunderhead": 0.9, "mooncalves": 0.5, "blockh*": 0.7}
+    model = ToxicityModel(Lexicon(weights, frozenset(["nitwik"]), {"mooncalves": 0.5}))
+    slips = "nitwik niwtit nitwitsx dnuderhed moncalves moncalvs blockheaded"
+    vocabulary = [*list(weights)[:4], *slips.split(), "you", "said", *"«»«»", *["calm"] * 20]
+    rng = random.Random(2)
+    texts = [rng.choices(vocabulary, k=rng.randrange(40)) for _ in range(300)]
+    scored = model.score(documents_of(spark, enumerate(map(" ".join, texts))))
+    expected = [plain_toxicity(model, words) for words in texts]
+    assert [row[1] for row in values(scored, "doc_id", "toxicity")] == pytest.approx(expected)
+
+
 @given(st.sets(st.text("aé", min_size=1, max_size=11)), st.lists(st.text("aéb", max_size=12)))
 def test_the_automata_accept_exactly_the_near_words(terms, words):
     words += [variant for term in terms for variant in (term[1:], f"b{term}b", term * 40)]
