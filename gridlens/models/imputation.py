@@ -38,7 +38,10 @@ class Imputer:
         cells = rows.select(F.posexplode(entries).alias("place", "value")).where(is_finite("value"))
         step = F.pow(2, F.floor(F.log2(F.abs("value"))) + 1 - MEDIAN_BITS)
         rounded = F.coalesce(finite(F.rint(F.try_divide("value", step)) * step), "value")
-        found = dict(cells.groupBy("place").agg(F.median(rounded)).collect())
+        # Counting is compiled, while a median interprets its argument for every row.
+        counts = cells.groupBy("place", rounded.alias("value")).count()
+        median = F.percentile("value", 0.5, F.col("count"))
+        found = dict(counts.groupBy("place").agg(median).collect())
         medians = {name: found.get(place, 0.0) for place, name in enumerate(features)}
         return cls(medians, found.get(len(features)))
 

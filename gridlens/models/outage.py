@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import risk
 from gridlens.functions.numbers import all_finite, round_even
+from gridlens.models.boosting import Boosting, boost
 from gridlens.models.imputation import Imputer, n_missing
 from gridlens.models.metrics import evaluate
 from gridlens.models.split import SEED, TEST, TRAIN, part, with_split
@@ -24,32 +25,11 @@ from gridlens.storage.table import EVERYTHING, Table
 
 log = logging.getLogger(__name__)
 
-# Boosting runs one Spark job per tree level, so tasks should be neither tiny nor huge.
+# The tasks that order and bin the training rows should be neither tiny nor huge.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
 MAX_SMALL_TASKS = 64
 
-
-@dataclass(frozen=True)
-class Boosting:
-    """How the trees are grown. The loss is always the log loss."""
-
-    rounds: int = 200
-    max_depth: int = 6
-    rate: float = 0.1
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    positive_weight: int = 1
-    min_leaf_rows: int = 20
-    seed: int = SEED
-    test_share: float = 0.2
-    # MLlib samples rows per partition, so the model depends on their number. By default it follows
-    # from the number of rows alone, never from the cluster.
-    partitions: int | None = None
-    # Whether labelled readings that lack a feature are split and trained on too.
-    incomplete_rows: bool = False
-
-
 STANDARD = Boosting()
 # Fewer, larger steps, for jobs that fit several models or refit often.
 QUICK = Boosting(rounds=20, max_depth=3, rate=0.3)
@@ -93,6 +73,23 @@ def _examples(rows: DataFrame, imputer: Imputer, positive_weight: int = 1) -> Da
     return rows.select(_feature_vector(imputer), label.alias("label"), weight.alias("weight"))
 
 
+def _fit_small(examples: DataFrame, settings: Boosting) -> GBTClassificationModel:
+    """MLlib's own fit. On a single partition, the blocks of ``boost`` save nothing."""
+    # MLlib cuts the ensemble's lineage in the checkpoint folder.
+    shared_folder(examples.sparkSession)
+    classifier = GBTClassifier(
+        maxIter=settings.rounds,
+        maxDepth=settings.max_depth,
+        stepSize=settings.rate,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        minInstancesPerNode=settings.min_leaf_rows,
+        weightCol="weight",
+        seed=settings.seed,
+    )
+    return classifier.fit(examples)
+
+
 class OutageModel:
     """A fitted ensemble, with its settings, its stand-ins for missing features and a checksum of
     the ids of its training rows."""
@@ -114,34 +111,38 @@ class OutageModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, settings: Boosting = STANDARD, features: Sequence[str] = FEATURES
+        cls,
+        rows: DataFrame,
+        settings: Boosting = STANDARD,
+        features: Sequence[str] = FEATURES,
+        imputer: Imputer | None = None,
     ) -> "OutageModel":
-        """Fit on all of ``rows``, which have a ``row_id``, a label and the features."""
+        """Fit on all of ``rows``, which have a ``row_id``, a label and the features.
+
+        Fits on the same rows and features can share an ``imputer`` that was fitted on them.
+        """
         spark = rows.sparkSession
-        n_rows, checksum = rows.agg(F.count("*"), _checksum()).first()
+        n_rows, n_outages, n_labelled, checksum = rows.agg(
+            F.count("*"), F.count_if(risk.is_outage()), F.count_if(risk.is_labelled()), _checksum()
+        ).first()
         if n_rows == 0:
             raise ModelNotTrained("There is no usable reading to train the outage model on.")
+        if n_labelled < n_rows:
+            raise ValueError(f"{n_rows - n_labelled} training rows have no label of 0 or 1.")
         tasks = settings.partitions or max(
             math.ceil(n_rows / MAX_ROWS_PER_TASK),
             min(math.ceil(n_rows / MIN_ROWS_PER_TASK), MAX_SMALL_TASKS),
         )
         # Rows are sampled by their place in a partition, so a recomputed one needs the same order.
         ordered = rows.repartition(tasks, "row_id").sortWithinPartitions("row_id")
-        # MLlib cuts the ensemble's lineage in the checkpoint folder.
-        shared_folder(spark)
-        classifier = GBTClassifier(
-            maxIter=settings.rounds,
-            maxDepth=settings.max_depth,
-            stepSize=settings.rate,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            minInstancesPerNode=settings.min_leaf_rows,
-            weightCol="weight",
-            seed=settings.seed,
-        )
-        imputer = Imputer.fit(rows, features)
-        trees = classifier.fit(_examples(ordered, imputer, settings.positive_weight))
-        return cls(spark, trees, replace(settings, partitions=tasks), imputer, checksum)
+        settings = replace(settings, partitions=tasks)
+        imputer = imputer or Imputer.fit(rows, features)
+        if tasks == 1:
+            trees = _fit_small(_examples(ordered, imputer, settings.positive_weight), settings)
+        else:
+            filled = (column.alias(name) for name, column in zip(imputer.medians, imputer.filled))
+            trees = boost(ordered.select(*filled, risk.LABEL), n_rows, n_outages, settings)
+        return cls(spark, trees, settings, imputer, checksum)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OutageModel":

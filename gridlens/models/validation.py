@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import utc
 from gridlens.functions.risk import LABEL, is_outage
+from gridlens.models.imputation import Imputer
 from gridlens.models.metrics import evaluate
 from gridlens.models.outage import QUICK, Boosting, OutageModel, usable_rows
 from gridlens.models.support import fit_concurrently
@@ -79,11 +80,13 @@ def tune(
     usable = usable_rows(telemetry).select("row_id", *FEATURES, LABEL)
     rows = materialize(usable.withColumn("fold", fold))
     choice = ["max_depth", "positive_weight"]
+    training = [rows.where(F.col("fold") != held_out) for held_out in range(folds)]
+    imputers = [Imputer.fit(examples, FEATURES) for examples in training]
 
     def predictions(trial: tuple[int, int, int]) -> DataFrame:
         depth, weight, held_out = trial
         tried = replace(settings, max_depth=depth, positive_weight=weight)
-        model = OutageModel.fit(rows.where(F.col("fold") != held_out), tried)
+        model = OutageModel.fit(training[held_out], tried, imputer=imputers[held_out])
         return (
             model.predict(rows.where(F.col("fold") == held_out))
             .withColumns({"max_depth": F.lit(depth), "positive_weight": F.lit(weight)})
