@@ -21,6 +21,7 @@ from gridlens.plans.inputs import existing_store, open_store, read_observations
 from gridlens.schema import KEY, OBSERVATION_COLUMNS
 from gridlens.sources import catalog, eia, estimates, owid, rte, worldbank
 from gridlens.sources.catalog import Scope
+from gridlens.sources.downloads import SHARDS
 from gridlens.sources.feed import Feed
 from gridlens.sources.tables import TABLE_SCHEMAS, has_table, read_table, table_path
 from gridlens.storage.loading import feed_report, load_feeds, load_in_commits, pending_loads
@@ -151,7 +152,7 @@ def download_backfill(
     )
     with scratch_scope():
         if downloads_dir is None:
-            downloads_dir = scratch_folder(spark, "downloads")
+            downloads_dir = scratch_folder(spark, "downloads", parts=f"*/{SHARDS}")
             catalog.land_downloads(spark, data_dir, downloads_dir)
         load = _load_all(spark, data_dir, store_dir, downloads_dir, extra_feeds, scope=scope)
     return load.inserted().select(*OBSERVATION_COLUMNS)

@@ -46,13 +46,14 @@ class Scope:
         self, spark: SparkSession, source: str, data_dir: str, downloads_dir: str | None = None
     ) -> Feed:
         """A built-in feed, on the input that ``read_input`` finds for it."""
-        rows = read_input(spark, source, data_dir, downloads_dir)
         folder, bodies = _landing_folder(spark, source, downloads_dir), None
-        if source in FILE_TYPES:
-            bodies = downloads.list_landed(spark, folder) if folder else rows
         if source == owid.SOURCE and folder:
             rows = owid.read_lines(spark, folder)
-        elif source == owid.SOURCE:
+        else:
+            rows = read_input(spark, source, data_dir, downloads_dir)
+        if source in FILE_TYPES:
+            bodies = downloads.list_landed(spark, folder) if folder else rows
+        if source == owid.SOURCE and not folder:
             rows = owid.parse_lines(rows, required=owid.NAMED_LINES)
         items = {
             owid.SOURCE: self._country_years,

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.tasks import ship_with_tasks
-from gridlens.operators.joins import estimated_bytes, join_lookup, stack
+from gridlens.operators.joins import join_lookup, stack
 from gridlens.sources.csv_bodies import fields_of, header_layout, named_cells, split_lines
-from gridlens.sources.downloads import list_landed, read_landed
+from gridlens.sources.downloads import list_paths, paths_to_large_files, read_landed
 from gridlens.storage.scratch import materialize
 from gridlens.storage.task_files import open_location
 
@@ -37,24 +37,24 @@ def scan_lines(
     but blanks counts as empty instead of as broken.
     """
     small = split_lines(read_landed(spark, folder, max_bytes=LARGE_FILE_BYTES), columns, required)
-    if estimated_bytes(spark.read.schema("line string").text(folder)) <= LARGE_FILE_BYTES:
+    if not (paths := paths_to_large_files(spark, folder, LARGE_FILE_BYTES)):
         return small
     first_line = F.udf(_first_line, "string", useArrow=False).asNondeterministic()
     headers = materialize(
-        list_landed(spark, folder)
+        list_paths(spark, paths)
         .where(F.col("n_bytes") > LARGE_FILE_BYTES)
         .withColumn("header", first_line("address"))
         .select("file", "payload_id", fields_of(F.col("header")).alias("header"))
         .withColumns(header_layout(F.col("header"), columns, required))
         .drop("header")
     )
-    lines = join_lookup(_data_lines(spark, folder), headers.where("readable"), ["file"], "inner")
+    lines = join_lookup(_data_lines(spark, paths), headers.where("readable"), ["file"], "inner")
     large = stack(lines.withColumn("fields", fields_of(F.col("line"))), headers.where("!readable"))
     return small.unionByName(named_cells(large, columns))
 
 
-def _data_lines(spark: SparkSession, folder: str) -> DataFrame:
-    lines = spark.read.schema("line string").options(**WHOLE_LINES).csv(folder)
+def _data_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    lines = spark.read.schema("line string").options(**WHOLE_LINES).csv(paths)
     line, split_start = F.col("line"), F.col("_metadata.file_block_start")
     row_in_task = F.monotonically_increasing_id() % (1 << 33)
     return lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).select(

@@ -6,20 +6,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.operators.joins import join_lookup, spread
-from gridlens.storage.files import Location
+from gridlens.operators.joins import estimated_bytes, join_lookup, spread
+from gridlens.sources import crowded_folders
+from gridlens.storage.files import GLOB_CHARACTER, Location
+from gridlens.storage.scratch import materialize
 from gridlens.storage.task_files import open_location, whole_file
 
 PAYLOAD_IN_PATH = r"/payload_id=(-?\d+)[./][^/]*$"
 FILES_PER_FOLDER = 2_000
+SHARDS = "shard=*"
 # A Parquet table beside the files, with what is known of each download apart from its body.
 MANIFEST = "_downloads"
+# Packed files that only Spark's own reader unpacks.
+HADOOP_CODECS = r"\.(deflate|gzip|lz4|snappy|zstd)$"
+NULL_LEVEL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def land(downloads: DataFrame, folder: str, extension: str) -> None:
     """Write every non-null body, unchanged, as a file named for its id, into a new folder.
 
-    Tasks write the files into hashed subfolders, which Spark can later list in parallel. Any other
+    Tasks write the files into hashed subfolders, which tasks can later list in parallel. Any other
     columns, such as the fetch time and the request, are kept in a manifest.
     """
     target = Location(downloads.sparkSession, folder)
@@ -47,11 +53,18 @@ def land(downloads: DataFrame, folder: str, extension: str) -> None:
 
 
 def list_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``payload_id``, ``address`` and size of every file of a landing folder, unread.
+    """The ``payload_id``, ``address`` and size of every file of a landing folder, unread."""
+    if not crowded_folders.is_crowded(spark, folder):
+        return list_paths(spark, [folder]).drop("file")
+    return _listing(spark, folder).select("payload_id", "address", "n_bytes")
+
+
+def list_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``list_landed`` for paths that hold few files, which the driver lists.
 
     ``file`` is the ``_metadata.file_path`` that any scan of it reports.
     """
-    return spark.read.load(folder, "binaryFile").select(
+    return spark.read.load(list(paths), "binaryFile").select(
         _payload_id(),
         F.col("path").alias("address"),
         F.col("_metadata.file_path").alias("file"),
@@ -59,6 +72,16 @@ def list_landed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def paths_to_large_files(spark: SparkSession, folder: str, above_bytes: int) -> list[str]:
+    """Paths for Spark's readers that hold all of a folder's large files, and few others."""
+    if not crowded_folders.is_crowded(spark, folder):
+        total = estimated_bytes(spark.read.schema("line string").text(folder))
+        return [folder] if total > above_bytes else []
+    literal = F.regexp_replace("address", GLOB_CHARACTER, r"\\$0")
+    large = _listing(spark, folder).where(F.col("n_bytes") > above_bytes).select(literal)
+    return [address for (address,) in large.collect()]
+
+
 def read_landed(
     spark: SparkSession, folder: str, request: Sequence[str] = (), max_bytes: int | None = None
 ) -> DataFrame:
@@ -69,6 +92,18 @@ def read_landed(
     ``indicator=...``. Where a path holds no ``payload_id=N``, that time also stands in for the id,
     so that earlier downloads still come first.
     """
+    if crowded_folders.is_crowded(spark, folder):
+        files = materialize(_listing(spark, folder, request).drop("address"))
+        if max_bytes is not None:
+            files = files.where(F.col("n_bytes") <= max_bytes)
+        n_files, n_bytes, needs_hadoop = files.agg(
+            F.count("*"), F.sum("n_bytes"), F.bool_or(F.col("path").rlike(HADOOP_CODECS))
+        ).first()
+        if not needs_hadoop:
+            files = _with_manifest(files, folder, request)
+            files = crowded_folders.with_bodies(files, folder, n_files, n_bytes or 0)
+            return files.select("payload_id", "fetched_at", *request, "body")
+
     files = spark.read.schema("body string").text(folder, wholetext=True)
     if max_bytes is not None:
         files = files.where(F.col("_metadata.file_size") <= max_bytes)
@@ -79,6 +114,27 @@ def read_landed(
         *(F.lit(levels.get(name)).cast("string").alias(name) for name in request),
         "body",
     )
+    return _with_manifest(files, folder, request)
+
+
+def _listing(spark: SparkSession, folder: str, request: Sequence[str] = ()) -> DataFrame:
+    """The files of a crowded folder, with what their paths and times say of them."""
+
+    def level(name: str) -> Column:
+        escaped = F.regexp_extract("path", rf"/\Q{name}\E=([^/]*)/", 1)
+        text = F.coalesce(F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), escaped)
+        return F.when(~text.isin("", NULL_LEVEL), text).alias(name)
+
+    address = F.concat(F.lit(Location(spark, folder).uri()), "path")
+    files = crowded_folders.list_files(spark, folder).withColumns(
+        {"address": address, "fetched_at": F.timestamp_millis("modified_ms")}
+    )
+    known = ("fetched_at", *map(level, request), "path", "address", "n_bytes")
+    return files.select(_payload_id("address", "fetched_at"), *known)
+
+
+def _with_manifest(files: DataFrame, folder: str, request: Sequence[str]) -> DataFrame:
+    spark = files.sparkSession
     if not Location(spark, f"{folder}/{MANIFEST}").exists():
         return files
     manifest = spark.read.parquet(f"{folder}/{MANIFEST}/rows")
@@ -91,6 +147,8 @@ def read_landed(
     )
 
 
-def _payload_id() -> Column:
-    named = F.regexp_extract("_metadata.file_path", PAYLOAD_IN_PATH, 1).try_cast("bigint")
-    return F.coalesce(named, F.unix_micros("_metadata.file_modification_time")).alias("payload_id")
+def _payload_id(
+    path: str = "_metadata.file_path", modified: str = "_metadata.file_modification_time"
+) -> Column:
+    named = F.regexp_extract(path, PAYLOAD_IN_PATH, 1).try_cast("bigint")
+    return F.coalesce(named, F.unix_micros(modified)).alias("payload_id")

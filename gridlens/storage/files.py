@@ -1,7 +1,13 @@
 """Small file operations on any file system that the session's Hadoop client can reach."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+CONCURRENT_REMOVALS = 16
+GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
 
 class Location:
     """A file or folder, addressed the way Spark addresses it."""
@@ -56,10 +62,18 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"Cannot move {self.uri()} to {path}")
 
-    def remove(self) -> None:
-        """Delete a folder that this run made."""
+    def remove(self, parts: str | None = None) -> None:
+        """Delete a folder that this run made. Subfolders that match ``parts`` go side by side."""
+        if parts:
+            pattern = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._literal(), parts)
+            found = [status.getPath() for status in self._fs.globStatus(pattern) or ()]
+            with ThreadPoolExecutor(CONCURRENT_REMOVALS) as pool:
+                list(pool.map(lambda path: self._fs.delete(path, True), found))
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
         """Delete a folder that this run made once the application ends."""
         self._fs.deleteOnExit(self._path)
+
+    def _literal(self) -> str:
+        return re.sub(GLOB_CHARACTER, r"\\\g<0>", self.uri())

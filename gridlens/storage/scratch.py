@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import wraps
+from functools import partial, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,10 @@ from gridlens.storage.files import Location
 log = logging.getLogger(__name__)
 
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A reader's task takes whole row groups, and narrow rows would fill one by the million.
+ROW_GROUPS = {"parquet.block.row.count.limit": "250000"}
 
-_scopes: ContextVar[tuple[list[Location], ...]] = ContextVar("scratch_scopes", default=())
+_scopes: ContextVar[tuple[list[Callable], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,18 +52,21 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str, outlive_scope: bool = False) -> str:
+def scratch_folder(
+    spark: SparkSession, purpose: str, outlive_scope: bool = False, parts: str | None = None
+) -> str:
     """A new path that is removed when the enclosing ``scratch_scope`` ends.
 
     With ``outlive_scope`` the next scope out removes it instead. Where there is no such scope, it
-    goes when the application ends.
+    goes when the application ends. ``parts`` is a pattern for subfolders that will hold many files,
+    which the scope then removes side by side.
     """
     folder = new_folder(spark, purpose)
     scopes = _scopes.get()[:-1] if outlive_scope else _scopes.get()
     parent = Location(spark, folder)
     parent.make_folder()
     if scopes:
-        scopes[-1].append(parent)
+        scopes[-1].append(partial(parent.remove, parts and f"files/{parts}"))
     else:
         parent.remove_at_exit()
     return f"{folder}/files"
@@ -76,21 +81,21 @@ def materialize(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "scratch", outlive_scope)
     with session_settings(spark, RELEASE_SHUFFLES):
-        rows.write.parquet(folder)
+        rows.write.options(**ROW_GROUPS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that were made inside the block."""
-    made: list[Location] = []
-    token = _scopes.set((*_scopes.get(), made))
+    removals: list[Callable] = []
+    token = _scopes.set((*_scopes.get(), removals))
     try:
         yield
     finally:
         _scopes.reset(token)
-        for folder in made:
-            folder.remove()
+        for remove in removals:
+            remove()
 
 
 def releasing_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
