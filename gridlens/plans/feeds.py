@@ -23,7 +23,7 @@ def owid_csv_scan(spark: SparkSession, data_dir: str, *, csv_dir: str | None = N
     """
     with scratch_scope():
         if csv_dir is None:
-            csv_dir = scratch_folder(spark, "landed-csv")
+            csv_dir = scratch_folder(spark, "landed-csv", parts=downloads.SHARDS)
             files = read_table(spark, data_dir, "owid_files")
             downloads.land(files.drop("fetched_at"), csv_dir, "csv")
         skipped = Observation()
