@@ -3,6 +3,7 @@
 No result depends on them; any session will do, and no job leaves it changed.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from threading import Lock
@@ -19,6 +20,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Observations take some twenty times their Parquet size in memory, and a few times their shuffled
+# size. At these sizes a task sorts a few hundred megabytes.
+SORTED_SCAN_BYTES = 8 << 20
+SORTED_SHUFFLE_BYTES = 24 << 20
+
 # Per session and setting: the caller's own value, then one entry for each block that is running.
 _borrowed: dict[tuple[str, str], list[str | None]] = {}
 _borrowing = Lock()
@@ -83,6 +89,28 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         yield
 
 
+@contextmanager
+def small_sorts(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Have queries that sort ``n_bytes`` of Parquet use more tasks as it grows, not larger ones.
+
+    An aggregate over texts or structs sorts all of a task's rows first. A scan still cannot divide
+    a row group. The caller's own settings stay where they give smaller tasks.
+    """
+    own, settings = spark._jsparkSession.sessionState().conf(), {}
+    if n_bytes > SORTED_SCAN_BYTES:
+        advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+        as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+        n_tasks = max(own.numShufflePartitions(), math.ceil(2 * n_bytes / SORTED_SCAN_BYTES))
+        scan_bytes = min(own.filesMaxPartitionBytes(), SORTED_SCAN_BYTES)
+        settings = {
+            "spark.sql.files.maxPartitionBytes": scan_bytes,
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": n_tasks,
+            advisory: min(as_bytes(spark.conf.get(advisory)), SORTED_SHUFFLE_BYTES),
+        }
+    with session_settings(spark, {name: str(value) for name, value in settings.items()}):
+        yield
+
+
 @contextmanager
 def _borrow(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     key = (_identity(spark), name)

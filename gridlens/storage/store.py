@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import utc
-from gridlens.operators.joins import stack
+from gridlens.operators.joins import estimated_bytes, stack
 from gridlens.operators.offers import (
     first_new,
     fit_schema,
@@ -29,11 +29,12 @@ from gridlens.operators.offers import (
 )
 from gridlens.operators.selection import Request
 from gridlens.schema import OBSERVATION_SCHEMA, PROVENANCE_SCHEMA, STORED_COLUMNS, STORED_SCHEMA
+from gridlens.session import small_sorts
 from gridlens.storage import layout
 from gridlens.storage.files import Location
 from gridlens.storage.layout import Reach
 from gridlens.storage.reach import Requested, Touched
-from gridlens.storage.scratch import scratch_scope
+from gridlens.storage.scratch import ROW_GROUPS, scratch_scope
 from gridlens.storage.table import EVERYTHING, Commit, Table
 
 ROW_SCHEMA = f"{STORED_SCHEMA}, {PROVENANCE_SCHEMA}"
@@ -43,6 +44,8 @@ SERIES_ORDER = ("country_code", "timestamp", "source")
 # A smaller commit is cheaper to scan whole than to open as a file per metric and period.
 MIN_ROWS_TO_PARTITION = 2_000_000
 COMMITS_PER_MERGE = 8
+# About what an observation takes in Parquet. Offers need not come from files with a size.
+BYTES_PER_OFFER = 16
 
 
 @dataclass(frozen=True)
@@ -142,9 +145,9 @@ class ObservationStore:
         """
         return self._observations(Requested(requests) if requests else Reach())
 
-    def read_near(self, offers: DataFrame, touched: Touched | None = None) -> DataFrame:
+    def read_near(self, offers: DataFrame) -> DataFrame:
         """The observations that these offers have to be compared with; see ``stored_near``."""
-        return stored_near(self._observations(touched or Touched(offers)), offers)
+        return stored_near(self._observations(Touched(offers)), offers)
 
     def appended(self) -> DataFrame:
         """The rows that loads have added to the base, with their provenance."""
@@ -204,8 +207,10 @@ class ObservationStore:
         load_time = F.current_timestamp() if loaded_at is None else utc.literal(loaded_at)
         last_id = self._last_id()
         stamps = {"id": F.monotonically_increasing_id() + (last_id + 1), "created_at": load_time}
-        with scratch_scope():
-            fresh = first_new(valid, self.read_near(valid, touched))
+        stored = self._observations(touched)
+        n_bytes = estimated_bytes(stored) + touched.n_offers * BYTES_PER_OFFER
+        with scratch_scope(), small_sorts(self.spark, n_bytes):
+            fresh = first_new(valid, stored_near(stored, valid))
             if touched.n_offers >= MIN_ROWS_TO_PARTITION:
                 fresh = layout.with_folders(fresh, valid)
             self._write(load.commit, fresh.withColumns(stamps), last_id)
@@ -278,7 +283,7 @@ class ObservationStore:
         }
         observed = rows.observe(seen, *(figure.alias(name) for name, figure in figures.items()))
         order = (*levels, layout.SHARED_NAME if has_folders else "metric", *SERIES_ORDER)
-        writer = observed.sortWithinPartitions(*order).write
+        writer = observed.sortWithinPartitions(*order).write.options(**ROW_GROUPS)
         writer.parquet(self.table.folder(commit), partitionBy=levels)
         summary = Summary(has_folders=has_folders, **seen.get)
         self._summary_file(commit).create(json.dumps(asdict(summary)))
