@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import indicators, inventory, quality, selection, series
+from gridlens.operators.joins import estimated_bytes
 from gridlens.operators.selection import Request
 from gridlens.plans.inputs import open_store, read_observations
 from gridlens.schema import ACCESS, GENERATION, OIL_PRODUCTION, PER_CAPITA
+from gridlens.session import small_sorts
 from gridlens.storage.layout import ROWS_PER_FOLDER
-from gridlens.storage.scratch import releasing_scratch
+from gridlens.storage.scratch import materialize, releasing_scratch
 
 HEADLINE_METRICS = (GENERATION, ACCESS, PER_CAPITA)
 STANDING_REQUESTS = {
@@ -77,7 +79,9 @@ def series_extract(
 
 def latest_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known figure and descriptors of every metric for every country."""
-    return indicators.latest_per_country(read_observations(spark, data_dir))
+    observations = read_observations(spark, data_dir)
+    with small_sorts(spark, estimated_bytes(observations)):
+        return materialize(indicators.latest_per_country(observations))
 
 
 def store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
