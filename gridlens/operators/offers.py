@@ -81,11 +81,13 @@ def first_wins(
 ) -> DataFrame:
     """The whole first row of each key, and in ``n_offered`` how many rows had that key.
 
-    This is an aggregate, so the copies of a key collapse before the shuffle.
+    This is an aggregate, so the copies of a key collapse before the shuffle. It sorts its rows,
+    which is fast only where the first column tells them apart, so a hash of the key leads.
     """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     return (
-        rows.groupBy(*keys)
+        rows.withColumn("_key_hash", F.xxhash64(*keys))
+        .groupBy("_key_hash", *keys)
         .agg(F.min(F.struct(*order, *rest)).alias("first"), F.count("*").alias("n_offered"))
         .select(*keys, "first.*", "n_offered")
     )
