@@ -62,13 +62,13 @@ def binned_blocks(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_tables_of(size, batches):
             *features, labels = (column.to_numpy() for column in rows.columns)
-            bins = np.array([*map(np.searchsorted, edges, features)], np.uint8)
+            bins = np.array([*map(_bins, edges, features)])
             block = (bins, np.where(labels > 0, 1, -1).astype(np.int8))
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     def numbered(partition: int, rows: Iterator) -> Iterator:
         for place, row in enumerate(rows):
-            block = (*pickle.loads(row.block), None, None, (partition, place * size))
+            block = (*pickle.loads(row.block), (partition, place * size))
             yield (partition * per_partition + place, partition), block
 
     return (
@@ -120,6 +120,11 @@ def _edges(values: np.ndarray, weights: np.ndarray, expected: float) -> np.ndarr
     return np.array(chosen)
 
 
+def _bins(edges: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """With so few edges, comparing a value with all of them is faster than a binary search."""
+    return (values > edges[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+
+
 def _in_tables_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting = []
     for batch in batches:

@@ -4,20 +4,23 @@ The method and its random draws are those of MLlib's ``GBTClassifier``, and the
 model. But MLlib caches several objects per row and visits every row at every tree level. Here a row
 is some twenty bytes of a few arrays, and a level's job tallies only the smaller child of each
 split: the other child's histogram is the parent's less that one. Only histograms leave the tasks.
+The bins are cached once; a round caches only each row's sum of the trees so far.
 Sums are rounded otherwise than in MLlib, so the two can choose differently among equal splits.
 """
 
 import json
 import math
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Executor, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import islice, repeat
 from uuid import uuid4
 
 import numpy as np
 from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.models import binning, histograms
@@ -27,8 +30,12 @@ from gridlens.models.support import summary_frame
 from gridlens.storage.files import Location
 from gridlens.storage.scratch import scratch_folder, scratch_scope, shared_folder
 
-# After this many rounds the blocks are checkpointed, which cuts their lineage.
+# After this many rounds the blocks' states are checkpointed, which cuts their lineage.
 ROUNDS_PER_CHECKPOINT = 20
+# A task has to load all draws to get its own, so it takes them for several rounds at a time.
+ROUNDS_PER_DRAW = 10
+# A tree's first feature choices are fetched from the JVM while its root is being tallied.
+CHOICES_AHEAD = 63
 # Residuals that vary less than this differ only by rounding.
 MIN_VARIANCE = 1e-10
 
@@ -92,35 +99,47 @@ def boost(
     # No residual exceeds 4, so at this scale even the sum of all squares fits 63 bits.
     scale = 2.0 ** (62 - math.ceil(math.log2(16 * n_rows * max(weight, 1))))
 
-    def measure(blocks: RDD, splits: Sequence[Split], nodes: Sequence[int]) -> np.ndarray:
+    def measure(entries: RDD, splits: Sequence[Split], nodes: Sequence[int]) -> np.ndarray:
         asked = {"splits": splits, "nodes": nodes, "shape": shape}
         tally = partial(histograms.tally, **asked, positive_weight=weight, scale=scale)
-        return histograms.add_up(blocks.mapPartitions(tally).collect(), shape)
+        return histograms.add_up(entries.mapPartitions(tally).collect(), shape)
 
-    blocks = binning.binned_blocks(examples, edges, n_rows, settings.partitions)
-    cached, checkpoints, trees = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], [], []
+    blocks = _cached(binning.binned_blocks(examples, edges, n_rows, settings.partitions))
+    entries = blocks.map(lambda block: (block, (None, None)))
+    cached, checkpoints, trees, fetcher = [], [], [], ThreadPoolExecutor(1)
     try:
         draws = _broadcast_draws(spark, blocks, settings)
         for number in range(settings.rounds):
-            blocks = blocks.map(partial(histograms.with_draw, draws=draws, number=number))
-            cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            if number % ROUNDS_PER_DRAW == 0:
+                numbers = range(number, settings.rounds)[:ROUNDS_PER_DRAW]
+                entries = entries.map(partial(histograms.with_draw, draws=draws, numbers=numbers))
+            cached.append(states := _cached(entries.values()))
             if number and number % ROUNDS_PER_CHECKPOINT == 0:
-                blocks.checkpoint()
-                checkpoints.append(blocks)
+                states.checkpoint()
+                checkpoints.append(states)
+            entries = blocks.zip(states)
             seed = settings.seed + number
             choices = _feature_choices(spark, len(edges), settings.feature_share, seed)
-            trees.append(_grow(partial(measure, blocks), choices, scale, settings))
+            choices = _fetched_ahead(fetcher, choices, min(2**settings.max_depth, CHOICES_AHEAD))
+            trees.append(_grow(partial(measure, entries), choices, scale, settings))
             _release(spark, cached[:-1], checkpoints[:-1])
             cached, checkpoints = cached[-1:], checkpoints[-1:]
             steps = [settings.tree_weight(number) * node.prediction for node in trees[-1]]
             advance = partial(histograms.with_tree, splits=_splits(trees[-1]), steps=steps)
-            blocks = blocks.map(advance)
+            entries = entries.map(advance)
         draws.destroy()
     finally:
-        _release(spark, cached, checkpoints)
+        fetcher.shutdown()
+        _release(spark, [blocks, *cached], checkpoints)
     return _as_model(spark, trees, edges, settings)
 
 
+def _cached(entries: RDD) -> RDD:
+    """Cache entries one to a batch. Otherwise ``zip`` would batch both sides anew in every job."""
+    singly = BatchedSerializer(CPickleSerializer(), 1)
+    return entries._reserialize(singly).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _broadcast_draws(spark: SparkSession, blocks: RDD, settings: Boosting) -> Broadcast:
     n_draws, n_places = settings.rounds + settings.partitions, blocks.map(histograms.end).max()
     draws = binning.row_draws(spark, n_draws, n_places, settings.row_share, settings.seed)
@@ -153,6 +172,17 @@ def _feature_choices(
         yield chosen
 
 
+def _fetched_ahead(fetcher: Executor, entries: Iterator, count: int) -> Iterator:
+    """The same entries, of which another thread starts on the first ``count`` at once."""
+    first = fetcher.submit(list, islice(entries, count))
+
+    def in_order() -> Iterator:
+        yield from first.result()
+        yield from entries
+
+    return in_order()
+
+
 def _grow(
     measure: Callable[[Sequence[Split], Sequence[int]], np.ndarray],
     choices: Iterator[list[int]],

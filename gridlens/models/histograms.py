@@ -1,8 +1,8 @@
 """The arithmetic that boosting tasks do on their blocks of binned rows.
 
-A block is a tuple of the bins by feature and row, the labels as -1 or 1, the sum of the trees so
-far (None before the first), a bitmap of the rows drawn for the next tree, and its origin: the
-partition that it was cut from, and its first row's place there.
+A block is a tuple of the bins by feature and row, the labels as -1 or 1, and its origin: the
+partition that it was cut from, and its first row's place there. It never changes. Its state does:
+the sum of the trees so far (None before the first), and bitmaps of the rows drawn for the next few.
 A split is a tuple of its node, its feature, the last bin that goes left, and its left child, which
 the right child follows.
 """
@@ -17,7 +17,8 @@ from gridlens.functions.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-Block = tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray | None, tuple[int, int]]
+Block = tuple[np.ndarray, np.ndarray, tuple[int, int]]
+State = tuple[np.ndarray | None, np.ndarray | None]
 Split = tuple[int, int, int, int]
 
 # The figures of a histogram. Squared residuals are only needed per node, and lie in its first cell.
@@ -25,7 +26,7 @@ FIGURES = ROWS, EXTRA_WEIGHT, RESIDUALS, SQUARES = range(4)
 
 
 def tally(
-    blocks: Iterable[Block],
+    blocks: Iterable[tuple[Block, State]],
     splits: Sequence[Split],
     nodes: Sequence[int],
     shape: tuple[int, int],
@@ -39,25 +40,35 @@ def tally(
     """
     n_features, n_bins = shape
     total = np.zeros((len(nodes), len(FIGURES), *shape), np.int64)
-    for bins, labels, margins, drawn, _ in blocks:
-        members = _members(bins, splits, drawn)
-        picked = [_places(members[node]) for node in nodes]
-        rows = np.concatenate(picked)
-        starts = np.repeat(np.arange(len(nodes)) * n_bins, list(map(len, picked)))
-        residuals = signs = labels.take(rows).astype(float)
+    for (bins, labels, _), (margins, drawn) in blocks:
+        if splits:
+            members = _members(bins, splits, drawn[0])
+            picked = [_places(members[node]) for node in nodes]
+            rows = np.concatenate(picked)
+            starts = np.repeat(np.arange(len(nodes)) * n_bins, list(map(len, picked)))
+            bins, labels = bins.take(rows, axis=1), labels.take(rows)
+            margins = None if margins is None else margins.take(rows)
+        else:
+            # The root has most rows, so it is cheaper to have the others add zeros than to pick.
+            labels = labels * np.unpackbits(drawn[0], count=len(labels)).view(np.int8)
+            starts = np.zeros(len(labels), np.intp)
+        residuals = signs = labels.astype(float)
         if margins is not None:
-            residuals = 4 * signs / (1 + np.exp(2 * signs * margins.take(rows)))
-        amounts = {ROWS: None, RESIDUALS: residuals * scale}
+            residuals = 4 * signs / (1 + np.exp(2 * signs * margins))
+        # As the two parts of a complex number, a residual and its count are added in one pass.
+        amounts, scaled = np.empty(len(signs), complex), residuals * scale
         if positive_weight != 1:
             weights = np.where(signs > 0, float(positive_weight), 1.0)
-            amounts[RESIDUALS] *= weights
-            amounts[EXTRA_WEIGHT] = (weights - 1) * scale
+            scaled, extra = scaled * weights, (weights - 1) * scale
+        amounts.real, amounts.imag = scaled, abs(labels)
         sums = np.zeros((len(FIGURES), n_features, n_cells := len(nodes) * n_bins))
-        sums[SQUARES, 0] = np.bincount(starts, amounts[RESIDUALS] * residuals, n_cells)
+        sums[SQUARES, 0] = np.bincount(starts, scaled * residuals, n_cells)
+        pairs, cells = np.zeros((n_features, n_cells), complex), np.empty_like(starts)
         for feature in range(n_features):
-            cells = starts + bins[feature].take(rows)
-            for figure, amount in amounts.items():
-                sums[figure, feature] = np.bincount(cells, amount, n_cells)
+            np.add.at(pairs[feature], np.add(starts, bins[feature], out=cells), amounts)
+            if positive_weight != 1:
+                sums[EXTRA_WEIGHT, feature] = np.bincount(cells, extra, n_cells)
+        sums[RESIDUALS], sums[ROWS] = pairs.real, pairs.imag
         whole = np.rint(sums).astype(np.int64).reshape(len(FIGURES), n_features, -1, n_bins)
         total += whole.transpose(2, 0, 1, 3)
     # Bytes of like significance are put together, since the high ones are mostly empty.
@@ -70,26 +81,37 @@ def add_up(tallies: Iterable[bytes], shape: tuple[int, int]) -> np.ndarray:
     return sum(part.T.copy().view(np.int64) for part in planes).reshape(-1, len(FIGURES), *shape)
 
 
-def with_tree(block: Block, splits: Sequence[Split], steps: Sequence[float]) -> Block:
-    """The block after every row, drawn or not, has taken the step of its leaf."""
-    bins, labels, margins, _, origin = block
-    moves = np.empty(len(labels))
-    for leaf, rows in _members(bins, splits, _all_of(labels)).items():
-        moves[_places(rows)] = steps[leaf]
-    return bins, labels, moves if margins is None else margins + moves, None, origin
+def with_tree(
+    entry: tuple[Block, State], splits: Sequence[Split], steps: Sequence[float]
+) -> tuple[Block, State]:
+    """A block and its state after every row, drawn or not, has taken the step of its leaf."""
+    block, (margins, drawn) = entry
+    bins, labels, _ = block
+    leaves, members = map(np.array, zip(*_members(bins, splits, _all_of(labels)).items()))
+    moves = np.take(steps, node_numbers(leaves, members, len(labels)))
+    return block, (moves if margins is None else margins + moves, drawn[1:])
 
 
-def with_draw(block: Block, draws: Broadcast, number: int) -> Block:
-    """The block with the rows that ``binning.row_draws`` gives it for the tree of this number."""
-    bins, labels, margins, _, origin = block
-    (partition, start), rows = origin, _all_of(labels)
-    drawn = rows & draws.value[number + partition, start // 8 :][: len(rows)]
-    return bins, labels, margins, drawn, origin
+def with_draw(entry: tuple[Block, State], draws: Broadcast, numbers: range) -> tuple[Block, State]:
+    """A block and its state with the rows that ``binning.row_draws`` gives it for these trees."""
+    block, (margins, _) = entry
+    _, labels, (partition, start) = block
+    rows = _all_of(labels)
+    return block, (margins, rows & draws.value[partition:, start // 8 :][numbers, : len(rows)])
+
+
+def node_numbers(nodes: np.ndarray, members: np.ndarray, n_rows: int) -> np.ndarray:
+    """Each row's node, from one bitmap per node. The numbers are put together bit by bit."""
+    numbers = np.zeros(n_rows, np.min_scalar_type(nodes.max()))
+    for bit in reversed(range(int(nodes.max()).bit_length())):
+        has_bit = np.bitwise_or.reduce(members[nodes >> bit & 1 > 0])
+        numbers += numbers + np.unpackbits(has_bit, count=n_rows)
+    return numbers.astype(np.intp)
 
 
 def end(block: Block) -> int:
     """The place in its partition that follows a block's last row."""
-    _, labels, _, _, (_, start) = block
+    _, labels, (_, start) = block
     return start + len(labels)
 
 

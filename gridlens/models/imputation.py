@@ -1,5 +1,6 @@
 """Stand-ins for missing model inputs, fitted on the training rows and saved with the model."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions import utc
-from gridlens.functions.numbers import finite, is_finite, ratio_to_positive
+from gridlens.functions.numbers import finite, is_finite, nan_to_null, ratio_to_positive
 
 POWER = ("generation_mw", "load_mw", "generation_gap")
 # Medians are exact for values cut to this many binary digits. There are few such values, so the
@@ -47,8 +48,13 @@ class Imputer:
 
     @cached_property
     def filled(self) -> list[Column]:
-        """Every feature as a finite number: its own where it has one."""
-        known = {name: finite(F.col(name).cast("double")) for name in self.medians}
+        """Every feature as a finite number: its own where it has one.
+
+        The JVM does not compile a generated method of over 8,000 bytes, and then takes many times
+        as long for every row. So these nested expressions repeat as little as they can.
+        """
+        given = {name: F.col(name).cast("double") for name in self.medians}
+        known = {name: F.when(F.abs(entry) < math.inf, entry) for name, entry in given.items()}
         filled = {name: self._first_known(name, entry) for name, entry in known.items()}
         if set(POWER) <= set(known):
             generation, load, gap = (known[name] for name in POWER)
@@ -66,7 +72,9 @@ class Imputer:
         return list(filled.values())
 
     def _first_known(self, name: str, own: Column, *estimates: Column) -> Column:
-        return F.coalesce(own, *map(finite, estimates), F.lit(self.medians[name]))
+        # The remainder leaves a finite number as it is and turns any other into NaN.
+        usable = (nan_to_null(estimate % math.inf) for estimate in estimates)
+        return F.coalesce(own, *usable, F.lit(self.medians[name]))
 
 
 def n_missing(features: Sequence[str]) -> Column:

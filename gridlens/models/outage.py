@@ -5,6 +5,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,9 +19,10 @@ from gridlens.models.imputation import Imputer, n_missing
 from gridlens.models.metrics import evaluate
 from gridlens.models.split import SEED, TEST, TRAIN, part, with_split
 from gridlens.models.support import ModelNotTrained, saved_model_folder, summary_frame
+from gridlens.models.trees import Tree, log_loss_by_round, read_trees
 from gridlens.operators.telemetry import FEATURES, with_features
 from gridlens.storage.files import Location
-from gridlens.storage.scratch import materialize, shared_folder
+from gridlens.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from gridlens.storage.table import EVERYTHING, Table
 
 log = logging.getLogger(__name__)
@@ -62,15 +64,20 @@ def _checksum() -> Column:
     return F.bit_xor(F.xxhash64("row_id"))
 
 
-def _feature_vector(imputer: Imputer) -> Column:
-    size = {"ml_attr": {"num_attrs": len(imputer.medians)}}
-    return array_to_vector(F.array(*imputer.filled)).alias("features", metadata=size)
+def _feature_vector(features: Sequence[Column]) -> Column:
+    size = {"ml_attr": {"num_attrs": len(features)}}
+    return array_to_vector(F.array(*features)).alias("features", metadata=size)
 
 
-def _examples(rows: DataFrame, imputer: Imputer, positive_weight: int = 1) -> DataFrame:
+def _examples(rows: DataFrame, imputer: Imputer, positive_weight: int) -> DataFrame:
     weight = F.when(risk.is_outage(), float(positive_weight)).otherwise(1.0)
-    label = F.col(risk.LABEL).cast("double")
-    return rows.select(_feature_vector(imputer), label.alias("label"), weight.alias("weight"))
+    label = F.col(risk.LABEL).cast("double").alias("label")
+    return rows.select(_feature_vector(imputer.filled), label, weight.alias("weight"))
+
+
+def _filled_with_label(rows: DataFrame, imputer: Imputer) -> DataFrame:
+    filled = (column.alias(name) for name, column in zip(imputer.medians, imputer.filled))
+    return rows.select(*filled, risk.LABEL)
 
 
 def _fit_small(examples: DataFrame, settings: Boosting) -> GBTClassificationModel:
@@ -140,8 +147,7 @@ class OutageModel:
         if tasks == 1:
             trees = _fit_small(_examples(ordered, imputer, settings.positive_weight), settings)
         else:
-            filled = (column.alias(name) for name, column in zip(imputer.medians, imputer.filled))
-            trees = boost(ordered.select(*filled, risk.LABEL), n_rows, n_outages, settings)
+            trees = boost(_filled_with_label(ordered, imputer), n_rows, n_outages, settings)
         return cls(spark, trees, settings, imputer, checksum)
 
     @classmethod
@@ -176,8 +182,13 @@ class OutageModel:
             self._trees.rawPredictionCol: "",
             self._trees.predictionCol: "",
         }
-        is_scored = F.lit(True) if fill_missing else all_finite(*self.features)
-        vectors = rows.select("*", _feature_vector(self.imputer))
+        if fill_missing:
+            is_scored, features = F.lit(True), self.imputer.filled
+        else:
+            # An incomplete row gets no probability, so any number may stand in for what it lacks.
+            is_scored = all_finite(*self.features)
+            features = [F.coalesce(name, F.lit(0.0)) for name in self.features]
+        vectors = rows.select("*", _feature_vector(features))
         return self._trees.transform(vectors, outputs).select(
             *rows.columns,
             is_scored.alias("is_scored"),
@@ -208,9 +219,15 @@ class OutageModel:
 
     def log_loss_by_round(self, rows: DataFrame) -> list[float]:
         """The mean log loss of labelled rows after each boosting round, in one pass."""
-        # MLlib defines its log loss as twice the negative log likelihood.
-        doubled = self._trees.evaluateEachIteration(_examples(rows, self.imputer))
-        return [loss / 2 for loss in doubled]
+        return log_loss_by_round(self._tree_arrays, _filled_with_label(rows, self.imputer))
+
+    @cached_property
+    def _tree_arrays(self) -> list[Tree]:
+        # MLlib shows its nodes only in their saved form.
+        with scratch_scope():
+            folder = scratch_folder(self._spark, "trees")
+            self._trees.save(folder)
+            return read_trees(self._spark, folder)
 
 
 @dataclass(frozen=True)
