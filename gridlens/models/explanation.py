@@ -5,8 +5,6 @@ move is credited to the feature that the node tests, so a reading's credits add
 prediction. An effect is a credit less its mean over all explained readings.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +13,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.numbers import all_finite
 from gridlens.functions.tasks import ship_with_tasks
 from gridlens.models.support import saved_model_folder
+from gridlens.models.trees import Tree, leaves, read_trees
 from gridlens.operators.telemetry import FEATURES
 from gridlens.storage.scratch import materialize
 
@@ -23,36 +22,9 @@ ship_with_tasks(__name__)
 EFFECTS = {feature: f"{feature}_effect" for feature in FEATURES}
 
 
-class Tree(NamedTuple):
-    """The nodes of one tree, parents first. Both children of a leaf are the leaf itself."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    depth: int
-    # Per node: its log-odds, then the credit of each feature on the way to it.
-    account: np.ndarray
-
-
 def load_trees(spark: SparkSession, path: str) -> list[Tree]:
     """The trees of the newest outage model under ``path``, whose settings bound their size."""
-    folder = saved_model_folder(spark, path, "outage model")
-    weights = spark.read.parquet(f"{folder}/treesMetadata").toDF("treeID", "settings", "weight")
-    nodes = (
-        spark.read.parquet(f"{folder}/data")
-        .join(weights, "treeID")
-        .select(
-            "treeID",
-            *(f"nodeData.{name}" for name in ("id", "leftChild", "rightChild")),
-            F.greatest("nodeData.split.featureIndex", F.lit(0)).alias("feature"),
-            F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
-            # MLlib's trees add up to half the log-odds.
-            (2 * F.col("weight") * F.col("nodeData.prediction")).alias("log_odds"),
-        )
-        .toArrow()
-        .to_pandas()
-    )
-    return [_tree(tree.sort_values("id")) for _, tree in nodes.groupby("treeID")]
+    return read_trees(spark, saved_model_folder(spark, path, "outage model"))
 
 
 def explain(trees: list[Tree], rows: DataFrame, *keep: str) -> DataFrame:
@@ -61,10 +33,13 @@ def explain(trees: list[Tree], rows: DataFrame, *keep: str) -> DataFrame:
     The effects add up to the difference between the row's log-odds and that mean. ``main_driver``
     is the feature that raises the risk most, the first by name of equals, or null if none does.
     """
+    accounts = list(map(_account, trees))
 
     @F.arrow_udf("array<double>")
     def account_of(*features: pa.Array) -> pa.Array:
-        totals = _account(trees, np.column_stack(features))
+        totals = np.zeros((len(features[0]), 1 + len(FEATURES)))
+        for account, reached in zip(accounts, leaves(trees, list(map(np.asarray, features)))):
+            totals += account.take(reached, axis=0)
         bounds = np.arange(len(totals) + 1, dtype=np.int32) * totals.shape[1]
         return pa.ListArray.from_arrays(bounds, totals.ravel())
 
@@ -90,25 +65,11 @@ def explain(trees: list[Tree], rows: DataFrame, *keep: str) -> DataFrame:
     ).withColumn("main_driver", F.when(strongest["fall"] < 0, strongest["feature"]))
 
 
-def _tree(nodes) -> Tree:
-    children = nodes[["leftChild", "rightChild"]].to_numpy()
-    feature, log_odds = nodes.feature.to_numpy(), nodes.log_odds.to_numpy()
-    credits, depths = np.zeros((len(nodes), len(FEATURES))), np.zeros(len(nodes), int)
-    for parent in np.flatnonzero(children[:, 0] >= 0):
-        below = children[parent]
-        credits[below], depths[below] = credits[parent], depths[parent] + 1
-        credits[below, feature[parent]] += log_odds[below] - log_odds[parent]
-    children = np.where(children < 0, np.arange(len(nodes))[:, None], children)
-    account = np.column_stack([log_odds, credits])
-    return Tree(feature, nodes.threshold.to_numpy(), children, depths.max(), account)
-
-
-def _account(trees: list[Tree], features: np.ndarray) -> np.ndarray:
-    rows, totals = np.arange(len(features)), np.zeros((len(features), 1 + len(FEATURES)))
-    for tree in trees:
-        nodes = np.zeros(len(features), np.intp)
-        for _ in range(tree.depth):
-            goes_right = features[rows, tree.feature[nodes]] > tree.threshold[nodes]
-            nodes = tree.children.take(2 * nodes + goes_right)
-        totals += tree.account.take(nodes, axis=0)
-    return totals
+def _account(tree: Tree) -> np.ndarray:
+    """Per node: its log-odds, then the credit of each feature on the way to it."""
+    credits = np.zeros((len(tree.children), len(FEATURES)))
+    for parent in np.flatnonzero(tree.children[:, 0] >= 0):
+        below = tree.children[parent]
+        credits[below] = credits[parent]
+        credits[below, tree.feature[parent]] += tree.log_odds[below] - tree.log_odds[parent]
+    return np.column_stack([tree.log_odds, credits])
