@@ -94,7 +94,8 @@ def small_sorts(spark: SparkSession, n_bytes: int) -> Iterator[None]:
     """Have queries that sort ``n_bytes`` of Parquet use more tasks as it grows, not larger ones.
 
     An aggregate over texts or structs sorts all of a task's rows first. A scan still cannot divide
-    a row group. The caller's own settings stay where they give smaller tasks.
+    a row group, but takes at most two files, however well they compress. The caller's own settings
+    stay where they give smaller tasks.
     """
     own, settings = spark._jsparkSession.sessionState().conf(), {}
     if n_bytes > SORTED_SCAN_BYTES:
@@ -104,6 +105,7 @@ def small_sorts(spark: SparkSession, n_bytes: int) -> Iterator[None]:
         scan_bytes = min(own.filesMaxPartitionBytes(), SORTED_SCAN_BYTES)
         settings = {
             "spark.sql.files.maxPartitionBytes": scan_bytes,
+            "spark.sql.files.openCostInBytes": max(own.filesOpenCostInBytes(), scan_bytes // 2),
             "spark.sql.adaptive.coalescePartitions.initialPartitionNum": n_tasks,
             advisory: min(as_bytes(spark.conf.get(advisory)), SORTED_SHUFFLE_BYTES),
         }

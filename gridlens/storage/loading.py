@@ -18,6 +18,8 @@ from gridlens.storage.store import Load, ObservationStore
 
 log = logging.getLogger(__name__)
 
+# Millions of items can compress into one split, so it takes files to bound what a task sorts.
+ITEMS_PER_FILE = 250_000
 LEFT_OUT = (feed.UNREADABLE, feed.DROPPED, feed.SKIPPED)
 REPORT_COUNTS = (*LEFT_OUT, "offered", "rejected", "duplicates", "inserted")
 REPORT_SCHEMA = ", ".join(["feed string", *(f"{name} bigint" for name in REPORT_COUNTS)])
@@ -40,7 +42,7 @@ def load_feeds(
     with scratch_scope():
         tables = (entry.items() if isinstance(entry, Feed) else entry for entry in feeds)
         ranked = (rows.withColumn(PRECEDENCE, F.lit(rank)) for rank, rows in enumerate(tables))
-        items = materialize(_blank_unoffered(stack(*ranked)))
+        items = materialize(_blank_unoffered(stack(*ranked)), rows_per_file=ITEMS_PER_FILE)
         load = store.prepare(feed.offers(items), loaded_at=loaded_at)
         report = load.account(items, LEFT_OUT).withColumnRenamed("lot", "feed")
         report.write.parquet(load.folder("report"))

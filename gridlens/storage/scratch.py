@@ -72,7 +72,9 @@ def scratch_folder(
     return f"{folder}/files"
 
 
-def materialize(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:
+def materialize(
+    rows: DataFrame, outlive_scope: bool = False, rows_per_file: int | None = None
+) -> DataFrame:
     """Compute rows once and read them back from a ``scratch_folder``.
 
     The copy outlives any executor, and its readers get column pruning and a measured size. The
@@ -80,8 +82,9 @@ def materialize(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "scratch", outlive_scope)
+    files = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
     with session_settings(spark, RELEASE_SHUFFLES):
-        rows.write.options(**ROW_GROUPS).parquet(folder)
+        rows.write.options(**ROW_GROUPS, **files).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
