@@ -60,8 +60,7 @@ def binned_blocks(
     n_tasks = min(n_blocks, cores * math.ceil(n_blocks / cores / MAX_BLOCKS_PER_TASK))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_tables_of(size, batches):
-            *features, labels = (column.to_numpy() for column in rows.columns)
+        for *features, labels in in_arrays_of(size, batches):
             bins = np.array([*map(_bins, edges, features)])
             block = (bins, np.where(labels > 0, 1, -1).astype(np.int8))
             yield pa.record_batch({"block": [pickle.dumps(block)]})
@@ -79,6 +78,12 @@ def binned_blocks(
     )
 
 
+def in_arrays_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of a task's rows, ``size`` rows at a time however they were batched."""
+    for rows in _in_tables_of(size, batches):
+        yield [column.to_numpy() for column in rows.columns]
+
+
 def row_draws(
     spark: SparkSession, n_draws: int, n_places: int, share: float, seed: int
 ) -> np.ndarray:

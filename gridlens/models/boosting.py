@@ -95,12 +95,13 @@ def boost(
     spark, weight = examples.sparkSession, settings.positive_weight
     shared_folder(spark)
     edges = binning.bin_edges(examples, n_rows, n_positive, weight, settings.seed)
-    shape = (len(edges), max(2, 1 + max(map(len, edges))))
+    widths = [max(2, 1 + len(ends)) for ends in edges]
+    shape = (len(widths), max(widths))
     # No residual exceeds 4, so at this scale even the sum of all squares fits 63 bits.
     scale = 2.0 ** (62 - math.ceil(math.log2(16 * n_rows * max(weight, 1))))
 
     def measure(entries: RDD, splits: Sequence[Split], nodes: Sequence[int]) -> np.ndarray:
-        asked = {"splits": splits, "nodes": nodes, "shape": shape}
+        asked = {"splits": splits, "nodes": nodes, "widths": widths}
         tally = partial(histograms.tally, **asked, positive_weight=weight, scale=scale)
         return histograms.add_up(entries.mapPartitions(tally).collect(), shape)
 
@@ -135,9 +136,12 @@ def boost(
 
 
 def _cached(entries: RDD) -> RDD:
-    """Cache entries one to a batch. Otherwise ``zip`` would batch both sides anew in every job."""
+    """Cache entries one to a batch. Otherwise ``zip`` would batch both sides anew in every job.
+
+    They are pickled already, so the JVM keeps them as they are and need not decode them per job.
+    """
     singly = BatchedSerializer(CPickleSerializer(), 1)
-    return entries._reserialize(singly).persist(StorageLevel.MEMORY_AND_DISK)
+    return entries._reserialize(singly).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def _broadcast_draws(spark: SparkSession, blocks: RDD, settings: Boosting) -> Broadcast:

@@ -7,8 +7,10 @@ A split is a tuple of its node, its feature, the last bin that goes left, and it
 the right child follows.
 """
 
+import math
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import product
 
 import numpy as np
 from pyspark import Broadcast
@@ -23,58 +25,79 @@ Split = tuple[int, int, int, int]
 
 # The figures of a histogram. Squared residuals are only needed per node, and lie in its first cell.
 FIGURES = ROWS, EXTRA_WEIGHT, RESIDUALS, SQUARES = range(4)
+# A joint table should stay in a core's cache.
+CELLS_PER_NODE = 2_048
+CELLS_PER_TABLE = 32_768
+# Scaled residuals sum to at most 60 bits. As multiples of this, a float holds every sum exactly.
+GRAIN = 2.0**7
 
 
 def tally(
     blocks: Iterable[tuple[Block, State]],
     splits: Sequence[Split],
     nodes: Sequence[int],
-    shape: tuple[int, int],
+    widths: Sequence[int],
     positive_weight: int,
     scale: float,
 ) -> Iterator[bytes]:
     """A task's histograms of the drawn rows in some nodes, packed for ``add_up``.
 
-    Each block's sums become whole multiples of ``1 / scale``. Whole numbers add up alike in any
-    order, so the total does not depend on which task has which blocks.
+    ``widths`` are the features' numbers of bins. One pass over the rows fills a joint table for a
+    whole group of features, and each one's histogram is that table summed over the others.
+    All sums are whole multiples of ``1 / scale``. Whole numbers add up alike in any order, so the
+    total does not depend on which task has which blocks.
     """
-    n_features, n_bins = shape
-    total = np.zeros((len(nodes), len(FIGURES), *shape), np.int64)
-    for (bins, labels, _), (margins, drawn) in blocks:
-        if splits:
-            members = _members(bins, splits, drawn[0])
-            picked = [_places(members[node]) for node in nodes]
-            rows = np.concatenate(picked)
-            starts = np.repeat(np.arange(len(nodes)) * n_bins, list(map(len, picked)))
-            bins, labels = bins.take(rows, axis=1), labels.take(rows)
-            margins = None if margins is None else margins.take(rows)
-        else:
-            # The root has most rows, so it is cheaper to have the others add zeros than to pick.
-            labels = labels * np.unpackbits(drawn[0], count=len(labels)).view(np.int8)
-            starts = np.zeros(len(labels), np.intp)
-        residuals = signs = labels.astype(float)
-        if margins is not None:
-            residuals = 4 * signs / (1 + np.exp(2 * signs * margins))
-        # As the two parts of a complex number, a residual and its count are added in one pass.
-        amounts, scaled = np.empty(len(signs), complex), residuals * scale
+    keep_freed_memory()
+    groups = feature_groups(widths, min(CELLS_PER_NODE, CELLS_PER_TABLE // len(nodes)))
+    shapes = [(len(nodes), *(widths[feature] for feature in group)) for group in groups]
+    cell_type = np.min_scalar_type(max(map(math.prod, shapes)))
+    # As the two parts of a complex number, a residual and its count are added in one pass.
+    tables = [np.zeros(math.prod(shape), complex) for shape in shapes]
+    extras = [np.zeros(len(table)) for table in tables]
+    total = np.zeros((len(nodes), len(FIGURES), len(widths), max(widths)), np.int64)
+    for entry in blocks:
+        bins, labels, margins, slots = _rows_in(entry, splits, nodes)
+        residuals = weighted = _residuals(labels, margins, scale)
         if positive_weight != 1:
-            weights = np.where(signs > 0, float(positive_weight), 1.0)
-            scaled, extra = scaled * weights, (weights - 1) * scale
-        amounts.real, amounts.imag = scaled, abs(labels)
-        sums = np.zeros((len(FIGURES), n_features, n_cells := len(nodes) * n_bins))
-        sums[SQUARES, 0] = np.bincount(starts, scaled * residuals, n_cells)
-        pairs, cells = np.zeros((n_features, n_cells), complex), np.empty_like(starts)
-        for feature in range(n_features):
-            np.add.at(pairs[feature], np.add(starts, bins[feature], out=cells), amounts)
+            more = (labels > 0) * (positive_weight - 1.0)
+            weighted, extra = residuals + residuals * more, more * scale
+        amounts = np.empty(len(labels), complex)
+        amounts.real, amounts.imag = weighted, abs(labels)
+        squares = weighted * residuals
+        squares = np.bincount(slots, squares, len(nodes)) if len(nodes) > 1 else squares.sum()
+        total[:, SQUARES, 0, 0] += np.rint(squares / scale).astype(np.int64)
+        for group, table, extra_table in zip(groups, tables, extras):
+            cells = slots.astype(cell_type)
+            for feature in group:
+                cells *= widths[feature]
+                cells += bins[feature]
+            np.add.at(table, cells := cells.astype(np.intp), amounts)
             if positive_weight != 1:
-                sums[EXTRA_WEIGHT, feature] = np.bincount(cells, extra, n_cells)
-        sums[RESIDUALS], sums[ROWS] = pairs.real, pairs.imag
-        whole = np.rint(sums).astype(np.int64).reshape(len(FIGURES), n_features, -1, n_bins)
-        total += whole.transpose(2, 0, 1, 3)
+                np.add.at(extra_table, cells, extra)
+    for group, shape, table, extra_table in zip(groups, shapes, tables, extras):
+        figures = {ROWS: table.imag, RESIDUALS: table.real}
+        if positive_weight != 1:
+            figures[EXTRA_WEIGHT] = extra_table
+        for (figure, joint), (axis, feature) in product(figures.items(), enumerate(group, 1)):
+            by_bin = np.einsum(joint.reshape(shape), range(len(shape)), [0, axis])
+            total[:, figure, feature, : widths[feature]] = by_bin
     # Bytes of like significance are put together, since the high ones are mostly empty.
     yield zlib.compress(total.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
+def feature_groups(widths: Sequence[int], n_cells: int) -> list[list[int]]:
+    """The features in few groups, each alone or with at most ``n_cells`` combinations of bins."""
+    groups: list[list[int]] = []
+    for feature in sorted(range(len(widths)), key=lambda feature: -widths[feature]):
+        for group in groups:
+            if math.prod(widths[member] for member in (*group, feature)) <= n_cells:
+                group.append(feature)
+                break
+        else:
+            groups.append([feature])
+    return groups
+
+
 def add_up(tallies: Iterable[bytes], shape: tuple[int, int]) -> np.ndarray:
     """The histograms of all tasks together, by node, figure, feature and bin."""
     planes = (np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1) for packed in tallies)
@@ -88,8 +111,10 @@ def with_tree(
     block, (margins, drawn) = entry
     bins, labels, _ = block
     leaves, members = map(np.array, zip(*_members(bins, splits, _all_of(labels)).items()))
-    moves = np.take(steps, node_numbers(leaves, members, len(labels)))
-    return block, (moves if margins is None else margins + moves, drawn[1:])
+    moved = np.take(steps, node_numbers(leaves, members, len(labels)))
+    if margins is not None:
+        moved += margins
+    return block, (moved, drawn[1:])
 
 
 def with_draw(entry: tuple[Block, State], draws: Broadcast, numbers: range) -> tuple[Block, State]:
@@ -101,12 +126,16 @@ def with_draw(entry: tuple[Block, State], draws: Broadcast, numbers: range) -> t
 
 
 def node_numbers(nodes: np.ndarray, members: np.ndarray, n_rows: int) -> np.ndarray:
-    """Each row's node, from one bitmap per node. The numbers are put together bit by bit."""
-    numbers = np.zeros(n_rows, np.min_scalar_type(nodes.max()))
-    for bit in reversed(range(int(nodes.max()).bit_length())):
-        has_bit = np.bitwise_or.reduce(members[nodes >> bit & 1 > 0])
-        numbers += numbers + np.unpackbits(has_bit, count=n_rows)
-    return numbers.astype(np.intp)
+    """Each row's node, from one bitmap per node."""
+    return _narrow_numbers(nodes, members, n_rows).astype(np.intp)
+
+
+def keep_freed_memory() -> None:
+    """Have a worker reuse the memory of a block's arrays instead of faulting it in for each block.
+
+    The GNU allocator holds on to free memory up to twice the largest piece that it has released.
+    """
+    np.empty(16 << 20, np.uint8)
 
 
 def end(block: Block) -> int:
@@ -115,16 +144,59 @@ def end(block: Block) -> int:
     return start + len(labels)
 
 
+def _rows_in(
+    entry: tuple[Block, State], splits: Sequence[Split], nodes: Sequence[int]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray]:
+    """The bins, labels and margins of the drawn rows in some nodes, and their places in these."""
+    (bins, labels, _), (margins, drawn) = entry
+    if not splits:
+        # The root has most rows, so it is cheaper to have the others add zeros than to pick.
+        labels = labels * np.unpackbits(drawn[0], count=len(labels)).view(np.int8)
+        return bins, labels, margins, np.zeros(len(labels), np.uint8)
+    members = _members(bins, splits, drawn[0])
+    asked = np.array([members[node] for node in nodes])
+    rows = _places(np.bitwise_or.reduce(asked))
+    slots = _narrow_numbers(np.arange(len(nodes)), asked, len(labels)).take(rows)
+    margins = None if margins is None else margins.take(rows)
+    return bins.take(rows, axis=1), labels.take(rows), margins, slots
+
+
+def _residuals(labels: np.ndarray, margins: np.ndarray | None, scale: float) -> np.ndarray:
+    """What the next tree should fit, times ``scale`` and rounded to ``GRAIN``."""
+    signs = labels.astype(float)
+    if margins is None:
+        return signs * scale
+    odds = signs * margins
+    odds *= 2
+    np.exp(odds, out=odds)
+    odds += 1
+    signs *= 4 * scale / GRAIN
+    residuals = np.rint(np.divide(signs, odds, out=odds), out=odds)
+    residuals *= GRAIN
+    return residuals
+
+
+def _narrow_numbers(nodes: np.ndarray, members: np.ndarray, n_rows: int) -> np.ndarray:
+    """The numbers are put together bit by bit, in the smallest type that holds them."""
+    numbers = np.zeros(n_rows, np.min_scalar_type(nodes.max()))
+    for bit in reversed(range(int(nodes.max()).bit_length())):
+        has_bit = np.bitwise_or.reduce(members[nodes >> bit & 1 > 0])
+        numbers += numbers + np.unpackbits(has_bit, count=n_rows)
+    return numbers
+
+
 def _all_of(labels: np.ndarray) -> np.ndarray:
     return np.packbits(np.ones(len(labels), bool))
 
 
 def _members(bins: np.ndarray, splits: Sequence[Split], rows: np.ndarray) -> dict[int, np.ndarray]:
     """Divide a bitmap of rows among the nodes that are not split."""
-    members = {0: rows}
+    members, goes_left = {0: rows}, {}
     for node, feature, last_bin, left in splits:
+        if (feature, last_bin) not in goes_left:
+            goes_left[feature, last_bin] = np.packbits(bins[feature] <= last_bin)
         parent = members.pop(node)
-        members[left] = parent & np.packbits(bins[feature] <= last_bin)
+        members[left] = parent & goes_left[feature, last_bin]
         members[left + 1] = parent ^ members[left]
     return members
 

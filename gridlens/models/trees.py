@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.tasks import ship_with_tasks
-from gridlens.models.histograms import node_numbers
+from gridlens.models.binning import ROWS_PER_BLOCK, in_arrays_of
+from gridlens.models.histograms import keep_freed_memory, node_numbers
 
 ship_with_tasks(__name__)
 
@@ -58,6 +59,7 @@ def leaves(trees: Sequence[Tree], features: Sequence[np.ndarray]) -> Iterator[np
     def goes_left(feature: int, threshold: float) -> np.ndarray:
         return np.packbits(features[feature] <= threshold)
 
+    keep_freed_memory()
     n_rows = len(features[0])
     for tree in trees:
         members = np.full((len(tree.children), (n_rows + 7) // 8), 255, np.uint8)
@@ -75,8 +77,7 @@ def log_loss_by_round(trees: Sequence[Tree], examples: DataFrame) -> list[float]
 
     def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, n_rows = np.zeros(len(trees)), np.zeros(len(trees), np.int64)
-        for batch in batches:
-            *features, labels = map(np.asarray, batch.columns)
+        for *features, labels in in_arrays_of(ROWS_PER_BLOCK, batches):
             if not np.isin(labels, (0, 1)).all():
                 raise ValueError("The log loss needs a label of 0 or 1 in every row.")
             signs, against = np.where(labels > 0, -1.0, 1.0), np.zeros(len(labels))
