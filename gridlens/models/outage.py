@@ -20,7 +20,7 @@ from gridlens.models.metrics import evaluate
 from gridlens.models.split import SEED, TEST, TRAIN, part, with_split
 from gridlens.models.support import ModelNotTrained, saved_model_folder, summary_frame
 from gridlens.models.trees import Tree, log_loss_by_round, read_trees
-from gridlens.operators.telemetry import FEATURES, with_features
+from gridlens.operators.telemetry import FEATURES, has_all_features, with_features
 from gridlens.storage.files import Location
 from gridlens.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from gridlens.storage.table import EVERYTHING, Table
@@ -40,7 +40,7 @@ QUICK = Boosting(rounds=20, max_depth=3, rate=0.3)
 def usable_rows(telemetry: DataFrame, incomplete_rows: bool = False) -> DataFrame:
     """The readings that have a label and, unless told otherwise, all their features finite."""
     labelled = with_features(telemetry).where(risk.is_labelled())
-    return labelled if incomplete_rows else labelled.where(all_finite(*FEATURES))
+    return labelled if incomplete_rows else labelled.where(has_all_features())
 
 
 def with_answers(scored: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Grid telemetry: model features, validation and runs of low generation."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import utc
@@ -22,6 +22,7 @@ FEATURES = (
     "oil_price",
     "consecutive_low_gen",
 )
+CALENDAR_FEATURES = ("month", "day_of_week", "is_wet_season")
 # The decimals to which the feature table states each measurement.
 FEATURE_DECIMALS = {
     "generation_mw": 1,
@@ -53,6 +54,15 @@ def with_features(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def has_all_features() -> Column:
+    """Whether all features that ``with_features`` leaves a reading with are finite.
+
+    Any instant has its calendar features. A filter on them would work out the date anew for each.
+    """
+    measured = (name for name in FEATURES if name not in CALENDAR_FEATURES)
+    return F.col("read_at").isNotNull() & all_finite(*measured)
+
+
 def feature_table(telemetry: DataFrame) -> DataFrame:
     """One row per reading with its date, hour, rounded features and label; nothing is filled in."""
     rounded = {name: round_even(finite(name), places) for name, places in FEATURE_DECIMALS.items()}
