@@ -37,10 +37,8 @@ class Imputer:
             share = ratio_to_positive("generation_mw", finite("load_mw"))
         entries = F.array(*features, share).cast("array<double>")
         cells = rows.select(F.posexplode(entries).alias("place", "value")).where(is_finite("value"))
-        step = F.pow(2, F.floor(F.log2(F.abs("value"))) + 1 - MEDIAN_BITS)
-        rounded = F.coalesce(finite(F.rint(F.try_divide("value", step)) * step), "value")
         # Counting is compiled, while a median interprets its argument for every row.
-        counts = cells.groupBy("place", rounded.alias("value")).count()
+        counts = cells.groupBy("place", _leading_bits(F.col("value")).alias("value")).count()
         median = F.percentile("value", 0.5, F.col("count"))
         found = dict(counts.groupBy("place").agg(median).collect())
         medians = {name: found.get(place, 0.0) for place, name in enumerate(features)}
@@ -80,3 +78,17 @@ class Imputer:
 def n_missing(features: Sequence[str]) -> Column:
     """How many of a row's features are null, NaN or infinite."""
     return sum((~is_finite(name)).cast("int") for name in features)
+
+
+def _leading_bits(value: Column) -> Column:
+    """A finite number rounded to ``MEDIAN_BITS`` binary digits, halves to even.
+
+    Veltkamp's splitting takes a product and two differences. A logarithm and a power would cost
+    more than all else that is done to a cell. Where the product overflows, the number is scaled.
+    """
+
+    def split(number: Column) -> Column:
+        raised = number * (2.0 ** (53 - MEDIAN_BITS) + 1)
+        return raised - (raised - number)
+
+    return F.coalesce(finite(split(value)), finite(split(value * 2.0**-64) * 2.0**64), value)
