@@ -19,7 +19,7 @@ from gridlens.models.imputation import Imputer, n_missing
 from gridlens.models.metrics import evaluate
 from gridlens.models.split import SEED, TEST, TRAIN, part, with_split
 from gridlens.models.support import ModelNotTrained, saved_model_folder, summary_frame
-from gridlens.models.trees import Tree, log_loss_by_round, read_trees
+from gridlens.models.trees import Tree, log_loss_by_round, log_odds, read_trees
 from gridlens.operators.telemetry import FEATURES, has_all_features, with_features
 from gridlens.storage.files import Location
 from gridlens.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
 MAX_SMALL_TASKS = 64
+# MLlib walks the trees row by row. Beyond this many steps a row, whole blocks in NumPy are faster.
+MAX_STEPS_ROW_BY_ROW = 300
 
 STANDARD = Boosting()
 # Fewer, larger steps, for jobs that fit several models or refit often.
@@ -177,22 +179,16 @@ class OutageModel:
 
         With ``fill_missing`` every row is scored, with stand-ins for the features that it lacks.
         """
-        outputs = {
-            self._trees.probabilityCol: "chances",
-            self._trees.rawPredictionCol: "",
-            self._trees.predictionCol: "",
-        }
         if fill_missing:
             is_scored, features = F.lit(True), self.imputer.filled
         else:
             # An incomplete row gets no probability, so any number may stand in for what it lacks.
             is_scored = all_finite(*self.features)
             features = [F.coalesce(name, F.lit(0.0)) for name in self.features]
-        vectors = rows.select("*", _feature_vector(features))
-        return self._trees.transform(vectors, outputs).select(
+        return self._with_chance(rows, features).select(
             *rows.columns,
             is_scored.alias("is_scored"),
-            F.when(is_scored, vector_to_array(F.col("chances"))[1]).alias("probability"),
+            F.when(is_scored, F.col("_chance")).alias("probability"),
         )
 
     def score(self, rows: DataFrame, fill_missing: bool = False) -> DataFrame:
@@ -221,6 +217,18 @@ class OutageModel:
         """The mean log loss of labelled rows after each boosting round, in one pass."""
         return log_loss_by_round(self._tree_arrays, _filled_with_label(rows, self.imputer))
 
+    def _with_chance(self, rows: DataFrame, features: Sequence[Column]) -> DataFrame:
+        if self.settings.rounds * self.settings.max_depth > MAX_STEPS_ROW_BY_ROW:
+            odds = F.exp(log_odds(self._tree_arrays, features))
+            return rows.withColumn("_chance", 1 - 1 / (1 + odds))
+        outputs = {
+            self._trees.probabilityCol: "chances",
+            self._trees.rawPredictionCol: "",
+            self._trees.predictionCol: "",
+        }
+        scored = self._trees.transform(rows.select("*", _feature_vector(features)), outputs)
+        return scored.withColumn("_chance", vector_to_array(F.col("chances"))[1])
+
     @cached_property
     def _tree_arrays(self) -> list[Tree]:
         # MLlib shows its nodes only in their saved form.

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.tasks import ship_with_tasks
@@ -72,6 +72,24 @@ def leaves(trees: Sequence[Tree], features: Sequence[np.ndarray]) -> Iterator[np
         yield node_numbers(np.flatnonzero(~is_inner), members[~is_inner], n_rows)
 
 
+def log_odds(trees: Sequence[Tree], features: Sequence[Column]) -> Column:
+    """The sum of all trees for a row whose features are doubles and not null."""
+    names = [f"feature_{place}" for place in range(len(features))]
+
+    @F.arrow_udf("double")
+    def sum_trees(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        # A lone argument arrives without a tuple around it.
+        columns = (list(batch) if len(names) > 1 else [batch] for batch in batches)
+        named = (pa.record_batch(arrays, names) for arrays in columns)
+        for block in in_arrays_of(ROWS_PER_BLOCK, named):
+            total = np.zeros(len(block[0]))
+            for tree, reached in zip(trees, leaves(trees, block)):
+                total += tree.log_odds.take(reached)
+            yield pa.array(total)
+
+    return sum_trees(*features)
+
+
 def log_loss_by_round(trees: Sequence[Tree], examples: DataFrame) -> list[float]:
     """The mean log loss after each tree, of finite features that a label of 0 or 1 follows."""
 
