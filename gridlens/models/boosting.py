@@ -34,7 +34,7 @@ from gridlens.storage.scratch import scratch_folder, scratch_scope, shared_folde
 ROUNDS_PER_CHECKPOINT = 20
 # A task has to load all draws to get its own, so it takes them for several rounds at a time.
 ROUNDS_PER_DRAW = 10
-# A tree's first feature choices are fetched from the JVM while its root is being tallied.
+# Each tree's first feature choices are fetched from the JVM while the rows are being binned.
 CHOICES_AHEAD = 63
 # Residuals that vary less than this differ only by rounding.
 MIN_VARIANCE = 1e-10
@@ -108,21 +108,20 @@ def boost(
     blocks = _cached(binning.binned_blocks(examples, edges, n_rows, settings.partitions))
     entries = blocks.map(lambda block: (block, (None, None)))
     cached, checkpoints, trees, fetcher = [], [], [], ThreadPoolExecutor(1)
+    rounds = range(settings.rounds)
     try:
+        choices = [_choices_for(spark, fetcher, len(edges), settings, n) for n in rounds]
         draws = _broadcast_draws(spark, blocks, settings)
-        for number in range(settings.rounds):
+        for number in rounds:
             if number % ROUNDS_PER_DRAW == 0:
-                numbers = range(number, settings.rounds)[:ROUNDS_PER_DRAW]
+                numbers = rounds[number:][:ROUNDS_PER_DRAW]
                 entries = entries.map(partial(histograms.with_draw, draws=draws, numbers=numbers))
             cached.append(states := _cached(entries.values()))
             if number and number % ROUNDS_PER_CHECKPOINT == 0:
                 states.checkpoint()
                 checkpoints.append(states)
             entries = blocks.zip(states)
-            seed = settings.seed + number
-            choices = _feature_choices(spark, len(edges), settings.feature_share, seed)
-            choices = _fetched_ahead(fetcher, choices, min(2**settings.max_depth, CHOICES_AHEAD))
-            trees.append(_grow(partial(measure, entries), choices, scale, settings))
+            trees.append(_grow(partial(measure, entries), choices[number], scale, settings))
             _release(spark, cached[:-1], checkpoints[:-1])
             cached, checkpoints = cached[-1:], checkpoints[-1:]
             steps = [settings.tree_weight(number) * node.prediction for node in trees[-1]]
@@ -130,7 +129,7 @@ def boost(
             entries = entries.map(advance)
         draws.destroy()
     finally:
-        fetcher.shutdown()
+        fetcher.shutdown(cancel_futures=True)
         _release(spark, [blocks, *cached], checkpoints)
     return _as_model(spark, trees, edges, settings)
 
@@ -158,6 +157,13 @@ def _release(spark: SparkSession, cached: Sequence[RDD], checkpoints: Sequence[R
             Location(spark, folder).remove()
 
 
+def _choices_for(
+    spark: SparkSession, fetcher: Executor, n_features: int, settings: Boosting, number: int
+) -> Iterator[list[int]]:
+    choices = _feature_choices(spark, n_features, settings.feature_share, settings.seed + number)
+    return _fetched_ahead(fetcher, choices, min(2**settings.max_depth, CHOICES_AHEAD))
+
+
 def _feature_choices(
     spark: SparkSession, n_features: int, share: float, seed: int
 ) -> Iterator[list[int]]:
