@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators import indicators, inventory, offers, revisions
-from gridlens.operators.joins import stack
+from gridlens.operators.joins import estimated_bytes, stack
 from gridlens.plans.inputs import existing_store, open_store, read_observations
 from gridlens.schema import KEY, OBSERVATION_COLUMNS
+from gridlens.session import small_sorts
 from gridlens.sources import catalog, eia, estimates, owid, rte, worldbank
 from gridlens.sources.catalog import Scope
 from gridlens.sources.downloads import SHARDS
@@ -63,8 +64,9 @@ def ingest_and_report(
 ) -> DataFrame:
     """Load every feed, then publish each country's access gap, transition tier and volatility."""
     store = _load_all(spark, data_dir, store_dir, downloads_dir, extra_feeds, half_hourly).store
-    report = indicators.country_report(store.read())
-    return publish(report, output_folder(spark, report_dir, "country-report"))
+    observations, folder = store.read(), output_folder(spark, report_dir, "country-report")
+    with small_sorts(spark, estimated_bytes(observations)):
+        return publish(indicators.country_report(observations), folder)
 
 
 def custom_feed_ingest(
