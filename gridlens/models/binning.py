@@ -29,18 +29,26 @@ def generator_class(spark: SparkSession):
     return getattr(spark._jvm, "org.apache.spark.util.random.XORShiftRandom")
 
 
+def with_sample(examples: DataFrame, n_rows: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The examples, and the sample of them that ``bin_edges`` needs.
+
+    Both stem from one RDD and so share its shuffle, which two queries would each do anew.
+    """
+    spark, schema = examples.sparkSession, examples._jdf.schema()
+    drawn = rows = examples._jdf.javaRDD()
+    if (share := _sampled_share(n_rows)) < 1:
+        drawn = rows.sample(False, share, generator_class(spark)(seed).nextInt())
+    whole, sample = (spark._jsparkSession.createDataFrame(part, schema) for part in (rows, drawn))
+    return DataFrame(whole, spark), DataFrame(sample, spark)
+
+
 def bin_edges(
-    examples: DataFrame, n_rows: int, n_positive: int, positive_weight: int, seed: int
+    sample: DataFrame, n_rows: int, n_positive: int, positive_weight: int
 ) -> list[np.ndarray]:
     """Per feature, the upper ends of bins of about equal weight. The label is the last column."""
-    spark, share = examples.sparkSession, min(ROWS_FOR_EDGES / n_rows, 1.0)
-    if share < 1:
-        drawn = examples._jdf.javaRDD().sample(False, share, generator_class(spark)(seed).nextInt())
-        sampled = spark._jsparkSession.createDataFrame(drawn, examples._jdf.schema())
-        examples = DataFrame(sampled, spark)
-    *features, labels = (column.to_numpy() for column in examples.toArrow().columns)
+    *features, labels = (column.to_numpy() for column in sample.toArrow().columns)
     weights = np.where(labels > 0, float(positive_weight), 1.0)
-    expected = share * (n_rows + (positive_weight - 1) * n_positive)
+    expected = _sampled_share(n_rows) * (n_rows + (positive_weight - 1) * n_positive)
     return [_edges(values, weights, expected) for values in features]
 
 
@@ -107,6 +115,10 @@ def row_draws(
     return bitmaps.view(np.uint8).reshape(n_draws, -1)
 
 
+def _sampled_share(n_rows: int) -> float:
+    return min(ROWS_FOR_EDGES / n_rows, 1.0)
+
+
 def _edges(values: np.ndarray, weights: np.ndarray, expected: float) -> np.ndarray:
     """Zero takes whatever weight the other values leave of the sample's expected weight."""
     values, weights = values[values != 0], weights[values != 0]

@@ -94,7 +94,8 @@ def boost(
     """
     spark, weight = examples.sparkSession, settings.positive_weight
     shared_folder(spark)
-    edges = binning.bin_edges(examples, n_rows, n_positive, weight, settings.seed)
+    examples, sample = binning.with_sample(examples, n_rows, settings.seed)
+    edges = binning.bin_edges(sample, n_rows, n_positive, weight)
     widths = [max(2, 1 + len(ends)) for ends in edges]
     shape = (len(widths), max(widths))
     # No residual exceeds 4, so at this scale even the sum of all squares fits 63 bits.

@@ -9,7 +9,7 @@ the right child follows.
 
 import math
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import product
 
 import numpy as np
@@ -109,9 +109,9 @@ def with_tree(
 ) -> tuple[Block, State]:
     """A block and its state after every row, drawn or not, has taken the step of its leaf."""
     block, (margins, drawn) = entry
-    bins, labels, _ = block
-    leaves, members = map(np.array, zip(*_members(bins, splits, _all_of(labels)).items()))
-    moved = np.take(steps, node_numbers(leaves, members, len(labels)))
+    bins, _, _ = block
+    leaves = _marks(bins, splits, {node: node for node in range(len(steps))})
+    moved = np.take(steps, leaves.astype(np.intp))
     if margins is not None:
         moved += margins
     return block, (moved, drawn[1:])
@@ -126,8 +126,15 @@ def with_draw(entry: tuple[Block, State], draws: Broadcast, numbers: range) -> t
 
 
 def node_numbers(nodes: np.ndarray, members: np.ndarray, n_rows: int) -> np.ndarray:
-    """Each row's node, from one bitmap per node."""
-    return _narrow_numbers(nodes, members, n_rows).astype(np.intp)
+    """Each row's node, from one bitmap per node.
+
+    The numbers are put together bit by bit, in the smallest type that holds them.
+    """
+    numbers = np.zeros(n_rows, np.min_scalar_type(nodes.max()))
+    for bit in reversed(range(int(nodes.max()).bit_length())):
+        has_bit = np.bitwise_or.reduce(members[nodes >> bit & 1 > 0])
+        numbers += numbers + np.unpackbits(has_bit, count=n_rows)
+    return numbers.astype(np.intp)
 
 
 def keep_freed_memory() -> None:
@@ -149,16 +156,16 @@ def _rows_in(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray]:
     """The bins, labels and margins of the drawn rows in some nodes, and their places in these."""
     (bins, labels, _), (margins, drawn) = entry
+    is_drawn = np.unpackbits(drawn[0], count=len(labels)).view(bool)
     if not splits:
         # The root has most rows, so it is cheaper to have the others add zeros than to pick.
-        labels = labels * np.unpackbits(drawn[0], count=len(labels)).view(np.int8)
-        return bins, labels, margins, np.zeros(len(labels), np.uint8)
-    members = _members(bins, splits, drawn[0])
-    asked = np.array([members[node] for node in nodes])
-    rows = _places(np.bitwise_or.reduce(asked))
-    slots = _narrow_numbers(np.arange(len(nodes)), asked, len(labels)).take(rows)
+        return bins, labels * is_drawn.view(np.int8), margins, np.zeros(len(labels), np.uint8)
+    marks = _marks(bins, splits, {node: mark for mark, node in enumerate(nodes, 1)})
+    rows = np.flatnonzero(is_drawn & (marks > 0))
+    slots = marks.take(rows) - 1
     margins = None if margins is None else margins.take(rows)
-    return bins.take(rows, axis=1), labels.take(rows), margins, slots
+    # No row is out of range, and this mode has the cheapest check.
+    return bins.take(rows, axis=1, mode="wrap"), labels.take(rows), margins, slots
 
 
 def _residuals(labels: np.ndarray, margins: np.ndarray | None, scale: float) -> np.ndarray:
@@ -176,30 +183,31 @@ def _residuals(labels: np.ndarray, margins: np.ndarray | None, scale: float) ->
     return residuals
 
 
-def _narrow_numbers(nodes: np.ndarray, members: np.ndarray, n_rows: int) -> np.ndarray:
-    """The numbers are put together bit by bit, in the smallest type that holds them."""
-    numbers = np.zeros(n_rows, np.min_scalar_type(nodes.max()))
-    for bit in reversed(range(int(nodes.max()).bit_length())):
-        has_bit = np.bitwise_or.reduce(members[nodes >> bit & 1 > 0])
-        numbers += numbers + np.unpackbits(has_bit, count=n_rows)
-    return numbers
-
-
 def _all_of(labels: np.ndarray) -> np.ndarray:
     return np.packbits(np.ones(len(labels), bool))
 
 
-def _members(bins: np.ndarray, splits: Sequence[Split], rows: np.ndarray) -> dict[int, np.ndarray]:
-    """Divide a bitmap of rows among the nodes that are not split."""
-    members, goes_left = {0: rows}, {}
-    for node, feature, last_bin, left in splits:
-        if (feature, last_bin) not in goes_left:
-            goes_left[feature, last_bin] = np.packbits(bins[feature] <= last_bin)
-        parent = members.pop(node)
-        members[left] = parent & goes_left[feature, last_bin]
-        members[left + 1] = parent ^ members[left]
-    return members
-
+def _marks(bins: np.ndarray, splits: Sequence[Split], marks: Mapping[int, int]) -> np.ndarray:
+    """For each row, the mark of the node in which it ends, or 0 if that has none.
 
-def _places(bitmap: np.ndarray) -> np.ndarray:
-    return np.unpackbits(bitmap).view(bool).nonzero()[0]
+    A split picks between its children's marks by arithmetic on bytes, which a core does for many
+    rows at once. Going depth first keeps the few arrays that are in use in its cache.
+    """
+    kind = np.min_scalar_type(max(marks.values())).type
+    tests = {node: test for node, *test in splits}
+    found = _marks_below(0, bins, tests, marks, kind)
+    return found if splits else np.full(bins.shape[1], found)
+
+
+def _marks_below(
+    node: int, bins: np.ndarray, tests: Mapping[int, list], marks: Mapping[int, int], kind: type
+) -> np.ndarray | np.integer:
+    if node not in tests:
+        return kind(marks.get(node, 0))
+    feature, last_bin, left = tests[node]
+    low = _marks_below(left, bins, tests, marks, kind)
+    picked = _marks_below(left + 1, bins, tests, marks, kind)
+    picked ^= low
+    picked *= (bins[feature] > last_bin).view(np.uint8)
+    picked ^= low
+    return picked
