@@ -15,6 +15,8 @@ POWER = ("generation_mw", "load_mw", "generation_gap")
 # Medians are exact for values cut to this many binary digits. There are few such values, so the
 # aggregate stays small, and unlike a sketch it does not depend on the order of the rows.
 MEDIAN_BITS = 10
+# Each takes one bit of a positive 64-bit number.
+MAX_CONDITIONS = 63
 
 
 @dataclass(frozen=True)
@@ -32,17 +34,45 @@ class Imputer:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Imputer":
         """Fit in one pass. A feature that no row has stands in as zero."""
+        (imputer,) = cls.fit_each(rows, features, [F.lit(True)])
+        return imputer
+
+    @classmethod
+    def fit_each(
+        cls, rows: DataFrame, features: Sequence[str], conditions: Sequence[Column]
+    ) -> list["Imputer"]:
+        """For each condition, the imputer of the rows that meet it, all in one pass.
+
+        A row is counted once, under the set of conditions that it meets, however they overlap.
+        """
+        if not 0 < len(conditions) <= MAX_CONDITIONS:
+            raise ValueError(f"Give 1 to {MAX_CONDITIONS} conditions, not {len(conditions)}.")
         share = F.lit(None).cast("double")
         if set(POWER) <= set(features):
             share = ratio_to_positive("generation_mw", finite("load_mw"))
         entries = F.array(*features, share).cast("array<double>")
-        cells = rows.select(F.posexplode(entries).alias("place", "value")).where(is_finite("value"))
+        bits = [1 << number for number in range(len(conditions))]
+        met = sum(F.when(condition, bit).otherwise(0) for condition, bit in zip(conditions, bits))
         # Counting is compiled, while a median interprets its argument for every row.
-        counts = cells.groupBy("place", _leading_bits(F.col("value")).alias("value")).count()
-        median = F.percentile("value", 0.5, F.col("count"))
-        found = dict(counts.groupBy("place").agg(median).collect())
-        medians = {name: found.get(place, 0.0) for place, name in enumerate(features)}
-        return cls(medians, found.get(len(features)))
+        medians = (
+            rows.select(met.alias("met"), entries.alias("entries"))
+            .where(F.col("met") > 0)
+            .select("met", F.posexplode("entries").alias("place", "value"))
+            .where(is_finite("value"))
+            .groupBy("met", "place", _leading_bits(F.col("value")).alias("value"))
+            .count()
+            .withColumn("bit", F.explode(F.lit(bits)))
+            .where(F.col("met").bitwiseAND(F.col("bit")) > 0)
+            .groupBy("bit", "place")
+            .agg(F.percentile("value", 0.5, F.col("count")))
+        )
+        found = {(bit, place): median for bit, place, median in medians.collect()}
+
+        def imputer(bit: int) -> "Imputer":
+            own = {name: found.get((bit, place), 0.0) for place, name in enumerate(features)}
+            return cls(own, found.get((bit, len(features))))
+
+        return list(map(imputer, bits))
 
     @cached_property
     def filled(self) -> list[Column]:

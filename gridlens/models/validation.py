@@ -43,9 +43,10 @@ def backtest(telemetry: DataFrame, year: int = 2024, settings: Boosting = QUICK)
         return F.when(is_testable, F.count_if(before(quarter)))
 
     n_train = dict(zip(quarters, rows.agg(*map(size_if_testable, quarters)).first()))
+    imputers = dict(zip(quarters, Imputer.fit_each(rows, FEATURES, [*map(before, quarters)])))
 
     def predictions(quarter: date) -> DataFrame:
-        model = OutageModel.fit(rows.where(before(quarter)), settings)
+        model = OutageModel.fit(rows.where(before(quarter)), settings, imputer=imputers[quarter])
         scored = model.predict(rows.where(during(quarter)))
         return scored.select(F.lit(quarter), F.lit(n_train[quarter]), LABEL, "probability")
 
